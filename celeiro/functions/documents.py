@@ -13,11 +13,11 @@ def is_well_formed(document: Column) -> Column:
     """Whether the text is exactly one JSON value, of any shape. Never null.
 
     Spark's parser stops after the first value and so overlooks trailing text. Here the document is
-    embedded in an object, whose last field is reached only if everything before it parses.
+    put in an array and followed by its own hash, which must come out as the only other element.
     """
-    embedded = F.concat(F.lit('{"document":'), document, F.lit(',"read_to_the_end":true}'))
-    parsed = F.from_json(embedded, "read_to_the_end boolean", _STRICT)
-    return parsed["read_to_the_end"].eqNullSafe(True)
+    seal = F.xxhash64(document).cast("string")
+    embedded = F.concat(F.lit("["), document, F.lit(","), seal, F.lit("]"))
+    return F.slice(F.from_json(embedded, "array<string>", _STRICT), 2, 2).eqNullSafe(F.array(seal))
 
 
 def parse_array(document: Column, element: str) -> Column:

@@ -17,7 +17,10 @@ NUMBER = "decimal(38,10)"
 MARKERS = ("-", "..", "...", "X")
 
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
-_NUMBER = r"\A *+[+-]?(?:[0-9]++[.,]?+[0-9]*+|[.,][0-9]++)(?:[eE][+-]?[0-9]++)?+ *+\z"
+_MANTISSA = r"\A *+[+-]?(?:[0-9]++[.,]?+[0-9]*+|[.,][0-9]++)"
+_NUMBER = rf"{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})? *+\z"
+# Zeros that Spark's cast would refuse, like 0e99, or take minutes to round, like 1e-999999999.
+_EXTREME_ZERO = rf"(?=\A[^1-9]*[eE]|\A.*[eE]-0*+[0-9]{{5}}){_MANTISSA}[eE][+-]?[0-9]++ *+\z"
 
 
 def to_int(text: Column | str) -> Column:
@@ -38,18 +41,14 @@ def to_number(text: Column | str) -> Column:
     There are no thousands separators: ``1.234`` is a little over one and ``1.234,5`` is unreadable.
     """
     text = _column(text)
-    pointed = F.replace(text, F.lit(","), F.lit("."))
-    # Rounding 1e-999999999 as a decimal would take minutes, so what vanishes is settled first.
-    has_exponent = text.contains("e") | text.contains("E")
-    vanishes = has_exponent & (F.abs(pointed.try_cast("double")) < 1e-11)
-    return F.when(text.rlike(_NUMBER), F.when(vanishes, "0").otherwise(pointed)).try_cast(NUMBER)
+    value = F.replace(text, F.lit(","), F.lit(".")).try_cast(NUMBER)
+    return F.coalesce(F.when(text.rlike(_NUMBER), value), F.when(text.rlike(_EXTREME_ZERO), 0))
 
 
 def to_double(text: Column | str) -> Column:
     """A number written without a comma, as a double."""
     text = _column(text)
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & ~text.contains(",") & (F.abs(value) < 1e28), value)
+    return F.when(~text.contains(",") & to_number(text).isNotNull(), text.try_cast("double"))
 
 
 def blank_to_null(text: Column | str) -> Column:

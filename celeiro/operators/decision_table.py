@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.operators.relational import broadcast_if_small
+from celeiro.runtime import checkpoint
 
 
 def choose_columns(training: DataFrame, candidates: Sequence[str], label: str, most: int) -> list[str]:
@@ -51,13 +52,19 @@ def predict_by_vote(
     For an unseen combination the last column is given up, then the one before it, down to the most
     common label of all. Ties go to the smallest label.
     """
-    winner = F.mode(label, deterministic=True)
-    votes = [F.lit(training.agg(winner).first()[0]).cast(training.schema[label].dataType)]
+    tally = checkpoint(training.groupBy(*columns, label).count())
+
+    def winners(cell: Column) -> DataFrame:
+        counts = tally.groupBy(cell.alias("_cell"), label).agg(F.sum("count").alias("count"))
+        return counts.groupBy("_cell").agg(F.min_by(label, F.struct(-F.col("count"), label)))
+
+    overall = winners(F.lit(True)).first()
+    votes = [F.lit(overall and overall[1]).cast(training.schema[label].dataType)]
     voted = rows
     for depth in range(1, len(columns) + 1):
         cell, vote = F.struct(*columns[:depth]), f"_vote_{depth}"
-        table = training.groupBy(cell.alias("_cell")).agg(winner.alias(vote))
-        voted = voted.join(broadcast_if_small(table), cell == F.col("_cell"), "left").drop("_cell")
+        table = broadcast_if_small(winners(cell).toDF("_cell", vote))
+        voted = voted.join(table, cell == F.col("_cell"), "left").drop("_cell")
         votes.insert(0, F.col(vote))
     return voted.select(*rows.columns, F.coalesce(*votes).alias(predicted))
 

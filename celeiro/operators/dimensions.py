@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.functions.numbers import to_int
-from celeiro.operators.relational import BROADCAST_BYTES
+from celeiro.operators.relational import BROADCAST_BYTES, where_present, with_columns_once
 
-INLINE_BYTES = 64 << 10
+INLINE_BYTES = 16 << 10
 _BYTES_PER_ENTRY = 32
 
 
@@ -22,9 +23,11 @@ class Dimensions:
     A column of raw rows is matched with the dimension of the same name: as integers for
     ``integer_names``, otherwise as exact text. Nulls match nothing.
 
-    Each dimension is measured once, and its size alone decides how it reaches the raw rows. Up to
-    ``broadcast_bytes`` it is broadcast and the raw rows stay where they are. A larger one takes a
-    shuffle join, in which adaptive execution splits the hot labels.
+    Each dimension is measured once, and its own size decides how it meets the raw rows:
+
+    * up to ``inline_bytes``, a few hundred labels, it becomes a map literal and takes no join;
+    * up to ``broadcast_bytes`` it is broadcast, so the raw rows still stay where they are;
+    * beyond that it takes a shuffle join, in which adaptive execution splits the hot labels.
     """
 
     def __init__(
@@ -32,10 +35,12 @@ class Dimensions:
         labels: DataFrame,
         names: Collection[str],
         integer_names: Collection[str] = (),
+        inline_bytes: int = INLINE_BYTES,
         broadcast_bytes: int = BROADCAST_BYTES,
     ) -> None:
         self.labels = labels
         self._integer_names = list(integer_names)
+        self._inline_bytes = inline_bytes
         self._broadcast_bytes = broadcast_bytes
         self.entries = (
             labels.where(F.col("dim_name").isin(*names))
@@ -58,66 +63,64 @@ class Dimensions:
         A label without a match drops its row, unless its column has an id in ``defaults``. A label
         with several ids gives one row for each.
         """
-        defaults = defaults or {}
-        joined = rows
+        defaults = {name: id_ for name, id_ in (defaults or {}).items() if name in names}
+        encoded, ids, multiplying = rows, {}, []
         for name in names:
-            side = self._dimension(name).toDF(f"{name}_key", f"{name}_id")
-            matches = self.key(name, F.col(name)) == F.col(f"{name}_key")
-            how = "left" if name in defaults else "inner"
-            joined = joined.join(self._sized(name, side), matches, how)
-        ids = {name: F.col(f"{name}_id") for name in names}
-        for name in ids.keys() & defaults.keys():
-            ids[name] = F.coalesce(ids[name], F.lit(defaults[name]))
-        return joined.withColumns(ids).select(*rows.columns)
+            if not self._is_inline(name):
+                side = self._dimension(name).toDF("_key", f"{name}_id")
+                encoded = self._join(encoded, name, side, "left" if name in defaults else "inner")
+                ids[name] = F.col(f"{name}_id")
+            elif all(len(found) == 1 for found in self._inline_ids[name].values()):
+                ids[name] = self._look_up(name, "bigint", min)
+            else:
+                ids[name] = self._look_up(name, "array<bigint>", list)
+                multiplying.append(name)
+        encoded = with_columns_once(encoded, ids)
+        encoded = where_present(encoded, [name for name in names if name not in defaults])
+        for name in multiplying:
+            encoded = encoded.withColumn(name, F.explode_outer(name))
+        return encoded.fillna(defaults).select(*rows.columns)
 
     def decode(self, rows: DataFrame, names: Iterable[str]) -> DataFrame:
         """Swap the ids in the columns ``names`` back for their labels."""
         decoded = rows
         for name in names:
-            side = self.labels.where(F.col("dim_name") == name).select(
-                F.col("label_id").alias(name), "label_text"
-            )
-            decoded = decoded.join(self._sized(name, side), name, "left")
-            decoded = decoded.drop(name).withColumnRenamed("label_text", name)
+            side = self.entries.where(F.col("dim_name") == name).select("label_id", "label_text")
+            decoded = decoded.join(self._sized(name, side.toDF(name, "_label")), name, "left")
+            decoded = decoded.drop(name).withColumnRenamed("_label", name)
         return decoded.select(*rows.columns)
 
     def with_match_counts(self, rows: DataFrame, names: Iterable[str]) -> DataFrame:
-        """Add ``<name>_matches``, the number of ids that each label has, keeping one row per row.
-
-        Tiny dimensions become set lookups inside the plan, so that auditing two dozen columns
-        takes no join at all.
-        """
+        """Add ``<name>_matches``, the number of ids that each label has, keeping one row per row."""
         counts = {}
         for name in names:
-            key, count = self.key(name, F.col(name)), f"{name}_matches"
-            if self._is_tiny(name):
-                counts[count] = F.lit(0).cast("bigint")
-                for ids, keys in self._tiny_keys[name].items():
-                    counts[count] = F.when(key.isin(keys), ids).otherwise(counts[count])
+            count = f"{name}_matches"
+            if self._is_inline(name):
+                counts[count] = F.coalesce(self._look_up(name, "bigint", len), F.lit(0))
             else:
-                side = self._dimension(name).groupBy("key").count().toDF(f"{name}_key", count)
-                rows = rows.join(self._sized(name, side), key == F.col(f"{name}_key"), "left")
-                rows = rows.drop(f"{name}_key")
+                side = self._dimension(name).groupBy("key").count().toDF("_key", count)
+                rows = self._join(rows, name, side, "left")
                 counts[count] = F.coalesce(count, F.lit(0))
-        return rows.withColumns(counts)
-
-    def unmatched(self, labels: DataFrame) -> DataFrame:
-        """Those rows of ``dim_name`` and ``label_text`` that match no entry."""
-        known = self.entries.select(F.col("dim_name").alias("known_name"), "key")
-        if sum(self._bytes.values()) <= self._broadcast_bytes:
-            known = F.broadcast(known)
-        name, label = F.col("dim_name"), F.col("label_text")
-        matches = (name == F.col("known_name")) & (self.key(name, label) == F.col("key"))
-        return labels.join(known, matches, "left_anti")
+        return with_columns_once(rows, counts)
 
     def _dimension(self, name: str) -> DataFrame:
         return self.entries.where(F.col("dim_name") == name).select("key", "label_id")
 
+    def _look_up(self, name: str, kind: str, from_ids: Callable[[list[int]], object]) -> Column:
+        """``from_ids`` of the ids that column ``name`` matches. Catalyst folds the JSON to a map."""
+        table = {key: from_ids(ids) for key, ids in self._inline_ids[name].items()}
+        literal = F.from_json(F.lit(json.dumps(table)), f"map<string, {kind}>")
+        return F.try_element_at(literal, self.key(name, F.col(name)))
+
+    def _join(self, rows: DataFrame, name: str, side: DataFrame, how: str) -> DataFrame:
+        matches = self.key(name, F.col(name)) == F.col("_key")
+        return rows.join(self._sized(name, side), matches, how).drop("_key")
+
     def _sized(self, name: str, side: DataFrame) -> DataFrame:
         return F.broadcast(side) if self._bytes.get(name, 0) <= self._broadcast_bytes else side
 
-    def _is_tiny(self, name: str) -> bool:
-        return self._bytes.get(name, 0) <= min(INLINE_BYTES, self._broadcast_bytes)
+    def _is_inline(self, name: str) -> bool:
+        return self._bytes.get(name, 0) <= self._inline_bytes
 
     @cached_property
     def _bytes(self) -> dict[str, int]:
@@ -125,10 +128,10 @@ class Dimensions:
         return dict(self.entries.groupBy("dim_name").agg(size).collect())
 
     @cached_property
-    def _tiny_keys(self) -> dict[str, dict[int, list[str]]]:
-        """For each tiny dimension, its keys by their number of ids."""
-        tiny = self.entries.where(F.col("dim_name").isin(list(filter(self._is_tiny, self._bytes))))
-        keys = defaultdict(lambda: defaultdict(list))
-        for name, key, ids in sorted(tiny.groupBy("dim_name", "key").count().collect()):
-            keys[name][ids].append(key)
-        return keys
+    def _inline_ids(self) -> dict[str, dict[str, list[int]]]:
+        """The ids of each key, for the dimensions that measured small enough to be collected."""
+        small = self.entries.where(F.col("dim_name").isin(list(filter(self._is_inline, self._bytes))))
+        ids = defaultdict(lambda: defaultdict(list))
+        for name, key, label_id in sorted(small.select("dim_name", "key", "label_id").collect()):
+            ids[name][key].append(label_id)
+        return ids

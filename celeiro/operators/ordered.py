@@ -84,3 +84,42 @@ def lower_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str
     reaches_half = F.col("running_total") * 2 >= F.col("group_total")
     upper_half = with_running_total(counts, keys, value, weight).where(reaches_half)
     return upper_half.groupBy(*keys).agg(F.min(value).alias(value))
+
+
+def value_spans(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
+    """Each group's successive values, as ``version``, ``value``, ``valid_from`` and ``valid_to``.
+
+    Of the values that a group has at one time, the greatest counts. Nulls equal each other, in the
+    keys too. No group can then be longer than there are distinct times, and while those are few,
+    as with periodic extracts, one plain window does the work.
+    """
+    points = rows.groupBy(*keys, F.col(time).alias("valid_from")).agg(F.max(value).alias(value))
+    is_short = rows.agg(F.approx_count_distinct(time)).first()[0] <= chunk_rows
+    spans = (_spans_by_window if is_short else _spans_by_rank)(points, keys, value)
+    return spans.select(*keys, F.col("version").cast("int"), value, "valid_from", "valid_to")
+
+
+def _spans_by_window(points: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    history = Window.partitionBy(*keys).orderBy("valid_from")
+    current = F.struct(value)
+    return (
+        points.withColumn("repeats", F.lag(current).over(history).eqNullSafe(current))
+        .where(~F.col("repeats"))
+        .withColumn("version", F.row_number().over(history))
+        .withColumn("valid_to", F.lead("valid_from").over(history))
+    )
+
+
+def _spans_by_rank(points: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Find each row's neighbour by a join on its rank, which is as even as a join can be."""
+    packed = points.select(F.struct(*keys).alias("group"), F.struct(value).alias("held"), "valid_from")
+    rank, place = F.col("rank"), ["group", "rank"]
+    ranked = with_rank(packed, ["group"], "valid_from")
+    changes = ranked.join(ranked.withColumn("rank", rank + 1), [*place, "held"], "left_anti")
+    versions = with_rank(changes.drop("rank"), ["group"], "valid_from")
+    ends = versions.select("group", rank - 1, "valid_from").toDF(*place, "valid_to")
+    return versions.join(ends, place, "left").select(
+        "group.*", "held.*", rank.alias("version"), "valid_from", "valid_to"
+    )

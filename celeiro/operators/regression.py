@@ -6,6 +6,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celeiro.runtime import checkpoint
+
 RIDGE_PENALTY = 0.05
 MAX_ITERATIONS = 15
 
@@ -16,9 +18,8 @@ def predict_positive(rows: DataFrame, observed: str, held_out: Column, predicted
     Predictions are kept within the range seen in training, so an extreme input can't make one zero
     or infinite. With nothing to learn from, every prediction is 1.
     """
-    training = rows.where(~held_out & F.isnotnull(observed)).select(
-        "features", F.log(observed).alias("label")
-    )
+    known = rows.where(~held_out & F.isnotnull(observed))
+    training = checkpoint(known.select("features", F.log(observed).alias("label")))
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return rows.drop("features").withColumn(predicted, F.exp(F.lit(lowest or 0.0)))

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from celeiro.functions.names import quoted
 from celeiro.runtime import checkpoint
 
 BROADCAST_BYTES = 16 << 20
@@ -30,9 +31,18 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     Catalyst pushes a filter below a projection by copying the projected expression into it, so a
     parse would run once per mention. A one-row generator is a step that filters don't cross.
     """
-    computed = F.struct(*[column.alias(name) for name, column in columns.items()])
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(computed)))
+    kept = [quoted(name) for name in rows.columns if name not in columns]
+    computed = ", ".join(map(quoted, columns))
+    return rows.withColumns(columns).selectExpr(*kept, f"inline(array(struct({computed})))")
+
+
+def where_present(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The rows without a null in ``columns``.
+
+    Unlike ``dropna``, this gives one test per column. Each reaches the scan on its own, and
+    Catalyst doesn't derive a constraint for every subset of the columns that is renamed later.
+    """
+    return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:

@@ -93,7 +93,9 @@ def _with_unique_names(files: DelimitedFiles) -> DelimitedFiles:
 
     def numbered(name: Column, index: Column) -> Column:
         earlier = F.size(F.filter(F.slice("header", 1, index), lambda other: other == name))
-        return F.when(earlier == 0, name).otherwise(F.concat_ws(".", name, earlier))
+        is_taken = F.array_contains("header", F.concat_ws(".", name, earlier))
+        unique = F.concat_ws(".", name, earlier, F.when(is_taken, F.hex(F.xxhash64("header"))))
+        return F.when(earlier == 0, name).otherwise(unique)
 
     blocks = files.blocks.withColumn("header", F.transform("header", numbered))
     return DelimitedFiles(files.summary, blocks)

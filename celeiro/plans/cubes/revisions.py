@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from celeiro.operators.ordered import value_spans
 from celeiro.plans.cubes.cells import CELL
 from celeiro.warehouse import Table, Warehouse
 
 
 def current_table(warehouse: Warehouse) -> Table:
     """The table with one row per cell: its latest value, and when it was last and first seen."""
-    return warehouse.table("statistics", "current_cells", slice_by=["dataset"])
+    return warehouse.table("statistics", "current_cells", slice_by=["dataset", "d2c"])
 
 
 def merge_extract(warehouse: Warehouse, extract: DataFrame, load_id: str | None = None) -> Table:
-    """Update revised cells and insert new ones, rewriting only the datasets that the extract has.
+    """Update revised cells and insert new ones, rewriting only the slices of its datasets and years.
 
     Stored and incoming rows compete on equal terms, so extracts may come in any order and again.
     """
@@ -40,23 +41,5 @@ def merge_extract(warehouse: Warehouse, extract: DataFrame, load_id: str | None
 
 
 def revision_history(cells: DataFrame) -> DataFrame:
-    """One row per cell and successive value, with the span of extracts in which it held.
-
-    Rows are reduced to one per cell and extract before the window, so a cell's share of a task is
-    the number of extracts, however often they repeat it.
-    """
-    history = Window.partitionBy(*CELL).orderBy("valid_from")
-    is_first = F.lag("valid_from").over(history).isNull()
-    return (
-        cells.groupBy(*CELL, F.col("extracted_at").alias("valid_from"))
-        .agg(F.max("v").alias("v"))
-        .withColumn("is_new", is_first | ~F.lag("v").over(history).eqNullSafe(F.col("v")))
-        .where("is_new")
-        .select(
-            *CELL,
-            F.row_number().over(history).alias("version"),
-            "v",
-            "valid_from",
-            F.lead("valid_from").over(history).alias("valid_to"),
-        )
-    )
+    """One row per cell and successive value, with the span of extracts in which it held."""
+    return value_spans(cells, CELL, "extracted_at", "v")

@@ -125,9 +125,9 @@ def database_publish(
 ) -> DataFrame:
     """Publish the stored herds to a database by append, reset and append, and read them back.
 
-    Without a ``database``, the one that the session's settings name is used.
+    Without a ``database``, the session's settings name one, or else an in-memory one is used.
     """
-    database = database or Database.from_settings(spark)
+    database = database or Database.from_settings(spark) or Database.in_memory(spark)
     herds = load.exported_rows(read_table(spark, data_dir, "stored_livestock"), HERD)
     for reset in (False, True, False):
         database.publish(herds, table, reset)

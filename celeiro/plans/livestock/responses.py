@@ -18,10 +18,13 @@ from celeiro.operators.translation import translate_values
 from celeiro.plans.livestock.spec import DATASETS, HERD, Dataset
 from celeiro.sources.service import REQUEST
 
-_VARIABLE = """struct<resultados: array<struct<
-    classificacoes: array<struct<categoria: map<string, string>>>,
-    series: array<struct<serie: map<string, string>>>
->>>"""
+_RESPONSE = """
+    variables array<struct<resultados: array<struct<
+        classificacoes: array<struct<categoria: map<string, string>>>,
+        series: array<struct<serie: map<string, string>>>
+    >>>>,
+    misfit string
+"""
 _NATIONAL_SERIES = 0
 
 
@@ -36,9 +39,9 @@ def read_results(outcomes: DataFrame, glossary: DataFrame, units: DataFrame | No
     series = _per_dataset(lambda dataset: dataset.series)
 
     def read(result: Column) -> Column:
-        figures = _figures(result, series)
+        figures = F.get(result["series"], series)
         return F.struct(
-            _label(result).alias("type_name"),
+            result["label"].alias("type_name"),
             (F.size(figures) > 0).alias("has_figure"),
             replace_markers(first_value(figures)).alias("figure"),
         )
@@ -53,7 +56,7 @@ def read_results(outcomes: DataFrame, glossary: DataFrame, units: DataFrame | No
         .when(~F.forall(results, is_whole).eqNullSafe(True), "malformed")
         .when(F.size(results) == 0, "empty")
     )
-    parsed = outcomes.withColumn("results", F.transform(_results(F.col("body")), read))
+    parsed = _with_results(outcomes).withColumn("results", F.transform(results, read))
     about = [column for column in outcomes.columns if column not in ("body", "status")]
     flat = (
         with_columns_once(parsed, {"reason": reason})
@@ -82,14 +85,14 @@ def national_shares(outcomes: DataFrame, glossary: DataFrame) -> DataFrame:
     """
     result = F.col("result")
     figures = {
-        "type_of_herd": _label(result),
-        "municipal": to_long(first_value(_figures(result, HERD.series))),
-        "national": to_long(first_value(_figures(result, _NATIONAL_SERIES))),
+        "type_of_herd": result["label"],
+        "municipal": to_long(first_value(F.get(result["series"], HERD.series))),
+        "national": to_long(first_value(F.get(result["series"], _NATIONAL_SERIES))),
     }
-    results = outcomes.select(
+    results = _with_results(outcomes).select(
         F.col("cd_mun").alias("code"),
         F.col("ref_year").alias("year"),
-        F.explode(_results(F.col("body"))).alias("result"),
+        F.explode("results").alias("result"),
     )
     herds = with_columns_once(results, figures).drop("result").dropna()
     translated = translate_values(herds, glossary, ["type_of_herd"])
@@ -111,16 +114,31 @@ def _with_units(results: DataFrame, units: DataFrame | None) -> DataFrame:
     )
 
 
-def _results(body: Column) -> Column:
-    return F.get(parse_array(body, _VARIABLE), 0)["resultados"]
-
+def _with_results(outcomes: DataFrame) -> DataFrame:
+    """Add the first variable's ``results``, each with its ``label`` and its ``series`` of figures.
 
-def _label(result: Column) -> Column:
-    return first_value(F.get(result["classificacoes"], 0)["categoria"])
+    One pass with a declared schema reads nearly every body. But a single value of another type,
+    even in a part that isn't used, spoils that pass; such a body is read path by path instead.
+    """
 
+    def by_schema(result: Column) -> Column:
+        label = first_value(F.get(result["classificacoes"], 0)["categoria"])
+        return F.struct(label.alias("label"), result["series"]["serie"].alias("series"))
 
-def _figures(result: Column, series: Column | int) -> Column:
-    return F.get(result["series"], series)["serie"]
+    def by_path(result: Column) -> Column:
+        category, *series = (
+            F.from_json(F.get_json_object(result, f"$.{path}"), "map<string, string>")
+            for path in ("classificacoes[0].categoria", "series[0].serie", "series[1].serie")
+        )
+        return F.struct(first_value(category).alias("label"), F.array(*series).alias("series"))
+
+    body, response = F.col("body"), F.col("response")
+    wrapped = F.concat(F.lit('{"variables":'), body, F.lit("}"))
+    typed = F.from_json(wrapped, _RESPONSE, {"columnNameOfCorruptRecord": "misfit"})
+    quickly = F.transform(F.get(response["variables"], 0)["resultados"], by_schema)
+    slowly = F.transform(parse_array(F.get_json_object(body, "$[0].resultados"), "string"), by_path)
+    results = F.when(response["misfit"].isNull(), quickly).otherwise(slowly)
+    return outcomes.withColumn("response", typed).withColumn("results", results).drop("response")
 
 
 def _per_dataset(setting: Callable[[Dataset], object]) -> Column:

@@ -64,8 +64,9 @@ def _assign(crops: DataFrame, segments: int) -> DataFrame:
         )
         .select("cod_ibge", array_to_vector(mix).alias("features"))
     )
-    model = KMeans(k=segments, maxIter=MAX_ITERATIONS, seed=SEED, predictionCol="segment").fit(mixes)
-    return model.transform(mixes).select("cod_ibge", "segment")
+    # The default solver for dense vectors fails if there are fewer different mixes than segments.
+    model = KMeans(k=segments, maxIter=MAX_ITERATIONS, seed=SEED, solver="row").fit(mixes)
+    return model.transform(mixes).select("cod_ibge", F.col("prediction").alias("segment"))
 
 
 def _with_distances(members: DataFrame, profiles: DataFrame) -> DataFrame:

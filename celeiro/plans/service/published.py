@@ -112,6 +112,16 @@ _LIVESTOCK_TERMS = {
     "Valor": "Value",
 }
 
+# The variable under which each animal product's quantity is published, which names its unit.
+_PRODUCT_UNITS = {
+    "Milk": "Production of animal origin (Thousand liters)",
+    "Chicken eggs": "Production of animal origin (Thousand dozens)",
+    "Quail eggs": "Production of animal origin (Thousand dozens)",
+    "Bee's honey": "Production of animal origin (Kilograms)",
+    "Silkworm cocoons": "Production of animal origin (Kilograms)",
+    "Wool": "Production of animal origin (Kilograms)",
+}
+
 
 def public_catalog(spark: SparkSession) -> DataFrame:
     """The public cubes, shaped like the ``cube_catalog`` input table."""
@@ -123,3 +133,8 @@ def public_glossary(spark: SparkSession) -> DataFrame:
     """The public livestock vocabulary, shaped like the ``glossary`` input table."""
     entries = [(number, *pair) for number, pair in enumerate(_LIVESTOCK_TERMS.items(), start=1)]
     return spark.createDataFrame(pd.DataFrame(entries, columns=["entry_no", "term", "english"]))
+
+
+def public_units(spark: SparkSession) -> DataFrame:
+    """The ``unit`` of each public ``product``, for when there are no unit sheets to derive it."""
+    return spark.createDataFrame(pd.DataFrame(_PRODUCT_UNITS.items(), columns=["product", "unit"]))

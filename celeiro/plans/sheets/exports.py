@@ -47,10 +47,12 @@ def write_sheets(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_
     name = F.concat_ws("_", "sheet_id", F.when(part > 1, F.concat(F.lit("part"), part)), F.lit("EN"))
     named = lines.withColumn("sheet", name)
     headers = named.select("sheet", F.lit(HEADER_LINE), "names").distinct()
+    # Many short sheets are few bytes but many files, so the tasks must not be merged by size.
+    writers = lines.sparkSession.sparkContext.defaultParallelism
     in_order = (
         named.select("sheet", "line_no", "cells")
         .union(headers)
-        .repartition("sheet")
+        .repartition(writers, "sheet")
         .sortWithinPartitions("sheet", "line_no")
         .select("sheet", *[F.col("cells")[i].alias(cell) for i, cell in enumerate(CELLS)])
     )

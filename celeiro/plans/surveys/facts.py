@@ -183,11 +183,18 @@ def _texts(survey: Survey) -> dict[str, Column]:
 
 
 def _with_values(raw: DataFrame, survey: Survey) -> DataFrame:
-    values = {
-        f"{name}_value": to_number(text) if name in survey.measures else to_int(text)
-        for name, text in _texts(survey).items()
-    }
-    return with_columns_once(raw, values)
+    """Add ``<column>_value`` for each code and measure.
+
+    The measures are read in one loop. Spelling out a parser for each would push the stage's
+    generated code past the size that the JVM is willing to compile.
+    """
+    texts = _texts(survey)
+    codes = {f"{name}_value": to_int(texts[name]) for name in survey.codes.values()}
+    numbers = F.transform(F.array(*[texts[name] for name in survey.measures]), to_number)
+    parsed = with_columns_once(raw, {**codes, "numbers": numbers})
+    return parsed.withColumns(
+        {f"{name}_value": F.get("numbers", index) for index, name in enumerate(survey.measures)}
+    )
 
 
 def _value(column: str) -> Column:

@@ -19,19 +19,31 @@ from celeiro.plans.surveys.spec import SEASONS, SURVEYS
 from celeiro.runtime import checkpoint
 
 
-def labels_in_use(raws: Mapping[str, DataFrame], *keep: str) -> DataFrame:
-    """One row of ``survey``, ``dim_name`` and ``label_text`` per raw row and label column."""
-    return union_all(
-        raw.unpivot(list(keep), SURVEYS[name].labels, "dim_name", "label_text").withColumn(
-            "survey", F.lit(name)
+def labels_in_use(
+    raws: Mapping[str, DataFrame], dimensions: Dimensions, matches: str, *keep: str
+) -> DataFrame:
+    """One row of ``survey``, ``dim_name`` and ``label_text`` per raw row and label of interest.
+
+    ``matches`` is the test on a label's number of ids, such as ``= 0``. Most rows have no such
+    label, so they are dropped before the others are unpivoted into two dozen rows each.
+    """
+
+    def of_survey(name: str, raw: DataFrame) -> DataFrame:
+        labels = SURVEYS[name].labels
+        return (
+            dimensions.with_match_counts(raw, labels)
+            .where(" OR ".join(f"{label}_matches {matches}" for label in labels))
+            .selectExpr(*keep, *[f"IF({c}_matches {matches}, array({c}), NULL) AS {c}" for c in labels])
+            .unpivot(list(keep), labels, "dim_name", "found")
+            .select(F.lit(name).alias("survey"), "dim_name", F.explode("found").alias("label_text"), *keep)
         )
-        for name, raw in raws.items()
-    )
+
+    return union_all(of_survey(name, raw) for name, raw in raws.items())
 
 
 def summarize_unmatched(raws: Mapping[str, DataFrame], dimensions: Dimensions) -> DataFrame:
     """Each label that its dimension lacks, with the rows and uploads it affects and since when."""
-    unmatched = dimensions.unmatched(labels_in_use(raws, "upload_id", "uploaded_at"))
+    unmatched = labels_in_use(raws, dimensions, "= 0", "upload_id", "uploaded_at")
     return unmatched.groupBy("survey", "dim_name", "label_text").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("upload_id").alias("uploads"),
@@ -47,13 +59,9 @@ def summarize_ambiguous(raws: Mapping[str, DataFrame], dimensions: Dimensions) -
         .agg(F.sort_array(F.collect_list("label_id")).alias("label_ids"))
         .where(F.col("label_text").isNotNull() & (F.size("label_ids") > 1))
     )
-    counts = {
-        f"{name}_rows": F.sum(F.when(F.col("survey") == name, F.col("count"))) for name in raws
-    }
+    counts = {f"{name}_rows": F.count_if(F.col("survey") == name) for name in raws}
     usage = (
-        labels_in_use(raws)
-        .groupBy("survey", "dim_name", "label_text")
-        .count()
+        labels_in_use(raws, dimensions, "> 1")
         .groupBy("dim_name", key)
         .agg(*[count.alias(name) for name, count in counts.items()])
     )
@@ -66,9 +74,8 @@ def extend_dimensions(raws: Mapping[str, DataFrame], dimensions: Dimensions) ->
     New ids follow a dimension's greatest id in text order, so they don't depend on how the rows
     are laid out, and no existing id changes.
     """
-    used = labels_in_use(raws).select("dim_name", "label_text").distinct()
     key = dimensions.key(F.col("dim_name"), F.col("label_text")).alias("label_text")
-    missing = dimensions.unmatched(used).select("dim_name", key).dropna().distinct()
+    missing = labels_in_use(raws, dimensions, "= 0").select("dim_name", key).dropna().distinct()
     last_ids = dimensions.labels.groupBy("dim_name").agg(F.max("label_id").alias("last_id"))
     new_id = F.coalesce("last_id", F.lit(0)) + F.col("rank")
     added = with_rank(missing, ["dim_name"], "label_text").join(last_ids, "dim_name", "left")
@@ -86,7 +93,7 @@ def suggest_labels(
     Accents, case and outer spaces don't count towards the distance. Ties go to the smallest id.
     """
     is_text = ~F.col("dim_name").isin(*SEASONS)
-    unknown = dimensions.unmatched(labels_in_use(raws).where(is_text).dropna())
+    unknown = labels_in_use(raws, dimensions, "= 0").where(is_text).dropna()
     probes = checkpoint(
         unknown.select("dim_name", F.col("label_text").alias("raw_label"))
         .distinct()

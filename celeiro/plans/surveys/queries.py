@@ -27,7 +27,7 @@ from celeiro.warehouse import Warehouse
 
 def read_survey(spark: SparkSession, data_dir: str, survey: Survey) -> DataFrame:
     """A survey's raw input table."""
-    return read_table(spark, data_dir, f"{survey.name}_survey", spread_by="row_id")
+    return read_table(spark, data_dir, f"{survey.name}_survey")
 
 
 def read_dimensions(spark: SparkSession, data_dir: str) -> Dimensions:

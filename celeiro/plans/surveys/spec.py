@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from celeiro.functions.names import choose
 from celeiro.functions.numbers import to_int, to_number
 from celeiro.operators.dimensions import Dimensions
-from celeiro.operators.relational import with_columns_once
+from celeiro.operators.relational import where_present, with_columns_once
+from celeiro.sources import tables
 
 SEASONS = ("safra", "safra_unificada")
 # The id that stands for "not given", for the labels that a row may lack.
@@ -70,92 +71,17 @@ class Survey:
         return [c for c in self.columns if c in kept] + (["area"] if self.area_from else [])
 
 
-_MARKET_MEASURES = ("area", "volume", "valor_de_mercado_mi_rs", "valor_de_mercado_mi_usd")
-MARKET = Survey(
-    name="market",
-    columns=(
-        "categoria",
-        "cultura",
-        "safra",
-        "safra_unificada",
-        "cod_ibge",
-        "regiao",
-        "segmento_agrupado",
-        "subsegmento",
-        "segmento_biologicos",
-        "tipo_producao",
-        "curva_abc",
-        "grupo_quimico",
-        "alvo_grupo",
-        "alvo_principal",
-        "alvo_cientifico",
-        "local_compra_grupo",
-        "epoca_decisao",
-        "epoca_compra",
-        "faixa_idade",
-        "tempo_experiencia",
-        "genero",
-        "faixa_area_cultura",
-        "formacao",
-        "faixa_area_grupo",
-        "sequencia",
-        *_MARKET_MEASURES,
-    ),
-    measures=_MARKET_MEASURES,
-)
-
-_PURCHASE_MEASURES = ("area", "valor_de_mercado_mi_rs")
+MARKET = Survey("market", tables.MARKET_COLUMNS, tables.MARKET_MEASURES)
 PURCHASE = Survey(
-    name="purchase",
-    columns=(
-        "categoria",
-        "cultura",
-        "safra",
-        "safra_unificada",
-        "cod_ibge",
-        "segmento_agrupado",
-        "subsegmento",
-        "local_compra_grupo",
-        "local_compra",
-        "curva_abc",
-        "tipo_producao",
-        "faixa_area_grupo",
-        *_PURCHASE_MEASURES,
-        "idlocal_compra",
-    ),
-    measures=_PURCHASE_MEASURES,
+    "purchase",
+    tables.PURCHASE_COLUMNS,
+    tables.PURCHASE_MEASURES,
     codes={"cod_ibge": "cod_ibge", "local_compra": "idlocal_compra"},
 )
-
-_INDICATOR_MEASURES = (
-    "adocao_n",
-    "adocao",
-    "aplicacoes",
-    "produtos_mistura",
-    "custo_rs",
-    "area_cultivada_1000_ha",
-    "area_potencial_tratada_1000_ha",
-    "valor_de_mercado_mi_rs",
-    "dose_ha",
-)
 INDICATOR = Survey(
-    name="indicator",
-    columns=(
-        "cultura",
-        "cod_ibge",
-        "regiao",
-        "safra",
-        "safra_unificada",
-        "categoria",
-        "segmento_agrupado",
-        "subsegmento",
-        "curva_abc",
-        "tipo_producao",
-        "local_compra_grupo",
-        "faixa_area_grupo",
-        *_INDICATOR_MEASURES,
-    ),
-    measures=_INDICATOR_MEASURES,
+    "indicator",
+    tables.INDICATOR_COLUMNS,
+    tables.INDICATOR_MEASURES,
     blank_means_none=(
         "aplicacoes",
         "produtos_mistura",
@@ -197,4 +123,4 @@ def usable_rows(
     """The named columns, typed, of the raw rows that have all of them. ``keep`` may be null."""
     typed = {name: to_int(name) for name in integers} | {name: to_number(name) for name in numbers}
     rows = with_columns_once(raw.select(*keep, *texts, *typed), typed)
-    return rows.dropna(subset=[*texts, *typed])
+    return where_present(rows, [*texts, *typed])

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from celeiro.functions.documents import has_no_nulls, is_well_formed, parse_array
 from celeiro.functions.text import decode, drop_byte_order_mark
 from celeiro.operators.relational import with_columns_once
-from celeiro.warehouse import Table, Warehouse, Write, write_all
+from celeiro.warehouse import Warehouse, Write, new_load_id, write_all
 
 LIST_SOURCE = "municipality_list"
 
 
-def load_lists(warehouse: Warehouse, deliveries: DataFrame, mode: str = "append") -> Table:
-    """Store one ``file_id`` and ``id`` per listed object, and report each document's status.
+def load_lists(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
+    """Append and return one ``file_id`` and ``id`` per listed object; report on each document.
 
     A document that is cut off or otherwise malformed gives no rows at all, because a partial list
     would silently shrink every download that is based on it.
@@ -29,13 +29,15 @@ def load_lists(warehouse: Warehouse, deliveries: DataFrame, mode: str = "append"
     report = documents.select("file_id", "file_name", status.otherwise("loaded").alias("status"))
     listed = documents.where(has_no_nulls(entries)).select("file_id", F.inline(entries))
     table = warehouse.table("rawdata", "rawdata_municipality_list")
+    load_id = new_load_id()
     write_all(
         [
             Write(warehouse.table("reports", "municipality_lists"), report),
-            Write(table, listed.withColumn("id", _whole_number(F.col("id"))), mode),
-        ]
+            Write(table, listed.withColumn("id", _whole_number(F.col("id")))),
+        ],
+        load_id,
     )
-    return table
+    return table.read([load_id])
 
 
 def _whole_number(value: Column) -> Column:

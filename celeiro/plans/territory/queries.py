@@ -12,7 +12,7 @@ from celeiro.warehouse import Warehouse
 
 def municipality_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ids in the delivered municipality lists."""
-    return load_lists(Warehouse.scratch(spark), read_table(spark, data_dir, "source_files")).read()
+    return load_lists(Warehouse.scratch(spark), read_table(spark, data_dir, "source_files"))
 
 
 def comparable_areas(spark: SparkSession, data_dir: str) -> DataFrame:

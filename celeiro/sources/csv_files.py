@@ -4,6 +4,8 @@ A quoted line break normally forces one task to read the whole file, because a s
 whether it starts inside quotes. Here every split is read in parallel into blocks of lines. Each
 block notes how it would end if it began outside quotes and if it began inside; those two flags per
 block settle where every block really begins, and the few records that straddle two are rejoined.
+
+A last line without LF is read as if it had one, so a file cut off within a CRLF loses that CR.
 """
 
 from __future__ import annotations
@@ -114,8 +116,8 @@ def _read_blocks(lines: DataFrame, sep: Column, encoding: str, block_lines: int)
     return materialize(
         blocks.select(
             "*",
-            (~delimited.holds_whole_records(text, sep)).alias("opens"),
-            (~delimited.holds_whole_records(continued, sep)).alias("stays_open"),
+            delimited.ends_inside_quotes(text, sep).alias("opens"),
+            delimited.ends_inside_quotes(continued, sep).alias("stays_open"),
             (F.length(delimited.leading_record(continued, sep)) - 1).alias("continuation_length"),
         )
     )

@@ -32,19 +32,23 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
-        """The database in ``spark.celeiro.jdbc.url``; its sibling settings are the properties.
-
-        Without that setting this is a new in-memory Derby database, for trying things out. It opens
-        no port and is seen only by this process, so executors in other processes can't use it.
-        """
+    def from_settings(cls, spark: SparkSession) -> Database | None:
+        """The database in ``spark.celeiro.jdbc.url``, if set. Its siblings are the properties."""
         properties = {
             name.removeprefix(SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
-        url = properties.pop("url", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-        return cls(spark, url, properties)
+        url = properties.pop("url", None)
+        return cls(spark, url, properties) if url else None
+
+    @classmethod
+    def in_memory(cls, spark: SparkSession) -> Database:
+        """A new embedded Derby database, for trying things out.
+
+        It opens no port and only this process sees it, so it is of no use on a cluster.
+        """
+        return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """Scan a table. Naming an integer column shares all its rows among the connections."""

@@ -51,9 +51,11 @@ MISSING_VALUES = (
 )
 
 # The patterns are written for ';', which ``_pattern`` swaps for each file's own separator.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?>"{_INSIDE_QUOTES}"|(?!"))(?:[^;\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:;{_FIELD})*+"
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+# A quote opens a quoted run only at the start of a field. Anywhere else it is plain text.
+_QUOTE = rf'(?<![^;\n])"{_INSIDE_QUOTES}"|(?<=[^;\n])"'
+_RECORD = rf'(?:[^"\r\n]+|{_QUOTE}|\r(?!\n))++'
+_FIELD = rf'(?>(?:"{_INSIDE_QUOTES}"|(?!"))[^;\n]*)'
 _VALID_SEPARATOR = r'\A[^"\r\n]\z'
 
 
@@ -128,12 +130,17 @@ def leading_record(text: Column, separator: Column) -> Column:
     return F.regexp_substr(text, _pattern(rf"\A{_RECORD}\r?\n", separator))
 
 
-def holds_whole_records(text: Column, separator: Column, width: Column | None = None) -> Column:
+def ends_inside_quotes(text: Column, separator: Column) -> Column:
+    """Whether the text leaves a quote open."""
+    return ~F.regexp_like(text, _pattern(rf'\A(?:[^"]+|{_QUOTE})*+\z', separator))
+
+
+def holds_whole_records(text: Column, separator: Column, width: Column) -> Column:
     """Whether the text closes all its quotes and has no record of more than ``width`` fields."""
     pattern = F.concat(
         _pattern(rf"\A(?:{_FIELD}(?:;{_FIELD}){{0,", separator),
-        F.lit("") if width is None else (width - 1).cast("string"),
-        F.lit(r"}+(?:\r?\n|\z))*+\z"),
+        (width - 1).cast("string"),
+        F.lit(r"}+(?:\n|\z))*+\z"),
     )
     return F.regexp_like(text, pattern)
 
@@ -146,7 +153,7 @@ def split_records(text: Column, separator: Column, skip_first: Column) -> Column
 
 def split_fields(record: Column, separator: Column) -> Column:
     """A record's fields as an array, with their quoting removed."""
-    field = _pattern(rf'\G((?:"{_INSIDE_QUOTES}")?+[^;]*+);', separator)
+    field = _pattern(rf"\G({_FIELD});", separator)
     with_quotes = F.transform(F.regexp_extract_all(F.concat(record, separator), field), _unquote)
     plain = F.split(record, _escaped(separator))
     return F.when(record.contains('"'), with_quotes).otherwise(plain)
@@ -156,7 +163,7 @@ def _explode_records(blocks: DataFrame) -> DataFrame:
     fields = split_fields(F.col("record"), F.col("separator"))
     values = F.transform(fields, lambda field: F.when(~field.isin(*MISSING_VALUES), field))
     records = blocks.withColumn("record", F.explode("records")).drop("records")
-    return with_columns_once(records, {"values": values}).drop("record", "separator")
+    return records.withColumn("values", values).drop("record", "separator")
 
 
 def _unquote(field: Column) -> Column:

@@ -4,22 +4,124 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The text columns of the three surveys, in order.
+MARKET_MEASURES = ("area", "volume", "valor_de_mercado_mi_rs", "valor_de_mercado_mi_usd")
+MARKET_COLUMNS = (
+    "categoria",
+    "cultura",
+    "safra",
+    "safra_unificada",
+    "cod_ibge",
+    "regiao",
+    "segmento_agrupado",
+    "subsegmento",
+    "segmento_biologicos",
+    "tipo_producao",
+    "curva_abc",
+    "grupo_quimico",
+    "alvo_grupo",
+    "alvo_principal",
+    "alvo_cientifico",
+    "local_compra_grupo",
+    "epoca_decisao",
+    "epoca_compra",
+    "faixa_idade",
+    "tempo_experiencia",
+    "genero",
+    "faixa_area_cultura",
+    "formacao",
+    "faixa_area_grupo",
+    "sequencia",
+    *MARKET_MEASURES,
+)
+PURCHASE_MEASURES = ("area", "valor_de_mercado_mi_rs")
+PURCHASE_COLUMNS = (
+    "categoria",
+    "cultura",
+    "safra",
+    "safra_unificada",
+    "cod_ibge",
+    "segmento_agrupado",
+    "subsegmento",
+    "local_compra_grupo",
+    "local_compra",
+    "curva_abc",
+    "tipo_producao",
+    "faixa_area_grupo",
+    *PURCHASE_MEASURES,
+    "idlocal_compra",
+)
+INDICATOR_MEASURES = (
+    "adocao_n",
+    "adocao",
+    "aplicacoes",
+    "produtos_mistura",
+    "custo_rs",
+    "area_cultivada_1000_ha",
+    "area_potencial_tratada_1000_ha",
+    "valor_de_mercado_mi_rs",
+    "dose_ha",
+)
+INDICATOR_COLUMNS = (
+    "cultura",
+    "cod_ibge",
+    "regiao",
+    "safra",
+    "safra_unificada",
+    "categoria",
+    "segmento_agrupado",
+    "subsegmento",
+    "curva_abc",
+    "tipo_producao",
+    "local_compra_grupo",
+    "faixa_area_grupo",
+    *INDICATOR_MEASURES,
+)
+
+
+def _text(*names: str) -> str:
+    return ", ".join(f"{name} string" for name in names)
+
+
+_UPLOADED = "row_id bigint, upload_id bigint, uploaded_at timestamp"
+_CODES_AND_NAMES = [f"d{number}{kind}" for number in range(1, 8) for kind in "cn"]
+
+SCHEMAS = {
+    "market_survey": f"{_UPLOADED}, {_text(*MARKET_COLUMNS)}",
+    "purchase_survey": f"{_UPLOADED}, {_text(*PURCHASE_COLUMNS)}",
+    "indicator_survey": f"{_UPLOADED}, {_text(*INDICATOR_COLUMNS)}",
+    "dimension_labels": "dim_name string, label_id bigint, label_text string",
+    "source_files": (
+        "file_id bigint, source_name string, file_name string, received_at timestamp, "
+        "field_sep string, file_encoding string, reset_flag boolean, file_bytes binary"
+    ),
+    "municipalities": _text("cd_mun", "nm_mun", "uf", "cd_micro", "parent_cd_mun"),
+    "cube_catalog": _text(
+        "dataset", "table_code", "variable_list", "classification", "category_list"
+    ),
+    "cube_cells": (
+        "dataset string, extracted_at timestamp, "
+        + _text("nc", "nn", "mc", "mn", "v", *_CODES_AND_NAMES)
+    ),
+    "api_responses": (
+        "response_id bigint, dataset string, cd_mun string, ref_year int, fetched_at timestamp, "
+        "http_status int, body_text string"
+    ),
+    "stored_livestock": (
+        _text("dataset", "cd_mun", "ref_year", "type_name", "unit_name") + ", amount bigint"
+    ),
+    "sheet_rows": (
+        "sheet_id bigint, line_no bigint, " + _text("sheet_kind", "c1", "c2", "c3", "c4", "c5", "c6")
+    ),
+    "glossary": "entry_no bigint, term string, english string",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None
-) -> DataFrame:
-    """Scan an input table.
-
-    A table that arrives as a single file may be a single row group, which one task would have to
-    parse alone. Jobs that do much work per row name a unique column to ``spread_by`` in that case.
-    A table of many files is never shuffled here.
-    """
-    table = spark.read.parquet(table_path(data_dir, name))
-    if spread_by and len(table.inputFiles()) == 1:
-        return table.repartition(spread_by)
-    return table
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan an input table, with the columns that ``SCHEMAS`` declares for it."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

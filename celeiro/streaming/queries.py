@@ -10,7 +10,7 @@ from celeiro.plans.surveys.facts import fact_table
 from celeiro.plans.surveys.queries import read_dimensions, uploaded_records
 from celeiro.plans.surveys.spec import MARKET
 from celeiro.runtime import scratch_folder
-from celeiro.sources.tables import read_table, table_path
+from celeiro.sources.tables import read_table
 from celeiro.streaming import statistics, surveys
 from celeiro.streaming.runner import Runner, replay
 from celeiro.warehouse import Warehouse
@@ -19,7 +19,7 @@ from celeiro.warehouse import Warehouse
 def stream_survey_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload the survey files as they arrive, and return the records in the raw tables."""
     warehouse, runner = _fresh(spark)
-    deliveries = replay(spark, table_path(data_dir, "source_files"))
+    deliveries = replay(spark, data_dir, "source_files")
     surveys.upload_arrivals(deliveries, warehouse, runner).awaitTermination()
     return uploaded_records(warehouse)
 
@@ -27,7 +27,7 @@ def stream_survey_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_market_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the market rows as they arrive, and return the fact table."""
     warehouse, runner = _fresh(spark)
-    raw = replay(spark, table_path(data_dir, "market_survey"))
+    raw = replay(spark, data_dir, "market_survey")
     dimensions = read_dimensions(spark, data_dir)
     surveys.encode_arrivals(raw, MARKET, dimensions, warehouse, runner).awaitTermination()
     return fact_table(warehouse, MARKET).read()
@@ -37,7 +37,7 @@ def stream_market_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the market rows as they arrive, and return the final totals."""
     warehouse, runner = _fresh(spark)
     columns = ["uploaded_at", "safra", "cod_ibge", "cultura", "area", "valor_de_mercado_mi_rs"]
-    market = replay(spark, table_path(data_dir, "market_survey"), columns)
+    market = replay(spark, data_dir, "market_survey", columns)
     surveys.total_arrivals(market, warehouse, runner).awaitTermination()
     return surveys.totals_table(warehouse).read()
 
@@ -45,7 +45,7 @@ def stream_market_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cube_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the cube extracts as they arrive, and return each cell's current value."""
     warehouse, runner = _fresh(spark)
-    cells = replay(spark, table_path(data_dir, "cube_cells"), [*CELL, "v", "extracted_at"])
+    cells = replay(spark, data_dir, "cube_cells", [*CELL, "v", "extracted_at"])
     statistics.merge_arrivals(cells, warehouse, runner).awaitTermination()
     return current_table(warehouse).read()
 
@@ -53,7 +53,7 @@ def stream_cube_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_herd_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load herds from the fetch attempts as they are logged, and return the herd rows."""
     warehouse, runner = _fresh(spark)
-    log = replay(spark, table_path(data_dir, "api_responses"))
+    log = replay(spark, data_dir, "api_responses")
     glossary = read_table(spark, data_dir, "glossary")
     statistics.load_herd_attempts(log, glossary, warehouse, runner).awaitTermination()
     return statistics.answered_herds_table(warehouse).read()
@@ -62,7 +62,7 @@ def stream_herd_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the fetch attempts as they are logged, and return the service's hourly health."""
     warehouse, runner = _fresh(spark)
-    log = replay(spark, table_path(data_dir, "api_responses"))
+    log = replay(spark, data_dir, "api_responses")
     statistics.monitor_attempts(log, warehouse, runner).awaitTermination()
     return statistics.health_table(warehouse).read()
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from celeiro.runtime import checkpoint, scratch_folder
+from celeiro.sources.tables import read_table, table_path
 from celeiro.warehouse import Table
 
 
@@ -61,16 +62,18 @@ class Runner:
         return self.start(aggregate, load, mode="update")
 
 
-def replay(spark: SparkSession, path: str, columns: Sequence[str] = ("*",), batches: int = 3) -> DataFrame:
-    """Stream the stored Parquet table at ``path`` in about ``batches`` micro-batches.
+def replay(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",), batches: int = 3
+) -> DataFrame:
+    """Stream an input table in about ``batches`` micro-batches.
 
     A file stream advances by whole files, so a table with too few is first copied into more.
     """
-    table = spark.read.parquet(path).select(*columns)
+    table, path = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
     files = len(table.inputFiles())
     if files < batches:
         path = scratch_folder(spark, "replay")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
         files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
     reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", max(1, files // batches)).parquet(path)
+    return reader.option("maxFilesPerTrigger", math.ceil(files / batches) or 1).parquet(path)

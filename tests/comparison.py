@@ -1,8 +1,9 @@
-"""Comparing Spark results with DuckDB SQL over the same input folder."""
+"""Comparing Spark results with DuckDB SQL and with results worked out by hand."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -30,10 +31,24 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples with nulls first."""
-    rows = (frame.select(*columns) if columns else frame).collect()
+    return in_order((frame.select(*columns) if columns else frame).collect())
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """The rows as sorted tuples, with nulls first."""
     return sorted(map(tuple, rows), key=_nulls_first)
 
 
+def edit_distance(a: str, b: str) -> int:
+    """The textbook computation, for checking joins that avoid it."""
+    costs = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        above, costs = costs, [i]
+        for j, y in enumerate(b):
+            costs.append(min(above[j] + (x != y), above[j + 1] + 1, costs[j] + 1))
+    return costs[-1]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):
@@ -45,7 +60,7 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     doubles_last = sorted(table.columns, key=lambda column: pa.types.is_floating(column.type))
-    return sorted(zip(*(column.to_pylist() for column in doubles_last)), key=_nulls_first)
+    return in_order(zip(*(column.to_pylist() for column in doubles_last)))
 
 
 def _nulls_first(value: object) -> tuple:
