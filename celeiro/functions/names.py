@@ -36,7 +36,8 @@ def column_names(
     for name in sorted(set(names), key=lambda name: (name != name.lower(), name)):
         known = name in existing and name not in reserved
         free = name.lower() not in taken and not name.lower().startswith("load_")
-        chosen[name] = name if known or (free and re.fullmatch(r"[^,:;]+", name)) else _stand_in(name)
+        storable = re.fullmatch(r"[^,:;]+", name)
+        chosen[name] = name if known or (free and storable) else _stand_in(name)
         taken.add(chosen[name].lower())
     return chosen
 

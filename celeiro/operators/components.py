@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from celeiro.operators.relational import splittable
 from celeiro.runtime import checkpoint
 
 
@@ -29,19 +30,23 @@ def smallest_connected(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Reattach every node's greater neighbours to the least node in its neighbourhood."""
-    least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
+    least = _least_neighbours(edges).toDF("low", "least")
     return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Reattach every node and its lesser neighbours to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    least = _least_neighbours(edges)
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return edges.join(least, "high").select(moved, "least").toDF("high", "low").distinct()
 
 
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return splittable(edges.groupBy("high").agg(F.min("low").alias("least")))
+
+
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether no node that has a lesser neighbour has any other neighbour."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, has_lesser)")
-    nodes = ends.groupBy("node").agg(F.bool_or("has_lesser").alias("has_lesser"), F.count("*").alias("degree"))
-    return nodes.where(F.col("has_lesser") & (F.col("degree") > 1)).isEmpty()
+    is_unfinished = F.bool_or("has_lesser") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_unfinished.alias("unfinished")).where("unfinished").isEmpty()

@@ -12,11 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celeiro.operators.relational import broadcast_if_small
+from celeiro.operators.relational import lookup_side
 from celeiro.runtime import checkpoint
 
 
-def choose_columns(training: DataFrame, candidates: Sequence[str], label: str, most: int) -> list[str]:
+def choose_columns(
+    training: DataFrame, candidates: Sequence[str], label: str, most: int
+) -> list[str]:
     """Greedily pick up to ``most`` candidates, in one pass over the rows for each.
 
     A choice is scored by the rows that the other rows of their cell would predict correctly: the
@@ -28,7 +30,8 @@ def choose_columns(training: DataFrame, candidates: Sequence[str], label: str, m
         cells = F.array(*[F.xxhash64("so_far", column) for column in remaining])
         scores = (
             training.withColumn("so_far", F.xxhash64(F.lit(0), *map(F.xxhash64, chosen)))
-            .select(F.posexplode(cells).alias("candidate", "cell"), F.xxhash64(label).alias("label"))
+            .select(F.posexplode(cells), F.xxhash64(label))
+            .toDF("candidate", "cell", "label")
             .groupBy("candidate", "cell", "label")
             .count()
             .groupBy("candidate", "cell")
@@ -63,7 +66,7 @@ def predict_by_vote(
     voted = rows
     for depth in range(1, len(columns) + 1):
         cell, vote = F.struct(*columns[:depth]), f"_vote_{depth}"
-        table = broadcast_if_small(winners(cell).toDF("_cell", vote))
+        table = lookup_side(winners(cell).toDF("_cell", vote))
         voted = voted.join(table, cell == F.col("_cell"), "left").drop("_cell")
         votes.insert(0, F.col(vote))
     return voted.select(*rows.columns, F.coalesce(*votes).alias(predicted))

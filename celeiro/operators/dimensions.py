@@ -11,7 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.functions.numbers import to_int
-from celeiro.operators.relational import BROADCAST_BYTES, where_present, with_columns_once
+from celeiro.operators.relational import (
+    broadcast_limit,
+    splittable,
+    where_present,
+    with_columns_once,
+)
 
 INLINE_BYTES = 16 << 10
 _BYTES_PER_ENTRY = 32
@@ -26,7 +31,7 @@ class Dimensions:
     Each dimension is measured once, and its own size decides how it meets the raw rows:
 
     * up to ``inline_bytes``, a few hundred labels, it becomes a map literal and takes no join;
-    * up to ``broadcast_bytes`` it is broadcast, so the raw rows still stay where they are;
+    * up to the ``broadcast_limit`` it is broadcast, so the raw rows still stay where they are;
     * beyond that it takes a shuffle join, in which adaptive execution splits the hot labels.
     """
 
@@ -36,12 +41,11 @@ class Dimensions:
         names: Collection[str],
         integer_names: Collection[str] = (),
         inline_bytes: int = INLINE_BYTES,
-        broadcast_bytes: int = BROADCAST_BYTES,
     ) -> None:
         self.labels = labels
         self._integer_names = list(integer_names)
         self._inline_bytes = inline_bytes
-        self._broadcast_bytes = broadcast_bytes
+        self._broadcast_bytes = broadcast_limit(labels.sparkSession)
         self.entries = (
             labels.where(F.col("dim_name").isin(*names))
             .withColumn("key", self.key(F.col("dim_name"), F.col("label_text")))
@@ -91,7 +95,7 @@ class Dimensions:
         return decoded.select(*rows.columns)
 
     def with_match_counts(self, rows: DataFrame, names: Iterable[str]) -> DataFrame:
-        """Add ``<name>_matches``, the number of ids that each label has, keeping one row per row."""
+        """Add ``<name>_matches``, the number of ids that each label has. No row is multiplied."""
         counts = {}
         for name in names:
             count = f"{name}_matches"
@@ -99,7 +103,7 @@ class Dimensions:
                 counts[count] = F.coalesce(self._look_up(name, "bigint", len), F.lit(0))
             else:
                 side = self._dimension(name).groupBy("key").count().toDF("_key", count)
-                rows = self._join(rows, name, side, "left")
+                rows = self._join(rows, name, splittable(side), "left")
                 counts[count] = F.coalesce(count, F.lit(0))
         return with_columns_once(rows, counts)
 
@@ -107,7 +111,7 @@ class Dimensions:
         return self.entries.where(F.col("dim_name") == name).select("key", "label_id")
 
     def _look_up(self, name: str, kind: str, from_ids: Callable[[list[int]], object]) -> Column:
-        """``from_ids`` of the ids that column ``name`` matches. Catalyst folds the JSON to a map."""
+        """``from_ids`` of the ids that column ``name`` matches. The JSON is parsed only once."""
         table = {key: from_ids(ids) for key, ids in self._inline_ids[name].items()}
         literal = F.from_json(F.lit(json.dumps(table)), f"map<string, {kind}>")
         return F.try_element_at(literal, self.key(name, F.col(name)))
@@ -130,7 +134,8 @@ class Dimensions:
     @cached_property
     def _inline_ids(self) -> dict[str, dict[str, list[int]]]:
         """The ids of each key, for the dimensions that measured small enough to be collected."""
-        small = self.entries.where(F.col("dim_name").isin(list(filter(self._is_inline, self._bytes))))
+        names = [name for name in self._bytes if self._is_inline(name)]
+        small = self.entries.where(F.col("dim_name").isin(names))
         ids = defaultdict(lambda: defaultdict(list))
         for name, key, label_id in sorted(small.select("dim_name", "key", "label_id").collect()):
             ids[name][key].append(label_id)

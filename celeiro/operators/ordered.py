@@ -2,7 +2,7 @@
 
 A plain window sorts a whole group in one task. These operators cut each group into bounded chunks,
 run the window inside the chunks, and hand one summary row per chunk on to the chunks after it.
-Group keys must not be null.
+Unless an operator says otherwise, group keys must not be null.
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from celeiro.operators.relational import lookup_side
 from celeiro.runtime import checkpoint
 
-CHUNK_ROWS = 1 << 16
+CHUNK_ROWS = 1 << 13
+_SAMPLED_PER_CHUNK = 32
 
 
 def forward_fill(
@@ -92,12 +94,20 @@ def value_spans(
     """Each group's successive values, as ``version``, ``value``, ``valid_from`` and ``valid_to``.
 
     Of the values that a group has at one time, the greatest counts. Nulls equal each other, in the
-    keys too. No group can then be longer than there are distinct times, and while those are few,
-    as with periodic extracts, one plain window does the work.
+    keys too. Most groups are short and take a plain window. A sample finds those of roughly more
+    than ``chunk_rows`` rows, which go a costlier way; it decides only the way, never the result.
     """
     points = rows.groupBy(*keys, F.col(time).alias("valid_from")).agg(F.max(value).alias(value))
-    is_short = rows.agg(F.approx_count_distinct(time)).first()[0] <= chunk_rows
-    spans = (_spans_by_window if is_short else _spans_by_rank)(points, keys, value)
+    sampled = rows.sample(min(1.0, _SAMPLED_PER_CHUNK / chunk_rows), seed=0)
+    sizes = sampled.groupBy(F.xxhash64(*keys).alias("long_group")).count()
+    long = checkpoint(sizes.where(F.col("count") >= _SAMPLED_PER_CHUNK).select("long_group"))
+    if long.isEmpty():
+        spans = _spans_by_window(points, keys, value)
+    else:
+        long, is_long = lookup_side(long), F.xxhash64(*keys) == F.col("long_group")
+        spans = _spans_by_window(points.join(long, is_long, "left_anti"), keys, value).unionByName(
+            _spans_by_rank(points.join(long, is_long, "left_semi"), keys, value)
+        )
     return spans.select(*keys, F.col("version").cast("int"), value, "valid_from", "valid_to")
 
 
@@ -107,6 +117,7 @@ def _spans_by_window(points: DataFrame, keys: Sequence[str], value: str) -> Data
     return (
         points.withColumn("repeats", F.lag(current).over(history).eqNullSafe(current))
         .where(~F.col("repeats"))
+        .drop("repeats")
         .withColumn("version", F.row_number().over(history))
         .withColumn("valid_to", F.lead("valid_from").over(history))
     )
@@ -114,7 +125,9 @@ def _spans_by_window(points: DataFrame, keys: Sequence[str], value: str) -> Data
 
 def _spans_by_rank(points: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Find each row's neighbour by a join on its rank, which is as even as a join can be."""
-    packed = points.select(F.struct(*keys).alias("group"), F.struct(value).alias("held"), "valid_from")
+    packed = points.select(
+        F.struct(*keys).alias("group"), F.struct(value).alias("held"), "valid_from"
+    )
     rank, place = F.col("rank"), ["group", "rank"]
     ranked = with_rank(packed, ["group"], "valid_from")
     changes = ranked.join(ranked.withColumn("rank", rank + 1), [*place, "held"], "left_anti")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from celeiro.functions.names import quoted
 from celeiro.functions.numbers import to_int
-from celeiro.operators.relational import any_of, broadcast_if_small
+from celeiro.operators.relational import any_of, lookup_side
 
 _RELATIVE = re.compile(r"(first|last) ([1-9][0-9]{0,8})")
 _RANGE = re.compile(r" *([0-9]{1,9})(?::([0-9]{1,9}))? *")
@@ -63,7 +63,7 @@ def select_periods(
             F.row_number().over(years.orderBy("_year")).alias("_first"),
             F.row_number().over(years.orderBy(F.desc("_year"))).alias("_last"),
         )
-        dated = dated.join(broadcast_if_small(ranked), [*series, "_year"], "left")
+        dated = dated.join(lookup_side(ranked), [*series, "_year"], "left")
     labelled = dated.select(F.explode(selected).alias(label), *map(quoted, rows.columns))
     return labelled.where(F.col(label).isNotNull())
 

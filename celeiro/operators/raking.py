@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from celeiro.operators.relational import splittable
 from celeiro.runtime import checkpoint, materialize
 
 SWEEPS_PER_CHECKPOINT = 2
@@ -34,7 +35,7 @@ def rake(cells: DataFrame, value: str, first: Margin, second: Margin, sweeps: in
     def refit(margin: Margin, weighted: DataFrame) -> DataFrame:
         total = F.sum(F.col(value).cast("double") * F.col("factor"))
         target = F.max(F.col(margin.target).cast("double"))
-        return weighted.groupBy(*margin.keys).agg((target / total).alias("factor"))
+        return splittable(weighted.groupBy(*margin.keys).agg((target / total).alias("factor")))
 
     first_factors = refit(first, cells.withColumn("factor", F.lit(1.0)))
     for sweep in range(2, sweeps + 1):

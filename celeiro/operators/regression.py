@@ -25,7 +25,8 @@ def predict_positive(rows: DataFrame, observed: str, held_out: Column, predicted
         return rows.drop("features").withColumn(predicted, F.exp(F.lit(lowest or 0.0)))
     model = LinearRegression(regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS).fit(training)
     bounded = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    return model.transform(rows).withColumn(predicted, F.exp(bounded)).drop("features", "prediction")
+    scored = model.transform(rows).withColumn(predicted, F.exp(bounded))
+    return scored.drop("features", "prediction")
 
 
 def score_logarithms(rows: DataFrame, observed: str, held_out: Column, predicted: str) -> DataFrame:

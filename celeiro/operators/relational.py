@@ -5,24 +5,40 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from celeiro.functions.names import quoted
 from celeiro.runtime import checkpoint
 
-BROADCAST_BYTES = 16 << 20
+BROADCAST_SETTING = "spark.celeiro.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 16 << 20
 
 
-def broadcast_if_small(side: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute a join side once, measure it, and mark it for broadcast if it is within ``limit``.
+def broadcast_limit(spark: SparkSession) -> int:
+    """The uncompressed size up to which a measured table is broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
-    Adaptive execution would find a small side too, but only after it has begun to shuffle the
-    large one. A side beyond the limit is left to an ordinary shuffle join.
+
+def lookup_side(side: DataFrame) -> DataFrame:
+    """Prepare the table that many rows, some with very common keys, are about to be joined to.
+
+    It is computed once and measured. Within the limit it is broadcast, so the rows don't move at
+    all. Beyond it, adaptive execution splits the hot keys of the shuffle join.
     """
     side = checkpoint(side)
     size = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(side) if size <= limit else side
+    return F.broadcast(side) if size <= broadcast_limit(side.sparkSession) else side
+
+
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """An aggregate, prepared so that adaptive execution can split hot keys in a join to it.
+
+    Spark splits a join only if both sides come straight from a shuffle, yet it spares an aggregate
+    that shuffle because it is partitioned by the key already. Emitting the columns anew hides that.
+    Unlike ``lookup_side`` this runs no job, and leaves broadcasting to Spark's own size threshold.
+    """
+    return with_columns_once(aggregate, {name: F.col(name) for name in aggregate.columns})
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -51,7 +67,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     Unlike a window, this never brings a group into one task: the totals are pre-aggregated, and
     adaptive execution broadcasts them if they turn out small or splits a hot key if they don't.
     """
-    return rows.join(rows.groupBy(*keys).agg(*totals), list(keys))
+    return rows.join(splittable(rows.groupBy(*keys).agg(*totals)), list(keys))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -11,6 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celeiro.operators.relational import splittable
+
 
 def current_terms(glossary: DataFrame) -> DataFrame:
     """One ``english`` per ``term``: where a term is listed twice, the later entry counts."""
@@ -48,7 +50,7 @@ def translate_phrases(rows: DataFrame, glossary: DataFrame, columns: Iterable[st
 
 
 def _substitute(rows: DataFrame, pairs: DataFrame, columns: Iterable[str]) -> DataFrame:
-    pairs = pairs.toDF("_original", "_translation")
+    pairs = splittable(pairs.toDF("_original", "_translation"))
     for name in columns:
         rows = (
             rows.join(pairs, F.col(name) == F.col("_original"), "left")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from celeiro.functions.numbers import difference, ratio, to_int, to_number
-from celeiro.operators.relational import with_columns_once, with_group_totals
+from celeiro.operators.relational import splittable, with_columns_once, with_group_totals
 from celeiro.runtime import checkpoint
-from celeiro.sources.delimited import position_of, read_deliveries
+from celeiro.sources.delimited import read_deliveries
 
 ESTIMATE = ["ano", "cd_micro", "produto"]
 
@@ -20,7 +20,7 @@ def estimate_revisions(deliveries: DataFrame) -> DataFrame:
     """
     names = [*ESTIMATE, "rodada", "producao_mil_t"]
     files = read_deliveries(deliveries.where(F.col("source_name") == "crop_grain"))
-    records = files.select({name: position_of(name) for name in names}, "received_at", "file_id")
+    records = files.select({name: name for name in names}, "received_at", "file_id")
     typed = {
         "ano": to_int("ano"),
         "produto": F.trim("produto"),
@@ -49,7 +49,7 @@ def downscale(estimates: DataFrame, planted: DataFrame, register: DataFrame) ->
         F.min("cd_micro").alias("cd_micro")
     )
     areas = checkpoint(
-        planted.join(regions, "cod_ibge").select(
+        planted.join(splittable(regions), "cod_ibge").select(
             F.try_add("safra", F.lit(1)).alias("ano"),
             "cd_micro",
             F.col("cultura").alias("produto"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.functions.numbers import to_double, to_long
-from celeiro.operators.relational import collect_settings
+from celeiro.operators.relational import collect_settings, splittable
 from celeiro.runtime import checkpoint
 from celeiro.sources.delimited import DelimitedFiles
 
@@ -47,7 +47,7 @@ def profile_columns(files: DelimitedFiles) -> DataFrame:
         .groupBy("source_name", "column_name")
         .agg(F.min_by("inferred_type", "position").alias("pinned_type"))
     )
-    return columns.join(pinned, ["source_name", "column_name"], "left").select(
+    return columns.join(splittable(pinned), ["source_name", "column_name"], "left").select(
         "file_id",
         "position",
         "source_name",

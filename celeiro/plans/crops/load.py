@@ -12,7 +12,7 @@ from celeiro.functions.names import choose, column_names, quoted
 from celeiro.operators.relational import union_all
 from celeiro.plans.crops.inference import TYPES, convert, infer_types
 from celeiro.runtime import concurrently
-from celeiro.sources.delimited import DelimitedFiles, position_of, read_deliveries
+from celeiro.sources.delimited import DelimitedFiles, read_deliveries
 from celeiro.warehouse import Table, Warehouse
 
 CROP_SOURCES = ("crop_grain", "crop_cane")
@@ -75,11 +75,14 @@ def _store(table: Table, files: DelimitedFiles, reset: bool, load_id: str | None
         columns[name]: max(kind, stored.get(columns[name], kind), key=TYPES.index)
         for name, kind in inferred.items()
     }
-    text = files.select({columns[name]: position_of(name) for name in inferred}, "file_id")
-    rows = text.select(
-        "file_id", *[convert(F.col(quoted(c)), "string", kind).alias(c) for c, kind in types.items()]
-    )
-    widened = {c: F.col(quoted(c)).cast(kind) for c, kind in types.items() if stored.get(c, kind) != kind}
+    text = files.select({columns[name]: name for name in inferred}, "file_id")
+    typed = {name: convert(F.col(quoted(name)), "string", kind) for name, kind in types.items()}
+    rows = text.select("file_id", *[column.alias(name) for name, column in typed.items()])
+    widened = {
+        name: F.col(quoted(name)).cast(kind)
+        for name, kind in types.items()
+        if stored.get(name, kind) != kind
+    }
     if widened:
         kept = table.read().where(F.lit(not reset)).withColumns(widened)
         table.redefine(union_all([kept, rows]), load_id)

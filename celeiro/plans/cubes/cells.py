@@ -59,7 +59,7 @@ def planted_area(cells: DataFrame) -> DataFrame:
 def crop_yields(cells: DataFrame) -> DataFrame:
     """Area, quantity and yield per municipality, crop and year, and the yield against a year ago.
 
-    A marker is skipped rather than read as 0, which would turn a withheld harvest into a failed one.
+    A marker is skipped: reading it as 0 would turn a withheld harvest into a failed one.
     """
     current = current_cells(_crop_cells(cells, PLANTED_AREA, QUANTITY))
     figures = current.select(
@@ -70,7 +70,8 @@ def crop_yields(cells: DataFrame) -> DataFrame:
         to_number("v").alias("figure"),
     )
     series = ["cod_ibge", "cd_category"]
-    a_year_ago = Window.partitionBy(*series).orderBy(F.col("year").cast("bigint")).rangeBetween(-1, -1)
+    by_year = Window.partitionBy(*series).orderBy(F.col("year").cast("bigint"))
+    a_year_ago = by_year.rangeBetween(-1, -1)
     return (
         figures.dropna(subset=[*series, "year"])
         .groupBy(*series, "year")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celeiro.functions.numbers import difference, to_int, to_number
+from celeiro.operators.relational import lookup_side, splittable
 from celeiro.plans.cubes.cells import CODES, MICRO_REGION_LEVEL, MUNICIPALITY_LEVEL, current_cells
 from celeiro.runtime import checkpoint
 
@@ -16,7 +17,7 @@ def compare_totals(cells: DataFrame, register: DataFrame) -> DataFrame:
     Municipal cells are re-keyed to their micro-region and aggregated together with the published
     ones, which takes one pass and treats null codes as equal.
     """
-    regions = register.groupBy("cd_mun").agg(F.min("cd_micro").alias("cd_micro"))
+    regions = splittable(register.groupBy("cd_mun").agg(F.min("cd_micro").alias("cd_micro")))
     levels = cells.where(F.col("nc").isin(MUNICIPALITY_LEVEL, MICRO_REGION_LEVEL))
     is_member, number = F.col("nc") == MUNICIPALITY_LEVEL, F.col("number")
     return (
@@ -78,7 +79,7 @@ def find_year_gaps(cells: DataFrame) -> DataFrame:
         _gap(F.col("year_after"), F.col("latest"), F.col("years") - rank),
     )
     return (
-        present.join(available, ["dataset", "year"])
+        present.join(lookup_side(available), ["dataset", "year"])
         .withColumn("gaps", F.array(before, at_the_end))
         .select("dataset", "d1c", F.inline("gaps"))
         .where(F.col("missing_years") > 0)
@@ -86,4 +87,6 @@ def find_year_gaps(cells: DataFrame) -> DataFrame:
 
 
 def _gap(first: Column, last: Column, length: Column) -> Column:
-    return F.struct(first.alias("first_year"), last.alias("last_year"), length.alias("missing_years"))
+    return F.struct(
+        first.alias("first_year"), last.alias("last_year"), length.alias("missing_years")
+    )

@@ -143,12 +143,8 @@ def load_cubes(
 def import_extracts(warehouse: Warehouse, cells: DataFrame, datasets: Sequence[str]) -> None:
     """Append bulk-extracted rows to their datasets' tables, under the same column names."""
     renamed = [F.col(field.lower()).alias(column) for field, column in FIELD_COLUMNS.items()]
-    write_all(
-        [
-            Write(cube_table(warehouse, name), cells.where(F.col("dataset") == name).select(*renamed))
-            for name in datasets
-        ]
-    )
+    rows = {name: cells.where(F.col("dataset") == name).select(*renamed) for name in datasets}
+    write_all([Write(cube_table(warehouse, name), rows[name]) for name in datasets])
 
 
 def _parse(outcomes: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def current_table(warehouse: Warehouse) -> Table:
 
 
 def merge_extract(warehouse: Warehouse, extract: DataFrame, load_id: str | None = None) -> Table:
-    """Update revised cells and insert new ones, rewriting only the slices of its datasets and years.
+    """Update revised cells and insert new ones, leaving other datasets and years untouched.
 
     Stored and incoming rows compete on equal terms, so extracts may come in any order and again.
     """

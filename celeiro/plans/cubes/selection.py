@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from celeiro.operators.relational import lookup_side
 from celeiro.plans.cubes.cells import MUNICIPALITY_LEVEL
 
 
@@ -15,7 +16,7 @@ def select_territories(
     at_level = cells.where(F.col("nc") == level)
     if isinstance(codes, str):
         return at_level.where(F.col("d1c") == codes)
-    wanted = codes.toDF("wanted").distinct()
+    wanted = lookup_side(codes.toDF("wanted").distinct())
     return at_level.join(wanted, F.col("d1c") == F.col("wanted"), "left_semi")
 
 

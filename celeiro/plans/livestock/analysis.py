@@ -26,8 +26,8 @@ def unit_prices(stored: DataFrame) -> DataFrame:
         .dropna(subset=["quantity", "value"])
     )
     totals = [F.sum(F.col(name).cast("double")) for name in ("value", "quantity")]
-    price = ratio("value", "quantity")
-    return with_group_totals(pairs, ["year", "type_of_product"], ratio(*totals).alias("overall")).select(
+    price, overall = ratio("value", "quantity"), ratio(*totals).alias("overall")
+    return with_group_totals(pairs, ["year", "type_of_product"], overall).select(
         *pairs.columns,
         (price * REAIS_PER_VALUE_UNIT).alias("price"),
         (price / F.col("overall")).alias("price_index"),

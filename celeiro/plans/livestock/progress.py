@@ -25,8 +25,8 @@ def pending_requests(
 ) -> DataFrame:
     """The requests for the years and registered codes that ``stored`` has no row for.
 
-    ``stored`` has ``cd_mun`` and an integer ``ref_year``. Only real pairs count: having 2021 for one
-    municipality and 2022 for another leaves the other two combinations pending.
+    ``stored`` has ``cd_mun`` and an integer ``ref_year``. Only real pairs count: having 2021 for
+    one municipality and 2022 for another leaves the other two combinations pending.
     """
     pair = ["cd_mun", "ref_year"]
     wanted = sorted(set(years))
@@ -59,7 +59,8 @@ def measure_progress(
         .otherwise(STATES.index("failed"))
     )
     counts = (
-        stored.select(*REQUEST, F.lit(STATES.index("stored")).alias("state"))
+        stored.where(F.col("ref_year").isin(sorted(set().union(*years.values()))))
+        .select(*REQUEST, F.lit(STATES.index("stored")).alias("state"))
         .union(tried.select(*REQUEST, outcome))
         .groupBy(*REQUEST)
         .agg(F.min("state").alias("state"))

@@ -1,4 +1,4 @@
-"""The livestock jobs, run on a folder of input tables, whose response log stands for the service."""
+"""The livestock jobs, run on a folder of input tables. Its log stands in for the service."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ def value_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def livestock_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill all three tables in two runs, and return the rows that the runs added.
 
-    The first run stops after the newest two years. The second shares nothing with it but the tables.
+    The first run stops after the newest two years. The second shares only the tables with it.
     """
     warehouse = Warehouse.scratch(spark)
     stored = read_table(spark, data_dir, "stored_livestock")

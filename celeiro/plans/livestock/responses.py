@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from celeiro.functions.documents import first_value, parse_array
 from celeiro.functions.numbers import ratio, replace_markers, to_long
-from celeiro.operators.relational import with_columns_once
+from celeiro.operators.relational import lookup_side, with_columns_once
 from celeiro.operators.translation import translate_values
 from celeiro.plans.livestock.spec import DATASETS, HERD, Dataset
 from celeiro.sources.service import REQUEST
@@ -106,8 +106,9 @@ def _with_units(results: DataFrame, units: DataFrame | None) -> DataFrame:
     needs_unit = _per_dataset(lambda dataset: dataset.unit_per_product)
     # A request's rows all come from one response body, which bounds the window.
     lacks_unit = F.bool_or(needs_unit & F.isnull("product")).over(Window.partitionBy(*REQUEST))
+    is_its_product = F.when(needs_unit, F.col("type_name")) == F.col("product")
     return (
-        results.join(units, needs_unit & (F.col("type_name") == F.col("product")), "left")
+        results.join(lookup_side(units), is_its_product, "left")
         .withColumn("reason", F.coalesce("reason", F.when(lacks_unit, "no_unit")))
         .withColumn("unit", F.coalesce("unit", fixed_unit))
         .drop("product")

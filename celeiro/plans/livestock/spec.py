@@ -22,7 +22,7 @@ class Dataset:
     """How one dataset is requested, read and stored.
 
     ``address`` follows the service's base address. ``series`` is the position of the municipality's
-    series in a result. A dataset's unit is either ``unit_per_product``, or ``fixed_unit``, or absent.
+    series in a result. A dataset has a ``unit_per_product``, a ``fixed_unit`` or no unit.
     """
 
     name: str

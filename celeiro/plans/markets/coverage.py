@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from celeiro.functions.numbers import ratio
 from celeiro.operators.raking import Margin, rake
-from celeiro.operators.relational import with_group_totals
+from celeiro.operators.relational import splittable, with_group_totals
 from celeiro.plans.markets.structure import REAIS_PER_VALUE_UNIT, market_value
 from celeiro.plans.surveys.spec import usable_rows
 from celeiro.runtime import checkpoint
@@ -24,14 +24,15 @@ def spending_per_hectare(market: DataFrame, planted: DataFrame) -> DataFrame:
     Official figures appear a year or two after a survey. Both tables are put on one timeline per
     municipality and crop, at most two rows a year, instead of being joined on a range.
     """
-    official = planted.select(*GRAIN, F.struct("safra", "planted_ha").alias("official"))
+    figure = F.struct(F.col("safra").alias("area_year"), "planted_ha")
+    official = planted.select(*GRAIN, figure.alias("official"))
     up_to_season = Window.partitionBy("cod_ibge", "cultura").orderBy("safra")
     return (
         _surveyed_value(market)
         .unionByName(official, allowMissingColumns=True)
         .withColumn("official", F.last("official", ignorenulls=True).over(up_to_season))
         .where(F.col("value_rs").isNotNull())
-        .select(*GRAIN, "value_rs", F.col("official.safra").alias("area_year"), "official.planted_ha")
+        .select(*GRAIN, "value_rs", "official.*")
         .withColumn("reais_per_ha", ratio("value_rs", "planted_ha") * REAIS_PER_VALUE_UNIT)
     )
 
@@ -61,7 +62,8 @@ def calibrate_areas(market: DataFrame, planted: DataFrame, sweeps: int = 10) ->
     )
     planted = checkpoint(planted)
     for keys, target in (municipal, crop):
-        surveyed = surveyed.join(planted.groupBy(*keys).agg(F.sum("planted_ha").alias(target)), keys)
+        totals = planted.groupBy(*keys).agg(F.sum("planted_ha").alias(target))
+        surveyed = surveyed.join(splittable(totals), keys)
     calibrated = F.col("survey_ha").cast("double") * F.col("weight")
     weighted = rake(surveyed, "survey_ha", municipal, crop, sweeps)
     return weighted.select(*GRAIN, "survey_ha", calibrated.alias("calibrated_ha"), "weight")

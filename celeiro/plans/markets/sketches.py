@@ -19,12 +19,14 @@ OUTLETS_TRACKED = 10_000
 
 def estimate_reach(market: DataFrame) -> DataFrame:
     """The municipalities that use each subsegment, per season and, with a null season, overall."""
+    seen = F.hll_sketch_agg("cod_ibge", REACH_PRECISION)
+    keys = ["subsegmento", "safra"]
     seasons = (
         usable_rows(market, integers=["safra", "cod_ibge"], texts=["subsegmento"])
-        .groupBy("subsegmento", "safra")
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("cod_ibge", REACH_PRECISION).alias("seen"))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("rows"), seen.alias("seen"))
     )
-    return seasons.groupingSets([["subsegmento", "safra"], ["subsegmento"]], "subsegmento", "safra").agg(
+    return seasons.groupingSets([keys, ["subsegmento"]], *keys).agg(
         F.sum("rows").alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("seen")).alias("municipalities"),
     )
@@ -34,10 +36,11 @@ def estimate_cost_quantiles(market: DataFrame) -> DataFrame:
     """The deciles 1, 5 and 9 of reais per treated hectare, per season, crop and category."""
     cost = ratio(VALUE, "area") * REAIS_PER_VALUE_UNIT
     deciles = F.percentile_approx(cost, [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
+    labels = ["cultura", "categoria"]
     return (
-        usable_rows(market, integers=["safra"], texts=["cultura", "categoria"], numbers=["area", VALUE])
+        usable_rows(market, integers=["safra"], texts=labels, numbers=["area", VALUE])
         .where((F.col("area") > 0) & (F.col(VALUE) > 0))
-        .groupBy("safra", "cultura", "categoria")
+        .groupBy("safra", *labels)
         .agg(
             F.count("*").alias("row_count"),
             *[deciles[index].alias(name) for index, name in enumerate(["p10", "p50", "p90"])],

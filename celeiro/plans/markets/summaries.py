@@ -10,7 +10,11 @@ from celeiro.operators.dimensions import Dimensions
 
 ROLLUP_LEVELS = ["safra", "categoria", "cultura", "regiao"]
 WEIGHTED_MEASURES = ["adocao", "aplicacoes", "custo_rs", "dose_ha"]
-_SUMS = {"area": "area", "value_rs": "valor_de_mercado_mi_rs", "value_usd": "valor_de_mercado_mi_usd"}
+_SUMS = {
+    "area": "area",
+    "value_rs": "valor_de_mercado_mi_rs",
+    "value_usd": "valor_de_mercado_mi_usd",
+}
 
 
 def roll_up_market(facts: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Estimating survey answers that are missing. One season is held out to measure how well it works."""
+"""Estimating missing survey answers. One season is held out to measure how well that works."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ SEQUENCE_COLUMNS = 2
 def impute_doses(indicators: DataFrame, held_out_season: int = HELD_OUT_SEASON) -> DataFrame:
     """Each row's observed dose, the dose that its labels predict, and the first of the two.
 
-    Product, crop and so on each scale the dose by a factor, so the model is linear in its logarithm.
+    Product, crop and so on each scale the dose by a factor, so its logarithm is what is modelled.
     Labels are hashed, which needs no vocabulary and lets an unseen or null one count for nothing.
     """
     dose = F.col("dose")
@@ -75,6 +75,6 @@ def estimate_potential(market: DataFrame, planted: DataFrame, held_out: Column)
 
 
 def _with_seasons(raw: DataFrame, held_out_season: int) -> DataFrame:
-    """Write the seasons plainly, so that `` 2021`` is the same label as ``2021``; add ``held_out``."""
+    """Write the seasons plainly, so that ``02021`` equals ``2021``, and add ``held_out``."""
     plain = {season: to_int(season).cast("string") for season in SEASONS}
     return raw.withColumns({**plain, "held_out": to_int("safra").eqNullSafe(held_out_season)})

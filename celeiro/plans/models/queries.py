@@ -45,7 +45,7 @@ def sequence_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_potential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the market value of every municipality with planted area, surveyed or not."""
-    market, planted = read_table(spark, data_dir, "market_survey"), read_planted_area(spark, data_dir)
+    market, planted = read_survey(spark, data_dir, MARKET), read_planted_area(spark, data_dir)
     held_out = F.col("safra") == imputation.HELD_OUT_OFFICIAL_YEAR
     return _store_and_score(
         "market_potential",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.functions.numbers import ratio
-from celeiro.operators.relational import with_group_totals
+from celeiro.operators.relational import splittable
 from celeiro.runtime import checkpoint
 
 SEGMENTS = 8
@@ -29,11 +29,10 @@ class Segmentation(NamedTuple):
 
 def segment_by_crop_mix(planted: DataFrame, segments: int = SEGMENTS) -> Segmentation:
     """Cluster with k-means. Profiles and distances are then computed exactly, over all crops."""
-    crops = checkpoint(planted.groupBy("cod_ibge", "cultura").agg(F.sum("planted_ha").alias("area")))
-    shares = with_group_totals(crops, ["cod_ibge"], F.sum("area").alias("total"))
-    members = checkpoint(
-        shares.join(_assign(crops, segments), "cod_ibge").withColumn("share", ratio("area", "total"))
-    )
+    area = F.sum("planted_ha").alias("area")
+    crops = checkpoint(planted.groupBy("cod_ibge", "cultura").agg(area))
+    assigned = crops.join(_assign(crops, segments), "cod_ibge")
+    members = checkpoint(assigned.withColumn("share", ratio("area", "total")))
     sizes = members.groupBy("segment").agg(F.count_distinct("cod_ibge").alias("municipalities"))
     profiles = checkpoint(
         members.groupBy("segment", "cultura")
@@ -45,11 +44,11 @@ def segment_by_crop_mix(planted: DataFrame, segments: int = SEGMENTS) -> Segment
 
 
 def _assign(crops: DataFrame, segments: int) -> DataFrame:
-    """Each ``cod_ibge`` with its ``segment``."""
+    """Each ``cod_ibge`` with its ``total`` area and its ``segment``."""
     totals = crops.groupBy("cultura").agg(F.sum("area").alias("area"))
     leading = [row[0] for row in totals.orderBy(F.desc("area"), "cultura").take(CROP_AXES)]
     if not leading:
-        return crops.select("cod_ibge", F.lit(0).alias("segment"))
+        return crops.select("cod_ibge", F.col("area").alias("total"), F.lit(0).alias("segment"))
     mix = F.transform(
         F.sequence(F.lit(0), F.lit(len(leading))),
         lambda axis: F.coalesce(ratio(F.col("areas")[axis], "total"), F.lit(0.0)),
@@ -62,11 +61,11 @@ def _assign(crops: DataFrame, segments: int) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("axis", "area"))).alias("areas"),
             F.sum("area").alias("total"),
         )
-        .select("cod_ibge", array_to_vector(mix).alias("features"))
+        .select("cod_ibge", "total", array_to_vector(mix).alias("features"))
     )
     # The default solver for dense vectors fails if there are fewer different mixes than segments.
     model = KMeans(k=segments, maxIter=MAX_ITERATIONS, seed=SEED, solver="row").fit(mixes)
-    return model.transform(mixes).select("cod_ibge", F.col("prediction").alias("segment"))
+    return model.transform(mixes).select("cod_ibge", "total", F.col("prediction").alias("segment"))
 
 
 def _with_distances(members: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -86,6 +85,7 @@ def _with_distances(members: DataFrame, profiles: DataFrame) -> DataFrame:
             F.sum(mean**2).alias("own_squares"),
             F.count("*").alias("own_crops"),
         )
-        .join(whole, "segment")
-        .select("cod_ibge", "main_crop", "segment", F.sqrt(F.col("deviation") + rest).alias("distance"))
+        .join(splittable(whole), "segment")
+        .withColumn("distance", F.sqrt(F.col("deviation") + rest))
+        .select("cod_ibge", "main_crop", "segment", "distance")
     )

@@ -47,7 +47,9 @@ def _load_crops(warehouse: Warehouse, data_dir: str, run_id: str) -> list[Table]
     return [crop_table(warehouse, source) for source in CROP_SOURCES]
 
 
-def _load_livestock(dataset: Dataset, warehouse: Warehouse, data_dir: str, run_id: str) -> list[Table]:
+def _load_livestock(
+    dataset: Dataset, warehouse: Warehouse, data_dir: str, run_id: str
+) -> list[Table]:
     return [load_latest_year(warehouse, data_dir, dataset, run_id)]
 
 

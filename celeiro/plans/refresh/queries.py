@@ -9,7 +9,7 @@ from celeiro.warehouse import Warehouse, new_load_id
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill an empty warehouse in a run that stops after two jobs and is restarted; count its rows."""
+    """Fill an empty warehouse in a run that stops after two jobs and resumes; count its rows."""
     warehouse, run_id = Warehouse.scratch(spark), new_load_id()
     refresh(warehouse, data_dir, run_id, jobs=["survey_upload", "purchase_place_fact"])
     return refresh(warehouse, data_dir, run_id)

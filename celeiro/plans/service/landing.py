@@ -39,7 +39,7 @@ def land_responses(
     retry: Retry = RETRY_BY_DATASET,
     load_id: str | None = None,
 ) -> DataFrame:
-    """Fetch requests of any datasets and store one outcome each. A repeated load fetches nothing."""
+    """Fetch any requests and store one outcome for each. A repeated load fetches nothing."""
     return warehouse.table("landing", "responses").append(service.fetch(requests, retry), load_id)
 
 

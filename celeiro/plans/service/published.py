@@ -1,4 +1,4 @@
-"""Where the public services are, which of their tables to fetch, and their vocabulary in English."""
+"""Where the public services are, which of their tables to fetch, and their terms in English."""
 
 from __future__ import annotations
 

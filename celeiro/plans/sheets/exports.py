@@ -44,8 +44,8 @@ def write_sheets(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_
     header repeated, so that a very long sheet is written by many tasks.
     """
     part = F.expr(f"line_no div {lines_per_file} + 1")
-    name = F.concat_ws("_", "sheet_id", F.when(part > 1, F.concat(F.lit("part"), part)), F.lit("EN"))
-    named = lines.withColumn("sheet", name)
+    continued = F.when(part > 1, F.concat(F.lit("part"), part))
+    named = lines.withColumn("sheet", F.concat_ws("_", "sheet_id", continued, F.lit("EN")))
     headers = named.select("sheet", F.lit(HEADER_LINE), "names").distinct()
     # Many short sheets are few bytes but many files, so the tasks must not be merged by size.
     writers = lines.sparkSession.sparkContext.defaultParallelism

@@ -11,7 +11,7 @@ from celeiro.sources.tables import read_table
 
 
 def sheet_translation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Translate the exported sheets, write them as CSV into a new folder, and return their lines."""
+    """Translate the exported sheets, write them as CSV into a new folder, return their lines."""
     sheets = read_table(spark, data_dir, "sheet_rows")
     lines = materialize(exports.translate_sheets(sheets, read_table(spark, data_dir, "glossary")))
     exports.write_sheets(lines, folder or scratch_folder(spark, "sheets"))

@@ -11,7 +11,8 @@ CELL_KEY = "dataset, nc, d1c, d2c, d3c, d4c, d5c, d6c, d7c"
 
 def integer(text: str, kind: str = "INTEGER") -> str:
     """The integer that a text expression holds, or null."""
-    return f"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN TRY_CAST({text} AS {kind}) END"
+    cast = f"TRY_CAST({text} AS {kind})"
+    return f"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN {cast} END"
 
 
 def number(text: str) -> str:

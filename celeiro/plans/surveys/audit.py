@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from celeiro.functions.numbers import difference, multiple, to_number
 from celeiro.operators.dimensions import Dimensions
 from celeiro.operators.ordered import lower_median
-from celeiro.operators.relational import any_of, names_where, with_columns_once, with_group_totals
+from celeiro.operators.relational import any_of, lookup_side, names_where, with_group_totals
 from celeiro.plans.surveys.facts import examine, malformed_values, unmatched_labels
 from celeiro.plans.surveys.spec import Survey, usable_rows
 from celeiro.runtime import checkpoint, materialize
@@ -34,7 +34,7 @@ def rejected_rows(raw: DataFrame, survey: Survey, dimensions: Dimensions) -> Dat
 
 
 def reconcile(raw: DataFrame, survey: Survey, dimensions: Dimensions) -> DataFrame:
-    """Per upload, how many raw rows are unmatched, malformed or encoded, and the facts they give."""
+    """Per upload, the counts of unmatched, malformed and encoded rows, and of their facts."""
     verdict = {
         "unmatched": any_of(unmatched_labels(survey).values()),
         "malformed": any_of(malformed_values(survey).values()),
@@ -56,7 +56,7 @@ def reconcile(raw: DataFrame, survey: Survey, dimensions: Dimensions) -> DataFra
 
 
 def profile_numbers(raw: DataFrame, survey: Survey) -> DataFrame:
-    """Per upload and measure, the counts of each kind of value, and the numbers' range and total."""
+    """Per upload and measure, the count of each kind of value and the numbers' range and sum."""
     text, number = F.col("text"), F.col("number")
     return (
         raw.unpivot("upload_id", list(survey.measures), "measure", "text")
@@ -107,10 +107,10 @@ def find_duplicate_uploads(raw: DataFrame, survey: Survey) -> DataFrame:
 
 
 def find_cost_outliers(raw: DataFrame, tolerance: int = 10) -> DataFrame:
-    """Costs more than ``tolerance`` median absolute deviations from their season's subsegment median.
+    """Costs more than ``tolerance`` median absolute deviations from their peers' median.
 
-    Medians shrug off the very errors that are being looked for, such as a lost decimal comma. A
-    group whose deviation is 0 offers no yardstick and gives no rows.
+    Peers share a season and a subsegment. Medians shrug off the very errors that are being looked
+    for, such as a lost decimal comma. Peers whose deviation is 0 give no rows.
     """
     group = ["safra", "subsegmento"]
     costs = materialize(
@@ -121,9 +121,9 @@ def find_cost_outliers(raw: DataFrame, tolerance: int = 10) -> DataFrame:
 
     def median_of(rows: DataFrame, value: str, name: str) -> DataFrame:
         medians = lower_median(rows.groupBy(*group, value).count(), group, value, "count")
-        return medians.withColumnRenamed(value, name)
+        return lookup_side(medians.withColumnRenamed(value, name))
 
-    centred = costs.join(checkpoint(median_of(costs, "custo_rs", "median_cost")), group)
+    centred = costs.join(median_of(costs, "custo_rs", "median_cost"), group)
     centred = centred.withColumn("distance", F.abs(difference("custo_rs", "median_cost")))
     deviation = F.col("deviation")
     return (

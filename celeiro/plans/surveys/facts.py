@@ -28,7 +28,7 @@ def fact_table(warehouse: Warehouse, survey: Survey) -> Table:
 
 
 def malformed_table(warehouse: Warehouse, survey: Survey) -> Table:
-    """The quarantine for raw rows whose labels match but whose ``malformed`` columns can't be read."""
+    """The quarantine for raw rows whose labels match but that have ``malformed`` columns."""
     return warehouse.table("quarantine", f"{survey.name}_malformed")
 
 
@@ -61,7 +61,7 @@ def encode(
 
 
 def examine(raw: DataFrame, survey: Survey, dimensions: Dimensions) -> DataFrame:
-    """``raw`` with the columns on which ``unmatched_labels`` and ``malformed_values`` are tested."""
+    """``raw`` with the columns that ``unmatched_labels`` and ``malformed_values`` test."""
     return dimensions.with_match_counts(_with_values(raw, survey), survey.labels)
 
 

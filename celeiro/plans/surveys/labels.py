@@ -14,7 +14,7 @@ from celeiro.functions.text import fold
 from celeiro.operators.dimensions import Dimensions
 from celeiro.operators.fuzzy import join_within_distance
 from celeiro.operators.ordered import with_rank
-from celeiro.operators.relational import union_all
+from celeiro.operators.relational import splittable, union_all
 from celeiro.plans.surveys.spec import SEASONS, SURVEYS
 from celeiro.runtime import checkpoint
 
@@ -30,12 +30,14 @@ def labels_in_use(
 
     def of_survey(name: str, raw: DataFrame) -> DataFrame:
         labels = SURVEYS[name].labels
+        wanted = (f"IF({c}_matches {matches}, array({c}), NULL) AS {c}" for c in labels)
         return (
             dimensions.with_match_counts(raw, labels)
             .where(" OR ".join(f"{label}_matches {matches}" for label in labels))
-            .selectExpr(*keep, *[f"IF({c}_matches {matches}, array({c}), NULL) AS {c}" for c in labels])
+            .selectExpr(*keep, *wanted)
             .unpivot(list(keep), labels, "dim_name", "found")
-            .select(F.lit(name).alias("survey"), "dim_name", F.explode("found").alias("label_text"), *keep)
+            .select(*keep, "dim_name", F.explode("found").alias("label_text"))
+            .withColumn("survey", F.lit(name))
         )
 
     return union_all(of_survey(name, raw) for name, raw in raws.items())
@@ -78,7 +80,8 @@ def extend_dimensions(raws: Mapping[str, DataFrame], dimensions: Dimensions) ->
     missing = labels_in_use(raws, dimensions, "= 0").select("dim_name", key).dropna().distinct()
     last_ids = dimensions.labels.groupBy("dim_name").agg(F.max("label_id").alias("last_id"))
     new_id = F.coalesce("last_id", F.lit(0)) + F.col("rank")
-    added = with_rank(missing, ["dim_name"], "label_text").join(last_ids, "dim_name", "left")
+    ranked = with_rank(missing, ["dim_name"], "label_text")
+    added = ranked.join(splittable(last_ids), "dim_name", "left")
     columns = ["dim_name", "label_id", "label_text"]
     return dimensions.labels.select(*columns, F.lit(False).alias("is_new")).union(
         added.withColumn("label_id", new_id).select(*columns, F.lit(True))

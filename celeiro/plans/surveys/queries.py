@@ -66,13 +66,10 @@ def survey_upload_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each delivered survey file whether it would load, and if not, what is wrong."""
     warehouse = Warehouse.scratch(spark)
-    files = read_deliveries(read_table(spark, data_dir, "source_files"))
-    checked = union_all(
-        upload.check_structure(
-            files.where(F.col("source_name") == source), upload.create_raw_table(warehouse, source)
-        )
-        for source in SURVEYS
-    )
+    tables = {source: upload.create_raw_table(warehouse, source) for source in SURVEYS}
+    deliveries = read_table(spark, data_dir, "source_files")
+    files = read_deliveries(deliveries.where(F.col("source_name").isin(*tables)))
+    checked = upload.check_structure(files.summary, tables)
     return checked.select("file_id", "source_name", "status", "missing", "extra", "record_count")
 
 

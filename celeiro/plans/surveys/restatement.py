@@ -22,11 +22,12 @@ def restate(warehouse: Warehouse, survey: Survey, raw: DataFrame) -> Table:
     """
     keyed = raw.withColumns({"season": to_int("safra"), "municipality": to_int("cod_ibge")})
     unplaced = any_of(F.col(column).isNull() for column in _SUBJECT)
+    latest = F.max(F.struct("uploaded_at", "upload_id", "rows"))
     winners = (
         keyed.groupBy(*_SUBJECT, "upload_id")
         .agg(F.max("uploaded_at").alias("uploaded_at"), F.count("*").alias("rows"))
         .groupBy(*_SUBJECT)
-        .agg(F.max(F.struct("uploaded_at", "upload_id", "rows")).alias("latest"), F.sum("rows").alias("rows"))
+        .agg(latest.alias("latest"), F.sum("rows").alias("rows"))
         .select(
             *_SUBJECT,
             "latest.upload_id",

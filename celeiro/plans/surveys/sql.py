@@ -138,7 +138,9 @@ INDICATOR_FACTS = facts_of(INDICATOR)
 UPLOADED_MARKET_FACTS = f"WITH {FILES} {facts_of(MARKET, 'file_id', raw=_uploaded(MARKET))}"
 
 _BEFORE_2022 = "(FROM purchase_survey WHERE uploaded_at < TIMESTAMPTZ '2022-01-01 00:00:00+00')"
-PURCHASE_FACTS_AFTER_THREE_RUNS = f"{facts_of(PURCHASE, raw=_BEFORE_2022)} UNION ALL {PURCHASE_FACTS}"
+PURCHASE_FACTS_AFTER_THREE_RUNS = (
+    f"{facts_of(PURCHASE, raw=_BEFORE_2022)} UNION ALL {PURCHASE_FACTS}"
+)
 
 WHOLE_UPLOAD_OUTCOMES = f"""
 WITH uploads AS (

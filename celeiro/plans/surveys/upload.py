@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from celeiro.functions.names import choose
-from celeiro.operators.relational import union_all
 from celeiro.plans.surveys.spec import SURVEYS, header_name, survey_named
-from celeiro.runtime import concurrently
 from celeiro.sources.csv_files import read_csv_files
 from celeiro.sources.delimited import (
     DEFAULT_ENCODING,
     DEFAULT_SEPARATOR,
     DelimitedFiles,
-    position_of,
     read_deliveries,
 )
 from celeiro.warehouse import Table, Warehouse, Write, new_load_id, write_all
@@ -32,9 +29,9 @@ def raw_table(warehouse: Warehouse, source: str) -> Table:
     return warehouse.table("rawdata", f"rawdata_{survey_named(source).name}")
 
 
-def file_report(warehouse: Warehouse, source: str) -> Table:
-    """The table that says, for every file of a survey, whether it was accepted and why not."""
-    return warehouse.table("reports", f"{source}_files")
+def file_report(warehouse: Warehouse) -> Table:
+    """The table that says, for every survey file, whether it was accepted and why not."""
+    return warehouse.table("reports", "survey_files")
 
 
 def create_raw_table(warehouse: Warehouse, source: str) -> Table:
@@ -44,26 +41,27 @@ def create_raw_table(warehouse: Warehouse, source: str) -> Table:
     return raw_table(warehouse, source).create(schema)
 
 
-def check_structure(files: DelimitedFiles, table: Table) -> DataFrame:
+def check_structure(files: DataFrame, tables: Mapping[str, Table]) -> DataFrame:
     """Add each file's ``status`` and the header names that are ``missing`` from it or ``extra``.
 
-    A file is ``accepted`` if its header has exactly the table's columns, each once, in any order.
-    Otherwise it is a ``mismatch`` or ``unreadable``. A doubled name counts as extra.
+    A file is ``accepted`` if its ``header`` has exactly the columns of its ``source_name``'s table,
+    each once, in any order. Otherwise it is a ``mismatch`` or ``unreadable``. A doubled name counts
+    as extra.
     """
-    header, expected = F.col("header"), _expected_header(table)
-    unwanted = F.filter(
-        header,
-        lambda name, index: ~F.array_contains(expected, name)
-        | (F.array_position(header, name) <= index),
-    )
+    header, expected, source = F.col("header"), F.col("expected"), F.col("source_name")
+    by_source = [F.when(source == name, _expected_header(table)) for name, table in tables.items()]
+
+    def is_unwanted(name: Column, index: Column) -> Column:
+        return ~F.array_contains(expected, name) | (F.array_position(header, name) <= index)
+
     status = F.when(header.isNull(), "unreadable").when(_fits(expected), "accepted")
-    return files.summary.withColumns(
-        {
-            "status": status.otherwise("mismatch"),
-            "missing": F.sort_array(F.array_except(expected, header)),
-            "extra": F.sort_array(F.array_distinct(unwanted)),
-        }
-    )
+    verdict = {
+        "status": status.otherwise("mismatch"),
+        "missing": F.array_except(expected, header),
+        "extra": F.sort_array(F.array_distinct(F.filter(header, is_unwanted))),
+    }
+    compared = files.withColumn("expected", F.coalesce(*by_source))
+    return compared.withColumns(verdict).drop("expected")
 
 
 def upload_csv(
@@ -86,14 +84,16 @@ def upload_csv(
     if not table.exists():
         raise LookupError(f"{table.identifier} doesn't exist yet; upload with create")
     files = read_csv_files(warehouse.spark, paths, separator, encoding)
-    checked = check_structure(files, table)
+    named = files.summary.withColumn("source_name", F.lit(source))
+    checked = check_structure(named, {source: table})
     if reset:
         total, refused = checked.agg(F.count("*"), F.count_if(~_accepted())).first()
         if refused or not total:
-            report = file_report(warehouse, source)
-            report.append(_report_rows(checked))
-            raise ResetRefused(f"{refused} of {total} files were refused; see {report.identifier}")
-    return _store(warehouse, source, files, checked, "replace" if reset else "append", load_id)
+            _store(warehouse, checked, [], load_id=None)
+            report = file_report(warehouse).identifier
+            raise ResetRefused(f"{refused} of {total} files were refused; see {report}")
+    records = Write(table, _records(files, table), "replace" if reset else "append")
+    return _store(warehouse, checked, [records], load_id)
 
 
 def upload_deliveries(
@@ -110,56 +110,49 @@ def upload_deliveries(
     accepted file with ``reset_flag`` replaces the table. Only the last such file and those after it
     can leave rows behind, so the whole series takes one write.
     """
+    tables = {s: create_raw_table(warehouse, s) for s in choose(sources, SURVEYS, "survey")}
+    files = read_deliveries(deliveries.where(F.col("source_name").isin(*tables)))
+    checked = check_structure(files.summary, tables)
+    receipt = F.array(F.unix_micros("received_at"), "file_id")
+    last_resets = {}
+    if honor_resets:
+        resets = checked.where(_accepted() & F.col("reset_flag"))
+        last_resets = dict(resets.groupBy("source_name").agg(F.max(receipt)).collect())
 
-    def upload(source: str) -> DataFrame:
-        files = read_deliveries(deliveries.where(F.col("source_name") == source))
-        checked = check_structure(files, create_raw_table(warehouse, source))
-        kept = _from_last_reset(checked) if honor_resets else None
-        if kept is None:
-            return _store(warehouse, source, files, checked, "append", load_id)
-        return _store(warehouse, source, files.where(kept), checked, "replace", load_id)
-
-    return union_all(concurrently(warehouse.spark, upload, choose(sources, SURVEYS, "survey")))
+    writes = []
+    for source, table in tables.items():
+        own, mode = files.where(F.col("source_name") == source), "append"
+        if source in last_resets:
+            last_reset = F.lit(last_resets[source]).cast("array<bigint>")
+            own, mode = own.where(receipt >= last_reset), "replace"
+        writes.append(Write(table, _records(own, table), mode))
+    return _store(warehouse, checked, writes, load_id)
 
 
 def _store(
-    warehouse: Warehouse,
-    source: str,
-    files: DelimitedFiles,
-    checked: DataFrame,
-    mode: str,
-    load_id: str | None,
+    warehouse: Warehouse, checked: DataFrame, records: Sequence[Write], load_id: str | None
 ) -> DataFrame:
-    table, report = raw_table(warehouse, source), file_report(warehouse, source)
-    columns = table.schema.names
-    positions = {c: position_of(header_name(c)) for c in columns if c != "file_id"}
-    records = files.where(_fits(_expected_header(table))).select(positions, "file_id")
-    load_id = load_id or new_load_id()
-    write_all(
-        [Write(report, _report_rows(checked)), Write(table, records.select(*columns), mode)],
-        load_id,
-    )
+    about = ["source_name", "file_id", "file_name"]
+    verdicts = checked.select(*about, "status", "missing", "extra", "record_count")
+    report, load_id = file_report(warehouse), load_id or new_load_id()
+    write_all([Write(report, verdicts), *records], load_id)
     return report.read([load_id])
 
 
-def _from_last_reset(checked: DataFrame) -> Column | None:
-    """The condition for the last accepted reset file and all later files, if there is one."""
-    receipt = F.array(F.unix_micros("received_at"), "file_id")
-    last = checked.where(_accepted() & F.col("reset_flag")).agg(F.max(receipt)).first()[0]
-    return None if last is None else receipt >= F.lit(last).cast("array<bigint>")
+def _records(files: DelimitedFiles, table: Table) -> DataFrame:
+    columns = table.schema.names
+    names = {column: header_name(column) for column in columns if column != "file_id"}
+    return files.where(_fits(_expected_header(table))).select(names, "file_id").select(*columns)
 
 
 def _expected_header(table: Table) -> Column:
-    return F.lit([header_name(column) for column in table.schema.names if column != "file_id"])
+    """The table's header names, sorted."""
+    return F.lit(sorted(header_name(c) for c in table.schema.names if c != "file_id"))
 
 
 def _fits(expected: Column) -> Column:
-    return F.sort_array("header") == F.sort_array(expected)
+    return F.sort_array("header") == expected
 
 
 def _accepted() -> Column:
     return F.col("status") == "accepted"
-
-
-def _report_rows(checked: DataFrame) -> DataFrame:
-    return checked.select("file_id", "file_name", "status", "missing", "extra", "record_count")

@@ -32,7 +32,7 @@ def read_csv_files(
     encoding: str = DEFAULT_ENCODING,
     block_lines: int = BLOCK_LINES,
 ) -> DelimitedFiles:
-    """Read files, folders or globs. A file is described by ``file_name`` and its hash ``file_id``."""
+    """Read files, folders or globs. Each file has a ``file_name``, and its hash as ``file_id``."""
     choose([encoding.lower()], ENCODINGS, "encoding")
     if len(separator) != 1 or separator in '"\r\n':
         raise ValueError(f"can't use {separator!r} as a separator")

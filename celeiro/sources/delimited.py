@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celeiro.functions.names import quoted
 from celeiro.functions.text import decode, drop_byte_order_mark
 from celeiro.operators.relational import with_columns_once
 
@@ -79,17 +80,16 @@ class DelimitedFiles:
         """One row per record, with its file's columns and its fields in the array ``values``."""
         return _explode_records(self.blocks)
 
-    def select(self, positions: Mapping[str, Column], *file_columns: str) -> DataFrame:
-        """One row per record: ``file_columns``, then the field at each of the named ``positions``.
+    def select(self, names: Mapping[str, str], *file_columns: str) -> DataFrame:
+        """One row per record: ``file_columns``, then a column per key and header name in ``names``.
 
-        Positions come from ``position_of``. They are looked up once per file, not per record.
+        A name that a header lacks gives nulls, and one that it repeats gives its first field.
         """
-        located = self.blocks.withColumn("positions", F.array(*positions.values()))
-        values, found = F.col("values"), F.col("positions")
-        return _explode_records(located).select(
-            *file_columns,
-            *[F.get(values, found[index]).alias(name) for index, name in enumerate(positions)],
-        )
+        wanted = F.lit(list(names.values())).cast("array<string>")
+        positions = F.transform(wanted, lambda name: F.array_position("header", name) - 1)
+        located = self.blocks.withColumn("positions", positions.cast("array<int>"))
+        fields = (f"get(values, positions[{i}]) AS {quoted(name)}" for i, name in enumerate(names))
+        return _explode_records(located).selectExpr(*file_columns, *fields)
 
 
 def read_deliveries(deliveries: DataFrame) -> DelimitedFiles:
@@ -115,11 +115,6 @@ def read_deliveries(deliveries: DataFrame) -> DelimitedFiles:
     return DelimitedFiles(blocks.select(*about, "header", record_count), blocks)
 
 
-def position_of(name: str) -> Column:
-    """Where a file's ``header`` first has this name, counted from 0; -1 if it lacks it."""
-    return (F.array_position("header", name) - 1).cast("int")
-
-
 def first_record(text: Column, separator: Column) -> Column:
     """The first record of the text, or null if it has only empty lines."""
     return F.regexp_substr(text, _pattern(_RECORD, separator))

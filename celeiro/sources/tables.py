@@ -111,7 +111,8 @@ SCHEMAS = {
         _text("dataset", "cd_mun", "ref_year", "type_name", "unit_name") + ", amount bigint"
     ),
     "sheet_rows": (
-        "sheet_id bigint, line_no bigint, " + _text("sheet_kind", "c1", "c2", "c3", "c4", "c5", "c6")
+        "sheet_id bigint, line_no bigint, sheet_kind string, "
+        + _text("c1", "c2", "c3", "c4", "c5", "c6")
     ),
     "glossary": "entry_no bigint, term string, english string",
 }

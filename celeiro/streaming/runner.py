@@ -53,11 +53,7 @@ class Runner:
         def load(batch: DataFrame, load_id: str) -> None:
             # Computed even if the table already has this load: that is what advances the state.
             changed = checkpoint(batch)
-            table.merge(
-                changed,
-                lambda stored: stored.join(changed, list(keys), "left_anti").unionByName(changed),
-                load_id,
-            )
+            table.replace_keys(changed.select(*keys), changed, load_id)
 
         return self.start(aggregate, load, mode="update")
 

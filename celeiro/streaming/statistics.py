@@ -41,15 +41,13 @@ def load_herd_attempts(
     attempts, herds = warehouse.table("landing", "herd_attempts"), answered_herds_table(warehouse)
 
     def load(batch: DataFrame, load_id: str) -> None:
-        arrived = attempts.append(first_attempts(batch, LIVESTOCK_RETRY).select(log.columns), load_id)
-        touched = arrived.select(*REQUEST).distinct()
-        outcomes = LoggedService(attempts.read()).fetch(touched, LIVESTOCK_RETRY)
-        results = responses.usable(responses.read_results(outcomes, glossary, units=None))
-        rows = HERD.table_rows(results, "response_id")
-        pairs = arrived.select("cd_mun", F.col("ref_year").cast("string")).toDF("code", "year")
-        herds.create(rows.schema).merge(
-            pairs, lambda old: old.join(pairs, pairs.columns, "left_anti").unionByName(rows), load_id
-        )
+        candidates = first_attempts(batch, LIVESTOCK_RETRY).select(log.columns)
+        touched = attempts.append(candidates, load_id).select(*REQUEST)
+        known = LoggedService(attempts.read().join(touched, REQUEST, "left_semi"))
+        results = responses.read_results(known.fetch_logged(LIVESTOCK_RETRY), glossary, units=None)
+        rows = HERD.table_rows(responses.usable(results), "response_id")
+        pairs = touched.select("cd_mun", F.col("ref_year").cast("string")).toDF("code", "year")
+        herds.create(rows.schema).replace_keys(pairs, rows, load_id)
 
     is_herd = (F.col("dataset") == HERD.name) & F.col("ref_year").isNotNull()
     return runner.start(log.where(is_herd), load)

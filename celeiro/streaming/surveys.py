@@ -30,7 +30,7 @@ def upload_arrivals(deliveries: DataFrame, warehouse: Warehouse, runner: Runner)
 def encode_arrivals(
     raw: DataFrame, survey: Survey, dimensions: Dimensions, warehouse: Warehouse, runner: Runner
 ) -> StreamingQuery:
-    """Append the facts of each arriving raw row, with its ``row_id``, and never those of older ones."""
+    """Append the facts of each arriving raw row, with its ``row_id``. No row is encoded twice."""
 
     def load(batch: DataFrame, load_id: str) -> None:
         load_facts(warehouse, survey, batch, dimensions, keep=["row_id"], load_id=load_id)

@@ -6,7 +6,7 @@ Parquet table partitioned by load. Rows go to a fresh folder, and one ``ALTER TA
 PARTITION`` makes them visible. That gives each job three guarantees:
 
 * a load that fails leaves the table as it was;
-* a load that is repeated under the same ``load_id`` is skipped;
+* a load is skipped if the table already holds one with the same ``load_id``;
 * no file is ever deleted, because replaced loads are only detached from the catalog.
 
 A table takes one writer at a time.
@@ -155,7 +155,10 @@ class Table:
         combine: Callable[[DataFrame], DataFrame],
         load_id: str | None = None,
     ) -> None:
-        """Swap the slices in which ``touching`` has rows for ``combine(their stored rows)``."""
+        """Swap the slices in which ``touching`` has rows for ``combine(their stored rows)``.
+
+        A slice also holds rows that have nothing to do with ``touching``, which must be kept.
+        """
         if self.has_load(load_id):
             return
         mask = touching.agg(F.bit_or(F.pow(2.0, self._slice).cast("bigint"))).first()[0] or 0
@@ -167,8 +170,19 @@ class Table:
                 raise ValueError(f"a merge into {self.name} made rows outside the touched slices")
             self._attach(folder, slices, load_id or new_load_id(), supersede=True)
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, load_id: str | None = None) -> None:
+        """Swap the stored rows that equal a row of ``keys`` in all its columns for ``rows``."""
+
+        def combine(stored: DataFrame) -> DataFrame:
+            return stored.join(keys, keys.columns, "left_anti").unionByName(rows)
+
+        self.merge(keys, combine, load_id)
+
     def redefine(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Swap rows and definition together: build the successor in full, then give it the name."""
+        """Swap rows and definition together: build the successor in full, then give it the name.
+
+        A catalog can't change a Parquet column's type, so the name is missing for a moment.
+        """
         successor = Table(
             self.spark,
             self.namespace,

@@ -43,5 +43,5 @@ def test_arrays_of_objects_are_told_from_other_shapes(spark):
 
 def test_first_value_follows_the_document_not_the_keys(spark):
     expected = {'{"9": "a", "1": "b"}': "a", '{"1": null, "2": "b"}': None, "{}": None}
-    found = apply(spark, lambda text: first_value(F.from_json(text, "map<string,string>")), expected)
+    found = apply(spark, lambda t: first_value(F.from_json(t, "map<string,string>")), expected)
     assert found == expected

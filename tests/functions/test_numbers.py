@@ -21,7 +21,8 @@ def any_cast_mode(request, settings):
 @pytest.mark.usefixtures("any_cast_mode")
 def test_integers(spark):
     expected = {"007": 7, " 12 ": 12, "+3": 3, "-2147483648": -(2**31), "0" * 30 + "5": 5}
-    expected |= dict.fromkeys(["12.0", "2147483648", "", " ", "1 2", "\t1", "1\n", "١", "1e3", None])
+    unreadable = ["12.0", "2147483648", "", " ", "1 2", "\t1", "1\n", "١", "1e3"]
+    expected |= dict.fromkeys([*unreadable, None])
     assert apply(spark, numbers.to_int, expected) == expected
     assert apply(spark, numbers.to_long, [str(2**63 - 1), str(2**63)]) == {
         str(2**63 - 1): 2**63 - 1,
@@ -45,8 +46,8 @@ def test_numbers(spark):
         "1e-999999999": "0",
     }
     expected = {text: Decimal(value) for text, value in written.items()}
-    unreadable = ["1.234,5", "NaN", "Infinity", " ", "", "1e28", "1e999999999", "1d", "5%", ",", None]
-    expected |= dict.fromkeys(unreadable)
+    unreadable = ["1.234,5", "NaN", "Infinity", " ", "", "1e28", "1e999999999", "1d", "5%", ","]
+    expected |= dict.fromkeys([*unreadable, None])
     assert apply(spark, numbers.to_number, expected) == expected
 
 
@@ -84,7 +85,8 @@ def test_markers_are_whole_values(spark):
 
 def test_arithmetic_keeps_the_tenth_place(spark):
     tiny, huge = Decimal("1e-10"), Decimal("5e27")
-    rows = frame(spark, "a decimal(38,10), b decimal(38,10)", [(3 * tiny, tiny), (huge, Decimal(0))])
+    pairs = [(3 * tiny, tiny), (huge, Decimal(0))]
+    rows = frame(spark, "a decimal(38,10), b decimal(38,10)", pairs)
     result = rows.select(
         numbers.difference("a", "b"), numbers.multiple("a", 3), numbers.ratio("a", "b")
     )

@@ -1,20 +1,18 @@
 import pytest
 
-from celeiro.operators.dimensions import Dimensions
+from celeiro.operators.dimensions import INLINE_BYTES, Dimensions
+from celeiro.operators.relational import BROADCAST_SETTING
 from tests.builders import frame, plan_of
 from tests.comparison import rows_of
 
 NAMES = ["crop", "season", "step"]
-LIMITS = {
-    "inline": {},
-    "broadcast": {"inline_bytes": 0},
-    "shuffle": {"inline_bytes": 0, "broadcast_bytes": 0},
-}
 
 
-@pytest.fixture(params=LIMITS)
+@pytest.fixture(params=["inline", "broadcast", "shuffle"])
 def strategy(request, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    if request.param == "shuffle":
+        settings(BROADCAST_SETTING, "0")
     return request.param
 
 
@@ -31,7 +29,8 @@ def dimensions(spark, strategy):
         ("step", 8, "1ª"),
     ]
     labels = frame(spark, "dimension_labels", entries)
-    return Dimensions(labels, [*NAMES, "unfilled"], ["season"], **LIMITS[strategy])
+    inline_bytes = INLINE_BYTES if strategy == "inline" else 0
+    return Dimensions(labels, [*NAMES, "unfilled"], ["season"], inline_bytes)
 
 
 @pytest.fixture

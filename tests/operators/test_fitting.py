@@ -44,7 +44,8 @@ def test_votes_fall_back_to_fewer_columns(spark):
 
 
 def test_held_out_rows_are_not_learnt_and_predictions_stay_finite(spark):
-    rows = [(float(x), math.exp(x), False) for x in range(10)] + [(5.0, 1e9, True), (1e6, None, True)]
+    rows = [(float(x), math.exp(x), False) for x in range(10)]
+    rows += [(5.0, 1e9, True), (1e6, None, True)]
     assembler = VectorAssembler(inputCols=["x"], outputCol="features")
     features = assembler.transform(frame(spark, "x double, y double, held boolean", rows))
     predicted = predict_positive(features, "y", F.col("held"), "guess").where("held")

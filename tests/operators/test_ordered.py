@@ -22,8 +22,8 @@ def skewed_group(rng):
 def test_forward_fill_carries_values_across_chunks(spark, chunk_rows):
     rng = random.Random(3)
     rows = [
-        (skewed_group(rng), line, rng.choice([None] * 20 + ["", "x"]), rng.choice([None, str(line)]))
-        for line in rng.sample(range(-200, 2000), 800)
+        (skewed_group(rng), n, rng.choice([None] * 20 + ["", "x"]), rng.choice([None, str(n)]))
+        for n in rng.sample(range(-200, 2000), 800)
     ]
     expected, last = [], {}
     for sheet, line, *cells in sorted(rows, key=lambda row: row[1]):
@@ -54,7 +54,7 @@ def test_lower_median_is_exact(spark):
     assert dict(lower_median(counts, ["g"], "v", "count").collect()) == expected
 
 
-@pytest.mark.parametrize("chunk_rows", [10, 10_000], ids=["by rank", "by window"])
+@pytest.mark.parametrize("chunk_rows", [10, 10_000], ids=["one long group", "all short"])
 def test_value_spans(spark, chunk_rows):
     rng = random.Random(6)
     rows = [

@@ -25,7 +25,9 @@ def test_each_form_selects_its_rows(spark, period, expected):
     assert rows_of(selected.where("c = 'a'")) == [(period, "a", year) for year in expected]
 
 
-@pytest.mark.parametrize("period", ["", "2022:2020", "2020-2022", "2020,", "last 0", "ALL", "1:2:3"])
+@pytest.mark.parametrize(
+    "period", ["", "2022:2020", "2020-2022", "2020,", "last 0", "ALL", "1:2:3"]
+)
 def test_malformed_periods_are_refused(spark, period):
     with pytest.raises(ValueError):
         check_period(period)

@@ -1,7 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from celeiro.operators.relational import broadcast_if_small, collect_settings, with_columns_once
+from celeiro.operators.relational import (
+    BROADCAST_SETTING,
+    collect_settings,
+    lookup_side,
+    splittable,
+    with_columns_once,
+)
 from tests.builders import plan_of
 
 
@@ -13,11 +19,24 @@ def test_a_filtered_column_is_computed_once(spark):
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (100, False)])
 def test_a_side_is_broadcast_only_within_the_limit(spark, settings, limit, is_broadcast):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-    joined = spark.range(1000).join(broadcast_if_small(spark.range(100), limit), "id")
+    settings(BROADCAST_SETTING, str(limit))
+    joined = spark.range(1000).join(lookup_side(spark.range(100)), "id")
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
     assert joined.count() == 100
 
 
+@pytest.mark.parametrize("prepare", [lookup_side, splittable])
+def test_a_hot_key_is_split_when_nothing_may_be_broadcast(spark, settings, prepare):
+    settings(BROADCAST_SETTING, "0")
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = spark.range(0, 20_000, 1, 8).selectExpr("id", "IF(id % 4 = 0, id, 0) AS key")
+    joined = rows.join(prepare(rows.groupBy("key").count()), "key")
+    assert len(joined.collect()) == 20_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_too_many_settings_are_an_error_not_a_cut(spark):
     assert len(collect_settings(spark.range(3), 3, "tables")) == 3
     with pytest.raises(ValueError, match="more than 3 tables"):

@@ -20,5 +20,6 @@ def test_phrases_take_the_longest_term_from_the_left(spark):
     phrases = [None, *("".join(rng.choices("abc🐄.", k=rng.randrange(12))) for _ in range(500))]
     expected = [phrase and re.sub(pattern, lambda hit: terms[hit[0]], phrase) for phrase in phrases]
     rows = frame(spark, "n int, heading string", enumerate(phrases))
-    translated = translate_phrases(rows, glossary(spark, ("", "never"), *terms.items()), ["heading"])
+    entries = glossary(spark, ("", "never"), *terms.items())
+    translated = translate_phrases(rows, entries, ["heading"])
     assert rows_of(translated) == list(enumerate(expected))

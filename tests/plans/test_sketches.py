@@ -1,4 +1,4 @@
-"""The approximate reports against exact SQL, on the input tables and on rows with one huge group."""
+"""The approximate reports against exact SQL, on the input tables and on one huge group."""
 
 import math
 import random

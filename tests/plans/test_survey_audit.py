@@ -31,7 +31,8 @@ def test_outliers_are_exact_to_the_tenth_place(spark):
 
 
 def test_extending_twice_adds_nothing(spark):
-    changes = [{"cultura": "b"}, {"cultura": "B", "safra": " 02022"}, {"safra": "x", "cultura": None}]
+    pairs = [("b", "2021"), ("B", " 02022"), (None, "x")]
+    changes = [{"cultura": crop, "safra": season} for crop, season in pairs]
     raws = {"purchase": survey_rows(spark, PURCHASE, *changes)}
     start = labels(spark, ("cultura", 9, None)).where("dim_name <> 'curva_abc'")
     extended = extend_dimensions(raws, survey_dimensions(start))
@@ -74,7 +75,8 @@ def suggest_by_hand(market, entries):
 
 def test_suggestions_match_comparing_every_pair(spark, tiny_data):
     tables = [read_table(spark, tiny_data, name) for name in ("market_survey", "dimension_labels")]
-    assert rows_of(queries.label_suggestions(spark, tiny_data)) == in_order(suggest_by_hand(*tables))
+    suggested = queries.label_suggestions(spark, tiny_data)
+    assert rows_of(suggested) == in_order(suggest_by_hand(*tables))
 
 
 def test_suggestions_for_odd_labels(spark):

@@ -31,18 +31,19 @@ def test_only_files_with_exactly_the_table_s_columns_load(spark, warehouse):
     report = upload.upload_deliveries(warehouse, files)
     assert stored_crops(warehouse) == ["FEIJÃO", "FEIJÃO"]
     assert rows_of(report.drop("file_name")) == [
-        (1, "accepted", [], [], 2),
-        (2, "mismatch", ["AREA"], [], 1),
-        (3, "mismatch", [], ["AREA", "NA"], 1),
-        (4, "mismatch", ["CULTURA"], ["Cultura"], 1),
-        (5, "unreadable", None, None, None),
+        ("purchase", 1, "accepted", [], [], 2),
+        ("purchase", 2, "mismatch", ["AREA"], [], 1),
+        ("purchase", 3, "mismatch", [], ["AREA", "NA"], 1),
+        ("purchase", 4, "mismatch", ["CULTURA"], ["Cultura"], 1),
+        ("purchase", 5, "unreadable", None, None, None),
     ]
 
 
 def test_the_gate_follows_the_target_table(spark, warehouse):
     table = warehouse.table("rawdata", "own").create(frame(spark, "regiao string", []).schema)
     files = read_deliveries(deliveries(spark, "own", "REGIÃO".encode("latin1"), b"REGIAO"))
-    assert rows_of(upload.check_structure(files, table), "status") == [("accepted",), ("mismatch",)]
+    checked = upload.check_structure(files.summary, {"own": table})
+    assert rows_of(checked, "status") == [("accepted",), ("mismatch",)]
 
 
 @pytest.mark.parametrize(

@@ -8,9 +8,9 @@ def test_only_whole_top_level_numbers_are_ids(spark, warehouse):
     not_ids = ['"7"', "7.5", "true", "null", "[7]", str(2**63), "1e400"]
     entries = [f'{{"id": {value}}}' for value in [2**63 - 1, 7, 7, *not_ids]]
     listed = f'[{", ".join(entries)},\n{{"micro": {{"id": 1}}}}]'.encode()
-    # The last five documents are corrupted on purpose.
-    others = [b"[]", b'[{"id": 1}, {"id"', b'{"id": 1}', b'[{"id": 1}, 2]', b"", b'[{"id": "\xff"}]']
-    ids = load_lists(warehouse, deliveries(spark, LIST_SOURCE, listed, *others))
+    # These documents are corrupted on purpose.
+    broken = [b'[{"id": 1}, {"id"', b'{"id": 1}', b'[{"id": 1}, 2]', b"", b'[{"id": "\xff"}]']
+    ids = load_lists(warehouse, deliveries(spark, LIST_SOURCE, listed, b"[]", *broken))
     assert rows_of(ids) == [(1, None)] * 8 + [(1, 7), (1, 7), (1, 2**63 - 1)]
     report = rows_of(warehouse.table("reports", "municipality_lists").read(), "file_id", "status")
     assert [status for _, status in report] == ["loaded", "empty"] + ["malformed"] * 5

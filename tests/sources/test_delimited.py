@@ -5,7 +5,7 @@ import random
 import pytest
 
 from celeiro.sources.csv_files import read_csv_files, write_csv
-from celeiro.sources.delimited import MISSING_VALUES, position_of, read_deliveries
+from celeiro.sources.delimited import MISSING_VALUES, read_deliveries
 from tests.builders import deliveries, frame
 from tests.comparison import in_order, rows_of
 
@@ -95,13 +95,13 @@ def test_one_large_file_is_read_by_many_tasks(spark, settings, tmp_path):
     write_csv(frame(spark, "n string, remark string", remarks).coalesce(1), folder)
     files = read_csv_files(spark, folder, encoding="utf-8")
     assert files.blocks.count() > 10
-    assert rows_of(files.select({c: position_of(c) for c in ["n", "remark"]})) == sorted(remarks)
+    assert rows_of(files.select({c: c for c in ["n", "remark"]})) == sorted(remarks)
 
 
 def test_fields_are_selected_by_header_name(spark):
     content = b'b;a;a\n007; ;x\n"NA"\n"1;""2""";S\xe3o'
     files = read_deliveries(deliveries(spark, "any", content))
-    selected = files.select({name: position_of(name) for name in "abc"})
+    selected = files.select({name: name for name in "abc"})
     assert rows_of(selected) == [(None, None, None), (" ", "007", None), ("São", '1;"2"', None)]
 
 
