@@ -8,14 +8,17 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celeiro import plans
+from celeiro.functions.names import choose
 from celeiro.operators.periods import year_ranges
 from celeiro.operators.relational import union_all
 from celeiro.plans.crops.load import CROP_SOURCES, load_crop_files
@@ -44,7 +47,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session(persistent_catalog="warehouse" in options)
     try:
         return options.run(spark, options)
-    except (ValueError, LookupError) as error:
+    except (ValueError, LookupError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return REFUSED
 
@@ -136,10 +139,16 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a query on a folder of input tables, and show or write its result."""
     package = "celeiro" if options.subject == "streaming" else "celeiro.plans"
-    queries = importlib.import_module(f"{package}.{options.subject}.queries")
-    if not hasattr(queries, options.name):
-        raise LookupError(f"{queries.__name__} has no query {options.name}")
-    result = getattr(queries, options.name)(spark, options.inputs)
+    module = importlib.import_module(f"{package}.{options.subject}.queries")
+    queries = {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith(("_", "read_"))
+        and "spark" in inspect.signature(function).parameters
+    }
+    (name,) = choose([options.name], queries, "query")
+    result = queries[name](spark, options.inputs)
     if options.output:
         result.write.parquet(options.output)
     else:

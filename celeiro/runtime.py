@@ -39,6 +39,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder on whichever file system its path names, unless it is there already."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).mkdirs(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. Suits narrow rows that are read whole."""
     shared_folder(rows.sparkSession)

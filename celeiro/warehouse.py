@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from celeiro.functions.names import quoted, sql_text
-from celeiro.runtime import concurrently, scratch_folder
+from celeiro.runtime import concurrently, make_folder, scratch_folder
 
 MODES = ("append", "replace")
 SLICES = 32
@@ -111,6 +111,7 @@ class Table:
                 f"CREATE DATABASE IF NOT EXISTS {quoted(self.namespace)} "
                 f"LOCATION {sql_text(self.namespace_folder)}"
             )
+            make_folder(self.spark, self._folder)
             partitioning = ", ".join(f"{name} {kind}" for name, kind in _PARTITION_COLUMNS.items())
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.identifier} ({_column_list(schema)}) "
