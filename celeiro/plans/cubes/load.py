@@ -122,8 +122,8 @@ def load_cubes(
     load_id = load_id or new_load_id()
 
     outcomes = service.fetch(build_requests(entries, register, period, url_template), retry)
-    answers = _parse(warehouse.table("landing", "cube_responses").append(outcomes, load_id))
-    report = warehouse.table("reports", "cube_requests").append(_describe(answers), load_id)
+    landed = warehouse.table("landing", "cube_responses").append(outcomes, load_id)
+    report = warehouse.table("reports", "cube_requests").append(describe_outcomes(landed), load_id)
 
     new_fields = report.select("dataset", F.explode("new_fields")).distinct()
     found = collect_settings(new_fields, MAX_FIELDS, "unknown fields in the responses")
@@ -131,7 +131,7 @@ def load_cubes(
     writes = {}
     for dataset in sorted(tables.keys() - blocked):
         fields = [field for owner, field in found if owner == dataset]
-        records = _records(answers.where(F.col("dataset") == dataset), tables[dataset], fields)
+        records = _records(landed.where(F.col("dataset") == dataset), tables[dataset], fields)
         rows = select_periods(records, [period], year="cd_year", label="load_period")
         rows = rows.drop("load_period")
         tables[dataset].create(rows.schema).add_columns(rows.schema)
@@ -140,6 +140,20 @@ def load_cubes(
     return CubeLoad(list(tables), list(writes), report)
 
 
+def describe_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Each request as ``answered``, ``empty``, ``malformed`` or ``failed``, with what it holds."""
+    fields = F.flatten(F.transform("records", F.map_keys))
+    return _parse(outcomes).select(
+        "dataset",
+        "cd_mun",
+        "status",
+        "attempts",
+        "http_status",
+        F.array_size("records").alias("record_count"),
+        F.array_except(fields, F.lit(list(FIELD_COLUMNS))).alias("new_fields"),
+    )
+
+
 def import_extracts(warehouse: Warehouse, cells: DataFrame, datasets: Sequence[str]) -> None:
     """Append bulk-extracted rows to their datasets' tables, under the same column names."""
     renamed = [F.col(field.lower()).alias(column) for field, column in FIELD_COLUMNS.items()]
@@ -159,31 +173,19 @@ def _parse(outcomes: DataFrame) -> DataFrame:
     return with_columns_once(outcomes, parsed).withColumn("status", status)
 
 
-def _describe(answers: DataFrame) -> DataFrame:
-    fields = F.flatten(F.transform("records", F.map_keys))
-    return answers.select(
-        "dataset",
-        "cd_mun",
-        "status",
-        "attempts",
-        "http_status",
-        F.array_size("records").alias("record_count"),
-        F.array_except(fields, F.lit(list(FIELD_COLUMNS))).alias("new_fields"),
-    )
-
-
 def _incomplete_datasets(report: DataFrame) -> set[str]:
     unanswered = report.where(F.col("status").isin("failed", "malformed")).select("dataset")
     return {row[0] for row in collect_settings(unanswered.distinct(), MAX_DATASETS, "datasets")}
 
 
-def _records(answers: DataFrame, table: Table, new_fields: Sequence[str]) -> DataFrame:
+def _records(outcomes: DataFrame, table: Table, new_fields: Sequence[str]) -> DataFrame:
     """One row per record. Fields that ``FIELD_COLUMNS`` doesn't know keep their own names."""
     existing = table.schema.names if new_fields and table.exists() else []
     columns = FIELD_COLUMNS | column_names(new_fields, existing, list(FIELD_COLUMNS.values()))
     record = F.col("record")
     return (
-        answers.where(F.col("status") == "answered")
+        _parse(outcomes)
+        .where(F.col("status") == "answered")
         .select(F.explode("records").alias("record"))
         .select(*[record[field].alias(column) for field, column in columns.items()])
     )

@@ -61,7 +61,7 @@ def load_logged_cubes(
     spark = warehouse.spark
     return load.load_cubes(
         warehouse,
-        LoggedService(read_table(spark, data_dir, "api_responses").where("ref_year IS NULL")),
+        _service(spark, data_dir),
         read_table(spark, data_dir, "cube_catalog"),
         read_table(spark, data_dir, "municipalities"),
         period,
@@ -87,6 +87,14 @@ def cube_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_cubes(warehouse, result.datasets).withColumn("reloaded", reloaded)
 
 
+def cube_request_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, without loading anything, which cube requests are empty or would block a reset."""
+    requests = catalog_requests(spark, data_dir, datasets=())
+    undated = requests.withColumn("ref_year", F.lit(None).cast("int"))
+    outcomes = _service(spark, data_dir).fetch(undated, load.CUBE_RETRY)
+    return load.describe_outcomes(outcomes).drop("new_fields")
+
+
 def filter_territory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the municipal rows of registered municipalities."""
     codes = read_table(spark, data_dir, "municipalities").select("cd_mun")
@@ -152,6 +160,10 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cube_cells")
 
 
+def _service(spark: SparkSession, data_dir: str) -> LoggedService:
+    return LoggedService(read_table(spark, data_dir, "api_responses").where("ref_year IS NULL"))
+
+
 def _stored_cubes(warehouse: Warehouse, datasets: Sequence[str]) -> DataFrame:
     columns = list(load.FIELD_COLUMNS.values())
     if not datasets:

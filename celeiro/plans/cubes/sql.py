@@ -1,6 +1,7 @@
 """The results of the cube queries in DuckDB SQL."""
 
 from celeiro.plans.cubes.load import FIELD_COLUMNS
+from celeiro.plans.service.sql import FETCH_OUTCOMES
 from celeiro.plans.sql import (
     ANSWERS,
     CELL_KEY,
@@ -50,6 +51,17 @@ FROM cube_cells SEMI JOIN cube_catalog USING (dataset) ANTI JOIN complete USING
 WHERE nc = '6'
 """
 
+REQUEST_STATUSES = f"""
+WITH {_FETCHED},
+asked AS (SELECT dataset, unnest((SELECT list(cd_mun) FROM codes)) AS cd_mun FROM cube_catalog)
+SELECT dataset, cd_mun,
+    CASE WHEN len(entries) > 0 THEN 'answered' WHEN len(entries) = 0 THEN 'empty'
+        WHEN o.status = 'ok' THEN 'malformed' ELSE 'failed' END AS status,
+    coalesce(attempts, 0) AS attempts, http_status, len(entries)::INTEGER AS record_count
+FROM asked LEFT JOIN answered USING (dataset, cd_mun)
+LEFT JOIN (FROM ({FETCH_OUTCOMES}) WHERE ref_year IS NULL) o USING (dataset, cd_mun)
+"""
+
 REGISTERED_ROWS = f"""
 SELECT {_CODED_ROW} FROM cube_cells WHERE nc = '6' AND d1c IN (SELECT cd_mun FROM municipalities)
 """

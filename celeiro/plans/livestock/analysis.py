@@ -1,4 +1,4 @@
-"""Prices and trends from the stored livestock rows."""
+"""Prices, trends and repeats in the stored livestock rows."""
 
 from __future__ import annotations
 
@@ -56,6 +56,26 @@ def project_herds(stored: DataFrame) -> DataFrame:
     )
 
 
+def find_repeats(stored: DataFrame) -> DataFrame:
+    """The figures that are stored more than once, and the range of their amounts.
+
+    The tables have no key, so a batch that was appended twice doubles every sum over it. Equal
+    amounts point to such a batch, and differing ones to a revision that was appended.
+    """
+    key = ["dataset", "code", "year", "type_name"]
+    return (
+        stored.withColumns({"code": F.col("cd_mun"), "year": to_int("ref_year")})
+        .dropna(subset=key)
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("amount").alias("least_amount"),
+            F.max("amount").alias("greatest_amount"),
+        )
+        .where(F.col("copies") > 1)
+    )
+
+
 def _known_amounts(stored: DataFrame, type_column: str, *datasets: str) -> DataFrame:
     """The fully identified rows with a positive amount. A stored 0 may stand for a marker."""
     return (

@@ -120,6 +120,11 @@ def herd_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.project_herds(read_table(spark, data_dir, "stored_livestock"))
 
 
+def livestock_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the livestock figures that earlier runs stored more than once."""
+    return analysis.find_repeats(read_table(spark, data_dir, "stored_livestock"))
+
+
 def database_publish(
     spark: SparkSession, data_dir: str, database: Database | None = None, table: str = "herd"
 ) -> DataFrame:

@@ -178,6 +178,13 @@ FROM amounts WHERE dataset = 'herd'
 GROUP BY code, type_name HAVING count(*) >= 3
 """
 
+REPEATED_FIGURES = f"""
+SELECT dataset, cd_mun AS code, {integer("ref_year")} AS year, type_name, count(*) AS copies,
+    min(amount) AS least_amount, max(amount) AS greatest_amount
+FROM stored_livestock WHERE code IS NOT NULL AND year IS NOT NULL AND type_name IS NOT NULL
+GROUP BY ALL HAVING copies > 1
+"""
+
 HERDS_PUBLISHED_TWICE = """
 WITH herds AS (
     SELECT cd_mun AS code, ref_year AS year, type_name AS type_of_herd, amount AS value

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celeiro.functions.numbers import marker_of
+from celeiro.functions.numbers import marker_of, to_int, to_number
 from celeiro.operators.ordered import forward_fill
 from celeiro.operators.translation import translate_phrases, translate_values
 from celeiro.sources.csv_files import write_csv
@@ -37,6 +37,26 @@ def translate_sheets(sheets: DataFrame, glossary: DataFrame) -> DataFrame:
     return lines.join(named, "sheet_id").select("sheet_id", "line_no", "names", "cells")
 
 
+def read_observations(sheets: DataFrame, glossary: DataFrame) -> DataFrame:
+    """One typed, English row per figure or marker in the sheets, standing on its own.
+
+    Only the describing cells are filled down. An empty figure must not inherit the one above it,
+    and a line without one, such as a footnote, is no observation.
+    """
+    filled = forward_fill(_data_lines(sheets), ["sheet_id"], "line_no", CELLS[:-1])
+    observations = filled.where(F.col("c6").isNotNull()).select(
+        "sheet_id",
+        "line_no",
+        F.col("c1").alias("code"),
+        to_int("c3").alias("year"),
+        F.trim("c4").alias("type_name"),
+        F.trim("c5").alias("variable"),
+        to_number("c6").alias("value"),
+        marker_of("c6").alias("marker"),
+    )
+    return translate_values(observations, glossary, ["type_name", "variable"])
+
+
 def write_sheets(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Write translated sheets as CSV, each under ``sheet=<id>_EN`` with its header and in order.
 

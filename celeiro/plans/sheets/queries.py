@@ -23,6 +23,12 @@ def sheet_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.fill_merged_cells(read_table(spark, data_dir, "sheet_rows"))
 
 
+def sheet_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the exported sheets into one long, typed table that can be joined with the others."""
+    sheets = read_table(spark, data_dir, "sheet_rows")
+    return exports.read_observations(sheets, read_table(spark, data_dir, "glossary"))
+
+
 def product_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the unit of each animal product."""
     return derive_units(read_table(spark, data_dir, "sheet_rows"))

@@ -1,6 +1,6 @@
 """The results of the spreadsheet queries in DuckDB SQL."""
 
-from celeiro.plans.sql import MARKER_LIST, TERMS
+from celeiro.plans.sql import MARKER_LIST, TERMS, integer, number
 
 _CELLS = ["c1", "c2", "c3", "c4", "c5", "c6"]
 
@@ -42,6 +42,18 @@ FROM sheet_rows WHERE sheet_kind = 'export' AND line_no > 2
 WINDOW w AS (PARTITION BY sheet_id ORDER BY line_no)
 """
 
+OBSERVATIONS = f"""
+WITH {TERMS}
+SELECT sheet_id, line_no, f.c1 AS code, {integer("f.c3")} AS year,
+    coalesce(t.english, trim(f.c4, ' ')) AS type_name,
+    coalesce(v.english, trim(f.c5, ' ')) AS variable,
+    {number("s.c6")} AS value, if(s.c6 IN {MARKER_LIST}, s.c6, NULL) AS marker
+FROM ({FILLED_LINES}) f JOIN sheet_rows s USING (sheet_id, line_no)
+LEFT JOIN terms t ON t.term = trim(f.c4, ' ')
+LEFT JOIN terms v ON v.term = trim(f.c5, ' ')
+WHERE s.c6 IS NOT NULL
+"""
+
 PRODUCT_UNITS = """
 SELECT c4 AS product, c5 AS unit
 FROM (

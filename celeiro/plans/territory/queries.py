@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from celeiro.plans.cubes.cells import MUNICIPALITY_LEVEL, planted_area
+from celeiro.plans.surveys.spec import SURVEYS
+from celeiro.plans.territory import register
 from celeiro.plans.territory.lists import load_lists
-from celeiro.plans.territory.register import group_comparable_areas
 from celeiro.sources.tables import read_table
 from celeiro.warehouse import Warehouse
 
@@ -17,4 +20,19 @@ def municipality_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparable_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the register into areas whose outer borders no split has changed."""
-    return group_comparable_areas(read_table(spark, data_dir, "municipalities"))
+    return register.group_comparable_areas(read_table(spark, data_dir, "municipalities"))
+
+
+def comparable_planted_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each crop's official planted area for areas whose borders never changed."""
+    planted = planted_area(read_table(spark, data_dir, "cube_cells"))
+    return register.sum_by_comparable_area(planted, read_table(spark, data_dir, "municipalities"))
+
+
+def unregistered_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the municipality codes that the tables use but the register doesn't know."""
+    columns = {f"{name}_survey": "cod_ibge" for name in SURVEYS} | {"stored_livestock": "cd_mun"}
+    codes = {name: read_table(spark, data_dir, name).select(code) for name, code in columns.items()}
+    cells = read_table(spark, data_dir, "cube_cells")
+    codes["cube_cells"] = cells.where(F.col("nc") == MUNICIPALITY_LEVEL).select("d1c")
+    return register.find_unregistered(codes, read_table(spark, data_dir, "municipalities"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from celeiro.functions.numbers import to_int
 from celeiro.operators.components import smallest_connected
-from celeiro.operators.relational import with_group_totals
+from celeiro.operators.relational import lookup_side, union_all, with_group_totals
 
 
 def registered_codes(register: DataFrame) -> DataFrame:
@@ -28,3 +31,32 @@ def group_comparable_areas(register: DataFrame) -> DataFrame:
     )
     counted = with_group_totals(areas, ["area_code"], F.count("*").alias("members"))
     return counted.select("cd_mun", "area_code", "members")
+
+
+def sum_by_comparable_area(planted: DataFrame, register: DataFrame) -> DataFrame:
+    """Planted area per comparable area, year and crop: a series that no split interrupts.
+
+    A code that the register lacks is an area of its own, so no hectare is lost.
+    """
+    areas = group_comparable_areas(register).groupBy(to_int("cd_mun")).agg(F.min("area_code"))
+    area_code = F.coalesce("area_code", F.col("cod_ibge").cast("string")).alias("area_code")
+    return (
+        planted.join(lookup_side(areas.toDF("cod_ibge", "area_code")), "cod_ibge", "left")
+        .groupBy(area_code, "safra", "cultura")
+        .agg(F.count("*").alias("municipalities"), F.sum("planted_ha").alias("planted_ha"))
+    )
+
+
+def find_unregistered(codes: Mapping[str, DataFrame], register: DataFrame) -> DataFrame:
+    """The integer codes that the register lacks, with their ``row_count`` in each ``table_name``.
+
+    ``codes`` gives each table's column of codes. Downloads ask only for registered municipalities,
+    so these are the places for which no official figures will arrive.
+    """
+    used = union_all(
+        column.groupBy(F.lit(name).alias("table_name"), to_int(column[0]).alias("code"))
+        .agg(F.count("*").alias("row_count"))
+        .dropna()
+        for name, column in codes.items()
+    )
+    return used.join(registered_codes(register), F.col("code") == to_int("cd_mun"), "left_anti")

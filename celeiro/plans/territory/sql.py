@@ -1,6 +1,6 @@
 """The results of the municipality queries in DuckDB SQL."""
 
-from celeiro.plans.sql import CODES
+from celeiro.plans.sql import CODES, PLANTED, integer
 
 LISTED_IDS = """
 WITH documents AS MATERIALIZED (
@@ -27,3 +27,27 @@ reached(cd_mun, other) AS (
 SELECT cd_mun, min(other) AS area_code, count(*) OVER (PARTITION BY min(other)) AS members
 FROM reached GROUP BY cd_mun
 """
+
+PLANTED_BY_COMPARABLE_AREA = f"""
+WITH {PLANTED}, areas AS ({COMPARABLE_AREAS})
+SELECT coalesce(known, cod_ibge::VARCHAR) AS area_code, safra, cultura,
+    count(*) AS municipalities, sum(planted_ha) AS planted_ha
+FROM planted
+LEFT JOIN (SELECT {integer("cd_mun")} AS cod_ibge, min(area_code) AS known FROM areas GROUP BY ALL)
+    USING (cod_ibge)
+GROUP BY ALL
+"""
+
+UNREGISTERED_CODES = f"""
+WITH used(table_name, written) AS (
+    SELECT 'market_survey', cod_ibge FROM market_survey
+    UNION ALL SELECT 'purchase_survey', cod_ibge FROM purchase_survey
+    UNION ALL SELECT 'indicator_survey', cod_ibge FROM indicator_survey
+    UNION ALL SELECT 'stored_livestock', cd_mun FROM stored_livestock
+    UNION ALL SELECT 'cube_cells', d1c FROM cube_cells WHERE nc = '6'
+)
+SELECT table_name, code, count(*) AS row_count
+FROM (SELECT table_name, {integer("written")} AS code FROM used WHERE code IS NOT NULL)
+ANTI JOIN municipalities ON code = {integer("cd_mun")}
+GROUP BY ALL
+"""

@@ -49,6 +49,7 @@ SQL_OF = {
     cubes.catalog_requests: cubes_sql.CUBE_REQUESTS,
     cubes.cube_load: cubes_sql.LOADED_CUBES,
     cubes.cube_reload: cubes_sql.RELOADED_CUBES,
+    cubes.cube_request_report: cubes_sql.REQUEST_STATUSES,
     cubes.filter_territory: cubes_sql.REGISTERED_ROWS,
     cubes.filter_cube: cubes_sql.CATALOGUED_ROWS,
     cubes.filter_periods: cubes_sql.ROWS_BY_PERIOD,
@@ -75,12 +76,16 @@ SQL_OF = {
     livestock.herd_national_share: livestock_sql.NATIONAL_SHARES,
     livestock.livestock_unit_prices: livestock_sql.UNIT_PRICES,
     livestock.herd_forecast: livestock_sql.HERD_TRENDS,
+    livestock.livestock_repeats: livestock_sql.REPEATED_FIGURES,
     livestock.database_publish: livestock_sql.HERDS_PUBLISHED_TWICE,
     sheets.sheet_translation: sheets_sql.TRANSLATED_LINES,
     sheets.sheet_forward_fill: sheets_sql.FILLED_LINES,
+    sheets.sheet_observations: sheets_sql.OBSERVATIONS,
     sheets.product_units: sheets_sql.PRODUCT_UNITS,
     territory.municipality_scan: territory_sql.LISTED_IDS,
     territory.comparable_areas: territory_sql.COMPARABLE_AREAS,
+    territory.comparable_planted_area: territory_sql.PLANTED_BY_COMPARABLE_AREA,
+    territory.unregistered_codes: territory_sql.UNREGISTERED_CODES,
     service.fetch_with_retry: service_sql.FETCH_OUTCOMES,
     refresh.warehouse_refresh: refresh_sql.STORED_ROW_COUNTS,
     streaming.stream_survey_upload: surveys_sql.UPLOADED_RECORDS,
