@@ -51,6 +51,11 @@ def to_double(text: Column | str) -> Column:
     return F.when(~text.contains(",") & to_number(text).isNotNull(), text.try_cast("double"))
 
 
+def is_plain(text: Column, fraction: bool) -> Column:
+    """Whether the text is a few digits, perhaps with a ``fraction``, and so surely readable."""
+    return text.rlike(r"\A[0-9]{1,9}(?:[.,][0-9]+)?\z" if fraction else r"\A[0-9]{1,9}\z")
+
+
 def blank_to_null(text: Column | str) -> Column:
     """Null for exactly one space, which is how some survey measures say "none"."""
     return F.nullif(_column(text), F.lit(" "))

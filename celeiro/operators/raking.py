@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from celeiro.operators.relational import splittable
-from celeiro.runtime import checkpoint, materialize
-
-SWEEPS_PER_CHECKPOINT = 2
+from celeiro.functions.numbers import ratio
+from celeiro.operators.relational import lookup_side
+from celeiro.runtime import checkpoint
 
 
 class Margin(NamedTuple):
@@ -21,31 +20,29 @@ class Margin(NamedTuple):
     target: str
 
 
-def rake(cells: DataFrame, value: str, first: Margin, second: Margin, sweeps: int) -> DataFrame:
+def rake(cells: DataFrame, value: str, fine: Margin, coarse: Margin, sweeps: int) -> DataFrame:
     """Add the ``weight`` that scales each positive ``value`` to the margins.
 
-    A sweep scales the cells to the ``first`` margin and then to the ``second``, which therefore
-    holds exactly at the end. A cell's weight is always the product of one factor per margin, so
-    only the factors are recomputed; the cells are written once and then only read.
+    A sweep scales the cells to the ``fine`` margin and then to the ``coarse`` one, which therefore
+    holds exactly at the end. A fine group has at most one cell per coarse group, so it is short.
+
+    A cell's weight is always the product of one factor per margin. The cells are therefore laid out
+    by fine group once, and each sweep shuffles only the partial sums of the coarse groups.
     """
     if sweeps < 1:
         raise ValueError("raking takes at least one sweep")
-    cells = materialize(cells)
-
-    def refit(margin: Margin, weighted: DataFrame) -> DataFrame:
-        total = F.sum(F.col(value).cast("double") * F.col("factor"))
-        target = F.max(F.col(margin.target).cast("double"))
-        return splittable(weighted.groupBy(*margin.keys).agg((target / total).alias("factor")))
-
-    first_factors = refit(first, cells.withColumn("factor", F.lit(1.0)))
-    for sweep in range(2, sweeps + 1):
-        second_factors = refit(second, cells.join(first_factors, list(first.keys)))
-        first_factors = refit(first, cells.join(second_factors, list(second.keys)))
-        if sweep % SWEEPS_PER_CHECKPOINT == 0:
-            first_factors = checkpoint(first_factors)
-
-    scaled = cells.join(first_factors, list(first.keys))
-    second_factors = refit(second, scaled).withColumnRenamed("factor", "second_factor")
-    weight = F.col("factor") * F.col("second_factor")
-    fitted = scaled.join(second_factors, list(second.keys))
-    return fitted.select(*cells.columns, weight.alias("weight"))
+    amount, fine_factor, coarse_factor = F.col(value).cast("double"), F.col("fine"), F.col("coarse")
+    fine_total = F.sum(amount * coarse_factor).over(Window.partitionBy(*fine.keys))
+    refitted = ratio(F.max(coarse.target), F.sum(amount * fine_factor)).alias("coarse")
+
+    laid_out = checkpoint(cells).repartition(*fine.keys).sortWithinPartitions(*fine.keys).persist()
+    try:
+        weighted = laid_out.withColumn("coarse", F.lit(1.0))
+        for _ in range(sweeps):
+            scaled = weighted.withColumn("fine", ratio(fine.target, fine_total)).drop("coarse")
+            factors = lookup_side(scaled.groupBy(*coarse.keys).agg(refitted))
+            weighted = laid_out.join(factors, list(coarse.keys))
+        weight = (fine_factor * coarse_factor).alias("weight")
+        return checkpoint(scaled.join(factors, list(coarse.keys)).select(*cells.columns, weight))
+    finally:
+        laid_out.unpersist()

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.functions.numbers import difference, multiple, to_number
 from celeiro.operators.dimensions import Dimensions
 from celeiro.operators.ordered import lower_median
-from celeiro.operators.relational import any_of, lookup_side, names_where, with_group_totals
-from celeiro.plans.surveys.facts import examine, malformed_values, unmatched_labels
+from celeiro.operators.relational import lookup_side, names_where, with_group_totals
+from celeiro.plans.surveys.facts import examine
 from celeiro.plans.surveys.spec import Survey, usable_rows
 from celeiro.runtime import checkpoint, materialize
 
@@ -21,36 +19,28 @@ _HEX_DIGITS_PER_LANE = 15
 
 def rejected_rows(raw: DataFrame, survey: Survey, dimensions: Dimensions) -> DataFrame:
     """The raw rows that give no fact, with all their ``unmatched`` and ``malformed`` columns."""
-    unmatched, malformed = unmatched_labels(survey), malformed_values(survey)
+    unmatched = {label: F.expr(f"{label}_matches = 0") for label in survey.required_labels}
     return (
         examine(raw, survey, dimensions)
-        .where(any_of([*unmatched.values(), *malformed.values()]))
-        .select(
-            *raw.columns,
-            names_where(unmatched).alias("unmatched"),
-            names_where(malformed).alias("malformed"),
-        )
+        .where("NOT is_matched OR size(malformed) > 0")
+        .select(*raw.columns, names_where(unmatched).alias("unmatched"), "malformed")
     )
 
 
 def reconcile(raw: DataFrame, survey: Survey, dimensions: Dimensions) -> DataFrame:
     """Per upload, the counts of unmatched, malformed and encoded rows, and of their facts."""
-    verdict = {
-        "unmatched": any_of(unmatched_labels(survey).values()),
-        "malformed": any_of(malformed_values(survey).values()),
-        "facts": math.prod(F.greatest(f"{label}_matches", F.lit(1)) for label in survey.labels),
-    }
-    encoded = ~F.col("unmatched") & ~F.col("malformed")
+    is_matched, is_malformed = F.col("is_matched"), F.size("malformed") > 0
+    is_encoded = is_matched & ~is_malformed
+    copies = F.expr(" * ".join(f"greatest({label}_matches, 1)" for label in survey.labels))
     return (
         examine(raw, survey, dimensions)
-        .withColumns(verdict)
         .groupBy("upload_id")
         .agg(
             F.count("*").alias("raw_rows"),
-            F.count_if("unmatched").alias("unmatched_rows"),
-            F.count_if(~F.col("unmatched") & F.col("malformed")).alias("malformed_rows"),
-            F.count_if(encoded).alias("encoded_rows"),
-            F.sum(F.when(encoded, F.col("facts")).otherwise(0)).alias("fact_rows"),
+            F.count_if(~is_matched).alias("unmatched_rows"),
+            F.count_if(is_matched & is_malformed).alias("malformed_rows"),
+            F.count_if(is_encoded).alias("encoded_rows"),
+            F.sum(F.when(is_encoded, copies).otherwise(0)).alias("fact_rows"),
         )
     )
 

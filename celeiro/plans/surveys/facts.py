@@ -8,17 +8,16 @@ it gives one fact for each combination of its labels' ids.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celeiro.functions.numbers import blank_to_null, to_int, to_number
+from celeiro.functions.numbers import blank_to_null, is_plain, to_int, to_number
 from celeiro.operators.dimensions import Dimensions
-from celeiro.operators.relational import any_of, names_where, with_columns_once
+from celeiro.operators.relational import any_of, lookup_side, with_columns_once
 from celeiro.plans.surveys.spec import DEFAULT_IDS, SEASONS, SEED_CATEGORY, Survey, survey_named
 from celeiro.plans.surveys.upload import raw_table
-from celeiro.runtime import materialize
 from celeiro.warehouse import Table, Warehouse, Write, check_mode, write_all
 
 
@@ -45,34 +44,43 @@ def refusal_report(warehouse: Warehouse, survey: Survey) -> Table:
 def encode(
     raw: DataFrame, survey: Survey, dimensions: Dimensions, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The facts that ``raw`` gives, after its columns ``keep``. Raw rows are not shuffled."""
-    values = {fact: _value(source) for fact, source in survey.codes.items()}
-    values |= {measure: _value(measure) for measure in survey.measures}
+    """The facts that ``raw`` gives, after its columns ``keep``."""
+    prepared = raw.withColumns({**_texts(survey), "is_seed": _is_seed()})
+    labelled = dimensions.encode(prepared, survey.labels, DEFAULT_IDS)
+
+    # The measures are read in one loop. Spelling out a parser for each would push the stage's
+    # generated code past the size that the JVM is willing to compile.
+    codes = list(survey.codes.values())
+    parsed = {
+        "codes": F.array(*map(to_int, codes)),
+        "numbers": F.transform(F.array(*survey.measures), to_number),
+    }
+    values = {name: F.get("codes", index) for index, name in enumerate(codes)}
+    values |= {name: F.get("numbers", index) for index, name in enumerate(survey.measures)}
+    is_malformed = any_of(F.isnotnull(name) & value.isNull() for name, value in values.items())
+
+    typed = {fact: values[source] for fact, source in survey.codes.items()}
+    typed |= {measure: values[measure] for measure in survey.measures}
     if survey.area_from:
-        for_seeds, otherwise = map(_value, survey.area_from)
-        values["area"] = F.when(_is_seed(), for_seeds).otherwise(otherwise)
-    readable = (
-        _with_values(raw, survey)
-        .where(~any_of(malformed_values(survey).values()))
-        .select(*keep, *survey.labels, *[value.alias(name) for name, value in values.items()])
-    )
-    encoded = dimensions.encode(readable, survey.labels, DEFAULT_IDS)
-    return encoded.select(*keep, *survey.fact_columns)
+        for_seeds, otherwise = (values[measure] for measure in survey.area_from)
+        typed["area"] = F.when(F.col("is_seed"), for_seeds).otherwise(otherwise)
+    readable = with_columns_once(labelled, parsed).where(~is_malformed)
+    return readable.withColumns(typed).select(*keep, *survey.fact_columns)
 
 
 def examine(raw: DataFrame, survey: Survey, dimensions: Dimensions) -> DataFrame:
-    """``raw`` with the columns that ``unmatched_labels`` and ``malformed_values`` test."""
-    return dimensions.with_match_counts(_with_values(raw, survey), survey.labels)
-
-
-def unmatched_labels(survey: Survey) -> dict[str, Column]:
-    """For each required label, whether it is null or unknown."""
-    return {label: F.col(f"{label}_matches") == 0 for label in survey.required_labels}
+    """Add each ``<label>_matches``, ``is_matched``, and the sorted ``malformed`` columns."""
+    texts = _texts(survey)
 
+    def unreadable(names: Iterable[str], read: Callable[[Column], Column]) -> Column:
+        named = F.array(*[F.struct(F.lit(n).alias("name"), texts[n].alias("text")) for n in names])
+        return F.filter(named, lambda v: v["text"].isNotNull() & read(v["text"]).isNull())["name"]
 
-def malformed_values(survey: Survey) -> dict[str, Column]:
-    """For each code and measure, whether it holds text that can't be read."""
-    return {name: text.isNotNull() & _value(name).isNull() for name, text in _texts(survey).items()}
+    found = [unreadable(survey.codes.values(), to_int), unreadable(survey.measures, to_number)]
+    malformed = F.when(_is_suspect(survey), F.sort_array(F.concat(*found))).otherwise(F.array())
+    counted = dimensions.with_match_counts(raw.withColumn("malformed", malformed), survey.labels)
+    is_matched = " AND ".join(f"{label}_matches > 0" for label in survey.required_labels)
+    return counted.withColumn("is_matched", F.expr(is_matched))
 
 
 def load_facts(
@@ -132,16 +140,15 @@ def load_whole_uploads(
     An upload is refused for a malformed season, or for a malformed code or measure in a row whose
     labels all match. Facts keep their ``upload_id``.
     """
-    is_matched = ~any_of(unmatched_labels(survey).values())
-    faults = {name: F.col("matched") & bad for name, bad in malformed_values(survey).items()}
-    faults |= {name: F.col(name).isNotNull() & to_int(name).isNull() for name in SEASONS}
+    faults = {c: F.col("is_matched") & F.array_contains("malformed", c) for c in _texts(survey)}
+    faults |= {season: to_int(season).isNull() for season in SEASONS}
     refusals = refusal_report(warehouse, survey).append(
-        with_columns_once(examine(raw, survey, dimensions), {"matched": is_matched})
+        examine(raw.where(_is_suspect(survey, *SEASONS)), survey, dimensions)
         .select("upload_id", "row_id", *[F.when(f, F.col(c)).alias(c) for c, f in faults.items()])
         .unpivot(["upload_id", "row_id"], list(faults), "column_name", "text")
         .where(F.col("text").isNotNull())
     )
-    refused = materialize(refusals.select("upload_id").distinct())
+    refused = lookup_side(refusals.select("upload_id").distinct())
     accepted = raw.join(refused, "upload_id", "left_anti")
     fact_table(warehouse, survey).append(encode(accepted, survey, dimensions, ["upload_id"]))
     return refusals
@@ -155,11 +162,10 @@ def _fact_writes(
     mode: str,
     keep: Sequence[str],
 ) -> list[Write]:
-    malformed = malformed_values(survey)
     quarantined = (
-        examine(raw, survey, dimensions)
-        .where(any_of(malformed.values()) & ~any_of(unmatched_labels(survey).values()))
-        .select(*raw.columns, names_where(malformed).alias("malformed"))
+        examine(raw.where(_is_suspect(survey)), survey, dimensions)
+        .where("is_matched AND size(malformed) > 0")
+        .select(*raw.columns, "malformed")
     )
     return [
         Write(malformed_table(warehouse, survey), quarantined, mode),
@@ -168,8 +174,7 @@ def _fact_writes(
 
 
 def _unmatched_rows(raw: DataFrame, survey: Survey, dimensions: Dimensions) -> DataFrame:
-    counted = dimensions.with_match_counts(raw, survey.required_labels)
-    return counted.where(any_of(unmatched_labels(survey).values())).select(*raw.columns)
+    return examine(raw, survey, dimensions).where("NOT is_matched").select(*raw.columns)
 
 
 def _texts(survey: Survey) -> dict[str, Column]:
@@ -182,23 +187,10 @@ def _texts(survey: Survey) -> dict[str, Column]:
     return texts
 
 
-def _with_values(raw: DataFrame, survey: Survey) -> DataFrame:
-    """Add ``<column>_value`` for each code and measure.
-
-    The measures are read in one loop. Spelling out a parser for each would push the stage's
-    generated code past the size that the JVM is willing to compile.
-    """
-    texts = _texts(survey)
-    codes = {f"{name}_value": to_int(texts[name]) for name in survey.codes.values()}
-    numbers = F.transform(F.array(*[texts[name] for name in survey.measures]), to_number)
-    parsed = with_columns_once(raw, {**codes, "numbers": numbers})
-    return parsed.withColumns(
-        {f"{name}_value": F.get("numbers", index) for index, name in enumerate(survey.measures)}
-    )
-
-
-def _value(column: str) -> Column:
-    return F.col(f"{column}_value")
+def _is_suspect(survey: Survey, *integers: str) -> Column:
+    """A cheap test that every malformed row meets, which spares most rows a full parse."""
+    texts = _texts(survey) | {name: F.col(name) for name in integers}
+    return any_of(~is_plain(text, fraction=name in survey.measures) for name, text in texts.items())
 
 
 def _is_seed() -> Column:
