@@ -192,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--inputs", help="replay this folder of input tables instead")
     fed.add_argument("--connections", type=int, default=8, help="live requests in flight")
     inputs.add_argument("--inputs", required=True, help="folder of input tables")
-    create.add_argument("--create", action="store_true", help="create missing tables")
+    create.add_argument("--create", action="store_true", help="create the target if absent")
     reset.add_argument("--reset", action="store_true", help="replace the rows, don't append")
 
     option = command("upload", _upload, stored, create, reset)

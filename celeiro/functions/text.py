@@ -47,9 +47,9 @@ def fold(text: Column) -> Column:
 
     @F.pandas_udf("string")
     def folded(texts: pd.Series) -> pd.Series:
-        accents = re.compile("[̀-ͯ]")
+        accents = re.compile("[\u0300-\u036f]")
         return texts.map(
-            lambda t: accents.sub("", unicodedata.normalize("NFD", t)).upper().strip("  "),
+            lambda t: accents.sub("", unicodedata.normalize("NFD", t)).upper().strip(" \u00a0"),
             na_action="ignore",
         )
 

@@ -111,12 +111,12 @@ def load_cubes(
 
     Failed, malformed and empty requests are reported and don't stop the others. With ``reset``, a
     table is replaced only if every one of its requests was answered, and otherwise keeps its rows.
-    ``debug`` asks for a single municipality. Without ``create``, a missing table is an error.
+    ``debug`` asks for a single municipality. Without ``create``, a missing namespace is an error.
     """
     entries = catalog_entries(catalog, datasets)
     tables = {entry["dataset"]: cube_table(warehouse, entry["dataset"]) for entry in entries}
-    if not create and (absent := [t.identifier for t in tables.values() if not t.exists()]):
-        raise LookupError(f"{', '.join(absent)} must be created first; load with create")
+    if not create and not warehouse.has_namespace("rawdata"):
+        raise LookupError("the rawdata namespace doesn't exist yet; load with create")
     if debug:
         register = register.agg(F.min("cd_mun").alias("cd_mun"))
     load_id = load_id or new_load_id()
@@ -142,11 +142,17 @@ def load_cubes(
 
 def describe_outcomes(outcomes: DataFrame) -> DataFrame:
     """Each request as ``answered``, ``empty``, ``malformed`` or ``failed``, with what it holds."""
+    status = (
+        F.when(F.col("status") != "ok", "failed")
+        .when(F.isnull("records"), "malformed")
+        .when(F.size("records") == 0, "empty")
+        .otherwise("answered")
+    )
     fields = F.flatten(F.transform("records", F.map_keys))
     return _parse(outcomes).select(
         "dataset",
         "cd_mun",
-        "status",
+        status.alias("status"),
         "attempts",
         "http_status",
         F.array_size("records").alias("record_count"),
@@ -162,15 +168,10 @@ def import_extracts(warehouse: Warehouse, cells: DataFrame, datasets: Sequence[s
 
 
 def _parse(outcomes: DataFrame) -> DataFrame:
-    records = F.col("records")
-    status = (
-        F.when(F.col("status") != "ok", "failed")
-        .when(~has_no_nulls(records), "malformed")
-        .when(F.size(records) == 0, "empty")
-        .otherwise("answered")
-    )
-    parsed = {"records": parse_array(F.col("body"), "map<string, string>")}
-    return with_columns_once(outcomes, parsed).withColumn("status", status)
+    """Add ``records``, which is null unless the body is an array of objects."""
+    parsed = parse_array(F.col("body"), "map<string, string>")
+    checked = F.when(has_no_nulls(F.col("records")), F.col("records"))
+    return outcomes.withColumn("records", parsed).withColumn("records", checked)
 
 
 def _incomplete_datasets(report: DataFrame) -> set[str]:
@@ -185,7 +186,7 @@ def _records(outcomes: DataFrame, table: Table, new_fields: Sequence[str]) -> Da
     record = F.col("record")
     return (
         _parse(outcomes)
-        .where(F.col("status") == "answered")
-        .select(F.explode("records").alias("record"))
+        .select(F.explode_outer("records").alias("record"))
+        .where(record.isNotNull())
         .select(*[record[field].alias(column) for field, column in columns.items()])
     )

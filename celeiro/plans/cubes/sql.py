@@ -161,5 +161,5 @@ yields AS (SELECT *, quantity_t::DOUBLE / nullif(planted_ha, 0)::DOUBLE AS yield
 SELECT a.*, a.yield_t_ha / nullif(b.yield_t_ha, 0) AS yield_ratio
 FROM yields a
 LEFT JOIN yields b
-    ON b.cod_ibge = a.cod_ibge AND b.cd_category = a.cd_category AND b.year = a.year - 1
+    ON b.cod_ibge = a.cod_ibge AND b.cd_category = a.cd_category AND b.year = a.year::BIGINT - 1
 """

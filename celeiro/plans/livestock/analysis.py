@@ -35,24 +35,28 @@ def unit_prices(stored: DataFrame) -> DataFrame:
 
 
 def project_herds(stored: DataFrame) -> DataFrame:
-    """Each municipal herd's least-squares trend, and its value in the year after its last."""
-    points = (
+    """Each municipal herd's least-squares trend, and its value in the year after its last.
+
+    The sums are exact integers. In doubles, the gentle slope of a large herd would lose digits.
+    """
+    year, head = F.col("year").cast("decimal(10,0)"), F.col("head")
+    sums = {"x": year, "y": head.cast("decimal(19,0)"), "xx": year * year, "xy": year * head}
+    n, x, y, xx, xy = map(F.col, ["points", *sums])
+    projected = (y + F.col("slope") * (n.cast("bigint") * F.col("forecast_year") - x)) / n
+    return (
         _known_amounts(stored, "type_of_herd", HERD.name)
         .groupBy("code", "type_of_herd", "year")
         .agg(F.max("amount").alias("head"))
-    )
-    next_year, slope = F.try_add(F.max("year"), F.lit(1)), F.regr_slope("head", "year")
-    # Measured from the means: an intercept at year 0 would cost several digits of precision.
-    projected = F.avg("head") + slope * (next_year - F.avg("year"))
-    return (
-        points.groupBy("code", "type_of_herd")
+        .groupBy("code", "type_of_herd")
         .agg(
             F.count("*").cast("int").alias("points"),
-            next_year.alias("forecast_year"),
-            slope.alias("slope"),
-            F.greatest(projected, F.lit(0.0)).alias("forecast"),
+            F.try_add(F.max("year"), F.lit(1)).alias("forecast_year"),
+            *[F.sum(term).alias(name) for name, term in sums.items()],
         )
-        .where(F.col("points") >= MIN_TREND_POINTS)
+        .where(n >= MIN_TREND_POINTS)
+        .withColumn("slope", ratio(n * xy - x * y, n * xx - x * x))
+        .withColumn("forecast", F.greatest(projected, F.lit(0.0)))
+        .drop(*sums)
     )
 
 

@@ -171,9 +171,9 @@ WINDOW w AS (PARTITION BY year, type_name)
 
 HERD_TRENDS = f"""
 WITH {_AMOUNTS}
-SELECT code, type_name AS type_of_herd, count(*)::INTEGER AS points, max(year) + 1 AS forecast_year,
-    regr_slope(amount, year) AS slope,
-    greatest(regr_intercept(amount, year - 2020) + slope * (forecast_year - 2020), 0) AS forecast
+SELECT code, type_name AS type_of_herd, count(*)::INTEGER AS points,
+    TRY_CAST(max(year)::BIGINT + 1 AS INTEGER) AS forecast_year, regr_slope(amount, year) AS slope,
+    greatest(regr_intercept(amount, year - 2e3) + slope * (forecast_year - 2e3), 0) AS forecast
 FROM amounts WHERE dataset = 'herd'
 GROUP BY code, type_name HAVING count(*) >= 3
 """

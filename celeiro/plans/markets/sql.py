@@ -65,7 +65,7 @@ SELECT segments.*,
     previous_rs, (value_rs - previous_rs)::DOUBLE / nullif(previous_rs, 0) AS growth
 FROM segments
 LEFT JOIN (
-    SELECT safra + 1 AS safra, regiao, cultura, segmento_agrupado, value_rs AS previous_rs
+    SELECT safra::BIGINT + 1 AS safra, regiao, cultura, segmento_agrupado, value_rs AS previous_rs
     FROM segments
 ) USING (safra, regiao, cultura, segmento_agrupado)
 """

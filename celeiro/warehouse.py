@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from celeiro.functions.names import quoted, sql_text
+from celeiro.operators.relational import lookup_side
 from celeiro.runtime import concurrently, make_folder, scratch_folder
 
 MODES = ("append", "replace")
@@ -68,6 +69,10 @@ class Warehouse:
         """An empty warehouse of its own in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_")
 
+    def has_namespace(self, namespace: str) -> bool:
+        """Whether the catalog knows the namespace."""
+        return self.spark.catalog.databaseExists(self.prefix + namespace)
+
     def table(self, namespace: str, name: str, slice_by: Sequence[Column | str] = ()) -> Table:
         """A handle on a table, which need not exist yet."""
         root = self.root if urlparse(self.root).scheme else os.path.abspath(self.root)
@@ -175,7 +180,8 @@ class Table:
         """Swap the stored rows that equal a row of ``keys`` in all its columns for ``rows``."""
 
         def combine(stored: DataFrame) -> DataFrame:
-            return stored.join(keys, keys.columns, "left_anti").unionByName(rows)
+            kept = stored.join(lookup_side(keys.distinct()), keys.columns, "left_anti")
+            return kept.unionByName(rows)
 
         self.merge(keys, combine, load_id)
 

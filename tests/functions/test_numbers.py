@@ -21,7 +21,7 @@ def any_cast_mode(request, settings):
 @pytest.mark.usefixtures("any_cast_mode")
 def test_integers(spark):
     expected = {"007": 7, " 12 ": 12, "+3": 3, "-2147483648": -(2**31), "0" * 30 + "5": 5}
-    unreadable = ["12.0", "2147483648", "", " ", "1 2", "\t1", "1\n", "١", "1e3"]
+    unreadable = ["12.0", "2147483648", "", " ", "1 2", "\t1", "1\n", "\u0661", "1e3"]
     expected |= dict.fromkeys([*unreadable, None])
     assert apply(spark, numbers.to_int, expected) == expected
     assert apply(spark, numbers.to_long, [str(2**63 - 1), str(2**63)]) == {

@@ -36,7 +36,7 @@ def test_forward_fill_carries_values_across_chunks(spark, chunk_rows):
 
 def test_ranks_are_consecutive_in_code_point_order(spark):
     rng = random.Random(4)
-    rows = {(skewed_group(rng), "".join(rng.choices("aB ç￮🐄", k=4))) for _ in range(900)}
+    rows = {(skewed_group(rng), "".join(rng.choices("aB ç\uffee🐄", k=4))) for _ in range(900)}
     expected = [
         (*row, rank)
         for _, group in itertools.groupby(sorted(rows), lambda row: row[0])

@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from celeiro.plans.livestock import load, responses
+from celeiro.plans.livestock import analysis, load, responses
 from celeiro.plans.livestock.progress import pending_requests
 from celeiro.plans.livestock.spec import HERD, PRODUCT
 from celeiro.sources.service import LoggedService
@@ -122,3 +122,17 @@ def test_only_a_usable_newest_response_refreshes_its_rows(spark, warehouse):
         ("B", "2021", 1),
         ("C", "2021", 12),
     ]
+
+
+def test_trends_are_exact_for_large_herds_and_never_negative(spark):
+    series = {"large": [10**15, 10**15 + 1, 10**15 + 2], "dying": [90, 50, 10], "short": [5, 0, 7]}
+    rows = [
+        ("herd", code, str(2019 + offset), "Bovine", None, head)
+        for code, heads in series.items()
+        for offset, head in enumerate(heads)
+    ]
+    trends = analysis.project_herds(frame(spark, "stored_livestock", rows * 2))
+    assert rows_of(trends.drop("type_of_herd")) == [
+        ("dying", 3, 2022, -40.0, 0.0),
+        ("large", 3, 2022, 1.0, 10**15 + 3),
+    ]
