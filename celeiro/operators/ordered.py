@@ -16,7 +16,6 @@ from celeiro.operators.relational import lookup_side
 from celeiro.runtime import checkpoint
 
 CHUNK_ROWS = 1 << 13
-_SAMPLED_PER_CHUNK = 32
 
 
 def forward_fill(
@@ -94,13 +93,12 @@ def value_spans(
     """Each group's successive values, as ``version``, ``value``, ``valid_from`` and ``valid_to``.
 
     Of the values that a group has at one time, the greatest counts. Nulls equal each other, in the
-    keys too. Most groups are short and take a plain window. A sample finds those of roughly more
-    than ``chunk_rows`` rows, which go a costlier way; it decides only the way, never the result.
+    keys too. Most groups are short and take a plain window. Those of more than ``chunk_rows`` rows
+    are found first, and reach the same result by a costlier way that spreads them over many tasks.
     """
     points = rows.groupBy(*keys, F.col(time).alias("valid_from")).agg(F.max(value).alias(value))
-    sampled = rows.sample(min(1.0, _SAMPLED_PER_CHUNK / chunk_rows), seed=0)
-    sizes = sampled.groupBy(F.xxhash64(*keys).alias("long_group")).count()
-    long = checkpoint(sizes.where(F.col("count") >= _SAMPLED_PER_CHUNK).select("long_group"))
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("long_group")).count()
+    long = checkpoint(sizes.where(F.col("count") > chunk_rows).select("long_group"))
     if long.isEmpty():
         spans = _spans_by_window(points, keys, value)
     else:

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celeiro.operators.relational import splittable
+from celeiro.operators.relational import lookup_side, splittable
 
 
 def current_terms(glossary: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def translate_values(
     """
     if columns is None:
         columns = [name for name, kind in rows.dtypes if kind == "string"]
-    return _substitute(rows, current_terms(glossary), columns)
+    return _substitute(rows, splittable(current_terms(glossary)), columns)
 
 
 def translate_phrases(rows: DataFrame, glossary: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -46,11 +46,11 @@ def translate_phrases(rows: DataFrame, glossary: DataFrame, columns: Iterable[st
         .agg(F.sort_array(F.collect_list(hit)).alias("hits"))
         .select("phrase", _splice(F.col("phrase"), F.col("hits")))
     )
-    return _substitute(rows, translated, columns)
+    return _substitute(rows, lookup_side(translated), columns)
 
 
 def _substitute(rows: DataFrame, pairs: DataFrame, columns: Iterable[str]) -> DataFrame:
-    pairs = splittable(pairs.toDF("_original", "_translation"))
+    pairs = pairs.toDF("_original", "_translation")
     for name in columns:
         rows = (
             rows.join(pairs, F.col(name) == F.col("_original"), "left")

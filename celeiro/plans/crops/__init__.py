@@ -1 +1 @@
-"""Published crop estimates: loading the grain and sugarcane files, and following their rounds."""
+"""Published crop estimates: loading the grain and sugarcane files, and following revisions."""

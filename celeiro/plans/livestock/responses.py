@@ -92,7 +92,7 @@ def national_shares(outcomes: DataFrame, glossary: DataFrame) -> DataFrame:
     results = _with_results(outcomes).select(
         F.col("cd_mun").alias("code"),
         F.col("ref_year").alias("year"),
-        F.explode("results").alias("result"),
+        F.explode_outer("results").alias("result"),
     )
     herds = with_columns_once(results, figures).drop("result").dropna()
     translated = translate_values(herds, glossary, ["type_of_herd"])

@@ -22,15 +22,13 @@ from celeiro.runtime import materialize
 from celeiro.sources import delimited
 from celeiro.sources.delimited import DEFAULT_ENCODING, DEFAULT_SEPARATOR, DelimitedFiles
 
-BLOCK_LINES = 2048
-
 
 def read_csv_files(
     spark: SparkSession,
     paths: str | Sequence[str],
     separator: str = DEFAULT_SEPARATOR,
     encoding: str = DEFAULT_ENCODING,
-    block_lines: int = BLOCK_LINES,
+    block_lines: int = delimited.BLOCK_LINES,
 ) -> DelimitedFiles:
     """Read files, folders or globs. Each file has a ``file_name``, and its hash as ``file_id``."""
     choose([encoding.lower()], ENCODINGS, "encoding")

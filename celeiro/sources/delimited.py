@@ -27,6 +27,7 @@ from celeiro.operators.relational import with_columns_once
 
 DEFAULT_SEPARATOR = ";"
 DEFAULT_ENCODING = "latin1"
+BLOCK_LINES = 2048
 
 # What spreadsheets and statistics packages write for a missing value.
 MISSING_VALUES = (
@@ -108,11 +109,11 @@ def read_deliveries(deliveries: DataFrame) -> DelimitedFiles:
     ).withColumn("names", split_fields(first_record(text, separator), separator))
     header = F.when(holds_whole_records(text, separator, F.array_size(names)), names)
     records = F.when(F.col("header").isNotNull(), split_records(text, separator, F.lit(True)))
-    blocks = with_columns_once(decoded, {"header": header}).select(
+    files = with_columns_once(decoded, {"header": header}).select(
         *about, "header", "separator", records.alias("records")
     )
     record_count = F.array_size("records").cast("bigint").alias("record_count")
-    return DelimitedFiles(blocks.select(*about, "header", record_count), blocks)
+    return DelimitedFiles(files.select(*about, "header", record_count), _in_blocks(files, about))
 
 
 def first_record(text: Column, separator: Column) -> Column:
@@ -154,11 +155,23 @@ def split_fields(record: Column, separator: Column) -> Column:
     return F.when(record.contains('"'), with_quotes).otherwise(plain)
 
 
+def _in_blocks(files: DataFrame, about: list[str]) -> DataFrame:
+    """Deal each file's records out in blocks, so that many tasks share the work on a large one."""
+    starts = F.sequence(F.lit(1), F.greatest(F.array_size("records"), F.lit(1)), F.lit(BLOCK_LINES))
+    blocks = F.transform(starts, lambda start: F.slice("records", start, BLOCK_LINES))
+    return (
+        files.select(*about, "header", "separator", F.posexplode(blocks).alias("block", "records"))
+        .repartition(*about, "block")
+        .drop("block")
+    )
+
+
 def _explode_records(blocks: DataFrame) -> DataFrame:
     fields = split_fields(F.col("record"), F.col("separator"))
     values = F.transform(fields, lambda field: F.when(~field.isin(*MISSING_VALUES), field))
-    records = blocks.withColumn("record", F.explode("records")).drop("records")
-    return records.withColumn("values", values).drop("record", "separator")
+    # An inner explode would make Catalyst compute the array twice more, to test it for emptiness.
+    records = blocks.withColumn("record", F.explode_outer("records")).where("record IS NOT NULL")
+    return records.withColumn("values", values).drop("records", "record", "separator")
 
 
 def _unquote(field: Column) -> Column:

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from celeiro.sources.csv_files import read_csv_files, write_csv
-from celeiro.sources.delimited import MISSING_VALUES, read_deliveries
+from celeiro.sources.delimited import BLOCK_LINES, MISSING_VALUES, read_deliveries
 from tests.builders import deliveries, frame
 from tests.comparison import in_order, rows_of
 
@@ -98,6 +98,13 @@ def test_one_large_file_is_read_by_many_tasks(spark, settings, tmp_path):
     assert rows_of(files.select({c: c for c in ["n", "remark"]})) == sorted(remarks)
 
 
+def test_a_large_delivery_is_dealt_out_in_blocks(spark):
+    numbers = [str(n) for n in range(2 * BLOCK_LINES + 1)]
+    files = read_deliveries(deliveries(spark, "any", "\n".join(["n", *numbers]).encode()))
+    assert files.blocks.count() == 3
+    assert rows_of(files.select({"n": "n"})) == sorted(zip(numbers))
+
+
 def test_fields_are_selected_by_header_name(spark):
     content = b'b;a;a\n007; ;x\n"NA"\n"1;""2""";S\xe3o'
     files = read_deliveries(deliveries(spark, "any", content))

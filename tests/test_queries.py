@@ -1,5 +1,7 @@
 """Every query on whole input tables. Those without SQL are checked in their subject's tests."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from celeiro.plans.crops import queries as crops
@@ -124,16 +126,34 @@ def no_data(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """Runs the selected cases of a test side by side, since one query leaves most cores idle."""
+    started = {}
+
+    def result(test, query, data_dir):
+        if (query, data_dir) not in started:
+            for item in request.session.items:
+                if item.function is test:
+                    other = item.callspec.params["query"]
+                    started[other, data_dir] = pool.submit(other, spark, data_dir)
+        return started[query, data_dir].result()
+
+    pool = ThreadPoolExecutor(3)
+    yield result
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", SQL_OF)
-def test_result_matches_sql(spark, small_data, query):
-    result = query(spark, small_data)
+def test_result_matches_sql(result_of, small_data, query):
+    result = result_of(test_result_matches_sql, query, small_data)
     assert not any(join in plan_of(result) for join in ("Cartesian", "NestedLoop"))
     assert_matches_sql(result, SQL_OF[query], small_data)
 
 
 @pytest.mark.parametrize("query", [*SQL_OF, *WITHOUT_SQL])
-def test_empty_tables_are_no_error(spark, no_data, query):
-    result = query(spark, no_data)
+def test_empty_tables_are_no_error(result_of, no_data, query):
+    result = result_of(test_empty_tables_are_no_error, query, no_data)
     if query in SQL_OF:
         assert_matches_sql(result, SQL_OF[query], no_data)
     else:
