@@ -34,6 +34,8 @@ from celeiro.session import build_session
 from celeiro.sources.database import SETTINGS_PREFIX, Database
 from celeiro.sources.delimited import DEFAULT_ENCODING, DEFAULT_SEPARATOR
 from celeiro.sources.web import WebService
+from celeiro.streaming.jobs import STREAMS
+from celeiro.streaming.runner import Runner, follow
 from celeiro.warehouse import MODES, Warehouse
 
 DONE, REFUSED, INCOMPLETE = 0, 1, 3
@@ -126,6 +128,15 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     return DONE
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load the files that are new in an input table's folder, once or continually."""
+    warehouse, job = _warehouse(spark, options), STREAMS[options.job]
+    runner = Runner(f"{warehouse.root}/streams/{options.job}", options.interval)
+    arrivals = follow(spark, options.inputs, job.table)
+    job.start(arrivals, options.inputs, warehouse, runner).awaitTermination()
+    return DONE
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
     """Copy a warehouse table to the relational database that the Spark settings name."""
     database = Database.from_settings(spark)
@@ -222,6 +233,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--run-id", required=True)
     option("--jobs", nargs="+", choices=JOBS)
 
+    option = command("stream", _stream, stored, inputs)
+    option("job", choices=STREAMS)
+    option("--interval", help="such as '5 minutes'; default: load what is there and end")
+
     option = command("publish", _publish, stored, reset)
     option("namespace")
     option("table")

@@ -4,68 +4,52 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from celeiro.plans.cubes.cells import CELL
 from celeiro.plans.cubes.revisions import current_table
 from celeiro.plans.surveys.facts import fact_table
-from celeiro.plans.surveys.queries import read_dimensions, uploaded_records
+from celeiro.plans.surveys.queries import uploaded_records
 from celeiro.plans.surveys.spec import MARKET
 from celeiro.runtime import scratch_folder
-from celeiro.sources.tables import read_table
-from celeiro.streaming import statistics, surveys
+from celeiro.streaming.jobs import STREAMS
 from celeiro.streaming.runner import Runner, replay
+from celeiro.streaming.statistics import answered_herds_table, health_table
+from celeiro.streaming.surveys import totals_table
 from celeiro.warehouse import Warehouse
 
 
 def stream_survey_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload the survey files as they arrive, and return the records in the raw tables."""
-    warehouse, runner = _fresh(spark)
-    deliveries = replay(spark, data_dir, "source_files")
-    surveys.upload_arrivals(deliveries, warehouse, runner).awaitTermination()
-    return uploaded_records(warehouse)
+    return uploaded_records(_replayed(spark, data_dir, "survey_upload"))
 
 
 def stream_market_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the market rows as they arrive, and return the fact table."""
-    warehouse, runner = _fresh(spark)
-    raw = replay(spark, data_dir, "market_survey")
-    dimensions = read_dimensions(spark, data_dir)
-    surveys.encode_arrivals(raw, MARKET, dimensions, warehouse, runner).awaitTermination()
-    return fact_table(warehouse, MARKET).read()
+    return fact_table(_replayed(spark, data_dir, "market_fact"), MARKET).read()
 
 
 def stream_market_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the market rows as they arrive, and return the final totals."""
-    warehouse, runner = _fresh(spark)
-    columns = ["uploaded_at", "safra", "cod_ibge", "cultura", "area", "valor_de_mercado_mi_rs"]
-    market = replay(spark, data_dir, "market_survey", columns)
-    surveys.total_arrivals(market, warehouse, runner).awaitTermination()
-    return surveys.totals_table(warehouse).read()
+    return totals_table(_replayed(spark, data_dir, "market_totals")).read()
 
 
 def stream_cube_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the cube extracts as they arrive, and return each cell's current value."""
-    warehouse, runner = _fresh(spark)
-    cells = replay(spark, data_dir, "cube_cells", [*CELL, "v", "extracted_at"])
-    statistics.merge_arrivals(cells, warehouse, runner).awaitTermination()
-    return current_table(warehouse).read()
+    return current_table(_replayed(spark, data_dir, "cube_current")).read()
 
 
 def stream_herd_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load herds from the fetch attempts as they are logged, and return the herd rows."""
-    warehouse, runner = _fresh(spark)
-    log = replay(spark, data_dir, "api_responses")
-    glossary = read_table(spark, data_dir, "glossary")
-    statistics.load_herd_attempts(log, glossary, warehouse, runner).awaitTermination()
-    return statistics.answered_herds_table(warehouse).read()
+    return answered_herds_table(_replayed(spark, data_dir, "herd_load")).read()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the fetch attempts as they are logged, and return the service's hourly health."""
-    warehouse, runner = _fresh(spark)
-    log = replay(spark, data_dir, "api_responses")
-    statistics.monitor_attempts(log, warehouse, runner).awaitTermination()
-    return statistics.health_table(warehouse).read()
+    return health_table(_replayed(spark, data_dir, "fetch_health")).read()
 
 
-def _fresh(spark: SparkSession) -> tuple[Warehouse, Runner]:
-    return Warehouse.scratch(spark), Runner(scratch_folder(spark, "stream"))
+def _replayed(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
+    """A scratch warehouse after the named stream has worked off its whole table."""
+    job, warehouse = STREAMS[name], Warehouse.scratch(spark)
+    runner = Runner(scratch_folder(spark, "stream"))
+    arrivals = replay(spark, data_dir, job.table, job.columns)
+    job.start(arrivals, data_dir, warehouse, runner).awaitTermination()
+    return warehouse

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from celeiro.runtime import checkpoint, scratch_folder
-from celeiro.sources.tables import read_table, table_path
+from celeiro.sources.tables import SCHEMAS, read_table, table_path
 from celeiro.warehouse import Table
 
 
@@ -58,6 +58,11 @@ class Runner:
         return self.start(aggregate, load, mode="update")
 
 
+def follow(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream the files that are, and will be, in an input table's folder."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
 def replay(
     spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",), batches: int = 3
 ) -> DataFrame:

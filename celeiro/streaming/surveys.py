@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from celeiro.functions.numbers import to_number
 from celeiro.operators.dimensions import Dimensions
 from celeiro.plans.surveys.facts import load_facts
-from celeiro.plans.surveys.spec import Survey, usable_rows
+from celeiro.plans.surveys.spec import MARKET, Survey, usable_rows
 from celeiro.plans.surveys.upload import upload_deliveries
 from celeiro.streaming.runner import Runner
 from celeiro.warehouse import Table, Warehouse
@@ -28,7 +28,11 @@ def upload_arrivals(deliveries: DataFrame, warehouse: Warehouse, runner: Runner)
 
 
 def encode_arrivals(
-    raw: DataFrame, survey: Survey, dimensions: Dimensions, warehouse: Warehouse, runner: Runner
+    raw: DataFrame,
+    dimensions: Dimensions,
+    warehouse: Warehouse,
+    runner: Runner,
+    survey: Survey = MARKET,
 ) -> StreamingQuery:
     """Append the facts of each arriving raw row, with its ``row_id``. No row is encoded twice."""
 

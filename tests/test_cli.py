@@ -1,9 +1,9 @@
 import pytest
 
 from celeiro.cli import DONE, INCOMPLETE, REFUSED, main
-from celeiro.plans.surveys.spec import PURCHASE
+from celeiro.plans.surveys.spec import MARKET, PURCHASE
 from celeiro.sources.database import Database
-from tests.builders import labels, survey_csv
+from tests.builders import labels, survey_csv, survey_rows
 
 
 @pytest.fixture
@@ -40,6 +40,15 @@ def test_statistics_from_recorded_inputs(warehouse, run, tiny_data):
         assert not warehouse.table(*name.split(".")).read().isEmpty()
 
 
+def test_a_stream_takes_only_the_new_files_each_time(spark, warehouse, run, tmp_path):
+    labels(spark).write.parquet(str(tmp_path / "dimension_labels.parquet"))
+    inbox = str(tmp_path / "market_survey.parquet")
+    for arrived in (1, 2):
+        survey_rows(spark, MARKET, {}).write.parquet(inbox, "append")
+        assert run("stream", "market_fact", "--inputs", tmp_path) == DONE
+        assert warehouse.table("facts", "market").read().count() == arrived
+
+
 def test_queries_by_name(spark, tiny_data, tmp_path):
     output = str(tmp_path / "units")
     arguments = ["--inputs", tiny_data, "--output", output]

@@ -48,7 +48,7 @@ def test_survey_files(warehouse, runner, scrambled, tiny_data):
 
 
 def test_market_facts(spark, warehouse, runner, scrambled, tiny_data):
-    inputs = (scrambled("market_survey"), MARKET, read_dimensions(spark, tiny_data))
+    inputs = (scrambled("market_survey"), read_dimensions(spark, tiny_data))
     stop_and_restart(lambda: surveys.encode_arrivals(*inputs, warehouse, runner), "market")
     assert_matches_sql(fact_table(warehouse, MARKET).read(), sql.MARKET_FACTS_BY_ROW, tiny_data)
 
