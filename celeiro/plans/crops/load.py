@@ -66,6 +66,7 @@ def load_crop_files(
 
 
 def _store(table: Table, files: DelimitedFiles, reset: bool, load_id: str | None) -> None:
+    table.finish_redefinition()
     if table.has_load(load_id):
         return
     stored = dict(table.read().dtypes) if table.exists() else {}

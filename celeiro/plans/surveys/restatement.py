@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.functions.numbers import to_int
-from celeiro.operators.relational import any_of
+from celeiro.operators.relational import any_of, lookup_side
 from celeiro.plans.surveys.spec import Survey
 from celeiro.warehouse import Table, Warehouse, Write, write_all
 
@@ -34,13 +34,13 @@ def restate(warehouse: Warehouse, survey: Survey, raw: DataFrame) -> Table:
             (F.col("rows") - F.col("latest.rows")).alias("superseded_rows"),
         )
     )
-    kept = keyed.join(winners, [*_SUBJECT, "upload_id"]).select(*raw.columns, "superseded_rows")
+    kept = keyed.join(lookup_side(winners), [*_SUBJECT, "upload_id"])
     restated = warehouse.table("rawdata", f"rawdata_{survey.name}_restated")
     quarantine = warehouse.table("quarantine", f"{survey.name}_unplaced")
     write_all(
         [
             Write(quarantine, keyed.where(unplaced).select(*raw.columns), "replace"),
-            Write(restated, kept, "replace"),
+            Write(restated, kept.select(*raw.columns, "superseded_rows"), "replace"),
         ]
     )
     return restated

@@ -51,11 +51,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: later reads prune columns and know their true size."""
+def materialize(rows: DataFrame, rows_per_group: int | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: later reads prune columns and know their true size.
+
+    A reader holds thousands of rows at once, so very large rows need a small ``rows_per_group``.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder)
+    options = {"parquet.block.row.count.limit": rows_per_group} if rows_per_group else {}
+    rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

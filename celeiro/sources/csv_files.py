@@ -6,6 +6,8 @@ block notes how it would end if it began outside quotes and if it began inside;
 block settle where every block really begins, and the few records that straddle two are rejoined.
 
 A last line without LF is read as if it had one, so a file cut off within a CRLF loses that CR.
+A quote that stays open for more than ``MAX_RECORD_LENGTH`` counts as never closed, so a stray one
+makes its file unreadable instead of pulling the rest of the file into one task.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ from celeiro.runtime import materialize
 from celeiro.sources import delimited
 from celeiro.sources.delimited import DEFAULT_ENCODING, DEFAULT_SEPARATOR, DelimitedFiles
 
+MAX_RECORD_LENGTH = 1 << 28
+_BLOCKS_PER_ROW_GROUP = 32
+
 
 def read_csv_files(
     spark: SparkSession,
@@ -117,14 +122,16 @@ def _read_blocks(lines: DataFrame, sep: Column, encoding: str, block_lines: int)
             delimited.ends_inside_quotes(text, sep).alias("opens"),
             delimited.ends_inside_quotes(continued, sep).alias("stays_open"),
             (F.length(delimited.leading_record(continued, sep)) - 1).alias("continuation_length"),
-        )
+            F.length(text).alias("length"),
+        ),
+        rows_per_group=_BLOCKS_PER_ROW_GROUP,
     )
 
 
 def _rejoin_records(blocks: DataFrame) -> DataFrame:
     """Move the text that continues an earlier block's last record to the end of that block."""
     key = ["file_name", "block"]
-    text, length = F.col("text"), F.coalesce("continuation_length", F.length("text"))
+    text, length = F.col("text"), F.coalesce("continuation_length", "length")
     seams = materialize(_blocks_starting_inside_quotes(blocks.drop("text")))
     if seams.isEmpty():
         return blocks.select(*key, "text")
@@ -150,6 +157,7 @@ def _blocks_starting_inside_quotes(blocks: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("file_name").orderBy("block")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    record = Window.partitionBy("file_name", "owner")
     opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
     settled = F.last(F.when(opens == stays_open, opens.cast("int") - flips), ignorenulls=True)
     ends_inside = F.pmod(F.coalesce(settled.over(in_order), F.lit(0)) + flips, F.lit(2)) == 1
@@ -161,6 +169,8 @@ def _blocks_starting_inside_quotes(blocks: DataFrame) -> DataFrame:
         .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(in_order))
         .withColumn("owner", owner)
         .where("starts_inside")
+        .withColumn("continued", F.sum(F.coalesce("continuation_length", "length")).over(record))
+        .where(F.col("continued") <= MAX_RECORD_LENGTH)
         .select("file_name", "block", "owner")
     )
 

@@ -14,11 +14,11 @@ A table takes one writer at a time.
 
 from __future__ import annotations
 
+import dataclasses
 import os
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import urlparse
 
@@ -53,7 +53,7 @@ class _Partition(NamedTuple):
         )
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Warehouse:
     """Namespaces of tables whose files live under ``root``.
 
@@ -80,7 +80,7 @@ class Warehouse:
         return Table(self.spark, self.prefix + namespace, folder, name, tuple(slice_by))
 
 
-@dataclass(frozen=True, eq=False)
+@dataclasses.dataclass(frozen=True, eq=False)
 class Table:
     """One table of a warehouse.
 
@@ -136,8 +136,12 @@ class Table:
         return {partition.load_id for partition in _current(self._partitions())}
 
     def has_load(self, load_id: str | None) -> bool:
-        """Whether a load of this name is part of the table."""
-        return load_id is not None and self.exists() and load_id in self.load_ids()
+        """Whether a load of this name is part of the table. An unusable name is an error."""
+        if load_id is None:
+            return False
+        if not re.fullmatch(r"[A-Za-z0-9_.-]+", load_id):
+            raise ValueError(f"load id {load_id!r} may hold only letters, digits, '_', '.' and '-'")
+        return self.exists() and load_id in self.load_ids()
 
     def read(self, load_ids: Collection[str] | None = None) -> DataFrame:
         """The rows stored now, or those of the given loads. Later appends don't show up in them."""
@@ -167,8 +171,7 @@ class Table:
         """
         if self.has_load(load_id):
             return
-        mask = touching.agg(F.bit_or(F.pow(2.0, self._slice).cast("bigint"))).first()[0] or 0
-        slices = {number for number in range(SLICES) if mask >> number & 1}
+        slices = set(touching.agg(F.collect_set(self._slice)).first()[0])
         if slices:
             stored = self._scan([p for p in _current(self._partitions()) if p.slice in slices])
             folder, written = self._write(combine(stored))
@@ -188,18 +191,18 @@ class Table:
     def redefine(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Swap rows and definition together: build the successor in full, then give it the name.
 
-        A catalog can't change a Parquet column's type, so the name is missing for a moment.
+        A catalog can't change a Parquet column's type, so the name is missing for a moment. A job
+        that redefines a table therefore starts with ``finish_redefinition``.
         """
-        successor = Table(
-            self.spark,
-            self.namespace,
-            self.namespace_folder,
-            f"{self.name}_{new_load_id()}",
-            self.slice_by,
-        )
-        successor.stage(rows, "append", load_id)()
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._successor.identifier}")
+        self._successor.stage(rows, "append", load_id)()
         self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
-        self.spark.sql(f"ALTER TABLE {successor.identifier} RENAME TO {self.identifier}")
+        self.finish_redefinition()
+
+    def finish_redefinition(self) -> None:
+        """Give the table's name to its successor, if that is all that is left to do."""
+        if not self.exists() and self._successor.exists():
+            self.spark.sql(f"ALTER TABLE {self._successor.identifier} RENAME TO {self.identifier}")
 
     def stage(self, rows: DataFrame, mode: str, load_id: str | None = None) -> Callable[[], None]:
         """Write ``rows`` aside and return the call that publishes them."""
@@ -217,6 +220,10 @@ class Table:
     def _folder(self) -> str:
         return f"{self.namespace_folder}/{self.name}"
 
+    @property
+    def _successor(self) -> Table:
+        return dataclasses.replace(self, name=f"{self.name}__successor")
+
     @property
     def _slice(self) -> Column:
         return F.pmod(F.hash(*self.slice_by), F.lit(SLICES)) if self.slice_by else F.lit(0)
@@ -256,8 +263,6 @@ class Table:
             raise SchemaMismatch(f"can't load {self.name}: {'; '.join(wrong)}")
 
     def _attach(self, folder: str, slices: Iterable[int], load_id: str, supersede: bool) -> None:
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", load_id):
-            raise ValueError(f"load id {load_id!r} may hold only letters, digits, '_', '.' and '-'")
         earlier = self._partitions()
         versions = {partition.slice: partition.version for partition in _current(earlier)}
         added = [_Partition(s, versions.get(s, 0) + int(supersede), load_id) for s in slices]

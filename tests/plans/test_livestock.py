@@ -108,6 +108,15 @@ def test_a_backfill_resumes_wherever_it_stopped(spark, warehouse, table_name):
     assert rows_of(HERD.table(warehouse).read(), "year") == [("2000",), ("2010",), ("2021",)]
 
 
+def test_a_resumed_load_skips_what_another_stored_meanwhile(spark, warehouse):
+    herds = loader(spark, warehouse, ("A", 2021, GOOD), ("B", 2021, GOOD))
+    with pytest.raises(Stopped), stop_before_publishing("herd"):
+        herds.load(HERD, load_id="monday")
+    loader(spark, warehouse, ("A", 2021, GOOD)).load(HERD)
+    loader(spark, warehouse).load(HERD, load_id="monday")
+    assert rows_of(HERD.table(warehouse).read(), "code") == [("A",), ("B",)]
+
+
 def test_only_a_usable_newest_response_refreshes_its_rows(spark, warehouse):
     start_with(spark, warehouse, ("A", "02021"), ("A", "2020"), ("B", "2021"), (None, "2021"))
     bodies = [("A", "[]"), ("A", GOOD), ("A", "<html>"), ("B", GOOD), ("B", "[]"), ("C", GOOD)]

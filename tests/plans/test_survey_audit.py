@@ -61,7 +61,8 @@ def test_an_upload_stored_late_restates_nothing(spark, warehouse):
 
 def suggest_by_hand(market, entries):
     def fold(text):
-        return re.sub("[\u0300-\u036f]", "", unicodedata.normalize("NFD", text)).upper().strip(" \xa0")
+        bare = re.sub("[\u0300-\u036f]", "", unicodedata.normalize("NFD", text))
+        return bare.upper().strip(" \xa0")
 
     rows, entries = market.collect(), entries.dropna().collect()
     for name in set(MARKET.labels) - set(SEASONS):

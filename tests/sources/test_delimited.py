@@ -98,6 +98,14 @@ def test_one_large_file_is_read_by_many_tasks(spark, settings, tmp_path):
     assert rows_of(files.select({c: c for c in ["n", "remark"]})) == sorted(remarks)
 
 
+def test_a_runaway_quote_is_not_rejoined(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("celeiro.sources.csv_files.MAX_RECORD_LENGTH", 50)
+    for lines in (10, 99):
+        (tmp_path / f"{lines}.csv").write_text('a\n"' + "x\n" * lines + '"\n')
+    files = read_csv_files(spark, str(tmp_path), block_lines=4)
+    assert [count for _, count in rows_of(files.summary, "file_name", "record_count")] == [1, None]
+
+
 def test_a_large_delivery_is_dealt_out_in_blocks(spark):
     numbers = [str(n) for n in range(2 * BLOCK_LINES + 1)]
     files = read_deliveries(deliveries(spark, "any", "\n".join(["n", *numbers]).encode()))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from celeiro.runtime import shared_folder
-from celeiro.warehouse import SchemaMismatch, Write, write_all
+from celeiro.warehouse import SchemaMismatch, Table, Write, write_all
 from tests.builders import failing, frame
 from tests.comparison import rows_of
 
@@ -101,9 +101,14 @@ def test_merge_rewrites_only_the_slices_it_touches(warehouse, rows):
         table.merge(changes, lambda stored: rows((1, "stray")))
 
 
-def test_redefine_changes_types(table, rows):
+def test_a_redefinition_changes_types_and_can_be_finished_later(table, rows, monkeypatch):
     table.append(rows((1, "a")))
-    table.redefine(table.read().selectExpr("string(year) AS year", "name"))
+    with pytest.raises(PySparkException):
+        table.redefine(failing(rows((1, "a"))))
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "finish_redefinition", lambda self: None)
+        table.redefine(table.read().selectExpr("string(year) AS year", "name"))
+    table.finish_redefinition()
     assert rows_of(table.read()) == [("1", "a")]
 
 
