@@ -48,6 +48,9 @@ class Database:
 
         It opens no port and only this process sees it, so it is of no use on a cluster.
         """
+        # Derby would otherwise leave a log file in the working directory.
+        java_settings = spark._jvm.System.getProperties()
+        java_settings.putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:

@@ -84,7 +84,9 @@ class WebService:
             retry.per_request(lambda r: r.attempts).alias("limit"),
             retry.per_request(lambda r: float(r.pause_seconds)).alias("pause"),
         )
-        return planned.repartition(self.connections, "url").mapInArrow(download_batches, schema)
+        # Sorted addresses land each dataset's responses together, so readers can skip the rest.
+        shared_out = planned.repartition(self.connections, "url").sortWithinPartitions("url")
+        return shared_out.mapInArrow(download_batches, schema)
 
 
 def _download(

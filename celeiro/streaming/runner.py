@@ -13,6 +13,8 @@ from celeiro.runtime import checkpoint, scratch_folder
 from celeiro.sources.tables import SCHEMAS, read_table, table_path
 from celeiro.warehouse import Table
 
+_FILES_PER_REPLAYED_BATCH = 4
+
 
 @dataclass(frozen=True)
 class Runner:
@@ -74,7 +76,8 @@ def replay(
     files = len(table.inputFiles())
     if files < batches:
         path = scratch_folder(spark, "replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        rows_per_file = math.ceil(table.count() / (batches * _FILES_PER_REPLAYED_BATCH))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
     reader = spark.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", math.ceil(files / batches) or 1).parquet(path)
