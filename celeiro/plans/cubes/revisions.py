@@ -24,7 +24,7 @@ def merge_extract(warehouse: Warehouse, extract: DataFrame, load_id: str | None
         *CELL, "v", "extracted_at", F.col("extracted_at").alias("first_extracted_at")
     )
 
-    def combine(stored: DataFrame) -> DataFrame:
+    def latest_of(stored: DataFrame) -> DataFrame:
         merged = (
             stored.unionByName(incoming)
             .groupBy(*CELL)
@@ -36,7 +36,7 @@ def merge_extract(warehouse: Warehouse, extract: DataFrame, load_id: str | None
         return merged.select(*CELL, "latest.*", "first_extracted_at")
 
     table = current_table(warehouse).create(incoming.schema)
-    table.merge(incoming, combine, load_id)
+    table.merge(incoming, CELL, latest_of, load_id)
     return table
 
 

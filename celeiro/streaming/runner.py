@@ -49,13 +49,12 @@ class Runner:
         )
 
     def upsert(self, aggregate: DataFrame, table: Table, keys: Sequence[str]) -> StreamingQuery:
-        """Keep ``table`` equal to a streaming aggregation, whose ``keys`` must not be null."""
+        """Keep ``table`` equal to a streaming aggregation by ``keys``."""
         table.create(aggregate.schema)
 
         def load(batch: DataFrame, load_id: str) -> None:
             # Computed even if the table already has this load: that is what advances the state.
-            changed = checkpoint(batch)
-            table.replace_keys(changed.select(*keys), changed, load_id)
+            table.merge(checkpoint(batch), keys, load_id=load_id)
 
         return self.start(aggregate, load, mode="update")
 

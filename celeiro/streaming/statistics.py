@@ -47,7 +47,7 @@ def load_herd_attempts(
         results = responses.read_results(known.fetch_logged(LIVESTOCK_RETRY), glossary, units=None)
         rows = HERD.table_rows(responses.usable(results), "response_id")
         pairs = touched.select("cd_mun", F.col("ref_year").cast("string")).toDF("code", "year")
-        herds.create(rows.schema).replace_keys(pairs, rows, load_id)
+        herds.create(rows.schema).merge(pairs, pairs.columns, lambda outdated: rows, load_id)
 
     is_herd = (F.col("dataset") == HERD.name) & F.col("ref_year").isNotNull()
     return runner.start(log.where(is_herd), load)

@@ -161,32 +161,33 @@ class Table:
 
     def merge(
         self,
-        touching: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
+        changes: DataFrame,
+        key: Sequence[Column | str],
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
         load_id: str | None = None,
     ) -> None:
-        """Swap the slices in which ``touching`` has rows for ``combine(their stored rows)``.
+        """Swap the stored rows whose ``key`` occurs in ``changes`` for those changes.
 
-        A slice also holds rows that have nothing to do with ``touching``, which must be kept.
+        With ``resolve``, they are swapped for ``resolve(those stored rows)`` instead. Nulls in the
+        key equal each other, and the key must determine the slice. The other rows of the touched
+        slices are copied, without a shuffle if the changes are few.
         """
         if self.has_load(load_id):
             return
-        slices = set(touching.agg(F.collect_set(self._slice)).first()[0])
-        if slices:
-            stored = self._scan([p for p in _current(self._partitions()) if p.slice in slices])
-            folder, written = self._write(combine(stored))
-            if not written <= slices:
-                raise ValueError(f"a merge into {self.name} made rows outside the touched slices")
-            self._attach(folder, slices, load_id or new_load_id(), supersede=True)
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, load_id: str | None = None) -> None:
-        """Swap the stored rows that equal a row of ``keys`` in all its columns for ``rows``."""
-
-        def combine(stored: DataFrame) -> DataFrame:
-            kept = stored.join(lookup_side(keys.distinct()), keys.columns, "left_anti")
-            return kept.unionByName(rows)
-
-        self.merge(keys, combine, load_id)
+        slices = set(changes.agg(F.collect_set(self._slice)).first()[0])
+        if not slices:
+            return
+        partitions = [p for p in _current(self._partitions()) if p.slice in slices]
+        kept = matched = self._scan(partitions)
+        if partitions:
+            changed = lookup_side(changes.select(F.struct(*key).alias("changed")).distinct())
+            is_changed = F.struct(*key) == F.col("changed")
+            kept, matched = (kept.join(changed, is_changed, how) for how in ("anti", "semi"))
+        new = self._admitted(resolve(matched) if resolve else changes)
+        folder, written = self._write(kept.unionByName(new))
+        if not written <= slices:
+            raise ValueError(f"a merge into {self.name} made rows outside the touched slices")
+        self._attach(folder, slices, load_id or new_load_id(), supersede=True)
 
     def redefine(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Swap rows and definition together: build the successor in full, then give it the name.
@@ -210,7 +211,7 @@ class Table:
         if self.has_load(load_id):
             return lambda: None
         self.create(rows.schema)
-        folder, slices = self._write(rows)
+        folder, slices = self._write(self._admitted(rows))
         if mode == "replace":
             slices |= {partition.slice for partition in self._partitions()}
         name = load_id or new_load_id()
@@ -238,15 +239,21 @@ class Table:
         condition = f"concat_ws('/', {', '.join(_PARTITION_COLUMNS)}) IN ({wanted})"
         return self.spark.table(self.identifier).where(condition).drop(*_PARTITION_COLUMNS)
 
+    def _admitted(self, rows: DataFrame) -> DataFrame:
+        """Checked rows, arranged so that a small slice gets one file and a hot one many tasks."""
+        self._check_columns(rows)
+        if not self.slice_by:
+            return rows
+        sliced = rows.withColumn("load_slice", self._slice)
+        return sliced.hint("rebalance", "load_slice").drop("load_slice")
+
     def _write(self, rows: DataFrame) -> tuple[str, set[int]]:
         """Write to a fresh folder. Returns it and the slices that got rows."""
-        self._check_columns(rows)
         folder = f"{self._folder}/{uuid.uuid4().hex}"
         if not self.slice_by:
             rows.write.parquet(f"{folder}/load_slice=0")
             return folder, {0}
-        # Rebalancing gives small slices one file each and spreads a hot slice over many tasks.
-        sliced = rows.withColumn("load_slice", self._slice).hint("rebalance", "load_slice")
+        sliced = rows.withColumn("load_slice", self._slice)
         sliced.write.partitionBy("load_slice").parquet(folder)
         files = self.spark.read.schema(sliced.schema).parquet(folder).inputFiles()
         return folder, {int(re.findall(r"load_slice=(\d+)", file)[-1]) for file in files}

@@ -49,7 +49,7 @@ def test_a_failed_write_changes_no_table(warehouse, table, rows):
     with pytest.raises(PySparkException):
         write_all([Write(other, rows((2, "b"))), Write(table, failing(rows((2, "b"))), "replace")])
     with pytest.raises(PySparkException):
-        table.merge(rows((1, "a")), failing)
+        table.merge(rows((1, "a")), ["year"], failing)
     assert (rows_of(table.read()), rows_of(other.read())) == ([(1, "a")], [])
 
 
@@ -85,20 +85,23 @@ def test_a_read_does_not_see_later_appends(table, rows):
     assert rows_of(before) == [(1, "a")]
 
 
+def test_merge_replaces_and_inserts_by_key(table, rows):
+    table.append(rows((None, "a"), *[(year, "a") for year in range(50)] * 2))
+    table.merge(rows((None, "b"), (7, "b"), (99, "b")), ["year"])
+    assert rows_of(table.read().where("name = 'b'"), "year") == [(None,), (7,), (99,)]
+    assert table.read().where("name = 'a'").count() == 2 * 49
+
+
 def test_merge_rewrites_only_the_slices_it_touches(warehouse, rows):
     table = warehouse.table("farm", "animals", ["year"])
     table.append(rows((1, "a"), (2, "b"), (4, "c")), "first")
-    changes = rows((2, "B"), (4, "gone"))
-
-    def combine(stored):
-        return stored.join(changes, "year", "left_anti").union(changes.where("name <> 'gone'"))
-
-    table.merge(changes, combine, "second")
-    table.merge(changes, failing, "second")
-    assert rows_of(table.read()) == [(1, "a"), (2, "B")]
+    changes = rows((2, None), (4, None))
+    table.merge(changes, ["year"], lambda stored: stored.where("name <> 'c'"), "second")
+    table.merge(changes, ["year"], failing, "second")
+    assert rows_of(table.read()) == [(1, "a"), (2, "b")]
     assert rows_of(table.read(["first"])) == [(1, "a")]
     with pytest.raises(ValueError, match="outside the touched slices"):
-        table.merge(changes, lambda stored: rows((1, "stray")))
+        table.merge(changes, ["year"], lambda stored: rows((1, "stray")))
 
 
 def test_a_redefinition_changes_types_and_can_be_finished_later(table, rows, monkeypatch):
