@@ -88,8 +88,7 @@ def _store(table: Table, files: DelimitedFiles, reset: bool, load_id: str | None
         kept = table.read().where(F.lit(not reset)).withColumns(widened)
         table.redefine(union_all([kept, rows]), load_id)
     else:
-        table.create(rows.schema).add_columns(rows.schema)
-        table.stage(rows, "replace" if reset else "append", load_id)()
+        table.stage(rows, "replace" if reset else "append", load_id, add_columns=True)()
 
 
 def _with_unique_names(files: DelimitedFiles) -> DelimitedFiles:

@@ -128,14 +128,13 @@ def load_cubes(
     new_fields = report.select("dataset", F.explode("new_fields")).distinct()
     found = collect_settings(new_fields, MAX_FIELDS, "unknown fields in the responses")
     blocked = _incomplete_datasets(report) if reset else set()
+    mode = "replace" if reset else "append"
     writes = {}
     for dataset in sorted(tables.keys() - blocked):
         fields = [field for owner, field in found if owner == dataset]
         records = _records(landed.where(F.col("dataset") == dataset), tables[dataset], fields)
         rows = select_periods(records, [period], year="cd_year", label="load_period")
-        rows = rows.drop("load_period")
-        tables[dataset].create(rows.schema).add_columns(rows.schema)
-        writes[dataset] = Write(tables[dataset], rows, "replace" if reset else "append")
+        writes[dataset] = Write(tables[dataset], rows.drop("load_period"), mode, add_columns=True)
     write_all(list(writes.values()), load_id)
     return CubeLoad(list(tables), list(writes), report)
 

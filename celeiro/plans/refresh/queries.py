@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from celeiro.plans.refresh.inventory import summarize_deliveries
 from celeiro.plans.refresh.jobs import refresh
+from celeiro.sources.tables import read_table
 from celeiro.warehouse import Warehouse, new_load_id
 
 
@@ -13,3 +15,8 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, run_id = Warehouse.scratch(spark), new_load_id()
     refresh(warehouse, data_dir, run_id, jobs=["survey_upload", "purchase_place_fact"])
     return refresh(warehouse, data_dir, run_id)
+
+
+def delivery_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the files delivered per source, showing resent ones and sources that nothing loads."""
+    return summarize_deliveries(read_table(spark, data_dir, "source_files"))

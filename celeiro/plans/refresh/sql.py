@@ -1,4 +1,4 @@
-"""The row counts of a refreshed warehouse, in DuckDB SQL."""
+"""The results of the refresh queries in DuckDB SQL."""
 
 from celeiro.plans.crops import sql as crops
 from celeiro.plans.cubes import sql as cubes
@@ -21,3 +21,12 @@ STORED_ROW_COUNTS = " UNION ALL ".join(
     f"SELECT '{job}' AS job, count(*) AS row_count FROM ({rows})"
     for job, rows in _ROWS_OF_JOB.items()
 )
+
+DELIVERIES_BY_SOURCE = """
+SELECT source_name,
+    source_name IN ('market', 'purchase', 'indicator', 'crop_grain', 'crop_cane',
+        'municipality_list') AS is_known,
+    count(*) AS files, count(*) - count(DISTINCT file_bytes) AS resent_files,
+    sum(octet_length(file_bytes))::BIGINT AS total_bytes, max(received_at) AS last_received_at
+FROM source_files GROUP BY source_name
+"""

@@ -103,7 +103,7 @@ def load_facts(
     writes = _fact_writes(warehouse, survey, raw, dimensions, mode, keep)
     if hold_back:
         waiting = _unmatched_rows(raw, survey, dimensions)
-        writes.append(Write(held_back_table(warehouse, survey), waiting, mode))
+        writes.append(Write(held_back_table(warehouse, survey), waiting, mode, add_columns=True))
     write_all(writes, load_id)
     return fact_table(warehouse, survey)
 
@@ -126,7 +126,8 @@ def replay_held_back(warehouse: Warehouse, survey: Survey, dimensions: Dimension
     state = hashlib.sha256(",".join(sorted(held.load_ids())).encode()).hexdigest()
     load_id = f"replay-{state[:16]}"
     rows = held.read()
-    keep = [c for c in fact_table(warehouse, survey).schema.names if c not in survey.fact_columns]
+    traced_by = set(fact_table(warehouse, survey).schema.names) - set(survey.fact_columns)
+    keep = [column for column in rows.columns if column in traced_by]
     writes = _fact_writes(warehouse, survey, rows, dimensions, "append", keep)
     write_all([*writes, Write(held, _unmatched_rows(rows, survey, dimensions), "replace")], load_id)
     return load_id
@@ -150,7 +151,8 @@ def load_whole_uploads(
     )
     refused = lookup_side(refusals.select("upload_id").distinct())
     accepted = raw.join(refused, "upload_id", "left_anti")
-    fact_table(warehouse, survey).append(encode(accepted, survey, dimensions, ["upload_id"]))
+    facts = encode(accepted, survey, dimensions, ["upload_id"])
+    write_all([Write(fact_table(warehouse, survey), facts, add_columns=True)])
     return refusals
 
 
@@ -167,9 +169,11 @@ def _fact_writes(
         .where("is_matched AND size(malformed) > 0")
         .select(*raw.columns, "malformed")
     )
+    facts = encode(raw, survey, dimensions, keep)
+    # Rows are traced by their file, their row id or not at all, so loads differ in their columns.
     return [
-        Write(malformed_table(warehouse, survey), quarantined, mode),
-        Write(fact_table(warehouse, survey), encode(raw, survey, dimensions, keep), mode),
+        Write(malformed_table(warehouse, survey), quarantined, mode, add_columns=True),
+        Write(fact_table(warehouse, survey), facts, mode, add_columns=True),
     ]
 
 

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,8 +42,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder on whichever file system its path names, unless it is there already."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).mkdirs(path)
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
+def is_folder(spark: SparkSession, folder: str) -> bool:
+    """Whether there is a folder at this path."""
+    file_system, path = _locate(spark, folder)
+    return file_system.isDirectory(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -73,3 +80,8 @@ def concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from celeiro.runtime import checkpoint, scratch_folder
+from celeiro.runtime import checkpoint, is_folder, scratch_folder
 from celeiro.sources.tables import SCHEMAS, read_table, table_path
 from celeiro.warehouse import Table
 
@@ -61,7 +61,10 @@ class Runner:
 
 def follow(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream the files that are, and will be, in an input table's folder."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    folder = table_path(data_dir, name)
+    if not is_folder(spark, folder):
+        raise LookupError(f"{folder} must be a folder in which Parquet files arrive")
+    return spark.readStream.schema(SCHEMAS[name]).parquet(folder)
 
 
 def replay(

@@ -124,13 +124,6 @@ class Table:
             )
         return self
 
-    def add_columns(self, fields: Iterable[StructField]) -> None:
-        """Add those of ``fields`` that the table lacks. Stored rows read as null in them."""
-        present = self.schema.names
-        new = [field for field in fields if field.name not in present]
-        if new:
-            self.spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({_column_list(new)})")
-
     def load_ids(self) -> set[str]:
         """The loads that make up the table."""
         return {partition.load_id for partition in _current(self._partitions())}
@@ -183,8 +176,9 @@ class Table:
             changed = lookup_side(changes.select(F.struct(*key).alias("changed")).distinct())
             is_changed = F.struct(*key) == F.col("changed")
             kept, matched = (kept.join(changed, is_changed, how) for how in ("anti", "semi"))
-        new = self._admitted(resolve(matched) if resolve else changes)
-        folder, written = self._write(kept.unionByName(new))
+        new = resolve(matched) if resolve else changes
+        self._check_columns(new)
+        folder, written = self._write(kept.unionByName(self._clustered(new)))
         if not written <= slices:
             raise ValueError(f"a merge into {self.name} made rows outside the touched slices")
         self._attach(folder, slices, load_id or new_load_id(), supersede=True)
@@ -205,17 +199,30 @@ class Table:
         if not self.exists() and self._successor.exists():
             self.spark.sql(f"ALTER TABLE {self._successor.identifier} RENAME TO {self.identifier}")
 
-    def stage(self, rows: DataFrame, mode: str, load_id: str | None = None) -> Callable[[], None]:
-        """Write ``rows`` aside and return the call that publishes them."""
+    def stage(
+        self, rows: DataFrame, mode: str, load_id: str | None = None, add_columns: bool = False
+    ) -> Callable[[], None]:
+        """Write ``rows`` aside and return the call that publishes them.
+
+        With ``add_columns``, columns that the table lacks are no error. They are added when the
+        rows are published, and are null in the rows that were there before.
+        """
         check_mode(mode)
         if self.has_load(load_id):
             return lambda: None
         self.create(rows.schema)
-        folder, slices = self._write(self._admitted(rows))
+        new_columns = self._check_columns(rows, add_columns)
+        folder, slices = self._write(self._clustered(rows))
         if mode == "replace":
             slices |= {partition.slice for partition in self._partitions()}
-        name = load_id or new_load_id()
-        return lambda: self._attach(folder, slices or {0}, name, supersede=mode == "replace")
+
+        def publish() -> None:
+            if new_columns:
+                added = _column_list(new_columns)
+                self.spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({added})")
+            self._attach(folder, slices or {0}, load_id or new_load_id(), mode == "replace")
+
+        return publish
 
     @property
     def _folder(self) -> str:
@@ -239,9 +246,8 @@ class Table:
         condition = f"concat_ws('/', {', '.join(_PARTITION_COLUMNS)}) IN ({wanted})"
         return self.spark.table(self.identifier).where(condition).drop(*_PARTITION_COLUMNS)
 
-    def _admitted(self, rows: DataFrame) -> DataFrame:
-        """Checked rows, arranged so that a small slice gets one file and a hot one many tasks."""
-        self._check_columns(rows)
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows arranged so that a small slice gets one file and a hot one many tasks."""
         if not self.slice_by:
             return rows
         sliced = rows.withColumn("load_slice", self._slice)
@@ -258,16 +264,20 @@ class Table:
         files = self.spark.read.schema(sliced.schema).parquet(folder).inputFiles()
         return folder, {int(re.findall(r"load_slice=(\d+)", file)[-1]) for file in files}
 
-    def _check_columns(self, rows: DataFrame) -> None:
-        """Parquet is read by column name, so order is free and absent columns become null."""
+    def _check_columns(self, rows: DataFrame, allow_new: bool = False) -> list[StructField]:
+        """Refuse columns that don't fit, and return the new ones.
+
+        Parquet is read by column name, so order is free and absent columns become null.
+        """
         expected = {field.name: field.dataType.simpleString() for field in self.schema}
         wrong = [
             f"{name} is {kind} but the table has {expected.get(name, 'no such column')}"
             for name, kind in rows.dtypes
-            if expected.get(name) != kind
+            if expected.get(name, kind if allow_new else None) != kind
         ]
         if wrong:
             raise SchemaMismatch(f"can't load {self.name}: {'; '.join(wrong)}")
+        return [field for field in rows.schema if field.name not in expected]
 
     def _attach(self, folder: str, slices: Iterable[int], load_id: str, supersede: bool) -> None:
         earlier = self._partitions()
@@ -286,15 +296,17 @@ class Write(NamedTuple):
     table: Table
     rows: DataFrame
     mode: str = "append"
+    add_columns: bool = False
 
 
 def write_all(writes: Sequence[Write], load_id: str | None = None) -> None:
     """Compute several writes side by side, and publish them in order only if all succeeded."""
+
+    def stage(write: Write) -> Callable[[], None]:
+        return write.table.stage(write.rows, write.mode, load_id, write.add_columns)
+
     if writes:
-        staged = concurrently(
-            writes[0].table.spark, lambda w: w.table.stage(w.rows, w.mode, load_id), writes
-        )
-        for publish in staged:
+        for publish in concurrently(writes[0].table.spark, stage, writes):
             publish()
 
 

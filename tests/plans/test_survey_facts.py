@@ -60,6 +60,15 @@ def test_modes(spark, warehouse, dimensions):
     assert table.read().count() == 1
 
 
+def test_loads_that_trace_their_rows_differently_share_the_tables(spark, warehouse, dimensions):
+    raw = survey_rows(spark, PURCHASE, {}, {"area": "junk"})
+    uploaded = raw.withColumnRenamed("row_id", "file_id").drop("upload_id", "uploaded_at")
+    facts.load_facts(warehouse, PURCHASE, uploaded, dimensions, keep=["file_id"])
+    table = facts.load_facts(warehouse, PURCHASE, raw, dimensions, keep=["row_id"])
+    assert rows_of(table.read(), "file_id", "row_id") == [(None, 1), (1, None)]
+    assert facts.malformed_table(warehouse, PURCHASE).read().count() == 2
+
+
 def test_a_strict_load_names_what_refused_each_upload(spark, warehouse, dimensions):
     raw = survey_rows(
         spark,

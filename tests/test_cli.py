@@ -43,6 +43,7 @@ def test_statistics_from_recorded_inputs(warehouse, run, tiny_data):
 def test_a_stream_takes_only_the_new_files_each_time(spark, warehouse, run, tmp_path):
     labels(spark).write.parquet(str(tmp_path / "dimension_labels.parquet"))
     inbox = str(tmp_path / "market_survey.parquet")
+    assert run("stream", "market_fact", "--inputs", tmp_path) == REFUSED
     for arrived in (1, 2):
         survey_rows(spark, MARKET, {}).write.parquet(inbox, "append")
         assert run("stream", "market_fact", "--inputs", tmp_path) == DONE

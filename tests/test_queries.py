@@ -90,6 +90,7 @@ SQL_OF = {
     territory.unregistered_codes: territory_sql.UNREGISTERED_CODES,
     service.fetch_with_retry: service_sql.FETCH_OUTCOMES,
     refresh.warehouse_refresh: refresh_sql.STORED_ROW_COUNTS,
+    refresh.delivery_inventory: refresh_sql.DELIVERIES_BY_SOURCE,
     streaming.stream_survey_upload: surveys_sql.UPLOADED_RECORDS,
     streaming.stream_market_fact: streaming_sql.MARKET_FACTS_BY_ROW,
     streaming.stream_market_totals: streaming_sql.MARKET_TOTALS,

@@ -1,10 +1,8 @@
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
-from celeiro.runtime import shared_folder
 from celeiro.warehouse import SchemaMismatch, Table, Write, write_all
 from tests.builders import failing, frame
 from tests.comparison import rows_of
@@ -71,6 +69,14 @@ def test_foreign_columns_are_refused(table, rows, column):
         table.append(rows((1, "a")).selectExpr(column))
 
 
+def test_new_columns_appear_only_with_their_rows(table, rows):
+    table.append(rows((1, "a")).select("year"))
+    publish = table.stage(rows((2, "b")), "append", add_columns=True)
+    assert rows_of(table.read()) == [(1,)]
+    publish()
+    assert rows_of(table.read()) == [(1, None), (2, "b")]
+
+
 def test_unknown_modes_and_unsafe_load_ids_are_refused(table, rows):
     with pytest.raises(ValueError, match="unknown mode"):
         table.stage(rows(), "overwrite")
@@ -113,9 +119,3 @@ def test_a_redefinition_changes_types_and_can_be_finished_later(table, rows, mon
         table.redefine(table.read().selectExpr("string(year) AS year", "name"))
     table.finish_redefinition()
     assert rows_of(table.read()) == [("1", "a")]
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
