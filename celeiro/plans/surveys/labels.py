@@ -18,14 +18,18 @@ from celeiro.operators.relational import splittable, union_all
 from celeiro.plans.surveys.spec import SEASONS, SURVEYS
 from celeiro.runtime import checkpoint
 
+# Tests on the number of ids that a label has.
+UNMATCHED = "= 0"
+AMBIGUOUS = "> 1"
+
 
 def labels_in_use(
     raws: Mapping[str, DataFrame], dimensions: Dimensions, matches: str, *keep: str
 ) -> DataFrame:
     """One row of ``survey``, ``dim_name`` and ``label_text`` per raw row and label of interest.
 
-    ``matches`` is the test on a label's number of ids, such as ``= 0``. Most rows have no such
-    label, so they are dropped before the others are unpivoted into two dozen rows each.
+    ``matches`` is ``UNMATCHED`` or ``AMBIGUOUS``. Most rows have no such label, so they are
+    dropped before the others are unpivoted into two dozen rows each.
     """
 
     def of_survey(name: str, raw: DataFrame) -> DataFrame:
@@ -45,7 +49,7 @@ def labels_in_use(
 
 def summarize_unmatched(raws: Mapping[str, DataFrame], dimensions: Dimensions) -> DataFrame:
     """Each label that its dimension lacks, with the rows and uploads it affects and since when."""
-    unmatched = labels_in_use(raws, dimensions, "= 0", "upload_id", "uploaded_at")
+    unmatched = labels_in_use(raws, dimensions, UNMATCHED, "upload_id", "uploaded_at")
     return unmatched.groupBy("survey", "dim_name", "label_text").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("upload_id").alias("uploads"),
@@ -63,7 +67,7 @@ def summarize_ambiguous(raws: Mapping[str, DataFrame], dimensions: Dimensions) -
     )
     counts = {f"{name}_rows": F.count_if(F.col("survey") == name) for name in raws}
     usage = (
-        labels_in_use(raws, dimensions, "> 1")
+        labels_in_use(raws, dimensions, AMBIGUOUS)
         .groupBy("dim_name", key)
         .agg(*[count.alias(name) for name, count in counts.items()])
     )
@@ -77,7 +81,7 @@ def extend_dimensions(raws: Mapping[str, DataFrame], dimensions: Dimensions) ->
     are laid out, and no existing id changes.
     """
     key = dimensions.key(F.col("dim_name"), F.col("label_text")).alias("label_text")
-    missing = labels_in_use(raws, dimensions, "= 0").select("dim_name", key).dropna().distinct()
+    missing = labels_in_use(raws, dimensions, UNMATCHED).select("dim_name", key).dropna().distinct()
     last_ids = dimensions.labels.groupBy("dim_name").agg(F.max("label_id").alias("last_id"))
     new_id = F.coalesce("last_id", F.lit(0)) + F.col("rank")
     ranked = with_rank(missing, ["dim_name"], "label_text")
@@ -96,7 +100,7 @@ def suggest_labels(
     Accents, case and outer spaces don't count towards the distance. Ties go to the smallest id.
     """
     is_text = ~F.col("dim_name").isin(*SEASONS)
-    unknown = labels_in_use(raws, dimensions, "= 0").where(is_text).dropna()
+    unknown = labels_in_use(raws, dimensions, UNMATCHED).where(is_text).dropna()
     probes = checkpoint(
         unknown.select("dim_name", F.col("label_text").alias("raw_label"))
         .distinct()

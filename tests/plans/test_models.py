@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from celeiro.plans.cubes.queries import read_planted_area
 from celeiro.plans.models import imputation, queries, sql
@@ -76,6 +77,17 @@ def test_sequences_for_odd_rows(spark):
     assert predicted[:3] == [(1, True, "C", "B"), (2, False, None, "B"), (3, False, None, "A")]
 
 
+def test_potential_for_odd_rows(spark):
+    values = [("2021", "1", "1"), ("2021", " 02", "100"), ("2021", "3", "-5"), ("2022", "1", "1e9")]
+    columns = ["safra", "cod_ibge", "valor_de_mercado_mi_rs"]
+    market = survey_rows(spark, MARKET, *[dict(zip(columns, row)) for row in values])
+    areas = [(2021, 1, 10.0), (2021, 2, 1e3), (2021, 3, 100.0), (2021, 4, 1e20), (2022, 1, 10.0)]
+    planted = frame(spark, "safra int, cod_ibge int, planted_ha double", areas)
+    rows = rows_of(imputation.estimate_potential(market, planted, F.col("safra") == 2022))
+    assert [row[3] for row in rows] == [1, 100, None, None, 10**9]
+    assert [row[4] for row in rows] == pytest.approx([1, 100, 10, 100, 1], rel=0.1)
+
+
 def test_segments_are_tight_and_their_distances_exact(spark, small_data):
     planted = read_planted_area(spark, small_data)
     areas = planted.toPandas().astype({"planted_ha": float})

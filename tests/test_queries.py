@@ -28,6 +28,7 @@ from celeiro.streaming import queries as streaming
 from celeiro.streaming import sql as streaming_sql
 from tests.builders import frame, plan_of
 from tests.comparison import assert_matches_sql
+from tests.corruption import write_corrupted_copy
 
 SQL_OF = {
     surveys.survey_upload: surveys_sql.UPLOADED_RECORDS,
@@ -127,6 +128,13 @@ def no_data(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def odd_data(tiny_data, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_corrupted_copy(tiny_data, folder)
+    return folder
+
+
 @pytest.fixture(scope="module")
 def result_of(request, spark):
     """Runs the selected cases of a test side by side, since one query leaves most cores idle."""
@@ -152,6 +160,12 @@ def test_result_matches_sql(result_of, small_data, query):
     assert_matches_sql(result, SQL_OF[query], small_data)
 
 
+@pytest.mark.parametrize("query", SQL_OF)
+def test_odd_rows_match_sql(result_of, odd_data, query):
+    result = result_of(test_odd_rows_match_sql, query, odd_data)
+    assert_matches_sql(result, SQL_OF[query], odd_data)
+
+
 @pytest.mark.parametrize("query", [*SQL_OF, *WITHOUT_SQL])
 def test_empty_tables_are_no_error(result_of, no_data, query):
     result = result_of(test_empty_tables_are_no_error, query, no_data)
