@@ -12,6 +12,9 @@ from celeiro.functions.numbers import ratio
 from celeiro.operators.relational import lookup_side
 from celeiro.runtime import checkpoint
 
+# Adaptive execution doesn't resize the partitions of a cached table.
+CELLS_PER_TASK = 100_000
+
 
 class Margin(NamedTuple):
     """The cells that are equal in ``keys`` should add up to their column ``target``."""
@@ -35,7 +38,9 @@ def rake(cells: DataFrame, value: str, fine: Margin, coarse: Margin, sweeps: int
     fine_total = F.sum(amount * coarse_factor).over(Window.partitionBy(*fine.keys))
     refitted = ratio(F.max(coarse.target), F.sum(amount * fine_factor)).alias("coarse")
 
-    laid_out = checkpoint(cells).repartition(*fine.keys).sortWithinPartitions(*fine.keys).persist()
+    cells = checkpoint(cells)
+    tasks = 1 + cells.count() // CELLS_PER_TASK
+    laid_out = cells.repartition(tasks, *fine.keys).sortWithinPartitions(*fine.keys).persist()
     try:
         weighted = laid_out.withColumn("coarse", F.lit(1.0))
         for _ in range(sweeps):

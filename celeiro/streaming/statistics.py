@@ -54,7 +54,10 @@ def load_herd_attempts(
 
 
 def monitor_attempts(log: DataFrame, warehouse: Warehouse, runner: Runner) -> StreamingQuery:
-    """Keep ``health_table`` current: each UTC hour's attempts, by how they ended."""
+    """Keep ``health_table`` current: each UTC hour's attempts, by how they ended.
+
+    The aggregation's state is one row per dataset and hour, so it can be kept for good.
+    """
     status, good = F.col("http_status"), F.col("is_good")
     hours = (
         log.withColumn("is_good", is_good_attempt())

@@ -11,6 +11,7 @@ from celeiro.operators.dimensions import Dimensions
 from celeiro.plans.surveys.facts import load_facts
 from celeiro.plans.surveys.spec import MARKET, Survey, usable_rows
 from celeiro.plans.surveys.upload import upload_deliveries
+from celeiro.runtime import checkpoint
 from celeiro.streaming.runner import Runner
 from celeiro.warehouse import Table, Warehouse
 
@@ -43,18 +44,26 @@ def encode_arrivals(
 
 
 def total_arrivals(market: DataFrame, warehouse: Warehouse, runner: Runner) -> StreamingQuery:
-    """Keep ``totals_table`` current. The state holds one row per season, municipality and crop."""
-    measures = {"area": "area", "value_rs": "valor_de_mercado_mi_rs"}
-    rows = usable_rows(
-        market,
-        integers=["safra", "cod_ibge"],
-        texts=["cultura"],
-        keep=["uploaded_at", *measures.values()],
-    )
+    """Add each micro-batch, exactly once, to the totals per season, municipality and crop.
+
+    A streaming aggregation would keep a second copy of the whole table as its state, since any old
+    season may still be reported on. So the table itself is the state.
+    """
     keys = ["safra", "cod_ibge", "cultura"]
-    totals = rows.groupBy(*keys).agg(
-        F.count("*").alias("row_count"),
-        *[F.sum(to_number(measure)).alias(name) for name, measure in measures.items()],
-        F.max("uploaded_at").alias("last_uploaded_at"),
+    keep = ["area", "valor_de_mercado_mi_rs", "uploaded_at"]
+    subtotals = usable_rows(market, integers=keys[:2], texts=keys[2:], keep=keep).select(
+        *keys,
+        F.lit(1).cast("bigint").alias("row_count"),
+        to_number("area").alias("area"),
+        to_number("valor_de_mercado_mi_rs").alias("value_rs"),
+        F.col("uploaded_at").alias("last_uploaded_at"),
     )
-    return runner.upsert(totals, totals_table(warehouse), keys)
+    totals = [F.sum(name).alias(name) for name in ("row_count", "area", "value_rs")]
+    totals.append(F.max("last_uploaded_at").alias("last_uploaded_at"))
+    table = totals_table(warehouse).create(subtotals.schema)
+
+    def load(batch: DataFrame, load_id: str) -> None:
+        added = checkpoint(batch.groupBy(*keys).agg(*totals))
+        table.merge(added, keys, lambda old: old.union(added).groupBy(*keys).agg(*totals), load_id)
+
+    return runner.start(subtotals, load)

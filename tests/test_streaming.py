@@ -11,6 +11,7 @@ from celeiro.plans.surveys.spec import MARKET
 from celeiro.plans.surveys.sql import UPLOADED_RECORDS
 from celeiro.sources.tables import SCHEMAS, read_table, table_path
 from celeiro.streaming import sql, statistics, surveys
+from celeiro.streaming.jobs import STREAMS
 from celeiro.streaming.runner import Runner, replay
 from tests.builders import attempt, frame, glossary, livestock_body
 from tests.comparison import assert_matches_sql, rows_of
@@ -79,15 +80,24 @@ def test_service_health_in_utc_hours(settings, warehouse, runner, scrambled, tin
     assert_matches_sql(statistics.health_table(warehouse).read(), sql.HOURLY_HEALTH, tiny_data)
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "expected"),
+    [
+        ("market_totals", surveys.totals_table, sql.MARKET_TOTALS),
+        ("fetch_health", statistics.health_table, sql.HOURLY_HEALTH),
+    ],
+    ids=["totals", "health"],
+)
 def test_a_batch_that_was_stored_but_not_confirmed_counts_once(
-    warehouse, runner, scrambled, tiny_data, tmp_path
+    warehouse, runner, scrambled, tiny_data, tmp_path, name, table, expected
 ):
-    rows = scrambled("market_survey")
-    surveys.total_arrivals(rows, warehouse, runner).awaitTermination()
+    job = STREAMS[name]
+    rows = scrambled(job.table)
+    job.start(rows, tiny_data, warehouse, runner).awaitTermination()
     for confirmation in ("2", ".2.crc"):
         (tmp_path / "position" / "commits" / confirmation).unlink()
-    surveys.total_arrivals(rows, warehouse, runner).awaitTermination()
-    assert_matches_sql(surveys.totals_table(warehouse).read(), sql.MARKET_TOTALS, tiny_data)
+    job.start(rows, tiny_data, warehouse, runner).awaitTermination()
+    assert_matches_sql(table(warehouse).read(), expected, tiny_data)
 
 
 def test_late_attempts_change_or_withdraw_an_answer(spark, warehouse, runner, tmp_path):
