@@ -15,6 +15,7 @@ so the rules are stated as regular expressions instead. They run in the JVM and
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -182,7 +183,8 @@ def _unquote(field: Column) -> Column:
 
 
 def _escaped(separator: Column) -> Column:
-    return F.regexp_replace(separator, r"\p{Punct}", r"\\$0")
+    is_special = F.lit(string.punctuation).contains(separator)
+    return F.when(is_special, F.concat(F.lit("\\"), separator)).otherwise(separator)
 
 
 def _pattern(template: str, separator: Column) -> Column:
