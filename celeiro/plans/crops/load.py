@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -57,18 +57,21 @@ def load_crop_files(
         is_complete = dict(verdicts.collect())
         sources = [source for source in sources if is_complete.get(source)]
 
-    def store(source: str) -> None:
+    def stage(source: str) -> Callable[[], None]:
         own = files.where(F.col("source_name") == source)
-        _store(crop_table(warehouse, source), _with_unique_names(own), reset, load_id)
+        return _stage(crop_table(warehouse, source), _with_unique_names(own), reset, load_id)
 
-    concurrently(warehouse.spark, store, sources)
+    for publish in concurrently(warehouse.spark, stage, sources):
+        publish()
     return CropLoad(sources, report)
 
 
-def _store(table: Table, files: DelimitedFiles, reset: bool, load_id: str | None) -> None:
+def _stage(
+    table: Table, files: DelimitedFiles, reset: bool, load_id: str | None
+) -> Callable[[], None]:
     table.finish_redefinition()
     if table.has_load(load_id):
-        return
+        return lambda: None
     stored = dict(table.read().dtypes) if table.exists() else {}
     inferred = infer_types(files)
     columns = column_names(inferred, stored, reserved=["file_id"])
@@ -86,9 +89,8 @@ def _store(table: Table, files: DelimitedFiles, reset: bool, load_id: str | None
     }
     if widened:
         kept = table.read().where(F.lit(not reset)).withColumns(widened)
-        table.redefine(union_all([kept, rows]), load_id)
-    else:
-        table.stage(rows, "replace" if reset else "append", load_id, add_columns=True)()
+        return table.stage_redefinition(union_all([kept, rows]), load_id)
+    return table.stage(rows, "replace" if reset else "append", load_id, add_columns=True)
 
 
 def _with_unique_names(files: DelimitedFiles) -> DelimitedFiles:

@@ -109,11 +109,15 @@ def load_facts(
 
 
 def load_uploaded_facts(
-    warehouse: Warehouse, source: str, dimensions: Dimensions, mode: str = "append"
+    warehouse: Warehouse,
+    source: str,
+    dimensions: Dimensions,
+    mode: str = "append",
+    load_id: str | None = None,
 ) -> Table:
     """Encode the raw table that uploads of ``source`` have filled, keeping each row's file."""
-    raw = raw_table(warehouse, source).read()
-    return load_facts(warehouse, survey_named(source), raw, dimensions, mode, keep=["file_id"])
+    survey, raw = survey_named(source), raw_table(warehouse, source).read()
+    return load_facts(warehouse, survey, raw, dimensions, mode, keep=["file_id"], load_id=load_id)
 
 
 def replay_held_back(warehouse: Warehouse, survey: Survey, dimensions: Dimensions) -> str:
@@ -134,7 +138,11 @@ def replay_held_back(warehouse: Warehouse, survey: Survey, dimensions: Dimension
 
 
 def load_whole_uploads(
-    warehouse: Warehouse, survey: Survey, raw: DataFrame, dimensions: Dimensions
+    warehouse: Warehouse,
+    survey: Survey,
+    raw: DataFrame,
+    dimensions: Dimensions,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Append each upload completely or not at all, and return the values that refused one.
 
@@ -147,12 +155,13 @@ def load_whole_uploads(
         examine(raw.where(_is_suspect(survey, *SEASONS)), survey, dimensions)
         .select("upload_id", "row_id", *[F.when(f, F.col(c)).alias(c) for c, f in faults.items()])
         .unpivot(["upload_id", "row_id"], list(faults), "column_name", "text")
-        .where(F.col("text").isNotNull())
+        .where(F.col("text").isNotNull()),
+        load_id,
     )
     refused = lookup_side(refusals.select("upload_id").distinct())
     accepted = raw.join(refused, "upload_id", "left_anti")
     facts = encode(accepted, survey, dimensions, ["upload_id"])
-    write_all([Write(fact_table(warehouse, survey), facts, add_columns=True)])
+    write_all([Write(fact_table(warehouse, survey), facts, add_columns=True)], load_id)
     return refusals
 
 

@@ -183,16 +183,20 @@ class Table:
             raise ValueError(f"a merge into {self.name} made rows outside the touched slices")
         self._attach(folder, slices, load_id or new_load_id(), supersede=True)
 
-    def redefine(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Swap rows and definition together: build the successor in full, then give it the name.
+    def stage_redefinition(self, rows: DataFrame, load_id: str | None = None) -> Callable[[], None]:
+        """Build a successor table from ``rows``, and return the call that gives it this one's name.
 
         A catalog can't change a Parquet column's type, so the name is missing for a moment. A job
         that redefines a table therefore starts with ``finish_redefinition``.
         """
         self.spark.sql(f"DROP TABLE IF EXISTS {self._successor.identifier}")
         self._successor.stage(rows, "append", load_id)()
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
-        self.finish_redefinition()
+
+        def publish() -> None:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
+            self.finish_redefinition()
+
+        return publish
 
     def finish_redefinition(self) -> None:
         """Give the table's name to its successor, if that is all that is left to do."""

@@ -79,7 +79,8 @@ def test_a_strict_load_names_what_refused_each_upload(spark, warehouse, dimensio
         {"upload_id": 2, "sequencia": "unknown", "area": " "},
         {"upload_id": 3, "cultura": "unknown", "safra": "20/21"},
     )
-    refusals = facts.load_whole_uploads(warehouse, MARKET, raw, dimensions)
+    for _ in range(2):
+        refusals = facts.load_whole_uploads(warehouse, MARKET, raw, dimensions, load_id="monday")
     assert rows_of(refusals) == [(2, 4, "area", " "), (3, 5, "safra", "20/21")]
     assert rows_of(facts.fact_table(warehouse, MARKET).read(), "upload_id") == [(1,)]
 

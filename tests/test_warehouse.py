@@ -113,9 +113,9 @@ def test_merge_rewrites_only_the_slices_it_touches(warehouse, rows):
 def test_a_redefinition_changes_types_and_can_be_finished_later(table, rows, monkeypatch):
     table.append(rows((1, "a")))
     with pytest.raises(PySparkException):
-        table.redefine(failing(rows((1, "a"))))
+        table.stage_redefinition(failing(rows((1, "a"))))
     with monkeypatch.context() as patch:
         patch.setattr(Table, "finish_redefinition", lambda self: None)
-        table.redefine(table.read().selectExpr("string(year) AS year", "name"))
+        table.stage_redefinition(table.read().selectExpr("string(year) AS year", "name"))()
     table.finish_redefinition()
     assert rows_of(table.read()) == [("1", "a")]
