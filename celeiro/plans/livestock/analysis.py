@@ -42,7 +42,7 @@ def project_herds(stored: DataFrame) -> DataFrame:
     year, head = F.col("year").cast("decimal(10,0)"), F.col("head")
     sums = {"x": year, "y": head.cast("decimal(19,0)"), "xx": year * year, "xy": year * head}
     n, x, y, xx, xy = map(F.col, ["points", *sums])
-    projected = (y + F.col("slope") * (n.cast("bigint") * F.col("forecast_year") - x)) / n
+    projected = (y + F.col("slope") * (n * F.col("forecast_year") - x)) / n
     return (
         _known_amounts(stored, "type_of_herd", HERD.name)
         .groupBy("code", "type_of_herd", "year")
@@ -50,12 +50,13 @@ def project_herds(stored: DataFrame) -> DataFrame:
         .groupBy("code", "type_of_herd")
         .agg(
             F.count("*").cast("int").alias("points"),
-            F.try_add(F.max("year"), F.lit(1)).alias("forecast_year"),
+            (F.max("year").cast("bigint") + 1).alias("forecast_year"),
             *[F.sum(term).alias(name) for name, term in sums.items()],
         )
         .where(n >= MIN_TREND_POINTS)
         .withColumn("slope", ratio(n * xy - x * y, n * xx - x * x))
         .withColumn("forecast", F.greatest(projected, F.lit(0.0)))
+        .withColumn("forecast_year", F.col("forecast_year").try_cast("int"))
         .drop(*sums)
     )
 

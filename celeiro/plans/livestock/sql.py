@@ -170,12 +170,16 @@ WINDOW w AS (PARTITION BY year, type_name)
 """
 
 HERD_TRENDS = f"""
-WITH {_AMOUNTS}
+WITH {_AMOUNTS},
+centred AS (
+    SELECT *, year::HUGEINT * count(*) OVER w - sum(year) OVER w AS spread
+    FROM amounts WHERE dataset = 'herd' WINDOW w AS (PARTITION BY code, type_name)
+)
 SELECT code, type_name AS type_of_herd, count(*)::INTEGER AS points,
-    TRY_CAST(max(year)::BIGINT + 1 AS INTEGER) AS forecast_year, regr_slope(amount, year) AS slope,
-    greatest(regr_intercept(amount, year - 2e3) + slope * (forecast_year - 2e3), 0) AS forecast
-FROM amounts WHERE dataset = 'herd'
-GROUP BY code, type_name HAVING count(*) >= 3
+    TRY_CAST(max(year)::BIGINT + 1 AS INTEGER) AS forecast_year,
+    points * sum(spread * amount) / sum(spread * spread) AS slope,
+    greatest(avg(amount) + slope * (max(spread) / points + 1), 0) AS forecast
+FROM centred GROUP BY code, type_name HAVING count(*) >= 3
 """
 
 REPEATED_FIGURES = f"""
