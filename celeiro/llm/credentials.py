@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import binascii
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -33,7 +34,7 @@ _TOKEN = re.compile(r"(?a)(?<![\w-])(e[wy][\w-]{12,}+)\.[\w-]*+\.([\w-]{43,})")
 # Every finding needs one of these. Arrow rules out all other texts without entering Python.
 _SUSPECT = f"(?i:{_NAMES})|AKIA|[0-9a-f]{{24}}|[A-Za-z0-9+/_-]{{40}}"
 
-_MAX_WRAPPINGS = 3
+_MIN_WRAPPED, _MAX_WRAPPINGS = 20, 3
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 
@@ -54,23 +55,31 @@ class _Encoding:
     decode: Callable[[str], bytes]
 
     def findings(self, text: str, wrappings: int) -> Iterator[Span]:
-        """Decode each long run of digits, and report it if it starts with a secret."""
-        # A line break is real or escaped as in JSON, and may be followed by an indent.
+        """The secrets in each candidate: long lines of digits, and perhaps a short last one."""
+        # A line break is real, flattened to a space or escaped as in JSON, and may be indented.
         line, line_break = f"{self.digit}{{40,}}+", r"(?:\r?\n|(?:\\r)?\\n| )[ \t]*+"
         wrapped = rf"(?:\\n|(?<!{self.digit}))((?={line})(?:{line}{line_break})*+{self.digit}*+)"
         for candidate in re.finditer(wrapped, text):
-            lines = list(re.compile(rf"\\[rn]|({self.digit}+)").finditer(text, *candidate.span(1)))
+            lines = re.compile(rf"\\[rn]|({self.digit}+)").finditer(text, *candidate.span(1))
             yield from self._confirm(text, [m.span() for m in lines if m[1]], wrappings)
 
     def _confirm(self, text: str, lines: list[tuple[int, int]], wrappings: int) -> Iterator[Span]:
-        data = self.decode("".join(text[start:end] for start, end in lines))
-        found = private_key(data) or _wrapped_secret(data, wrappings)
-        if found:
-            kind, size = found
-            n_digits = -(-8 * size // self.bits)
-            totals = zip(lines, accumulate(end - start for start, end in lines))
-            end = next(end - total + n_digits for (_, end), total in totals if total >= n_digits)
-            yield Span(kind, lines[0][0], re.compile("={0,2}").match(text, end).end())
+        """Try to read a secret from the start of every line that isn't part of one already."""
+        digits = "".join(text[start:end] for start, end in lines)
+        offsets = list(accumulate((end - start for start, end in lines), initial=0))
+        # Four digits make whole bytes, so four decodings serve all the lines.
+        decoded = [memoryview(self.decode(digits[shift:])) for shift in range(4)]
+        done = 0
+        for (start, _), offset in zip(lines, offsets):
+            data = decoded[offset % 4][offset // 4 * self.bits // 2 :]
+            if offset < done or not data:
+                continue
+            kind, size = private_key(data) or _wrapped_text(data, wrappings)
+            done = offset - (-8 * size // self.bits)
+            if kind:
+                last = bisect_left(offsets, done) - 1
+                end = lines[last][0] + done - offsets[last]
+                yield Span(kind, start, re.compile("={0,2}").match(text, end).end())
 
 
 def _from_base64(digits: str) -> bytes:
@@ -138,14 +147,15 @@ def _is_suspect(texts: pa.Array) -> pa.Array:
     return pc.match_substring_regex(texts, _SUSPECT).fill_null(False)
 
 
-def _wrapped_secret(data: bytes, wrappings: int) -> tuple[str, int] | None:
-    """The kind of the credential in the text that ``data`` starts with, and that text's size."""
-    text = re.match(rb"[\t-\r -~]*", data)[0].decode()
-    if wrappings == _MAX_WRAPPINGS or len(text) < 20:
-        return None
+def _wrapped_text(data: memoryview, wrappings: int) -> tuple[str | None, int]:
+    """The kind of credential, if any, in the text that ``data`` starts with, and the text's size."""
+    text = bytes(re.match(rb"[\t-\r -~]*", data)[0]).decode()
+    if len(text) < _MIN_WRAPPED:
+        return None, 0
+    spans = scan(text, wrappings + 1) if wrappings < _MAX_WRAPPINGS else []
     # Checksums are often wrapped too, and bare hex has no structure to tell them from secrets.
-    kinds = [span.kind for span in scan(text, wrappings + 1) if span.kind != "hex"]
-    return (f"encoded_{kinds[0].removeprefix('encoded_')}", len(text)) if kinds else None
+    kinds = (f"encoded_{span.kind.removeprefix('encoded_')}" for span in spans if span.kind != "hex")
+    return next(kinds, None), len(text)
 
 
 def _blank_out(text: str, placeholder: str) -> str:

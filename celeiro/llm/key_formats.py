@@ -23,15 +23,15 @@ _SIGNATURE_BYTES = {"HS256": 32, "HS384": 48, "HS512": 64, "ES256": 64, "ES384":
 Element = tuple[int, memoryview]
 
 
-def private_key(data: bytes) -> tuple[str, int] | None:
+def private_key(data: memoryview) -> tuple[str, int] | None:
     """The kind and the size of the private key that ``data`` starts with, if there is one.
 
     Public keys and certificates are well-formed too, but have other fields.
     """
     try:
-        if data.startswith(_OPENSSH_MAGIC):
+        if data[: len(_OPENSSH_MAGIC)] == _OPENSSH_MAGIC:
             return "openssh_key", _openssh_size(data)
-        return _der_key(data) if data.startswith(bytes([_SEQUENCE])) else None
+        return _der_key(data) if data[:1] == bytes([_SEQUENCE]) else None
     except ValueError:
         return None
 
@@ -47,8 +47,8 @@ def is_signed_token(header: bytes, signature: bytes) -> bool:
     return _SIGNATURE_BYTES.get(fields["alg"], max(len(signature), 32)) == len(signature)
 
 
-def _der_key(data: bytes) -> tuple[str, int] | None:
-    (_, body), rest = _element(memoryview(data))
+def _der_key(data: memoryview) -> tuple[str, int] | None:
+    (_, body), rest = _element(data)
     fields = _elements(body)
     unchecked = list(fields)
     while unchecked:
@@ -88,7 +88,7 @@ def _element(data: memoryview) -> tuple[Element, memoryview]:
     return (tag, content), rest
 
 
-def _openssh_size(data: bytes) -> int:
+def _openssh_size(data: memoryview) -> int:
     """Walk the cipher, key derivation, its options, the public keys and the private section."""
 
     def after_strings(rest: memoryview, count: int) -> memoryview:
@@ -97,7 +97,7 @@ def _openssh_size(data: bytes) -> int:
             _, rest = _take(rest, int.from_bytes(length))
         return rest
 
-    n_keys, rest = _take(after_strings(memoryview(data)[len(_OPENSSH_MAGIC) :], 3), 4)
+    n_keys, rest = _take(after_strings(data[len(_OPENSSH_MAGIC) :], 3), 4)
     return len(data) - len(after_strings(rest, max(int.from_bytes(n_keys), 1) + 1))
 
 
