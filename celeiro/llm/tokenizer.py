@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,6 +16,9 @@ DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # How the GPT-2 family of tokenizers splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_PART_CHARS = 100_000
+_WORD_END = re.compile(r"(?<=\S)[ \n]")
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -37,8 +41,17 @@ class Tokenizer:
         return max(self.ranks.values()) + 1
 
     def encode(self, text: str) -> list[int]:
-        """The ids of a whole text, then ``end_of_text``."""
-        ids = self._encoding.encode_ordinary(text)
+        """The ids of a whole text, then ``end_of_text``.
+
+        The splitter's stack overflows on runs of a million like characters, so a long text is
+        encoded in parts. They end where a word does, if one is near, which changes no token.
+        """
+        ids, start = [], 0
+        while start < len(text):
+            word_end = _WORD_END.search(text, start + _PART_CHARS, start + 2 * _PART_CHARS)
+            end = word_end.start() if word_end else start + 2 * _PART_CHARS
+            ids += self._encoding.encode_ordinary(text[start:end])
+            start = end
         ids.append(self.end_of_text)
         return ids
 
