@@ -70,7 +70,7 @@ def shared_passages(passages: DataFrame, sharding: Sharding) -> DataFrame:
 
 
 def _pieces(sharding: Sharding, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs of ``size`` windows with the same anchor, and whether it ``recurs`` within the run."""
+    """The runs of ``size`` windows with the same anchor, and whether it ``recurs`` in them."""
     for batch in batches:
         data, offsets = flat_bytes(batch["text"])
         n_windows = np.maximum(np.diff(offsets) - sharding.length + 1, 0)

@@ -73,7 +73,9 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     if docs.where(has_id).groupBy("doc_id").count().where("count > 1").isEmpty():
         return docs
     chosen = F.max_by(F.struct("*"), text_or_empty()).alias("row")
-    return docs.where(has_id).groupBy("doc_id").agg(chosen).select("row.*").union(docs.where(~has_id))
+    return docs.where(has_id).groupBy("doc_id").agg(chosen).select("row.*").union(
+        docs.where(~has_id)
+    )
 
 
 def text_hash() -> Column:

@@ -111,8 +111,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id`` and its ``secrets``: an array of ``kind``, ``start`` and ``end``.
 
     The patterns are ``assign``, the value of 6 or more characters given to a name like password or
-    token; ``access``, a cloud access key id; and ``hex``, 24 or more lower-case hex digits. Spans of
-    different kinds may overlap.
+    token; ``access``, a cloud access key id; and ``hex``, 24 or more lower-case hex digits. Spans
+    of different kinds may overlap.
 
     Null and empty texts have no secrets, and long ones are scanned whole. Repeated rows and rows
     without an id each get a row, and an empty table gives an empty one.
@@ -123,7 +123,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
     """All rows and columns of ``docs``, with ``placeholder`` in place of each secret in the text.
 
-    Secrets that overlap or touch share one placeholder. Other texts, null included, stay as they are.
+    Secrets that overlap or touch share one placeholder. Other texts, null included, stay as they
+    are.
     """
 
     def redact(texts: pa.Array) -> pa.Array:
@@ -148,13 +149,15 @@ def _is_suspect(texts: pa.Array) -> pa.Array:
 
 
 def _wrapped_text(data: memoryview, wrappings: int) -> tuple[str | None, int]:
-    """The kind of credential, if any, in the text that ``data`` starts with, and the text's size."""
+    """The kind of credential, if any, in the text that ``data`` starts with, and its size."""
     text = bytes(re.match(rb"[\t-\r -~]*", data)[0]).decode()
     if len(text) < _MIN_WRAPPED:
         return None, 0
     spans = scan(text, wrappings + 1) if wrappings < _MAX_WRAPPINGS else []
     # Checksums are often wrapped too, and bare hex has no structure to tell them from secrets.
-    kinds = (f"encoded_{span.kind.removeprefix('encoded_')}" for span in spans if span.kind != "hex")
+    kinds = (
+        f"encoded_{span.kind.removeprefix('encoded_')}" for span in spans if span.kind != "hex"
+    )
     return next(kinds, None), len(text)
 
 

@@ -71,7 +71,9 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: Tolerance | int) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, **options: Tolerance | int
+) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds nothing."""
     return without(docs, find_leaks(docs, benchmark, **options))
 

@@ -42,7 +42,7 @@ def sketch(texts: pa.Array, shingle_words: int) -> list[pa.Array]:
 
 
 def compress(minima: np.ndarray) -> np.ndarray:
-    """Registers: one more than the leading zeros, then the mantissa. A minimum of 0 is ``EMPTY``."""
+    """Registers: the leading zeros plus one, then the mantissa. A minimum of 0 is ``EMPTY``."""
     values = minima << np.uint64(BUCKET_BITS) >> np.uint64(64 - _VALUE_BITS)
     fractions, n_bits = np.frexp(np.maximum(values, 1).astype(np.float64))
     mantissas = ((2 * fractions - 1) * (1 << MANTISSA_BITS)).astype(np.int32)
@@ -58,7 +58,9 @@ def registers_of(sketches: pa.Array) -> np.ndarray:
 def band_width(similarity: float, miss_rate: float) -> int:
     """The most registers per band at which sets this similar share no band only so rarely."""
     widths = range(1, N_BUCKETS + 1)
-    return max((r for r in widths if (1 - similarity**r) ** (N_BUCKETS // r) <= miss_rate), default=1)
+    return max(
+        (r for r in widths if (1 - similarity**r) ** (N_BUCKETS // r) <= miss_rate), default=1
+    )
 
 
 def band_keys(registers: np.ndarray, width: int) -> np.ndarray:

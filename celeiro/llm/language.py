@@ -125,9 +125,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's ``doc_id``, ``lang_pred``, ``score`` and ``family``, from its whole text alone.
 
     The score is the probability of the family times that of the language within it. A text that is
-    null or has no letter gets ``und`` and 0, as do all texts if the model had nothing to learn from.
-    An exact tie goes to the first name in the alphabet. Repeated rows and rows without an id each
-    get a row, and an empty table gives an empty one.
+    null or has no letter gets ``und`` and 0, as do all texts if the model had nothing to learn
+    from. An exact tie goes to the first name in the alphabet. Repeated rows and rows without an id
+    each get a row, and an empty table gives an empty one.
     """
     columns = "lang_pred string, score double, family string"
     return map_texts(docs.select("doc_id", "text"), model.predict, columns)

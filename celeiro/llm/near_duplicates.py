@@ -25,7 +25,7 @@ from celeiro.llm import hyperminhash
 from celeiro.llm.arrays import map_texts
 from celeiro.llm.corpus import one_row_per_id, settle
 from celeiro.operators.components import smallest_connected
-from celeiro.operators.relational import lookup_side, splittable, with_columns_once, with_group_totals
+from celeiro.operators.relational import lookup_side, with_columns_once, with_group_totals
 
 # A pair is verified unless its estimate falls short by more than so many standard errors.
 _SCREEN_MARGIN = 6
@@ -68,7 +68,9 @@ def group_near_duplicates(
         "doc_id", "n_shingles", F.coalesce("root", "node").alias("component_id")
     )
     alone = sketches.where(~linkable).select("doc_id", "n_shingles", "doc_id")
-    return grouped.union(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return grouped.union(alone).withColumn(
+        "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
@@ -97,7 +99,9 @@ def _shared_buckets(sketches: DataFrame, width: int) -> DataFrame:
     members = settle(members.where("others > 0"))
     members = with_group_totals(members, ["doc_id"], F.sum("others").alias("company"))
     center = F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("center")
-    return settle(with_group_totals(members, ["bucket"], center).select("bucket", "doc_id", "center"))
+    return settle(
+        with_group_totals(members, ["bucket"], center).select("bucket", "doc_id", "center")
+    )
 
 
 def _profiles(texts: DataFrame, sketches: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -109,7 +113,9 @@ def _profiles(texts: DataFrame, sketches: DataFrame, buckets: DataFrame) -> Data
 
     members = lookup_side(buckets.select("doc_id").distinct())
     words = map_texts(texts.join(members, "doc_id", "left_semi"), normalize, "words binary")
-    return settle(words.join(sketches.join(members, "doc_id", "left_semi").drop("digest"), "doc_id"))
+    return settle(
+        words.join(sketches.join(members, "doc_id", "left_semi").drop("digest"), "doc_id")
+    )
 
 
 def _unresolved(buckets: DataFrame, roots: DataFrame) -> DataFrame:
@@ -135,7 +141,9 @@ class _Matcher:
         screen = partial(_screen, self.percent / 100)
         pairs = self._with(pairs, "n_shingles", "sketch").mapInArrow(screen, "a bigint, b bigint")
         sets = self._with(pairs, "words").select(
-            "a", "b", self._shingles("a_words").alias("left"), self._shingles("b_words").alias("right")
+            "a", "b", self._shingles(
+                "a_words"
+            ).alias("left"), self._shingles("b_words").alias("right")
         )
         common = F.size(F.array_intersect("left", "right")).cast("long")
         total = F.size("left").cast("long") + F.size("right")
@@ -167,7 +175,9 @@ class _Matcher:
     def _prefixes(self, members: DataFrame) -> DataFrame:
         """The shared shingles that are rare enough in a document to be the first one of a link."""
         hashes = F.transform(self._shingles("words"), lambda shingle: F.xxhash64(shingle))
-        sets = self.profiles.join(members, "doc_id").select("doc_id", "component", hashes.alias("set"))
+        sets = self.profiles.join(members, "doc_id").select(
+            "doc_id", "component", hashes.alias("set")
+        )
         sets = settle(sets.withColumn("size", F.size("set").cast("long")))
         shingles = sets.select("doc_id", "component", "size", F.explode("set").alias("shingle"))
         shingles = with_group_totals(shingles, ["shingle"], F.count("*").alias("n_docs"))

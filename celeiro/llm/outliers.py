@@ -138,6 +138,8 @@ def _point() -> Column:
 def _with_peers(measured: DataFrame, min_peers: int) -> DataFrame:
     """Add the key of each row's peer group. Keys are structs, in which nulls are equal."""
     rows = measured.withColumn("origin", F.struct("lang", "source"))
-    sizes = rows.groupBy("origin").agg((F.count_if(~F.col("base_failed")) < min_peers).alias("pooled"))
+    sizes = rows.groupBy("origin").agg(
+        (F.count_if(~F.col("base_failed")) < min_peers).alias("pooled")
+    )
     peers = F.struct("lang", "pooled", F.when(~F.col("pooled"), F.col("source")).alias("source"))
     return rows.join(lookup_side(sizes), "origin").withColumn("peers", peers)

@@ -56,7 +56,9 @@ def plan_batches(
     # The histogram has at most max_length rows.
     boundaries = best_boundaries(dict(sequences.groupBy("n_tokens").count().collect()), n_buckets)
     limits = F.lit(boundaries or [max_length])
-    sequences = sequences.withColumn("bucket", F.size(F.filter(limits, lambda b: b < F.col("n_tokens"))))
+    sequences = sequences.withColumn(
+        "bucket", F.size(F.filter(limits, lambda b: b < F.col("n_tokens")))
+    )
     sequences = sequences.withColumn("padded_length", F.get(limits, "bucket").cast("long"))
     return _with_batches(sequences.drop("total"), token_budget)
 
@@ -84,7 +86,7 @@ def best_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
 
 
 def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """The batches of a ``plan``: ``batch_id``, and by slot the padded ``input_ids`` and ``n_tokens``.
+    """Each ``batch_id`` of a ``plan``, and by slot its padded ``input_ids`` and ``n_tokens``.
 
     Each sequence is cut out where its document is tokenized, and a batch is bounded by its budget.
     """
@@ -96,7 +98,9 @@ def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> Data
                 ids = tokenizer.encode(text)
                 for place in places:
                     own = ids[place["token_start"] : place["token_start"] + place["n_tokens"]]
-                    padded.append(own + [tokenizer.end_of_text] * (place["padded_length"] - len(own)))
+                    padded.append(
+                        own + [tokenizer.end_of_text] * (place["padded_length"] - len(own))
+                    )
             rows = pa.RecordBatch.from_struct_array(batch["places"].flatten())
             rows = rows.select(["batch_id", "slot", "n_tokens"])
             yield rows.append_column("input_ids", pa.array(padded, pa.list_(pa.int32())))
@@ -105,12 +109,16 @@ def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> Data
     places = plan.groupBy(F.struct("doc_id", "text_hash").alias("name")).agg(
         F.collect_list(place).alias("places")
     )
-    texts = docs.select(F.struct("doc_id", text_hash()).alias("name"), text_or_empty().alias("text"))
+    texts = docs.select(
+        F.struct("doc_id", text_hash()).alias("name"), text_or_empty().alias("text")
+    )
     sequences = places.join(texts.dropDuplicates(["name"]), "name").mapInArrow(
         cut, "batch_id bigint, slot bigint, n_tokens bigint, input_ids array<int>"
     )
     by_slot = F.sort_array(F.collect_list(F.struct("slot", "n_tokens", "input_ids"))).alias("rows")
-    return sequences.groupBy("batch_id").agg(by_slot).select("batch_id", "rows.input_ids", "rows.n_tokens")
+    return sequences.groupBy("batch_id").agg(by_slot).select(
+        "batch_id", "rows.input_ids", "rows.n_tokens"
+    )
 
 
 def _with_batches(sequences: DataFrame, token_budget: int) -> DataFrame:
@@ -124,7 +132,9 @@ def _with_batches(sequences: DataFrame, token_budget: int) -> DataFrame:
     n_batches = [-(-size // (token_budget // length)) for length, size in sizes]
     first_batch = F.get(F.lit(np.cumsum([0, *n_batches]).tolist()), "bucket")
 
-    ahead = F.sum("count").over(Window.partitionBy("padded_length").orderBy("lane")) - F.col("count")
+    ahead = F.sum("count").over(
+        Window.partitionBy("padded_length").orderBy("lane")
+    ) - F.col("count")
     in_lane = F.row_number().over(Window.partitionBy("padded_length", "lane").orderBy(*order)) - 1
     return (
         rows.join(F.broadcast(lanes.withColumn("ahead", ahead)), ["padded_length", "lane"])

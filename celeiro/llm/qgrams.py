@@ -45,7 +45,7 @@ class Tolerance:
             raise ValueError("a copy would keep too few q-grams: use shorter ones or fewer edits")
 
     def budget(self, lengths: np.ndarray) -> np.ndarray:
-        """The edits allowed in probes of these lengths: in short ones, no more than spare q grams."""
+        """The edits allowed in probes of these lengths. At least q q-grams must survive them."""
         affordable = np.maximum((lengths + 1) // self.gram_chars - 2, 0)
         return np.minimum((lengths * self.edit_rate).astype(np.int64), affordable)
 
@@ -56,7 +56,9 @@ class Tolerance:
 
 def folding_table() -> np.ndarray:
     """For each code point below 65,536: its lower case if it is a letter or digit, else a space."""
-    return np.array([ord(c.lower()[0] if c.isalnum() else " ") for c in map(chr, range(1 << 16))], "u4")
+    return np.array(
+        [ord(c.lower()[0] if c.isalnum() else " ") for c in map(chr, range(1 << 16))], "u4"
+    )
 
 
 class Folded:
@@ -78,7 +80,9 @@ class Folded:
     def original(self, text_no: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Positions in ``symbols`` as code-point offsets in the texts as they were given."""
         positions = np.clip(positions, self.starts[text_no], self.ends[text_no])
-        return positions + np.searchsorted(self._drops, positions, "right") - self._raw_starts[text_no]
+        return positions + np.searchsorted(
+            self._drops, positions, "right"
+        ) - self._raw_starts[text_no]
 
 
 class ProbeIndex:
@@ -158,7 +162,9 @@ class ProbeIndex:
 
         # Where enough hits lie within a probe's length, count for the probes that begin with them.
         last = np.arange(len(keys)) + self._needed_at[keys % size] - 1
-        dense = np.flatnonzero((keys.take(last, mode="clip") - keys < self._longest) & (last < len(keys)))
+        dense = np.flatnonzero(
+            (keys.take(last, mode="clip") - keys < self._longest) & (last < len(keys))
+        )
         bands, first_hits = np.divmod(keys[dense], size)
         hits_before = np.where(dense > 0, keys[dense - 1] - bands * size, -1)
         lowest = np.maximum(
@@ -187,7 +193,9 @@ class ProbeIndex:
         cells = lanes.repeat(len(probes), axis=1)
         final = np.empty_like(cells)
         for row in range(lengths.max()):
-            above, cells = cells, cells + (window[row : row + width] != pattern[row]) * np.int32(width)
+            above, cells = cells, cells + (
+                window[row : row + width] != pattern[row]
+            ) * np.int32(width)
             np.minimum(cells[:-1], above[1:] + width, out=cells[:-1])
             cells = np.minimum.accumulate(cells - lanes * width) + lanes * width
             np.copyto(final, cells, where=lengths == row + 1)

@@ -38,7 +38,7 @@ class WordVectors:
         return 2 * self.table.shape[1] + 2
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """Per text: its vectors' mean and spread, how alike neighbours are, and how many there are."""
+        """Per text: its vectors' mean, spread, likeness between neighbours, and number."""
         sums, squares = np.zeros((2, len(texts), self.table.shape[1]))
         likeness, counts = np.zeros((2, len(texts), 1))
         for block in blocks(texts):
@@ -125,7 +125,9 @@ def index_words(
                 for sign, places in zip(_SIGNS, signatures):
                     np.add.at(table.ravel(), first_cells + places.take(neighbours), sign)
         used = np.flatnonzero(table.any(axis=1))
-        sums = pa.ListArray.from_arrays(np.arange(len(used) + 1) * n_dimensions, table[used].ravel())
+        sums = pa.ListArray.from_arrays(
+            np.arange(len(used) + 1) * n_dimensions, table[used].ravel()
+        )
         yield pa.record_batch([used, sums], ["slot", "sums"])
 
     totals = (
@@ -170,7 +172,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return map_texts(docs.select("doc_id", "text"), model.predict, "score double")
 
 
-def _neighbouring_slots(tokens: Tokens, slot_bits: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _neighbouring_slots(
+    tokens: Tokens, slot_bits: int, window: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Both orders of each two tokens of a text that are at most ``window`` apart."""
     slots = top_bits(tokens.hashes(), slot_bits)
     earlier, later = [], []

@@ -76,7 +76,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality. A fifth of the labels is held out."""
     docs, held_out = read_corpus(spark, data_dir), in_fold(5, 0)
-    model = quality.train_quality_model(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    model = quality.train_quality_model(
+        docs, read_corpus(spark, data_dir, "labels").where(~held_out)
+    )
     return _with_prediction(quality.score_quality(docs, model), held_out)
 
 
@@ -88,11 +90,16 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def listed(spans: Column) -> Column:
         fields = ("kind", "start", "end")
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", *map(s.getField, fields))))
+        return F.concat_ws(
+            ",", F.transform(spans, lambda s: F.concat_ws(":", *map(s.getField, fields)))
+        )
 
     return credentials.find_secrets(read_corpus(spark, data_dir)).select(
         "doc_id",
-        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in credentials.PATTERN_KINDS],
+        *[
+            F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")
+            for kind in credentials.PATTERN_KINDS
+        ],
         F.sha2(listed(of_kind(*credentials.PATTERN_KINDS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
@@ -141,4 +148,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_prediction(scores: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )

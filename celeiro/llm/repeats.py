@@ -1,9 +1,9 @@
 """Exact substring deduplication with suffix arrays (Lee et al., 2022), shard by shard.
 
 One suffix array of a whole corpus would be eight times its size. Instead, ``anchors`` deals the
-passages that can repeat to small shards, such that all occurrences of a window meet in one. Passages
-that are equal byte for byte enter their shard once. In the shard's suffix array equal windows are
-neighbours, and all but the earliest of them are repeats.
+passages that can repeat to small shards, such that all occurrences of a window meet in one.
+Passages that are equal byte for byte enter their shard once. In the shard's suffix array equal
+windows are neighbours, and all but the earliest of them are repeats.
 
 Boilerplate and large groups of near copies crowd their shards. Such shards are dealt again with
 longer anchors, and at last window by window, where a shard holds just one distinct passage. So

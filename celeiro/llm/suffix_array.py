@@ -3,8 +3,9 @@
 A suffix's Lyndon prefix reaches up to the next smaller suffix. The first phase sorts the suffixes
 into groups of equal Lyndon prefix. It starts from groups of equal first byte and visits them in
 descending order. The visited group's prefix is complete, and it is appended to the prefix of each
-member's previous smaller suffix, which thereby moves up into a new group. The second phase emits the
-groups in ascending order: what follows a member's prefix is smaller, so its rank is known already.
+member's previous smaller suffix, which thereby moves up into a new group. The second phase emits
+the groups in ascending order: what follows a member's prefix is smaller, so its rank is known
+already.
 
 Many texts are sorted at once, in step: a pass visits the next group of every text. That leaves the
 work on single suffixes to numpy. Each suffix is visited once per phase and causes at most one move;

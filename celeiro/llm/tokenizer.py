@@ -29,7 +29,7 @@ class Tokenizer:
 
     @classmethod
     def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> Tokenizer:
-        """Read lines of a base64 token and its rank, by default from the folder ``TOKENIZER_DIR``."""
+        """Read lines of a base64 token and its rank, by default from ``TOKENIZER_DIR``."""
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise ValueError("give the path of a token file, or set TOKENIZER_DIR")
         lines = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes().split()
@@ -57,4 +57,6 @@ class Tokenizer:
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("bpe", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "bpe", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={}
+        )

@@ -37,7 +37,7 @@ def texts_of(docs: DataFrame, drawn: DataFrame) -> DataFrame:
 def collect_vectors(
     examples: DataFrame, vectorize: Callable[[pa.Array], np.ndarray], width: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A vector and a label for each drawn example, in a fixed order. Texts stay on the executors."""
+    """Each drawn example's vector and label, in a fixed order. Texts stay on the executors."""
 
     def packed(texts: pa.Array) -> list[pa.Array]:
         return [pa.array([row.tobytes() for row in vectorize(texts).astype(np.float16)])]

@@ -1,7 +1,8 @@
 """URL filters: a curated list decides first, and mined association rules judge the rest.
 
 A list names only the sites that somebody has looked at. FP-growth finds the combinations of URL
-tokens that go with bad labels, and those carry the judgement over to addresses that nobody has seen.
+tokens that go with bad labels, and those carry the judgement over to addresses that nobody has
+seen.
 """
 
 from __future__ import annotations
@@ -55,11 +56,15 @@ def listed_entry(host: Column, path: Column, entries: Sequence[Listed]) -> Colum
 
     Between entries of equal length the longer host wins, and then blocking.
     """
-    ranked = sorted(entries, key=lambda e: (-len(e.host + e.path), -len(e.host), e.verdict != BLOCK))
+    ranked = sorted(
+        entries, key=lambda e: (-len(e.host + e.path), -len(e.host), e.verdict != BLOCK)
+    )
     fitting = [
         F.when(
             ((host == entry.host) | host.endswith(f".{entry.host}")) & path.startswith(entry.path),
-            F.struct(F.lit(entry.host + entry.path).alias("rule"), F.lit(entry.verdict).alias("verdict")),
+            F.struct(
+                F.lit(entry.host + entry.path).alias("rule"), F.lit(entry.verdict).alias("verdict")
+            ),
         )
         for entry in ranked
     ]
@@ -67,18 +72,25 @@ def listed_entry(host: Column, path: Column, entries: Sequence[Listed]) -> Colum
 
 
 def mine_rules(
-    labelled: DataFrame, *, min_support: float = 0.001, min_count: int = 10, min_confidence: float = 0.9
+    labelled: DataFrame,
+    *,
+    min_support: float = 0.001,
+    min_count: int = 10,
+    min_confidence: float = 0.9,
 ) -> DataFrame:
     """The least combinations of ``tokens`` that predict blocking, from ``url`` and ``blocked``.
 
-    A rule's ``support`` is the share of the labelled URLs that have its tokens and are blocked; they
-    must also number ``min_count``. Its ``confidence`` is their share of all that have its tokens.
-    A rule is left out if it holds without one of its tokens. ``key_token`` is its rarest token.
+    A rule's ``support`` is the share of the labelled URLs that have its tokens and are blocked;
+    they must also number ``min_count``. Its ``confidence`` is their share of all that have its
+    tokens. A rule is left out if it holds without one of its tokens. ``key_token`` is its rarest
+    token.
 
     A URL counts once however often it repeats, and as blocked if any of its rows says so. Rows with
     a null don't count, and without enough blocked URLs there are no rules.
     """
-    urls = labelled.select("url", "blocked").dropna().groupBy("url").agg(F.max("blocked").alias("blocked"))
+    urls = labelled.select("url", "blocked").dropna().groupBy("url").agg(
+        F.max("blocked").alias("blocked")
+    )
     urls = settle(urls.withColumn("tokens", tokens_of(F.col("url"))))
     n_urls, n_blocked = urls.agg(F.count("*"), F.count_if("blocked")).first()
     needed = max(min_count, min_support * n_urls, 1)
@@ -89,7 +101,9 @@ def mine_rules(
     items = urls.select("url", "blocked", F.explode_outer("tokens").alias("token"))
     items = items.join(bundles.select("item"), F.col("token") == F.col("item"), "left")
     label = F.when(F.col("blocked"), F.array(F.lit(BLOCK))).otherwise(F.array())
-    baskets = items.groupBy("url", "blocked").agg(F.concat(F.collect_set("item"), label).alias("items"))
+    baskets = items.groupBy("url", "blocked").agg(
+        F.concat(F.collect_set("item"), label).alias("items")
+    )
 
     # Spark rounds the support up to a count, which mustn't overshoot by a rounding error.
     miner = FPGrowth(minSupport=(needed - 1e-6) / n_urls, minConfidence=min_confidence)
