@@ -36,12 +36,12 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that quotes the benchmark, with or without an id. Null and empty texts stay."""
+    """Drop every row that quotes the benchmark, with or without an id. Blank texts stay."""
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def scrub_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out the secrets, and count ``n_chars`` anew. All rows stay, and null texts stay null."""
+    """Blank out the secrets, and count ``n_chars`` anew. All rows stay, and nulls stay null."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
