@@ -7,39 +7,40 @@ from pyspark.sql import functions as F
 
 from celeiro.operators.ordered import value_spans
 from celeiro.plans.cubes.cells import CELL
-from celeiro.warehouse import Table, Warehouse
+from celeiro.warehouse import ChangeLog, Warehouse
 
 
-def current_table(warehouse: Warehouse) -> Table:
-    """The table with one row per cell: its latest value, and when it was last and first seen."""
-    return warehouse.table("statistics", "current_cells", slice_by=["dataset", "d2c"])
+def current_table(warehouse: Warehouse) -> ChangeLog:
+    """One row per cell: its latest value, and when it was last and first seen."""
+    return ChangeLog(warehouse.table("statistics", "current_cells"), _latest_of)
 
 
-def merge_extract(warehouse: Warehouse, extract: DataFrame, load_id: str | None = None) -> Table:
-    """Update revised cells and insert new ones, leaving other datasets and years untouched.
+def merge_extract(
+    warehouse: Warehouse, extract: DataFrame, load_id: str | None = None
+) -> ChangeLog:
+    """Update revised cells and insert new ones, without reading or rewriting any other.
 
     Stored and incoming rows compete on equal terms, so extracts may come in any order and again.
     """
-    incoming = extract.select(
-        *CELL, "v", "extracted_at", F.col("extracted_at").alias("first_extracted_at")
-    )
-
-    def latest_of(stored: DataFrame) -> DataFrame:
-        merged = (
-            stored.unionByName(incoming)
-            .groupBy(*CELL)
-            .agg(
-                F.max(F.struct("extracted_at", "v")).alias("latest"),
-                F.min("first_extracted_at").alias("first_extracted_at"),
-            )
-        )
-        return merged.select(*CELL, "latest.*", "first_extracted_at")
-
-    table = current_table(warehouse).create(incoming.schema)
-    table.merge(incoming, CELL, latest_of, load_id)
+    table = current_table(warehouse)
+    table.merge(sightings(extract), load_id)
     return table
 
 
+def sightings(extract: DataFrame) -> DataFrame:
+    """An extract's rows in the columns of ``current_table``."""
+    first_seen = F.col("extracted_at").alias("first_extracted_at")
+    return extract.select(*CELL, "v", "extracted_at", first_seen)
+
+
 def revision_history(cells: DataFrame) -> DataFrame:
     """One row per cell and successive value, with the span of extracts in which it held."""
     return value_spans(cells, CELL, "extracted_at", "v")
+
+
+def _latest_of(rows: DataFrame) -> DataFrame:
+    merged = rows.groupBy(*CELL).agg(
+        F.max(F.struct("extracted_at", "v")).alias("latest"),
+        F.min("first_extracted_at").alias("first_extracted_at"),
+    )
+    return merged.select(*CELL, "latest.*", "first_extracted_at")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -58,15 +58,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, rows_per_group: int | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, rows_per_group: int | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: later reads prune columns and know their true size.
 
     A reader holds thousands of rows at once, so very large rows need a small ``rows_per_group``.
+    A later filter on the ``partition_by`` columns reads only the rows that it keeps.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     options = {"parquet.block.row.count.limit": rows_per_group} if rows_per_group else {}
-    rows.write.options(**options).parquet(folder)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

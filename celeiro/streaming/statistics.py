@@ -6,17 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from celeiro.plans.cubes.revisions import merge_extract
+from celeiro.plans.cubes.revisions import current_table, merge_extract, sightings
 from celeiro.plans.livestock import responses
 from celeiro.plans.livestock.spec import HERD, LIVESTOCK_RETRY
 from celeiro.sources.service import REQUEST, LoggedService, first_attempts, is_good_attempt
 from celeiro.streaming.runner import Runner
-from celeiro.warehouse import Table, Warehouse
+from celeiro.warehouse import ChangeLog, Table, Warehouse
 
 
-def answered_herds_table(warehouse: Warehouse) -> Table:
+def answered_herds_table(warehouse: Warehouse) -> ChangeLog:
     """The herd rows of every answered request, each with the ``response_id`` of its answer."""
-    return warehouse.table("livestock", "answered_herds", slice_by=["year"])
+
+    def within_limit(attempts: DataFrame) -> DataFrame:
+        return first_attempts(attempts, LIVESTOCK_RETRY).select(attempts.columns)
+
+    def answers(attempts: DataFrame) -> DataFrame:
+        first = F.min_by("herds", F.struct("fetched_at", "response_id")).alias("herds")
+        return attempts.where("is_good").groupBy(*REQUEST).agg(first).select(F.inline("herds"))
+
+    return ChangeLog(warehouse.table("livestock", "answered_herds"), within_limit, answers)
 
 
 def health_table(warehouse: Warehouse) -> Table:
@@ -26,6 +34,7 @@ def health_table(warehouse: Warehouse) -> Table:
 
 def merge_arrivals(cells: DataFrame, warehouse: Warehouse, runner: Runner) -> StreamingQuery:
     """Merge arriving extracts into the table of current cells, which is the only state there is."""
+    current_table(warehouse).changes.create(sightings(cells).schema)
     return runner.start(cells, lambda batch, load_id: merge_extract(warehouse, batch, load_id))
 
 
@@ -35,22 +44,28 @@ def load_herd_attempts(
     """Keep each herd request's rows equal to those of its first good attempt within the limit.
 
     A row that is logged late can change the answer: it may be an earlier good attempt, or push the
-    good one beyond the limit. So the attempts that can still matter are kept, and every request in
-    a batch is decided afresh from them.
+    good one beyond the limit. So the attempts that can still matter are stored, the good ones with
+    their herd rows in place of their bodies, and the answer is chosen when they are read. A batch
+    reads nothing that earlier ones stored.
     """
-    attempts, herds = warehouse.table("landing", "herd_attempts"), answered_herds_table(warehouse)
 
-    def load(batch: DataFrame, load_id: str) -> None:
-        candidates = first_attempts(batch, LIVESTOCK_RETRY).select(log.columns)
-        touched = attempts.append(candidates, load_id).select(*REQUEST)
-        known = LoggedService(attempts.read().join(touched, REQUEST, "left_semi"))
-        results = responses.read_results(known.fetch_logged(LIVESTOCK_RETRY), glossary, units=None)
-        rows = HERD.table_rows(responses.usable(results), "response_id")
-        pairs = touched.select("cd_mun", F.col("ref_year").cast("string")).toDF("code", "year")
-        herds.create(rows.schema).merge(pairs, pairs.columns, lambda outdated: rows, load_id)
+    def parsed(batch: DataFrame) -> DataFrame:
+        # A good attempt that follows another in its batch can never become the answer.
+        answers = LoggedService(batch).fetch_logged(LIVESTOCK_RETRY)
+        results = responses.usable(responses.read_results(answers, glossary, units=None))
+        rows = HERD.table_rows(results, "response_id").groupBy("response_id")
+        attempts = batch.select(
+            *REQUEST, "fetched_at", "response_id", is_good_attempt().alias("is_good")
+        )
+        herds = rows.agg(F.collect_list(F.struct("*")).alias("herds"))
+        return attempts.join(herds, "response_id", "left")
 
+    table = answered_herds_table(warehouse)
+    table.changes.create(parsed(log.sparkSession.createDataFrame([], log.schema)).schema)
     is_herd = (F.col("dataset") == HERD.name) & F.col("ref_year").isNotNull()
-    return runner.start(log.where(is_herd), load)
+    return runner.start(
+        log.where(is_herd), lambda batch, load_id: table.merge(parsed(batch), load_id)
+    )
 
 
 def monitor_attempts(log: DataFrame, warehouse: Warehouse, runner: Runner) -> StreamingQuery:

@@ -8,24 +8,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from celeiro.functions.numbers import to_number
 from celeiro.operators.dimensions import Dimensions
-from celeiro.plans.surveys.facts import load_facts
-from celeiro.plans.surveys.spec import MARKET, Survey, usable_rows
-from celeiro.plans.surveys.upload import upload_deliveries
-from celeiro.runtime import checkpoint
+from celeiro.plans.surveys.facts import fact_table, load_facts, malformed_table
+from celeiro.plans.surveys.spec import MARKET, SURVEYS, Survey, usable_rows
+from celeiro.plans.surveys.upload import file_report, raw_table, upload_deliveries
 from celeiro.streaming.runner import Runner
-from celeiro.warehouse import Table, Warehouse
+from celeiro.warehouse import ChangeLog, Warehouse
 
+_TOTALS_KEY = ["safra", "cod_ibge", "cultura"]
 
-def totals_table(warehouse: Warehouse) -> Table:
-    """The running market totals. Uploads mostly concern one season, so it is sliced by season."""
-    return warehouse.table("marts", "market_totals", slice_by=["safra"])
+
+def totals_table(warehouse: Warehouse) -> ChangeLog:
+    """The running market totals, stored as subtotals."""
+
+    def add_up(subtotals: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("row_count", "area", "value_rs")]
+        latest = F.max("last_uploaded_at").alias("last_uploaded_at")
+        return subtotals.groupBy(*_TOTALS_KEY).agg(*sums, latest)
+
+    return ChangeLog(warehouse.table("marts", "market_totals"), add_up)
 
 
 def upload_arrivals(deliveries: DataFrame, warehouse: Warehouse, runner: Runner) -> StreamingQuery:
     """Append each arriving survey file to its raw table. A refused one is only reported."""
-    return runner.start(
-        deliveries, lambda batch, load_id: upload_deliveries(warehouse, batch, load_id=load_id)
-    )
+
+    def load(batch: DataFrame, load_id: str) -> None:
+        upload_deliveries(warehouse, batch, load_id=load_id)
+        for table in (file_report(warehouse), *(raw_table(warehouse, name) for name in SURVEYS)):
+            table.compact()
+
+    return runner.start(deliveries, load)
 
 
 def encode_arrivals(
@@ -39,6 +50,8 @@ def encode_arrivals(
 
     def load(batch: DataFrame, load_id: str) -> None:
         load_facts(warehouse, survey, batch, dimensions, keep=["row_id"], load_id=load_id)
+        for table in (fact_table(warehouse, survey), malformed_table(warehouse, survey)):
+            table.compact()
 
     return runner.start(raw, load)
 
@@ -49,7 +62,7 @@ def total_arrivals(market: DataFrame, warehouse: Warehouse, runner: Runner) -> S
     A streaming aggregation would keep a second copy of the whole table as its state, since any old
     season may still be reported on. So the table itself is the state.
     """
-    keys = ["safra", "cod_ibge", "cultura"]
+    keys = _TOTALS_KEY
     keep = ["area", "valor_de_mercado_mi_rs", "uploaded_at"]
     subtotals = usable_rows(market, integers=keys[:2], texts=keys[2:], keep=keep).select(
         *keys,
@@ -58,12 +71,6 @@ def total_arrivals(market: DataFrame, warehouse: Warehouse, runner: Runner) -> S
         to_number("valor_de_mercado_mi_rs").alias("value_rs"),
         F.col("uploaded_at").alias("last_uploaded_at"),
     )
-    totals = [F.sum(name).alias(name) for name in ("row_count", "area", "value_rs")]
-    totals.append(F.max("last_uploaded_at").alias("last_uploaded_at"))
-    table = totals_table(warehouse).create(subtotals.schema)
-
-    def load(batch: DataFrame, load_id: str) -> None:
-        added = checkpoint(batch.groupBy(*keys).agg(*totals))
-        table.merge(added, keys, lambda old: old.union(added).groupBy(*keys).agg(*totals), load_id)
-
-    return runner.start(subtotals, load)
+    table = totals_table(warehouse)
+    table.changes.create(subtotals.schema)
+    return runner.start(subtotals, table.merge)

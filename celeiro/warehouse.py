@@ -6,7 +6,7 @@ Parquet table partitioned by load. Rows go to a fresh folder, and one ``ALTER TA
 PARTITION`` makes them visible. That gives each job three guarantees:
 
 * a load that fails leaves the table as it was;
-* a load is skipped if the table already holds one with the same ``load_id``;
+* a load is skipped if the table has ever taken one with the same ``load_id``;
 * no file is ever deleted, because replaced loads are only detached from the catalog.
 
 A table takes one writer at a time.
@@ -18,6 +18,7 @@ import dataclasses
 import os
 import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 from urllib.parse import urlparse
@@ -28,12 +29,16 @@ from pyspark.sql.types import StructField, StructType
 
 from celeiro.functions.names import quoted, sql_text
 from celeiro.operators.relational import lookup_side
-from celeiro.runtime import concurrently, make_folder, scratch_folder
+from celeiro.runtime import concurrently, is_folder, make_folder, scratch_folder
 
 MODES = ("append", "replace")
 SLICES = 32
+LOADS_PER_TIER = 16
+_LEDGER_PROPERTY = "celeiro.ledger"
 _PARTITION_COLUMNS = {"load_slice": "int", "load_version": "int", "load_id": "string"}
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class SchemaMismatch(ValueError):
     """Rows have a column that their target lacks or holds in another type."""
@@ -85,7 +90,8 @@ class Table:
     """One table of a warehouse.
 
     A table that takes merges names ``slice_by`` columns, such as the year. Their hash assigns each
-    row to one of ``SLICES`` slices, and a merge rewrites only the slices that it touches.
+    row to one of ``SLICES`` slices, and a merge rewrites only the slices that it touches. In any
+    other table, a load's slice is the number of times that its rows have been compacted.
     """
 
     spark: SparkSession
@@ -109,8 +115,12 @@ class Table:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.identifier)
 
-    def create(self, schema: StructType) -> Table:
-        """Create the namespace and the empty table, unless they are there already."""
+    def create(self, schema: StructType, ledger: str | None = None) -> Table:
+        """Create the namespace and the empty table, unless they are there already.
+
+        ``ledger`` names the list of the loads whose partitions have been superseded. Each
+        table gets a new one, so that a table that is dropped and created again starts afresh.
+        """
         if not self.exists():
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {quoted(self.namespace)} "
@@ -118,9 +128,11 @@ class Table:
             )
             make_folder(self.spark, self._folder)
             partitioning = ", ".join(f"{name} {kind}" for name, kind in _PARTITION_COLUMNS.items())
+            ledger = ledger or uuid.uuid4().hex
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.identifier} ({_column_list(schema)}) "
-                f"USING parquet PARTITIONED BY ({partitioning}) LOCATION {sql_text(self._folder)}"
+                f"USING parquet PARTITIONED BY ({partitioning}) LOCATION {sql_text(self._folder)} "
+                f"TBLPROPERTIES ('{_LEDGER_PROPERTY}' = {sql_text(ledger)})"
             )
         return self
 
@@ -129,12 +141,14 @@ class Table:
         return {partition.load_id for partition in _current(self._partitions())}
 
     def has_load(self, load_id: str | None) -> bool:
-        """Whether a load of this name is part of the table. An unusable name is an error."""
+        """Whether the table has ever taken a load of this name. An unusable name is an error."""
         if load_id is None:
             return False
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", load_id):
             raise ValueError(f"load id {load_id!r} may hold only letters, digits, '_', '.' and '-'")
-        return self.exists() and load_id in self.load_ids()
+        if not self.exists():
+            return False
+        return load_id in self.load_ids() or is_folder(self.spark, *self._ledger_entries([load_id]))
 
     def read(self, load_ids: Collection[str] | None = None) -> DataFrame:
         """The rows stored now, or those of the given loads. Later appends don't show up in them."""
@@ -156,21 +170,24 @@ class Table:
         self,
         changes: DataFrame,
         key: Sequence[Column | str],
-        resolve: Callable[[DataFrame], DataFrame] | None = None,
+        resolve: Step | None = None,
         load_id: str | None = None,
     ) -> None:
         """Swap the stored rows whose ``key`` occurs in ``changes`` for those changes.
 
         With ``resolve``, they are swapped for ``resolve(those stored rows)`` instead. Nulls in the
         key equal each other, and the key must determine the slice. The other rows of the touched
-        slices are copied, without a shuffle if the changes are few.
+        slices are copied, without a shuffle if the changes are few. That suits an occasional
+        refresh; for frequent changes, use a ``ChangeLog``.
         """
         if self.has_load(load_id):
             return
         slices = set(changes.agg(F.collect_set(self._slice)).first()[0])
         if not slices:
             return
-        partitions = [p for p in _current(self._partitions()) if p.slice in slices]
+        partitions = _current(self._partitions())
+        partitions = [p for p in partitions if p.slice in slices or not self.slice_by]
+        slices |= {partition.slice for partition in partitions}
         kept = matched = self._scan(partitions)
         if partitions:
             changed = lookup_side(changes.select(F.struct(*key).alias("changed")).distinct())
@@ -181,7 +198,26 @@ class Table:
         folder, written = self._write(kept.unionByName(self._clustered(new)))
         if not written <= slices:
             raise ValueError(f"a merge into {self.name} made rows outside the touched slices")
-        self._attach(folder, slices, load_id or new_load_id(), supersede=True)
+        self._attach(folder, slices, load_id or new_load_id(), superseded=slices)
+
+    def compact(self, combine: Step | None = None, max_loads: int = LOADS_PER_TIER) -> None:
+        """Rewrite as one the loads of each slice that has more than ``max_loads``.
+
+        Without ``slice_by``, the result moves up a slice, out of the way of new loads. So both the
+        number of partitions and the rewrites of a row grow only with the logarithm of the number of
+        loads. ``combine`` may reduce the rows on the way. The loads' ids stay known.
+        """
+        if max_loads < 2:
+            raise ValueError("a slice needs room for two loads")
+        while self.exists() and (partitions := _current(self._partitions())):
+            ((crowded, n_loads),) = Counter(p.slice for p in partitions).most_common(1)
+            if n_loads <= max_loads:
+                return
+            rows = self._scan([p for p in partitions if p.slice == crowded])
+            rows = (combine(rows) if combine else rows).hint("rebalance")
+            folder, target = self._fresh_folder(), crowded if self.slice_by else crowded + 1
+            rows.write.parquet(f"{folder}/load_slice={target}")
+            self._attach(folder, {crowded, target}, new_load_id(), superseded={crowded})
 
     def stage_redefinition(self, rows: DataFrame, load_id: str | None = None) -> Callable[[], None]:
         """Build a successor table from ``rows``, and return the call that gives it this one's name.
@@ -190,9 +226,10 @@ class Table:
         that redefines a table therefore starts with ``finish_redefinition``.
         """
         self.spark.sql(f"DROP TABLE IF EXISTS {self._successor.identifier}")
-        self._successor.stage(rows, "append", load_id)()
+        self._successor.create(rows.schema, self._ledger).stage(rows, "append", load_id)()
 
         def publish() -> None:
+            self._remember(self.load_ids())
             self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
             self.finish_redefinition()
 
@@ -224,7 +261,8 @@ class Table:
             if new_columns:
                 added = _column_list(new_columns)
                 self.spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({added})")
-            self._attach(folder, slices or {0}, load_id or new_load_id(), mode == "replace")
+            superseded = slices if mode == "replace" else set()
+            self._attach(folder, slices or {0}, load_id or new_load_id(), superseded)
 
         return publish
 
@@ -240,6 +278,24 @@ class Table:
     def _slice(self) -> Column:
         return F.pmod(F.hash(*self.slice_by), F.lit(SLICES)) if self.slice_by else F.lit(0)
 
+    @property
+    def _ledger(self) -> str:
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect())
+        return properties.get(_LEDGER_PROPERTY, self.name)
+
+    def _ledger_entries(self, load_ids: Collection[str]) -> list[str]:
+        """The empty folders that stand for finished loads."""
+        ledger = self._ledger if load_ids else None
+        return [f"{self.namespace_folder}/_ledgers/{ledger}/id={load_id}" for load_id in load_ids]
+
+    def _remember(self, load_ids: Collection[str]) -> None:
+        """Enter finished loads in the ledger, before the partitions that name them go."""
+        for entry in self._ledger_entries(load_ids):
+            make_folder(self.spark, entry)
+
+    def _fresh_folder(self) -> str:
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def _partitions(self) -> list[_Partition]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
         values = (re.findall(r"=([^/]*)", row[0]) for row in listed)
@@ -259,7 +315,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> tuple[str, set[int]]:
         """Write to a fresh folder. Returns it and the slices that got rows."""
-        folder = f"{self._folder}/{uuid.uuid4().hex}"
+        folder = self._fresh_folder()
         if not self.slice_by:
             rows.write.parquet(f"{folder}/load_slice=0")
             return folder, {0}
@@ -283,10 +339,11 @@ class Table:
             raise SchemaMismatch(f"can't load {self.name}: {'; '.join(wrong)}")
         return [field for field in rows.schema if field.name not in expected]
 
-    def _attach(self, folder: str, slices: Iterable[int], load_id: str, supersede: bool) -> None:
+    def _attach(self, folder: str, slices: set[int], load_id: str, superseded: set[int]) -> None:
         earlier = self._partitions()
+        self._remember({p.load_id for p in _current(earlier) if p.slice in superseded})
         versions = {partition.slice: partition.version for partition in _current(earlier)}
-        added = [_Partition(s, versions.get(s, 0) + int(supersede), load_id) for s in slices]
+        added = [_Partition(s, versions.get(s, 0) + (s in superseded), load_id) for s in slices]
         clauses = (f"{p} LOCATION {sql_text(f'{folder}/load_slice={p.slice}')}" for p in added)
         self.spark.sql(f"ALTER TABLE {self.identifier} ADD {' '.join(clauses)}")
         outdated = set(earlier) - set(_current(earlier + added))
@@ -294,6 +351,29 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.identifier} DROP {', '.join(map(str, outdated))}")
 
 
+@dataclasses.dataclass(frozen=True)
+class ChangeLog:
+    """Keyed rows that change often, stored as their changes and combined when they are read.
+
+    A merge writes only what it brings, however large the table. ``combine`` reduces rows to what
+    matters about each key. It must keep their columns, and give the same result if it is applied to
+    parts of them first. ``present`` turns the combined rows into what readers get.
+    """
+
+    changes: Table
+    combine: Step
+    present: Step = lambda rows: rows
+
+    def merge(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Store changes, once per ``load_id``, and compact those that have piled up."""
+        self.changes.stage(self.combine(rows), "append", load_id)()
+        self.changes.compact(self.combine)
+
+    def read(self) -> DataFrame:
+        """The rows as they stand after all changes."""
+        return self.present(self.combine(self.changes.read()))
+
+
 class Write(NamedTuple):
     """Rows on their way to a table."""
 

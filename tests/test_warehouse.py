@@ -2,8 +2,9 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from celeiro.warehouse import SchemaMismatch, Table, Write, write_all
+from celeiro.warehouse import ChangeLog, SchemaMismatch, Table, Write, write_all
 from tests.builders import failing, frame
 from tests.comparison import rows_of
 
@@ -119,3 +120,48 @@ def test_a_redefinition_changes_types_and_can_be_finished_later(table, rows, mon
         table.stage_redefinition(table.read().selectExpr("string(year) AS year", "name"))()
     table.finish_redefinition()
     assert rows_of(table.read()) == [("1", "a")]
+
+
+@pytest.mark.parametrize("step", ["merge", "replace", "redefine", "compact"])
+def test_a_finished_load_is_remembered_after_its_partition_has_gone(table, rows, step):
+    for load_id in ("mon", "tue", "wed"):
+        table.append(rows((1, load_id)), load_id)
+    {
+        "merge": lambda: table.merge(rows((1, None)), ["year"], lambda stored: stored),
+        "replace": lambda: table.replace(table.read()),
+        "redefine": lambda: table.stage_redefinition(table.read())(),
+        "compact": lambda: table.compact(max_loads=2),
+    }[step]()
+    assert "mon" not in table.load_ids()
+    table.append(rows((1, "again")), "mon")
+    assert rows_of(table.read(), "name") == [("mon",), ("tue",), ("wed",)]
+
+
+def test_a_table_that_is_created_anew_has_taken_no_loads(spark, table, rows):
+    table.append(rows((1, "a")), "mon")
+    table.replace(rows())
+    spark.sql(f"DROP TABLE {table.identifier}")
+    assert not table.create(rows().schema).has_load("mon")
+
+
+def test_compaction_keeps_the_partitions_few_and_leaves_old_rows_alone(spark, warehouse, rows):
+    table = warehouse.table("farm", "animals")
+    for number in range(12):
+        table.append(rows((number, "a")))
+        table.compact(max_loads=3)
+    assert spark.sql(f"SHOW PARTITIONS {table.identifier}").count() <= 6
+    assert spark.read.option("recursiveFileLookup", True).parquet(warehouse.root).count() <= 2 * 12
+    table.merge(rows((0, "b")), ["year"])
+    assert rows_of(table.read()) == [(0, "b"), *[(number, "a") for number in range(1, 12)]]
+
+
+def test_a_change_log_combines_its_changes_before_and_after_compaction(warehouse, rows):
+    def greatest(changes):
+        return changes.groupBy("year").agg(F.max("name").alias("name"))
+
+    log = ChangeLog(warehouse.table("farm", "animals"), greatest)
+    for change in [(1, "a"), (2, "b"), (1, "c")]:
+        log.merge(rows(change, change))
+    assert log.changes.read().count() == 3 and rows_of(log.read()) == [(1, "c"), (2, "b")]
+    log.changes.compact(greatest, max_loads=2)
+    assert rows_of(log.changes.read()) == rows_of(log.read()) == [(1, "c"), (2, "b")]
