@@ -5,17 +5,17 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from celeiro.functions.numbers import ratio
+from celeiro.operators.ordered import with_rank
 from celeiro.operators.relational import splittable
-from celeiro.runtime import checkpoint
+from celeiro.runtime import checkpoint, scratch_folder
 
 SEGMENTS = 8
-# The leading crops get an axis each, and all the others share one more.
-CROP_AXES = 127
 MAX_ITERATIONS = 15
 SEED = 1
 
@@ -45,29 +45,41 @@ def segment_by_crop_mix(planted: DataFrame, segments: int = SEGMENTS) -> Segment
 
 def _assign(crops: DataFrame, segments: int) -> DataFrame:
     """Each ``cod_ibge`` with its ``total`` area and its ``segment``."""
-    totals = crops.groupBy("cultura").agg(F.sum("area").alias("area"))
-    leading = [row[0] for row in totals.orderBy(F.desc("area"), "cultura").take(CROP_AXES)]
-    if not leading:
+    names = checkpoint(crops.select("cultura", F.lit(0).alias("everything")).distinct())
+    n_crops = names.count()
+    if not n_crops:
         return crops.select("cod_ibge", F.col("area").alias("total"), F.lit(0).alias("segment"))
-    mix = F.transform(
-        F.sequence(F.lit(0), F.lit(len(leading))),
-        lambda axis: F.coalesce(ratio(F.col("areas")[axis], "total"), F.lit(0.0)),
-    )
-    mixes = checkpoint(
-        crops.groupBy("cod_ibge", F.array_position(F.lit(leading), F.col("cultura")).alias("axis"))
-        .agg(F.sum("area").alias("area"))
+    axis = (F.col("rank") - 1).cast("int").alias("axis")
+    axes = with_rank(names, ["everything"], "cultura").select("cultura", axis)
+    grown = (
+        crops.join(axes, "cultura")
         .groupBy("cod_ibge")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("axis", "area"))).alias("areas"),
+            F.sort_array(F.collect_list(F.struct("axis", "area"))).alias("areas"),
             F.sum("area").alias("total"),
         )
-        .select("cod_ibge", "total", array_to_vector(mix).alias("features"))
     )
-    # The default solver for dense vectors fails if there are fewer different mixes than segments.
+    shares = F.transform("areas.area", lambda area: ratio(area, "total"))
+    mixes = _with_sparse_features(grown, n_crops, F.col("areas.axis"), shares)
+    # The block solver fails if there are fewer different mixes than segments.
     model = KMeans(k=segments, maxIter=MAX_ITERATIONS, seed=SEED, solver="row").fit(mixes)
     return model.transform(mixes).select("cod_ibge", "total", F.col("prediction").alias("segment"))
 
 
+def _with_sparse_features(rows: DataFrame, size: int, indices: Column, values: Column) -> DataFrame:
+    """SQL can't build a sparse vector, but it can write the struct in which Parquet holds one."""
+    stored = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(size).alias("size"),
+        indices.alias("indices"),
+        values.alias("values"),
+    )
+    folder = scratch_folder(rows.sparkSession, "vectors")
+    rows.withColumn("features", stored).write.parquet(folder)
+    schema = StructType([*rows.schema, StructField("features", VectorUDT())])
+    return rows.sparkSession.read.schema(schema).parquet(folder)
+
+
 def _with_distances(members: DataFrame, profiles: DataFrame) -> DataFrame:
     """Distances from sparse mixes: the crops that a municipality lacks add their mean's square."""
     mean = F.col("mean_share")

@@ -113,3 +113,11 @@ def test_equal_mixes_share_a_segment_even_among_very_many_crops(spark):
     one, two, three = rows_of(segment_by_crop_mix(frame(spark, PLANTED, rows)).municipalities)
     assert one[1:] == two[1:] == ("a", one[2], 0.0)
     assert three[1] == "rare 000" and three[2] != one[2] and three[3] == 0.0
+
+
+def test_small_crops_tell_municipalities_apart_however_many_larger_ones_there_are(spark):
+    rows = [(0, f"large {n}", 1e6) for n in range(127)]
+    rows += [(code, f"small {code % 7}", 1.0) for code in range(1, 701)]
+    found = segment_by_crop_mix(frame(spark, PLANTED, rows)).municipalities.toPandas()
+    in_one_segment = 700 * (1 - 1 / 7)
+    assert (found.distance**2).sum() <= 0.5 * in_one_segment
