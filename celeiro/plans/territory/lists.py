@@ -12,6 +12,10 @@ from celeiro.warehouse import Warehouse, Write, new_load_id, write_all
 
 LIST_SOURCE = "municipality_list"
 
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+_NUMBER_PARTS = r"\A(-?)([0-9]++)\.?([0-9]*+)[eE]?(.*)"
+
 
 def load_lists(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Append and return one ``file_id`` and ``id`` per listed object; report on each document.
@@ -21,27 +25,35 @@ def load_lists(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """
     text = decode(drop_byte_order_mark(F.col("file_bytes")), F.lit("utf-8"))
     document, entries = F.col("document"), F.col("entries")
+    # Spark's parser rounds numbers. So each becomes a string first, told from the document's own
+    # strings by a mark that depends on the whole document.
+    mark = F.concat(F.xxhash64(document), F.lit(":"))
+    quoted = F.regexp_replace(document, _NEXT_NUMBER, F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+    parsed = F.when(is_well_formed(document), parse_array(quoted, "struct<id: string>"))
     documents = with_columns_once(
         deliveries.where(F.col("source_name") == LIST_SOURCE).withColumn("document", text),
-        {"entries": F.when(is_well_formed(document), parse_array(document, "struct<id: variant>"))},
+        {"entries": parsed, "mark": mark},
     )
     status = F.when(~has_no_nulls(entries), "malformed").when(F.size(entries) == 0, "empty")
     report = documents.select("file_id", "file_name", status.otherwise("loaded").alias("status"))
-    listed = documents.where(has_no_nulls(entries)).select("file_id", F.inline(entries))
+    listed = documents.where(has_no_nulls(entries)).select("file_id", "mark", F.inline(entries))
+    number = F.when(F.startswith("id", "mark"), F.substring_index("id", ":", -1))
+    ids = listed.select("file_id", number.alias("id")).withColumn("id", _whole_number(F.col("id")))
     table = warehouse.table("rawdata", "rawdata_municipality_list")
     load_id = new_load_id()
-    write_all(
-        [
-            Write(warehouse.table("reports", "municipality_lists"), report),
-            Write(table, listed.withColumn("id", _whole_number(F.col("id")))),
-        ],
-        load_id,
-    )
+    reports = warehouse.table("reports", "municipality_lists")
+    write_all([Write(reports, report), Write(table, ids)], load_id)
     return table.read([load_id])
 
 
-def _whole_number(value: Column) -> Column:
-    """A JSON number without a fraction, as a 64-bit integer. Strings and booleans don't count."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    number = F.when(is_number, value.try_cast("decimal(38,18)"))
-    return F.when(number % 1 == 0, number.try_cast("bigint"))
+def _whole_number(text: Column) -> Column:
+    """The text of a JSON number as a 64-bit integer, if it is exactly one, as 12.0 and 1e3 are."""
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(text, _NUMBER_PARTS, n) for n in (1, 2, 3, 4)
+    )
+    digits = F.concat(whole, fraction)
+    significant = F.rtrim(digits, F.lit("0"))
+    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+    zeros = power + F.length(whole) - F.length(significant)
+    written_out = F.concat(sign, significant, F.repeat(F.lit("0"), zeros.try_cast("int")))
+    return F.when(significant == "", 0).when(zeros.between(0, 18), written_out.try_cast("bigint"))

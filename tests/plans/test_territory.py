@@ -16,6 +16,23 @@ def test_only_whole_top_level_numbers_are_ids(spark, warehouse):
     assert [status for _, status in report] == ["loaded", "empty"] + ["malformed"] * 5
 
 
+def test_ids_are_judged_by_their_text_without_rounding(spark, warehouse):
+    ids = {
+        "1e-19": None,
+        "7.0000000000000000001": None,
+        "9007199254740993e0": 9007199254740993,
+        "-9223372036854775808": -(2**63),
+        "12.0": 12,
+        "0.0150E+4": 150,
+        "1200e-2": 12,
+        "-0.0e99": 0,
+        "1e19": None,
+    }
+    files = [rf'[{{"nome": "\"id\": 5 \\", "n": -1, "id": {text}}}]'.encode() for text in ids]
+    found = load_lists(warehouse, deliveries(spark, LIST_SOURCE, *files))
+    assert rows_of(found) == list(enumerate(ids.values(), 1))
+
+
 def test_unlisted_parents_connect_and_name_an_area(spark):
     links = [("20", "100"), ("30", "100"), ("30", "100"), ("4", "4"), ("5", None), (None, "5")]
     areas = group_comparable_areas(frame(spark, "cd_mun string, parent_cd_mun string", links))
