@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import codecs
 import re
 import string
 import unicodedata
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,39 @@ def decode(content: Column, encoding: Column) -> Column:
     )
 
 
+def decode_as(content: Column, encoding: str) -> Column:
+    """The bytes as text in any standard encoding, or null if they aren't valid in it.
+
+    ``utf-16`` and ``utf-32`` need their byte-order mark. The ``ENCODINGS`` are decoded in the JVM
+    and all others by Python's codecs, because Spark knows few and raises on invalid bytes.
+    """
+    if encoding.lower() in ENCODINGS:
+        return decode(content, F.lit(encoding))
+    codec = codec_name(encoding)
+    needs_mark = codec in ("utf-16", "utf-32")
+    marks = tuple("\ufeff".encode(f"{codec}-{end}") for end in ("le", "be")) if needs_mark else b""
+
+    def decoded(data: bytes | None) -> str | None:
+        try:
+            return data.decode(codec) if data is not None and data.startswith(marks) else None
+        except UnicodeError:
+            return None
+
+    def decode_all(contents: pa.Array) -> pa.Array:
+        return pa.array(map(decoded, contents.to_pylist()), pa.string())
+
+    return F.arrow_udf(decode_all, "string")(content)
+
+
+def codec_name(encoding: str) -> str:
+    """The standard name of a text encoding. An unknown one is an error."""
+    try:
+        "".encode(encoding)
+    except LookupError:
+        raise ValueError(f"unknown encoding: {encoding}") from None
+    return codecs.lookup(encoding).name
+
+
 def fold(text: Column) -> Column:
     """The text without accents, in upper case and without outer spaces or no-break spaces.
 

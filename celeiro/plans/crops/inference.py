@@ -10,20 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.functions.numbers import to_double, to_long
-from celeiro.operators.relational import collect_settings, splittable
+from celeiro.operators.relational import splittable
 from celeiro.runtime import checkpoint
 from celeiro.sources.delimited import DelimitedFiles
 
 # From narrowest to widest.
 TYPES = ("bigint", "double", "string")
-MAX_COLUMNS = 1000
 
 
 def infer_types(files: DelimitedFiles) -> dict[str, str]:
     """The narrowest type that holds each column's values in all the files, in header order."""
     columns = _cells(files).groupBy("column_name").agg(F.min("position"), F.max("width"))
-    found = collect_settings(columns, MAX_COLUMNS, "different columns in the files")
-    in_order = sorted(found, key=lambda column: (column[1], column[0]))
+    in_order = sorted(columns.collect(), key=lambda column: (column[1], column[0]))
     return {name: TYPES[width or 0] for name, _, width in in_order}
 
 
@@ -60,8 +58,10 @@ def profile_columns(files: DelimitedFiles) -> DataFrame:
 
 def convert(value: Column, have: str, want: str) -> Column:
     """A value of one of the ``TYPES`` in another, or null where it doesn't fit."""
+    if have == want:
+        return value
     if have == "string":
-        return {"bigint": to_long(value), "double": to_double(value), "string": value}[want]
+        return {"bigint": to_long, "double": to_double}[want](value)
     if (have, want) == ("double", "bigint"):
         return F.when(value % 1 == 0, value.try_cast(want))
     return value.cast(want)
@@ -77,7 +77,7 @@ def _cells(files: DelimitedFiles) -> DataFrame:
     )
     return (
         files.records()
-        .select("*", F.posexplode("header").alias("index", "column_name"))
-        .withColumn("value", F.get("values", F.col("index")))
+        .select("*", F.posexplode(F.arrays_zip("header", "values")).alias("index", "cell"))
+        .withColumns({"column_name": F.col("cell.header"), "value": F.col("cell.values")})
         .withColumns({"position": F.col("index") + 1, "width": width})
     )

@@ -12,7 +12,7 @@ from celeiro.functions.names import choose, column_names, quoted
 from celeiro.operators.relational import union_all
 from celeiro.plans.crops.inference import TYPES, convert, infer_types
 from celeiro.runtime import concurrently
-from celeiro.sources.delimited import DelimitedFiles, read_deliveries
+from celeiro.sources.delimited import DelimitedFiles, stage_deliveries
 from celeiro.warehouse import Table, Warehouse
 
 CROP_SOURCES = ("crop_grain", "crop_cane")
@@ -45,7 +45,7 @@ def load_crop_files(
     type is widened only when a new value wouldn't fit it. Values are never dropped to fit.
     """
     sources = choose(datasets, CROP_SOURCES, "dataset")
-    files = read_deliveries(deliveries.where(F.col("source_name").isin(sources)))
+    files = stage_deliveries(deliveries.where(F.col("source_name").isin(sources)))
     count = F.col("record_count")
     status = F.when(count.isNull(), "unreadable").when(count == 0, "empty").otherwise("readable")
     report = warehouse.table("reports", "crop_files").append(

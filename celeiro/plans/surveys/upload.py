@@ -15,7 +15,7 @@ from celeiro.sources.delimited import (
     DEFAULT_ENCODING,
     DEFAULT_SEPARATOR,
     DelimitedFiles,
-    read_deliveries,
+    stage_deliveries,
 )
 from celeiro.warehouse import Table, Warehouse, Write, new_load_id, write_all
 
@@ -111,7 +111,7 @@ def upload_deliveries(
     can leave rows behind, so the whole series takes one write.
     """
     tables = {s: create_raw_table(warehouse, s) for s in choose(sources, SURVEYS, "survey")}
-    files = read_deliveries(deliveries.where(F.col("source_name").isin(*tables)))
+    files = stage_deliveries(deliveries.where(F.col("source_name").isin(*tables)))
     checked = check_structure(files.summary, tables)
     receipt = F.array(F.unix_micros("received_at"), "file_id")
     last_resets = {}

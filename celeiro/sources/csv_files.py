@@ -5,27 +5,44 @@ whether it starts inside quotes. Here every split is read in parallel into block
 block notes how it would end if it began outside quotes and if it began inside; those two flags per
 block settle where every block really begins, and the few records that straddle two are rejoined.
 
+Lines are joined into blocks by the task that reads them, and only the straddling ends of records
+are shuffled. A file whose last quote stays open is never rejoined, so a stray quote doesn't pull
+the rest of it into one task. A closed record of any length is read, or else fails the job.
+
 A last line without LF is read as if it had one, so a file cut off within a CRLF loses that CR.
-A quote that stays open for more than ``MAX_RECORD_LENGTH`` counts as never closed, so a stray one
-makes its file unreadable instead of pulling the rest of the file into one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import count, pairwise
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from celeiro.functions.names import choose
-from celeiro.functions.text import ENCODINGS, decode
+from celeiro.functions.text import codec_name, decode_as
+from celeiro.operators.relational import union_all, with_columns_once
 from celeiro.runtime import materialize
 from celeiro.sources import delimited
 from celeiro.sources.delimited import DEFAULT_ENCODING, DEFAULT_SEPARATOR, DelimitedFiles
 
-MAX_RECORD_LENGTH = 1 << 28
-_BLOCKS_PER_ROW_GROUP = 32
+_BLOCK = ["file_name", "block"]
+
+
+class NumberedRecords(NamedTuple):
+    """Files of which no record is taken for a header.
+
+    ``files`` has each ``file_name`` with its ``record_count`` and the ``width`` of its widest
+    record, both null if it can't be decoded, leaves a quote open or has no record. ``records`` has
+    the others' ``file_name``, ``record_no`` from 1, and ``values``.
+    """
+
+    files: DataFrame
+    records: DataFrame
 
 
 def read_csv_files(
@@ -35,46 +52,59 @@ def read_csv_files(
     encoding: str = DEFAULT_ENCODING,
     block_lines: int = delimited.BLOCK_LINES,
 ) -> DelimitedFiles:
-    """Read files, folders or globs. Each file has a ``file_name``, and its hash as ``file_id``."""
-    choose([encoding.lower()], ENCODINGS, "encoding")
-    if len(separator) != 1 or separator in '"\r\n':
-        raise ValueError(f"can't use {separator!r} as a separator")
-    lines = spark.read.text([paths] if isinstance(paths, str) else list(paths), lineSep="\n")
-    sep, text = F.lit(separator), F.col("text")
-    blocks = _rejoin_records(_read_blocks(lines, sep, encoding, block_lines))
-
-    headers = materialize(
-        blocks.select("file_name", "block", delimited.first_record(text, sep).alias("record"))
-        .groupBy("file_name")
-        .agg(F.min(F.when(F.col("record").isNotNull(), F.struct("block", "record"))).alias("first"))
-        .select(
-            "file_name",
-            F.col("first.block").alias("header_block"),
-            delimited.split_fields(F.col("first.record"), sep).alias("header"),
-        )
-    )
-    records = delimited.split_records(text, sep, F.col("block") == F.col("header_block"))
-    is_sound = delimited.holds_whole_records(text, sep, F.array_size("header")).eqNullSafe(True)
+    """Read files, folders or globs. Each file has a ``file_name``, and its hash as ``file_id``.
+
+    Any standard encoding will do. In those where a line feed isn't the byte 0A, such as UTF-16, a
+    file can't be split and is read by one task.
+    """
+    listed, blocks = _read_records(spark, paths, separator, encoding, block_lines)
+    sep, records = F.lit(separator), F.col("records")
+    first = F.when(F.size(records) > 0, F.struct("block", F.get(records, 0).alias("record")))
     readable = materialize(
-        blocks.join(headers, "file_name")
-        .groupBy(*headers.columns)
-        .agg(F.bool_and(is_sound).alias("sound"), F.sum(F.size(records)).alias("record_count"))
-        .where("sound")
+        _describe_files(blocks, F.min(first).alias("first"))
+        .withColumn("header", delimited.split_fields(F.col("first.record"), sep))
+        .where(F.col("width") <= F.size("header"))
+        .withColumn("record_count", F.col("record_count") - 1)
     )
-
-    # An empty file has no lines, so only the listing knows of it.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(lines.inputFiles(), pa.string())}))
+    has_header = F.col("block") == F.col("first.block")
+    data = F.when(has_header, delimited.after_first(records)).otherwise(records)
     about = [F.xxhash64("file_name").alias("file_id"), "file_name", "header"]
     return DelimitedFiles(
-        listed.select(_file_name(F.col("path")))
-        .join(readable, "file_name", "left")
-        .select(*about, "record_count"),
+        listed.join(readable, "file_name", "left").select(*about, "record_count"),
         blocks.join(readable, "file_name").select(
-            *about, sep.alias("separator"), records.alias("records")
+            *about, sep.alias("separator"), data.alias("records")
         ),
     )
 
 
+def read_numbered_records(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    separator: str = DEFAULT_SEPARATOR,
+    encoding: str = DEFAULT_ENCODING,
+    block_lines: int = delimited.BLOCK_LINES,
+) -> NumberedRecords:
+    """Read files like ``read_csv_files``, but keep all records and their order.
+
+    A record's number follows from the counts of the blocks before its own.
+    """
+    listed, blocks = _read_records(spark, paths, separator, encoding, block_lines)
+    sizes = materialize(blocks.drop("records"))
+    files = materialize(_describe_files(sizes))
+    so_far = F.sum("n_records").over(Window.partitionBy("file_name").orderBy("block"))
+    offsets = sizes.join(files, "file_name", "left_semi")
+    offsets = materialize(offsets.select(*_BLOCK, (so_far - F.col("n_records")).alias("before")))
+    records = blocks.join(offsets, _BLOCK).select(
+        "file_name", "before", F.posexplode_outer("records").alias("place", "record")
+    )
+    numbered = records.where("record IS NOT NULL").select(
+        "file_name",
+        (F.col("before") + F.col("place") + 1).alias("record_no"),
+        delimited.split_values(F.col("record"), F.lit(separator)).alias("values"),
+    )
+    return NumberedRecords(listed.join(files, "file_name", "left"), numbered)
+
+
 def write_csv(
     rows: DataFrame,
     folder: str,
@@ -83,9 +113,10 @@ def write_csv(
     separator: str = DEFAULT_SEPARATOR,
     encoding: str = "UTF-8",
     partition_by: Sequence[str] = (),
+    records_per_file: int | None = None,
 ) -> None:
     """Write CSV files into a new folder, with doubled quotes and without trimming any value."""
-    rows.write.partitionBy(*partition_by).csv(
+    rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", records_per_file or 0).csv(
         folder,
         header=header,
         sep=separator,
@@ -96,68 +127,113 @@ def write_csv(
     )
 
 
-def _read_blocks(lines: DataFrame, sep: Column, encoding: str, block_lines: int) -> DataFrame:
-    """Decoded runs of consecutive lines, with what each does to an open or a closed quote."""
-    numbered = lines.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        F.concat("value", F.lit("\n")).alias("text"),
-    )
-    run = F.expr(f"line div {block_lines}").alias("run")
-    blocks = (
-        numbered.groupBy("path", "split", run)
-        .agg(_concat_in_order("line", F.col("text")).cast("binary").alias("content"))
-        .select(
-            _file_name(F.col("path")),
-            F.format_string("%020d-%020d", "split", "run").alias("block"),
-            decode(F.col("content"), F.lit(encoding)).alias("text"),
-        )
+def _read_records(
+    spark: SparkSession, paths: str | Sequence[str], separator: str, encoding: str, block_lines: int
+) -> tuple[DataFrame, DataFrame]:
+    """Every ``file_name``, and blocks of whole ``records`` with count, width and soundness."""
+    if len(separator) != 1 or separator in '"\r\n':
+        raise ValueError(f"can't use {separator!r} as a separator")
+    paths, sep = [paths] if isinstance(paths, str) else list(paths), F.lit(separator)
+    if b"\n".decode(codec_name(encoding), "ignore") == "\n":
+        source = spark.read.text(paths, lineSep="\n")
+        contents = _join_lines(source, block_lines)
+    else:
+        source = spark.read.format("binaryFile").load(paths)
+        contents = source.selectExpr("_metadata.file_path AS path", "'' AS block", "content")
+    texts = _rejoin_records(_stage_blocks(contents, sep, encoding))
+    blocks = with_columns_once(texts, {"records": delimited.split_records(F.col("text"), sep)})
+    widths = F.transform("records", lambda record: delimited.count_fields(record, sep))
+    measures = {"n_records": F.array_size("records"), "width": F.array_max(widths)}
+
+    # An empty file has no lines, so only the listing knows of it.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(source.inputFiles(), pa.string())}))
+    return listed.select(_file_name(F.col("path"))), blocks.drop("text").withColumns(measures)
+
+
+def _describe_files(blocks: DataFrame, *more: Column) -> DataFrame:
+    """The ``record_count`` and ``width`` of each file that has records, all in sound blocks."""
+    files = blocks.groupBy("file_name").agg(
+        F.bool_and("is_sound").alias("is_sound"),
+        F.sum("n_records").alias("record_count"),
+        F.max("width").alias("width"),
+        *more,
     )
+    return files.where("is_sound AND record_count > 0").drop("is_sound")
+
+
+def _join_lines(lines: DataFrame, block_lines: int) -> DataFrame:
+    """The bytes of runs of a split's lines. The ``block`` names sort in the order of the file."""
+
+    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count()
+        for batch in batches:
+            paths, splits, contents = batch.columns
+            changes = pc.or_(*[pc.not_equal(key[1:], key[:-1]) for key in (paths, splits)])
+            edges = [0, *np.flatnonzero(changes) + 1, len(batch)]
+            starts = [at for low, high in pairwise(edges) for at in range(low, high, block_lines)]
+            runs = pa.ListArray.from_arrays([*starts, len(batch)], contents)
+            names = [
+                f"{split:020}-{next(numbers):020}" for split in splits.take(starts).to_pylist()
+            ]
+            joined = pc.binary_join(runs, pa.scalar(b"", contents.type))
+            yield pa.record_batch({"path": paths.take(starts), "block": names, "content": joined})
+
+    line = F.concat("value", F.lit("\n")).cast("binary").alias("line")
+    located = lines.select("_metadata.file_path", "_metadata.file_block_start", line)
+    return located.mapInArrow(join, "path string, block string, content binary")
+
+
+def _stage_blocks(contents: DataFrame, sep: Column, encoding: str) -> DataFrame:
+    """The decoded blocks, with what each does to an open or a closed quote."""
     text = F.col("text")
     continued = F.concat(F.lit('"'), text)
     return materialize(
-        blocks.select(
-            "*",
+        contents.withColumn("text", decode_as(F.col("content"), encoding)).select(
+            _file_name(F.col("path")),
+            "block",
+            text,
             delimited.ends_inside_quotes(text, sep).alias("opens"),
             delimited.ends_inside_quotes(continued, sep).alias("stays_open"),
             (F.length(delimited.leading_record(continued, sep)) - 1).alias("continuation_length"),
             F.length(text).alias("length"),
         ),
-        rows_per_group=_BLOCKS_PER_ROW_GROUP,
+        delimited.BLOCKS_PER_ROW_GROUP,
     )
 
 
 def _rejoin_records(blocks: DataFrame) -> DataFrame:
-    """Move the text that continues an earlier block's last record to the end of that block."""
-    key = ["file_name", "block"]
-    text, length = F.col("text"), F.coalesce("continuation_length", "length")
+    """Move the text that continues an earlier block's last record to the end of that block.
+
+    A block ``is_sound`` if it could be decoded and, after that, leaves no quote open.
+    """
+    text, moved = F.col("text"), F.col("moved")
     seams = materialize(_blocks_starting_inside_quotes(blocks.drop("text")))
     if seams.isEmpty():
-        return blocks.select(*key, "text")
-    endings = materialize(
-        blocks.join(seams, key)
+        return blocks.select(*_BLOCK, text, F.col("opens").eqNullSafe(False).alias("is_sound"))
+    endings = (
+        blocks.join(seams, _BLOCK)
         .groupBy("file_name", "owner")
-        .agg(_concat_in_order("block", F.left(text, length)))
-        .toDF(*key, "ending")
+        .agg(_concat_in_order("block", F.left(text, moved)))
+        .toDF(*_BLOCK, "ending")
     )
-    own = F.when(F.col("owner").isNull(), text).otherwise(F.substr(text, length + 1))
-    return (
-        blocks.join(seams, key, "left")
-        .join(endings, key, "left")
-        .select(*key, F.concat(own, F.coalesce("ending", F.lit(""))).alias("text"))
+    patches = union_all([seams, endings]).groupBy(*_BLOCK)
+    patches = materialize(patches.agg(F.max(moved).alias("moved"), F.max("ending").alias("ending")))
+    rejoined = F.concat_ws("", F.substr(text, F.coalesce(moved, F.lit(0)) + 1), "ending")
+    is_closed = moved.isNotNull() | F.isnotnull("ending") | ~F.col("opens")
+    return blocks.join(patches, _BLOCK, "left").select(
+        *_BLOCK, rejoined.alias("text"), (text.isNotNull() & is_closed).alias("is_sound")
     )
 
 
 def _blocks_starting_inside_quotes(blocks: DataFrame) -> DataFrame:
-    """Each such ``block``, with the ``owner`` block in which its unfinished record began.
+    """Each such ``block``, the ``owner`` block of its unfinished record, and how much is ``moved``.
 
     A block either keeps the quoting state, flips it, or settles it whatever it was. So the state
     after a block is the last settled one, flipped once for every flipping block since.
     """
     in_order = Window.partitionBy("file_name").orderBy("block")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    record = Window.partitionBy("file_name", "owner")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
     settled = F.last(F.when(opens == stays_open, opens.cast("int") - flips), ignorenulls=True)
     ends_inside = F.pmod(F.coalesce(settled.over(in_order), F.lit(0)) + flips, F.lit(2)) == 1
@@ -167,11 +243,9 @@ def _blocks_starting_inside_quotes(blocks: DataFrame) -> DataFrame:
         blocks.withColumn("flips", F.count_if(opens & ~stays_open).over(in_order))
         .withColumn("ends_inside", ends_inside)
         .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(in_order))
-        .withColumn("owner", owner)
-        .where("starts_inside")
-        .withColumn("continued", F.sum(F.coalesce("continuation_length", "length")).over(record))
-        .where(F.col("continued") <= MAX_RECORD_LENGTH)
-        .select("file_name", "block", "owner")
+        .withColumns({"owner": owner, "left_open": F.last("ends_inside").over(whole_file)})
+        .where("starts_inside AND NOT left_open")
+        .select(*_BLOCK, "owner", F.coalesce("continuation_length", "length").alias("moved"))
     )
 
 

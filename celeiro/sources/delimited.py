@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 from celeiro.functions.names import quoted
 from celeiro.functions.text import decode, drop_byte_order_mark
 from celeiro.operators.relational import with_columns_once
+from celeiro.runtime import materialize
 
 DEFAULT_SEPARATOR = ";"
 DEFAULT_ENCODING = "latin1"
 BLOCK_LINES = 2048
+BLOCKS_PER_ROW_GROUP = 32
 
 # What spreadsheets and statistics packages write for a missing value.
 MISSING_VALUES = (
@@ -100,21 +102,36 @@ def read_deliveries(deliveries: DataFrame) -> DelimitedFiles:
     A null separator or encoding means the default. All other columns describe the file.
     """
     about = [c for c in deliveries.columns if c not in ("file_bytes", "field_sep", "file_encoding")]
-    declared = F.coalesce("field_sep", F.lit(DEFAULT_SEPARATOR))
     encoding = F.coalesce("file_encoding", F.lit(DEFAULT_ENCODING))
     text, separator, names = F.col("text"), F.col("separator"), F.col("names")
     decoded = deliveries.select(
         *about,
-        F.when(declared.rlike(_VALID_SEPARATOR), declared).alias("separator"),
+        declared_separator().alias("separator"),
         decode(drop_byte_order_mark(F.col("file_bytes")), encoding).alias("text"),
     ).withColumn("names", split_fields(first_record(text, separator), separator))
     header = F.when(holds_whole_records(text, separator, F.array_size(names)), names)
-    records = F.when(F.col("header").isNotNull(), split_records(text, separator, F.lit(True)))
+    records = F.when(F.col("header").isNotNull(), after_first(split_records(text, separator)))
     files = with_columns_once(decoded, {"header": header}).select(
         *about, "header", "separator", records.alias("records")
     )
-    record_count = F.array_size("records").cast("bigint").alias("record_count")
-    return DelimitedFiles(files.select(*about, "header", record_count), _in_blocks(files, about))
+    files = files.withColumn("record_count", F.array_size("records").cast("bigint"))
+    return DelimitedFiles(files.select(*about, "header", "record_count"), _in_blocks(files, about))
+
+
+def stage_deliveries(deliveries: DataFrame) -> DelimitedFiles:
+    """``read_deliveries`` for a load that uses the files several times, by ``source_name``.
+
+    Their bytes are scanned, decoded and checked once, and each use reads only its source's blocks.
+    """
+    files = read_deliveries(deliveries)
+    blocks = materialize(files.blocks, BLOCKS_PER_ROW_GROUP, partition_by=["source_name"])
+    return DelimitedFiles(blocks.where("block = 0").select(files.summary.columns), blocks)
+
+
+def declared_separator() -> Column:
+    """A delivery's separator, or null if ``field_sep`` can't serve as one."""
+    declared = F.coalesce("field_sep", F.lit(DEFAULT_SEPARATOR))
+    return F.when(declared.rlike(_VALID_SEPARATOR), declared)
 
 
 def first_record(text: Column, separator: Column) -> Column:
@@ -142,10 +159,28 @@ def holds_whole_records(text: Column, separator: Column, width: Column) -> Colum
     return F.regexp_like(text, pattern)
 
 
-def split_records(text: Column, separator: Column, skip_first: Column) -> Column:
-    """The text's records as an array, without the first one where ``skip_first`` holds."""
-    records = F.regexp_extract_all(text, _pattern(_RECORD, separator), 0)
-    return F.filter(records, lambda _, index: (index > 0) | ~skip_first)
+def split_records(text: Column, separator: Column) -> Column:
+    """The text's records as an array."""
+    return F.regexp_extract_all(text, _pattern(_RECORD, separator), 0)
+
+
+def after_first(records: Column) -> Column:
+    """An array of records without the header."""
+    return F.filter(records, lambda _, index: index > 0)
+
+
+def count_fields(record: Column, separator: Column) -> Column:
+    """How many fields a record has, without splitting it."""
+    emptied = F.regexp_replace(record, _pattern(_QUOTE, separator), F.lit(""))
+    bare = F.when(record.contains('"'), emptied).otherwise(record)
+    separator_bytes = F.octet_length(bare) - F.octet_length(F.replace(bare, separator))
+    return (separator_bytes / F.octet_length(separator)).cast("int") + 1
+
+
+def split_values(record: Column, separator: Column) -> Column:
+    """A record's fields, with null for the ``MISSING_VALUES``."""
+    fields = split_fields(record, separator)
+    return F.transform(fields, lambda field: F.when(~field.isin(*MISSING_VALUES), field))
 
 
 def split_fields(record: Column, separator: Column) -> Column:
@@ -160,16 +195,13 @@ def _in_blocks(files: DataFrame, about: list[str]) -> DataFrame:
     """Deal each file's records out in blocks, so that many tasks share the work on a large one."""
     starts = F.sequence(F.lit(1), F.greatest(F.array_size("records"), F.lit(1)), F.lit(BLOCK_LINES))
     blocks = F.transform(starts, lambda start: F.slice("records", start, BLOCK_LINES))
-    return (
-        files.select(*about, "header", "separator", F.posexplode(blocks).alias("block", "records"))
-        .repartition(*about, "block")
-        .drop("block")
-    )
+    described = [*about, "header", "record_count", "separator"]
+    cut = files.select(*described, F.posexplode_outer(blocks).alias("block", "records"))
+    return cut.repartition(*about, "block")
 
 
 def _explode_records(blocks: DataFrame) -> DataFrame:
-    fields = split_fields(F.col("record"), F.col("separator"))
-    values = F.transform(fields, lambda field: F.when(~field.isin(*MISSING_VALUES), field))
+    values = split_values(F.col("record"), F.col("separator"))
     # An inner explode would make Catalyst compute the array twice more, to test it for emptiness.
     records = blocks.withColumn("record", F.explode_outer("records")).where("record IS NOT NULL")
     return records.withColumn("values", values).drop("records", "record", "separator")

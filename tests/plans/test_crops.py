@@ -45,6 +45,18 @@ def test_awkward_headers_lose_no_column(warehouse, load):
     assert rows_of(stored(warehouse)) == [(1, 2, 3, 4, 5, 6, 7, 8)]
 
 
+def test_a_very_wide_file_loads_beside_the_others(warehouse, load):
+    names = [f"c{n}" for n in range(1001)]
+    load(b"a\n1", f"{';'.join(names)}\n{';'.join(names)}".encode())
+    assert rows_of(stored(warehouse), "a", *names) == [(None, *names), (1, *[None] * 1001)]
+
+
+def test_a_load_is_not_repeated_after_a_later_one_widened_a_type(warehouse, load):
+    for load_id, content in [("mon", b"a\n1"), ("tue", b"a\n1.5"), ("mon", b"a\n1")]:
+        load(content, load_id=load_id)
+    assert rows_of(stored(warehouse)) == [(1.0,), (1.5,)]
+
+
 def test_reset_needs_every_file_and_keeps_the_definition(warehouse, load):
     assert load(b"a;b\n1.5;x", reset=True).written == ["crop_grain"]
     assert load(b"a\n2", b'a\n"', reset=True).written == load(reset=True).written == []

@@ -4,9 +4,9 @@ import random
 
 import pytest
 
-from celeiro.sources.csv_files import read_csv_files, write_csv
+from celeiro.sources.csv_files import read_csv_files, read_numbered_records, write_csv
 from celeiro.sources.delimited import BLOCK_LINES, MISSING_VALUES, read_deliveries
-from tests.builders import deliveries, frame
+from tests.builders import deliveries, frame, plans_of_writes
 from tests.comparison import in_order, rows_of
 
 
@@ -98,12 +98,37 @@ def test_one_large_file_is_read_by_many_tasks(spark, settings, tmp_path):
     assert rows_of(files.select({c: c for c in ["n", "remark"]})) == sorted(remarks)
 
 
-def test_a_runaway_quote_is_not_rejoined(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("celeiro.sources.csv_files.MAX_RECORD_LENGTH", 50)
-    for lines in (10, 99):
-        (tmp_path / f"{lines}.csv").write_text('a\n"' + "x\n" * lines + '"\n')
+def test_a_closed_quote_may_span_any_number_of_blocks_and_an_open_one_is_refused(spark, tmp_path):
+    (tmp_path / "closed.csv").write_text('a\n"' + "x\n" * 5000 + '"\nb')
+    (tmp_path / "open.csv").write_text('a\n"y\n\n\n\n\n"\n"' + "x\n" * 5000)
     files = read_csv_files(spark, str(tmp_path), block_lines=4)
-    assert [count for _, count in rows_of(files.summary, "file_name", "record_count")] == [1, None]
+    assert [count for _, count in rows_of(files.summary, "file_name", "record_count")] == [2, None]
+    assert rows_of(files.records(), "values") == [(["b"],), (["x\n" * 5000],)]
+
+
+def test_lines_become_blocks_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("a;b\n1;2\n")
+    with plans_of_writes() as plans:
+        read_csv_files(spark, str(tmp_path)).records().write.parquet(str(tmp_path / "out"))
+    (reading,) = [plan for plan in plans if "FileScan text" in plan]
+    assert "Exchange" not in reading and "hashpartitioning" not in plans[-1]
+
+
+@pytest.mark.parametrize("encoding", ["cp850", "utf-16", "utf-32", "mac-roman"])
+def test_stored_files_in_other_encodings(spark, tmp_path, encoding):
+    (tmp_path / "file.csv").write_text('REGIÃO\n"São\nJoão"\n', encoding=encoding)
+    files = read_csv_files(spark, str(tmp_path), encoding=encoding)
+    assert rows_of(files.select({"region": "REGIÃO"})) == [("São\nJoão",)]
+
+
+def test_records_are_numbered_across_splits_and_quoted_breaks(spark, settings, tmp_path):
+    settings("spark.sql.files.maxPartitionBytes", "300")
+    (tmp_path / "file.csv").write_text("".join(f'{n};"a\n\nb"\n\n' for n in range(1, 201)))
+    files, records = read_numbered_records(spark, str(tmp_path), block_lines=7)
+    assert rows_of(files, "record_count", "width") == [(200, 2)]
+    assert rows_of(records, "record_no", "values") == [
+        (n, [str(n), "a\n\nb"]) for n in range(1, 201)
+    ]
 
 
 def test_a_large_delivery_is_dealt_out_in_blocks(spark):
