@@ -27,6 +27,7 @@ from celeiro.plans.livestock.load import LivestockLoader
 from celeiro.plans.livestock.spec import DATASETS
 from celeiro.plans.refresh.jobs import JOBS, refresh
 from celeiro.plans.service.feeds import LiveFeed, RecordedFeed
+from celeiro.plans.sheets.files import load_sheet_files
 from celeiro.plans.surveys.facts import load_uploaded_facts
 from celeiro.plans.surveys.spec import SURVEYS, survey_dimensions
 from celeiro.plans.surveys.upload import upload_csv
@@ -121,6 +122,14 @@ def _livestock(spark: SparkSession, options: argparse.Namespace) -> int:
     return DONE if progress.where("failed + pending > 0").isEmpty() else INCOMPLETE
 
 
+def _sheets(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load a folder of titled CSV exports as ordered lines."""
+    report = load_sheet_files(
+        _warehouse(spark, options), options.folder, options.sep, options.encoding
+    )
+    return _summarize(report, failures=["unnamed", "unreadable", "headerless", "too_wide"])
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run every load. Repeat the command with the same run id to resume after a stop."""
     counts = refresh(_warehouse(spark, options), options.inputs, options.run_id, options.jobs)
@@ -229,6 +238,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--datasets", nargs="+", choices=DATASETS)
     option("--years", help="such as 2000,2007:2020; default: the latest published year")
 
+    option = command("sheets", _sheets, stored)
+    option("folder", help="files named <sheet id>.csv")
+    option("--sep", default=DEFAULT_SEPARATOR, help="default: %(default)s")
+    option("--encoding", default="utf-8", help="default: %(default)s")
+
     option = command("refresh", _refresh, stored, inputs)
     option("--run-id", required=True)
     option("--jobs", nargs="+", choices=JOBS)

@@ -14,7 +14,6 @@ CELLS = ["c1", "c2", "c3", "c4", "c5", "c6"]
 HEADER_LINE = 2
 # Exports leave the heading above the figures empty.
 VALUE_HEADING = "Value"
-LINES_PER_FILE = 1_000_000
 
 
 def fill_merged_cells(sheets: DataFrame) -> DataFrame:
@@ -41,9 +40,11 @@ def read_observations(sheets: DataFrame, glossary: DataFrame) -> DataFrame:
     """One typed, English row per figure or marker in the sheets, standing on its own.
 
     Only the describing cells are filled down. An empty figure must not inherit the one above it,
-    and a line without one, such as a footnote, is no observation.
+    and a line without one is no observation. A footnote, which has only a first cell, is removed
+    before the filling, so that it doesn't pass for the code of the lines below it.
     """
-    filled = forward_fill(_data_lines(sheets), ["sheet_id"], "line_no", CELLS[:-1])
+    lines = _data_lines(sheets).where(F.coalesce(*CELLS[1:]).isNotNull())
+    filled = forward_fill(lines, ["sheet_id"], "line_no", CELLS[:-1])
     observations = filled.where(F.col("c6").isNotNull()).select(
         "sheet_id",
         "line_no",
@@ -57,22 +58,20 @@ def read_observations(sheets: DataFrame, glossary: DataFrame) -> DataFrame:
     return translate_values(observations, glossary, ["type_name", "variable"])
 
 
-def write_sheets(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
+def write_sheets(lines: DataFrame, folder: str) -> None:
     """Write translated sheets as CSV, each under ``sheet=<id>_EN`` with its header and in order.
 
-    A sheet beyond ``lines_per_file`` continues in ``sheet=<id>_part2_EN`` and so on, with the
-    header repeated, so that a very long sheet is written by many tasks.
+    A long sheet is written by many tasks. The names of its files sort in the order of its lines,
+    and only the first file has the header.
     """
-    part = F.expr(f"line_no div {lines_per_file} + 1")
-    continued = F.when(part > 1, F.concat(F.lit("part"), part))
-    named = lines.withColumn("sheet", F.concat_ws("_", "sheet_id", continued, F.lit("EN")))
+    named = lines.withColumn("sheet", F.concat_ws("_", "sheet_id", F.lit("EN")))
     headers = named.select("sheet", F.lit(HEADER_LINE), "names").distinct()
     # Many short sheets are few bytes but many files, so the tasks must not be merged by size.
     writers = lines.sparkSession.sparkContext.defaultParallelism
     in_order = (
         named.select("sheet", "line_no", "cells")
         .union(headers)
-        .repartition(writers, "sheet")
+        .repartitionByRange(writers, "sheet", "line_no")
         .sortWithinPartitions("sheet", "line_no")
         .select("sheet", *[F.col("cells")[i].alias(cell) for i, cell in enumerate(CELLS)])
     )

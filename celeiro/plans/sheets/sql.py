@@ -36,11 +36,16 @@ FROM sheet_rows l JOIN named USING (sheet_id)
 WHERE sheet_kind = 'export' AND line_no > 2
 """
 
-FILLED_LINES = f"""
-SELECT sheet_id, line_no, {", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in _CELLS)}
-FROM sheet_rows WHERE sheet_kind = 'export' AND line_no > 2
-WINDOW w AS (PARTITION BY sheet_id ORDER BY line_no)
-"""
+
+def _filled(condition: str) -> str:
+    cells = ", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in _CELLS)
+    return f"""
+        SELECT sheet_id, line_no, {cells}
+        FROM (FROM sheet_rows WHERE sheet_kind = 'export' AND line_no > 2 AND {condition})
+        WINDOW w AS (PARTITION BY sheet_id ORDER BY line_no)"""
+
+
+FILLED_LINES = _filled("true")
 
 OBSERVATIONS = f"""
 WITH {TERMS}
@@ -48,7 +53,8 @@ SELECT sheet_id, line_no, f.c1 AS code, {integer("f.c3")} AS year,
     coalesce(t.english, trim(f.c4, ' ')) AS type_name,
     coalesce(v.english, trim(f.c5, ' ')) AS variable,
     {number("s.c6")} AS value, if(s.c6 IN {MARKER_LIST}, s.c6, NULL) AS marker
-FROM ({FILLED_LINES}) f JOIN sheet_rows s USING (sheet_id, line_no)
+FROM ({_filled("coalesce(c2, c3, c4, c5, c6) IS NOT NULL")}) f
+JOIN sheet_rows s USING (sheet_id, line_no)
 LEFT JOIN terms t ON t.term = trim(f.c4, ' ')
 LEFT JOIN terms v ON v.term = trim(f.c5, ' ')
 WHERE s.c6 IS NOT NULL

@@ -1,7 +1,8 @@
 import csv
 import random
 
-from celeiro.plans.sheets.exports import translate_sheets, write_sheets
+from celeiro.plans.sheets.exports import read_observations, translate_sheets, write_sheets
+from celeiro.plans.sheets.files import load_sheet_files, sheet_table, titled_lines
 from celeiro.plans.sheets.units import MONEY_VARIABLE, derive_units
 from tests.builders import frame, glossary
 from tests.comparison import rows_of
@@ -19,20 +20,62 @@ def test_sheets_are_written_in_order_under_their_own_headers(spark, tmp_path):
     lines = [(sheet, 1, "export", "title") for sheet in (1, 2, 3)]
     lines += [(1, 2, "export", "Ano", "Bovinos por Ano"), (2, 2, "export", "Bovino")]
     lines += [(1, n, "export", str(n), "Bovino", ' a;"b" ', "..") for n in range(3, 250)]
-    lines += [(2, 3, "export"), (3, 3, "export", "no header")]
+    lines += [(2, 2_000_000, "export"), (3, 3, "export", "no header")]
     random.Random(9).shuffle(lines)
     terms = glossary(spark, ("Ano", "Year"), ("Bovino", "Bovine"), ("Bovinos", "Cattle"))
     translated = translate_sheets(frame(spark, "sheet_rows", lines), terms)
-    write_sheets(translated, str(tmp_path / "out"), lines_per_file=200)
+    write_sheets(translated, str(tmp_path / "out"))
 
-    written = {
-        path.parent.name: list(csv.reader(path.read_text().splitlines(), delimiter=";"))
-        for path in tmp_path.glob("out/*/*.csv")
-    }
+    written = {}
+    for path in sorted(tmp_path.glob("out/*/*.csv")):
+        records = csv.reader(path.read_text().splitlines(), delimiter=";")
+        written.setdefault(path.parent.name, []).extend(records)
     header = ["Year", "Cattle por Year", "", "", "", "Value"]
-    data = [[str(n), "Bovine", ' a;"b" ', "0", "", ""] for n in range(250)]
+    data = [[str(n), "Bovine", ' a;"b" ', "0", "", ""] for n in range(3, 250)]
     assert written == {
-        "sheet=1_EN": [header, *data[3:200]],
-        "sheet=1_part2_EN": [header, *data[200:]],
+        "sheet=1_EN": [header, *data],
         "sheet=2_EN": [["Bovine", "", "", "", "", "Value"], [""] * 6],
     }
+    assert len(list(tmp_path.glob("out/sheet=1_EN/*.csv"))) > 1
+
+
+def test_a_footnote_in_mid_sheet_is_not_filled_down(spark):
+    lines = [
+        (1, 3, "export", "11", "Town", "2020", " Bovino", "Head", "1,5"),
+        (1, 4, "export", "Fonte: note"),
+        (1, 5, "export", None, None, "2021", None, None, None),
+        (1, 6, "export", None, None, None, "Ovino", None, "X"),
+    ]
+    observed = read_observations(
+        frame(spark, "sheet_rows", lines), glossary(spark, ("Bovino", "Bovine"))
+    )
+    assert rows_of(observed) == [
+        (1, 3, "11", 2020, "Bovine", "Head", 1.5, None),
+        (1, 6, "11", 2021, "Ovino", "Head", None, "X"),
+    ]
+
+
+def test_titled_files_become_lines_that_can_be_translated(spark, warehouse, tmp_path):
+    # All files but the first are broken on purpose.
+    contents = {
+        "1": '"A, title"\nAno,,Tipo\n\n2020,"two\nlines",NA\n,,\n',
+        "2": "only a title\n",
+        "3": 'title\na,b\n"open',
+        "4": "title\na\n1,2\n",
+        "5": "title\na,b,c,d,e,f,g\n",
+        "6": "",
+        "notes": "title\na\n1\n",
+    }
+    (tmp_path / "in").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "in" / f"{name}.csv").write_text(content)
+    report = load_sheet_files(warehouse, str(tmp_path / "in"), separator=",")
+    statuses = " ".join(status for _, status in rows_of(report, "file_name", "status"))
+    assert statuses == "loaded headerless unreadable unreadable too_wide unreadable unnamed"
+
+    sheets, names = sheet_table(warehouse).read(), ["Ano", None, "Tipo", None, None, None]
+    assert rows_of(titled_lines(sheets)) == [
+        (1, 3, "A, title", names, ["2020", "two\nlines", None, None, None, None]),
+        (1, 4, "A, title", names, [None] * 6),
+    ]
+    assert translate_sheets(sheets, glossary(spark, ("Ano", "Year"))).first().names[0] == "Year"
