@@ -19,6 +19,10 @@ from celeiro.operators.translation import translate_values
 
 CODES = ["d1c", "d2c", "d3c", "d4c", "d5c", "d6c", "d7c"]
 CELL = ["dataset", "nc", *CODES]
+CATEGORIES = CODES[3:]
+NAMES = ["nn", "mc", "mn", "d1n", "d2n", "d3n", "d4n", "d5n", "d6n", "d7n"]
+# The names that decide which row of a cell gives its ``d4n``.
+NAMES_TO_CATEGORY = NAMES[: NAMES.index("d4n") + 1]
 
 MUNICIPALITY_LEVEL = "6"
 MICRO_REGION_LEVEL = "9"
@@ -40,7 +44,7 @@ def current_cells(cells: DataFrame, names: Sequence[str] = ()) -> DataFrame:
 
 def planted_area(cells: DataFrame) -> DataFrame:
     """The official ``planted_ha``, where positive, per ``safra``, ``cod_ibge`` and ``cultura``."""
-    names = ["nn", "mc", "mn", "d1n", "d2n", "d3n", "d4n"]
+    current = current_cells(_crop_cells(cells, PLANTED_AREA), NAMES_TO_CATEGORY)
     typed = {
         "safra": to_int("d2c"),
         "cod_ibge": to_int("d1c"),
@@ -48,7 +52,7 @@ def planted_area(cells: DataFrame) -> DataFrame:
         "planted_ha": to_number("v"),
     }
     return (
-        with_columns_once(current_cells(_crop_cells(cells, PLANTED_AREA), names), typed)
+        with_columns_once(current, typed)
         .where(F.col("planted_ha") > 0)
         .dropna(subset=list(typed))
         .groupBy("safra", "cod_ibge", "cultura")

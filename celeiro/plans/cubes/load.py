@@ -5,25 +5,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.functions.documents import has_no_nulls, parse_array
-from celeiro.functions.names import choose, column_names, table_name
+from celeiro.functions.names import table_name
 from celeiro.functions.text import fill_template
 from celeiro.operators.periods import check_period, select_periods
-from celeiro.operators.relational import collect_settings
+from celeiro.operators.relational import with_columns_once
+from celeiro.plans.cubes.catalog import classifications, dataset_names, select_entries
+from celeiro.plans.cubes.cells import MUNICIPALITY_LEVEL, NAMES, current_cells
+from celeiro.plans.cubes.selection import select_catalogued
 from celeiro.plans.territory.register import registered_codes
+from celeiro.runtime import materialize
 from celeiro.sources.service import Retry, Service
 from celeiro.warehouse import Table, Warehouse, Write, new_load_id, write_all
 
 CUBE_RETRY = Retry(attempts=5, pause_seconds=60)
 CUBE_URL = (
-    "https://stats.invalid/t/{table_code}/n6/{cd_mun}/v/{variable_list}"
-    "/p/{period}/c{classification}/{category_list}"
+    "https://stats.invalid/t/{table_code}/n6/{cd_mun}/v/{variable_list}/p/{period}{breakdown}"
 )
-MAX_DATASETS = 1000
-MAX_FIELDS = 1000
+# The register meets the catalog in so many blocks, so that neither has to be small.
+_REGISTER_BLOCKS = 64
 
 # The service's field names, and the columns in which they are stored.
 FIELD_COLUMNS = {
@@ -47,6 +50,7 @@ FIELD_COLUMNS = {
     "D7C": "cd_gender",
     "D7N": "nm_gender",
 }
+_REPORT_COLUMNS = ["dataset", "cd_mun", "status", "attempts", "http_status", "record_count"]
 
 
 class CubeLoad(NamedTuple):
@@ -62,26 +66,30 @@ def cube_table(warehouse: Warehouse, dataset: str) -> Table:
     return warehouse.table("rawdata", table_name(f"rawdata_{dataset}"))
 
 
-def catalog_entries(catalog: DataFrame, datasets: Sequence[str] | None = None) -> list[Row]:
-    """The named entries of the catalog, or all of them. An unknown name is an error."""
-    entries = {e["dataset"]: e for e in collect_settings(catalog, MAX_DATASETS, "catalog entries")}
-    return [entries[name] for name in choose(datasets, sorted(entries), "dataset")]
+def request_report(warehouse: Warehouse) -> Table:
+    """What became of each request of every load."""
+    return warehouse.table("reports", "cube_requests")
 
 
 def build_requests(
-    entries: Sequence[Row], register: DataFrame, period: str, url_template: str = CUBE_URL
+    entries: DataFrame, register: DataFrame, period: str, url_template: str = CUBE_URL
 ) -> DataFrame:
     """One request per catalog entry and registered code, with its ``url`` and ``target_table``.
 
-    The template may name ``{period}``, ``{cd_mun}`` and any column of the catalog.
+    The template may name ``{period}``, ``{cd_mun}``, any column of the catalog, and
+    ``{breakdown}``, which is ``/c<classification>/<categories>`` for each classification.
     """
     check_period(period)
-    fields = ["dataset", "table_code", "variable_list", "classification", "category_list"]
-    catalog = F.array(*[F.struct(*[F.lit(entry[f]) for f in fields]) for entry in entries])
-    entry_type = ", ".join(f"{field}: string" for field in fields)
+    steps = F.transform(
+        classifications(entries),
+        lambda by: F.concat(F.lit("/c"), by["classification"], F.lit("/"), by["category_list"]),
+    )
+    entries = entries.withColumn("breakdown", F.concat_ws("", steps))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(_REGISTER_BLOCKS - 1)))
     return (
         registered_codes(register)
-        .select("cd_mun", F.inline(catalog.cast(f"array<struct<{entry_type}>>")))
+        .withColumn("block", F.pmod(F.hash("cd_mun"), F.lit(_REGISTER_BLOCKS)))
+        .join(entries.withColumn("block", every_block), "block")
         .select(
             "dataset",
             "cd_mun",
@@ -112,80 +120,124 @@ def load_cubes(
     Failed, malformed and empty requests are reported and don't stop the others. With ``reset``, a
     table is replaced only if every one of its requests was answered, and otherwise keeps its rows.
     ``debug`` asks for a single municipality. Without ``create``, a missing namespace is an error.
+
+    Fields that ``FIELD_COLUMNS`` doesn't know are stored under their own names in the map
+    ``other_fields``, however many there are. Each body is parsed once for all tables and the
+    report.
     """
-    entries = catalog_entries(catalog, datasets)
-    tables = {entry["dataset"]: cube_table(warehouse, entry["dataset"]) for entry in entries}
+    entries = select_entries(catalog, datasets)
+    names = dataset_names(entries)
+    if unknown := sorted(set(datasets or ()) - set(names)):
+        raise ValueError(f"unknown dataset: {', '.join(unknown)}")
     if not create and not warehouse.has_namespace("rawdata"):
         raise LookupError("the rawdata namespace doesn't exist yet; load with create")
     if debug:
         register = register.agg(F.min("cd_mun").alias("cd_mun"))
     load_id = load_id or new_load_id()
 
-    outcomes = service.fetch(build_requests(entries, register, period, url_template), retry)
-    landed = warehouse.table("landing", "cube_responses").append(outcomes, load_id)
-    report = warehouse.table("reports", "cube_requests").append(describe_outcomes(landed), load_id)
+    requests = build_requests(entries, register, period, url_template)
+    landed = service.land(requests, retry, warehouse.table("landing", "cube_responses"), load_id)
+    staged = _stage_by_dataset(_one_row_per_record(landed))
+    report = staged.where(F.coalesce("record_no", F.lit(0)) == 0).select(*_REPORT_COLUMNS)
+    blocked = report.where(F.col("status").isin("failed", "malformed")).select("dataset").distinct()
+    written = sorted(set(names) - set(dataset_names(blocked))) if reset else names
 
-    new_fields = report.select("dataset", F.explode("new_fields")).distinct()
-    found = collect_settings(new_fields, MAX_FIELDS, "unknown fields in the responses")
-    blocked = _incomplete_datasets(report) if reset else set()
-    mode = "replace" if reset else "append"
-    writes = {}
-    for dataset in sorted(tables.keys() - blocked):
-        fields = [field for owner, field in found if owner == dataset]
-        records = _records(landed.where(F.col("dataset") == dataset), tables[dataset], fields)
-        rows = select_periods(records, [period], year="cd_year", label="load_period")
-        writes[dataset] = Write(tables[dataset], rows.drop("load_period"), mode, add_columns=True)
-    write_all(list(writes.values()), load_id)
-    return CubeLoad(list(tables), list(writes), report)
+    records = staged.where(F.col("record_no").isNotNull())
+    rows = select_periods(records, [period], year="cd_year", series=["dataset"])
+    columns, mode = [*FIELD_COLUMNS.values(), "other_fields"], "replace" if reset else "append"
+    writes = _dataset_writes(warehouse, rows, written, columns, mode)
+    write_all([Write(request_report(warehouse), report, add_columns=True), *writes], load_id)
+    return CubeLoad(names, written, request_report(warehouse).read([load_id]))
+
+
+def load_extracted_cubes(
+    warehouse: Warehouse,
+    cells: DataFrame,
+    catalog: DataFrame,
+    register: DataFrame,
+    *,
+    url_template: str = CUBE_URL,
+    load_id: str | None = None,
+) -> CubeLoad:
+    """Answer the catalog's requests for all years from bulk extracts instead of the service.
+
+    A request gets the current row of each of its municipality's cells that has a listed variable,
+    and a listed category in every classification. Stored rows carry their request's ``url``.
+    Requests without any cell are reported as empty.
+    """
+    municipal = cells.where(F.col("nc") == MUNICIPALITY_LEVEL)
+    current = current_cells(select_catalogued(municipal, catalog), NAMES)
+    answers = current.select("dataset", F.col("d1c").alias("cd_mun"), *_renamed_cells())
+    requests = build_requests(catalog, register, "all", url_template).drop(
+        "ref_year", "target_table"
+    )
+    staged = _stage_by_dataset(requests.join(answers, ["dataset", "cd_mun"], "left"))
+
+    found = F.count("cod_ibge")
+    report = staged.groupBy("dataset", "cd_mun").agg(
+        F.when(found > 0, "answered").otherwise("empty").alias("status"),
+        found.cast("int").alias("record_count"),
+    )
+    names, load_id = dataset_names(catalog), load_id or new_load_id()
+    rows, columns = staged.where(F.isnotnull("cod_ibge")), ["url", *FIELD_COLUMNS.values()]
+    writes = _dataset_writes(warehouse, rows, names, columns, "append")
+    write_all([Write(request_report(warehouse), report, add_columns=True), *writes], load_id)
+    return CubeLoad(names, names, request_report(warehouse).read([load_id]))
 
 
 def describe_outcomes(outcomes: DataFrame) -> DataFrame:
     """Each request as ``answered``, ``empty``, ``malformed`` or ``failed``, with what it holds."""
+    return _parse(outcomes).drop("records")
+
+
+def import_extracts(warehouse: Warehouse, cells: DataFrame, datasets: Sequence[str]) -> None:
+    """Append bulk-extracted rows to their datasets' tables, under the same column names."""
+    staged = _stage_by_dataset(cells.select("dataset", *_renamed_cells()))
+    write_all(_dataset_writes(warehouse, staged, datasets, list(FIELD_COLUMNS.values()), "append"))
+
+
+def _parse(outcomes: DataFrame) -> DataFrame:
+    """The report's columns, and ``records`` if the body is an array of objects."""
+    records = F.col("records")
     status = (
         F.when(F.col("status") != "ok", "failed")
-        .when(F.isnull("records"), "malformed")
-        .when(F.size("records") == 0, "empty")
+        .when(records.isNull(), "malformed")
+        .when(F.size(records) == 0, "empty")
         .otherwise("answered")
     )
-    fields = F.flatten(F.transform("records", F.map_keys))
-    return _parse(outcomes).select(
-        "dataset",
-        "cd_mun",
-        status.alias("status"),
-        "attempts",
-        "http_status",
-        F.array_size("records").alias("record_count"),
-        F.array_except(fields, F.lit(list(FIELD_COLUMNS))).alias("new_fields"),
+    return (
+        with_columns_once(outcomes, {"records": parse_array(F.col("body"), "map<string, string>")})
+        .withColumn("records", F.when(has_no_nulls(records), records))
+        .withColumns({"status": status, "record_count": F.array_size(records)})
+        .select(*_REPORT_COLUMNS, "records")
     )
 
 
-def import_extracts(warehouse: Warehouse, cells: DataFrame, datasets: Sequence[str]) -> None:
-    """Append bulk-extracted rows to their datasets' tables, under the same column names."""
-    renamed = [F.col(field.lower()).alias(column) for field, column in FIELD_COLUMNS.items()]
-    rows = {name: cells.where(F.col("dataset") == name).select(*renamed) for name in datasets}
-    write_all([Write(cube_table(warehouse, name), rows[name]) for name in datasets])
+def _one_row_per_record(outcomes: DataFrame) -> DataFrame:
+    """The report's and the tables' columns. A request without records has a null ``record_no``."""
+    record = F.col("record")
+    others = F.map_filter(record, lambda field, _: ~field.isin(*FIELD_COLUMNS))
+    records = _parse(outcomes).select(
+        "*", F.posexplode_outer("records").alias("record_no", "record")
+    )
+    known = [record[field].alias(column) for field, column in FIELD_COLUMNS.items()]
+    return records.select(*_REPORT_COLUMNS, "record_no", *known, others.alias("other_fields"))
 
 
-def _parse(outcomes: DataFrame) -> DataFrame:
-    """Add ``records``, which is null unless the body is an array of objects."""
-    parsed = parse_array(F.col("body"), "map<string, string>")
-    checked = F.when(has_no_nulls(F.col("records")), F.col("records"))
-    return outcomes.withColumn("records", parsed).withColumn("records", checked)
+def _renamed_cells() -> list[Column]:
+    return [F.col(field.lower()).alias(column) for field, column in FIELD_COLUMNS.items()]
 
 
-def _incomplete_datasets(report: DataFrame) -> set[str]:
-    unanswered = report.where(F.col("status").isin("failed", "malformed")).select("dataset")
-    return {row[0] for row in collect_settings(unanswered.distinct(), MAX_DATASETS, "datasets")}
+def _stage_by_dataset(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into a folder per dataset. Not every name would make a folder's."""
+    return materialize(rows.withColumn("folder", F.xxhash64("dataset")), partition_by=["folder"])
 
 
-def _records(outcomes: DataFrame, table: Table, new_fields: Sequence[str]) -> DataFrame:
-    """One row per record. Fields that ``FIELD_COLUMNS`` doesn't know keep their own names."""
-    existing = table.schema.names if new_fields and table.exists() else []
-    columns = FIELD_COLUMNS | column_names(new_fields, existing, list(FIELD_COLUMNS.values()))
-    record = F.col("record")
-    return (
-        _parse(outcomes)
-        .select(F.explode_outer("records").alias("record"))
-        .where(record.isNotNull())
-        .select(*[record[field].alias(column) for field, column in columns.items()])
-    )
+def _dataset_writes(
+    warehouse: Warehouse, staged: DataFrame, datasets: Sequence[str], columns: list[str], mode: str
+) -> list[Write]:
+    def rows_of(name: str) -> DataFrame:
+        is_own = (F.col("folder") == F.xxhash64(F.lit(name))) & (F.col("dataset") == name)
+        return staged.where(is_own).select(*columns)
+
+    return [Write(cube_table(warehouse, n), rows_of(n), mode, add_columns=True) for n in datasets]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from celeiro.operators.periods import select_periods
 from celeiro.operators.relational import union_all
 from celeiro.plans.cubes import completeness, load, revisions, selection
+from celeiro.plans.cubes.catalog import dataset_names, select_entries, unknown_datasets
 from celeiro.plans.cubes.cells import (
     CODES,
     MUNICIPALITY_LEVEL,
@@ -41,10 +42,10 @@ def catalog_requests(
     url_template: str = load.CUBE_URL,
 ) -> DataFrame:
     """Plan a download: every request that the chosen datasets, or all if none is named, need."""
-    entries = load.catalog_entries(read_table(spark, data_dir, "cube_catalog"))
-    if unknown := set(datasets) - {entry["dataset"] for entry in entries}:
-        logger.warning("the catalog lacks %s", ", ".join(sorted(unknown)))
-    chosen = [entry for entry in entries if not datasets or entry["dataset"] in datasets]
+    catalog = read_table(spark, data_dir, "cube_catalog")
+    if unknown := unknown_datasets(catalog, datasets):
+        logger.warning("the catalog lacks %s", ", ".join(unknown))
+    chosen = select_entries(catalog, datasets)
     register = read_table(spark, data_dir, "municipalities")
     return load.build_requests(chosen, register, period, url_template).drop("ref_year")
 
@@ -70,21 +71,33 @@ def load_logged_cubes(
     )
 
 
+def stored_cubes(warehouse: Warehouse, datasets: Sequence[str], *first_columns: str) -> DataFrame:
+    """The raw tables of these datasets as one, each row with its ``dataset``."""
+    columns = [*first_columns, *load.FIELD_COLUMNS.values()]
+    if not datasets:
+        schema = ", ".join(f"{name} string" for name in ("dataset", *columns))
+        return warehouse.spark.createDataFrame([], schema)
+    return union_all(
+        load.cube_table(warehouse, name).read().select(F.lit(name).alias("dataset"), *columns)
+        for name in datasets
+    )
+
+
 def cube_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the years 2016 to 2022 of every cube into empty raw tables, and return them all."""
     warehouse = Warehouse.scratch(spark)
-    return _stored_cubes(warehouse, load_logged_cubes(warehouse, data_dir).datasets)
+    return stored_cubes(warehouse, load_logged_cubes(warehouse, data_dir).datasets)
 
 
 def cube_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset cube tables that hold the bulk extracts; only a complete download replaces one."""
     warehouse = Warehouse.scratch(spark)
-    entries = load.catalog_entries(read_table(spark, data_dir, "cube_catalog"))
+    datasets = dataset_names(read_table(spark, data_dir, "cube_catalog"))
     municipal = _cells(spark, data_dir).where(F.col("nc") == MUNICIPALITY_LEVEL)
-    load.import_extracts(warehouse, municipal, [entry["dataset"] for entry in entries])
+    load.import_extracts(warehouse, municipal, datasets)
     result = load_logged_cubes(warehouse, data_dir, "all", reset=True)
     reloaded = F.col("dataset").isin(result.written)
-    return _stored_cubes(warehouse, result.datasets).withColumn("reloaded", reloaded)
+    return stored_cubes(warehouse, result.datasets).withColumn("reloaded", reloaded)
 
 
 def cube_request_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +105,7 @@ def cube_request_report(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = catalog_requests(spark, data_dir, datasets=())
     undated = requests.withColumn("ref_year", F.lit(None).cast("int"))
     outcomes = _service(spark, data_dir).fetch(undated, load.CUBE_RETRY)
-    return load.describe_outcomes(outcomes).drop("new_fields")
+    return load.describe_outcomes(outcomes)
 
 
 def filter_territory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,14 +175,3 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _service(spark: SparkSession, data_dir: str) -> LoggedService:
     return LoggedService(read_table(spark, data_dir, "api_responses").where("ref_year IS NULL"))
-
-
-def _stored_cubes(warehouse: Warehouse, datasets: Sequence[str]) -> DataFrame:
-    columns = list(load.FIELD_COLUMNS.values())
-    if not datasets:
-        schema = ", ".join(f"{name} string" for name in ("dataset", *columns))
-        return warehouse.spark.createDataFrame([], schema)
-    return union_all(
-        load.cube_table(warehouse, name).read().select(F.lit(name).alias("dataset"), *columns)
-        for name in datasets
-    )

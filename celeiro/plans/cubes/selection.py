@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.operators.relational import lookup_side
-from celeiro.plans.cubes.cells import MUNICIPALITY_LEVEL
+from celeiro.plans.cubes.catalog import classifications
+from celeiro.plans.cubes.cells import CATEGORIES, MUNICIPALITY_LEVEL
 
 
 def select_territories(
@@ -21,19 +22,24 @@ def select_territories(
 
 
 def select_catalogued(cells: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The rows whose variable and category their dataset's catalog entry lists.
+    """The rows whose variable and categories their dataset's catalog entry lists.
 
-    A ``category_list`` of ``all`` stands for every category, including none.
+    An entry's classifications select on ``d4c`` to ``d7c``, in order. A ``category_list`` of
+    ``all``, like a classification that isn't named, keeps every category, including none.
     """
+    lists = classifications(catalog)["category_list"]
     wanted = catalog.select(
         F.col("dataset").alias("wanted_dataset"),
         F.explode(F.split("variable_list", ",")).alias("wanted_variable"),
-        (F.col("category_list") == "all").alias("any_category"),
-        F.split("category_list", ",").alias("wanted_categories"),
-    )
-    matches = (
-        (F.col("dataset") == F.col("wanted_dataset"))
-        & (F.col("d3c") == F.col("wanted_variable"))
-        & (F.col("any_category") | F.array_contains("wanted_categories", F.col("d4c")))
+        F.transform(
+            lists, lambda codes: F.when(codes != "all", F.split(codes, ","))
+        ).alias("lists"),
     )
+    matches = [
+        F.col("dataset") == F.col("wanted_dataset"),
+        F.col("d3c") == F.col("wanted_variable"),
+    ]
+    for position, category in enumerate(CATEGORIES):
+        listed = F.get("lists", position)
+        matches.append(listed.isNull() | F.array_contains(listed, F.col(category)))
     return cells.join(wanted, matches, "left_semi")

@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.operators.relational import union_all
-from celeiro.plans.cubes.load import CUBE_RETRY, build_requests, catalog_entries
+from celeiro.plans.cubes.load import CUBE_RETRY, build_requests
 from celeiro.plans.livestock.load import stored_requests
 from celeiro.plans.livestock.progress import pending_requests
 from celeiro.plans.livestock.spec import DATASETS, LIVESTOCK_RETRY
 from celeiro.plans.service.published import Endpoints
 from celeiro.plans.territory.lists import LIST_SOURCE
-from celeiro.sources.service import Retry, Service
+from celeiro.sources.service import Retry
 from celeiro.sources.web import WebService
-from celeiro.warehouse import Warehouse, new_load_id
+from celeiro.warehouse import Table, Warehouse, new_load_id
 
 FILE_RETRY = Retry(attempts=1)
 RETRY_BY_DATASET = replace(CUBE_RETRY, by_dataset=dict.fromkeys(DATASETS, LIVESTOCK_RETRY))
@@ -32,32 +32,28 @@ class Download(NamedTuple):
     responses: DataFrame
 
 
-def land_responses(
-    warehouse: Warehouse,
-    service: Service,
-    requests: DataFrame,
-    retry: Retry = RETRY_BY_DATASET,
-    load_id: str | None = None,
-) -> DataFrame:
-    """Fetch any requests and store one outcome for each. A repeated load fetches nothing."""
-    return warehouse.table("landing", "responses").append(service.fetch(requests, retry), load_id)
+def response_table(warehouse: Warehouse) -> Table:
+    """The outcome of every request that was downloaded without being loaded."""
+    return warehouse.table("landing", "responses")
 
 
 def land_files(
     warehouse: Warehouse,
     web: WebService,
-    addresses: Mapping[str, str],
+    addresses: Mapping[str, str] | DataFrame,
     retry: Retry = FILE_RETRY,
     load_id: str | None = None,
 ) -> DataFrame:
-    """Download one UTF-8 file per source name and store it as a delivery.
+    """Download UTF-8 files, given by ``source_name`` and ``url``, and store each as a delivery.
 
     A failed download lands as an empty file with its ``error``. The loaders then report it as
     unreadable and let it replace nothing.
     """
     load_id = load_id or new_load_id()
-    wanted = pd.DataFrame(addresses.items(), columns=["source_name", "url"])
-    deliveries = web.download(warehouse.spark.createDataFrame(wanted), retry).select(
+    if isinstance(addresses, Mapping):
+        wanted = pd.DataFrame(addresses.items(), columns=["source_name", "url"])
+        addresses = warehouse.spark.createDataFrame(wanted)
+    deliveries = web.download(addresses, retry).select(
         F.xxhash64("url", F.lit(load_id)).alias("file_id"),
         "source_name",
         F.col("url").alias("file_name"),
@@ -80,15 +76,22 @@ def land_everything(
     period: str,
     retry: Retry = RETRY_BY_DATASET,
     load_id: str | None = None,
+    files: DataFrame | None = None,
 ) -> Download:
-    """Land the municipality list, the crop files, every cube, and the missing latest livestock."""
-    requests = [build_requests(catalog_entries(catalog), register, period, endpoints.cubes)]
+    """Land the municipality list, the crop files, every cube, and the missing latest livestock.
+
+    ``files``, of ``source_name`` and ``url``, takes the place of the files that ``endpoints``
+    names.
+    """
+    load_id = load_id or new_load_id()
+    requests = [build_requests(catalog, register, period, endpoints.cubes)]
     for dataset in DATASETS.values():
         stored = stored_requests(dataset, dataset.table(warehouse).read())
         years = [dataset.latest_year]
         requests.append(pending_requests(dataset, years, register, stored, endpoints.livestock))
-    files = {LIST_SOURCE: endpoints.municipalities, **endpoints.crop_files}
+    if files is None:
+        files = {LIST_SOURCE: endpoints.municipalities, **endpoints.crop_files}
     return Download(
         land_files(warehouse, web, files, load_id=load_id),
-        land_responses(warehouse, web, union_all(requests), retry, load_id),
+        web.land(union_all(requests), retry, response_table(warehouse), load_id),
     )

@@ -24,7 +24,7 @@ PUBLIC_ENDPOINTS = Endpoints(
     municipalities="https://servicodados.ibge.gov.br/api/v1/localidades/municipios",
     cubes=(
         "https://apisidra.ibge.gov.br/values/t/{table_code}/n6/{cd_mun}/v/{variable_list}"
-        "/p/{period}/c{classification}/{category_list}/h/n"
+        "/p/{period}{breakdown}/h/n"
     ),
     livestock="https://servicodados.ibge.gov.br/api/v3/agregados/",
     crop_files={

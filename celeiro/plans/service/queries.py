@@ -1,19 +1,56 @@
-"""Fetching, run against the response log in a folder of input tables."""
+"""Fetching, run against the recorded responses in a folder of input tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celeiro.plans.service.landing import land_responses
+from celeiro.functions.text import fill_template
+from celeiro.plans.crops.load import CROP_SOURCES
+from celeiro.plans.service.feeds import RecordedFeed
+from celeiro.plans.service.landing import RETRY_BY_DATASET, land_everything, response_table
+from celeiro.plans.territory.lists import LIST_SOURCE
 from celeiro.sources.service import REQUEST, LoggedService
 from celeiro.sources.tables import read_table
+from celeiro.sources.web import RecordedWeb
 from celeiro.warehouse import Warehouse
 
+FILE_URL = "https://files.invalid/{file_name}"
+# A recording answers at once, so its download lands in far larger parts than a live one.
+RECORDED_REQUESTS_PER_TASK = 50_000
+
 
 def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every logged request within its attempt limit, and summarize each landed outcome."""
-    log = read_table(spark, data_dir, "api_responses")
-    requests = log.select(*REQUEST).distinct()
-    landed = land_responses(Warehouse.scratch(spark), LoggedService(log), requests)
+    service = LoggedService(read_table(spark, data_dir, "api_responses"))
+    landed = response_table(Warehouse.scratch(spark)).append(service.fetch_logged(RETRY_BY_DATASET))
     return landed.withColumn("body_length", F.length("body")).drop("body")
+
+
+def live_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole download against the recorded replies, and summarize each landed outcome.
+
+    It asks for all years of every cube, the latest livestock figures, and every municipality list
+    and crop file whose name is known from a delivery. A file has its ``url`` instead of a code.
+    """
+    feed, tasks = RecordedFeed(spark, data_dir), spark.sparkContext.defaultParallelism
+    web = RecordedWeb(
+        connections=tasks,
+        requests_per_load=tasks * RECORDED_REQUESTS_PER_TASK,
+        replies=read_table(spark, data_dir, "service_replies"),
+    )
+    published = feed.crop_files([LIST_SOURCE, *CROP_SOURCES])
+    addresses = published.select("source_name", fill_template(FILE_URL).alias("url")).distinct()
+    plan = (feed.endpoints, feed.catalog(), feed.register(), "all")
+    landed = land_everything(Warehouse.scratch(spark), web, *plan, files=addresses)
+
+    files = landed.files.select(
+        F.col("source_name").alias("dataset"),
+        F.when(F.isnull("error"), "ok").otherwise("failed").alias("status"),
+        "attempts",
+        F.when(F.isnull("error"), F.octet_length("file_bytes")).alias("body_bytes"),
+        F.col("file_name").alias("url"),
+    )
+    responses = landed.responses.withColumn("body_bytes", F.octet_length("body"))
+    summary = responses.select(*REQUEST, "status", "attempts", "body_bytes")
+    return summary.unionByName(files, allowMissingColumns=True)

@@ -40,7 +40,7 @@ current_cells AS (
     QUALIFY row_number() OVER (
         PARTITION BY {CELL_KEY}
         ORDER BY extracted_at DESC, v DESC, nn DESC, mc DESC, mn DESC, d1n DESC, d2n DESC,
-            d3n DESC, d4n DESC
+            d3n DESC, d4n DESC, d5n DESC, d6n DESC, d7n DESC
     ) = 1
 )"""
 

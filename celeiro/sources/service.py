@@ -12,7 +12,7 @@ A failed request is an ordinary row, so it never stops the others.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celeiro.functions.documents import is_well_formed
+from celeiro.runtime import materialize
+from celeiro.warehouse import Table
 
 REQUEST = ["dataset", "cd_mun", "ref_year"]
 
@@ -55,6 +57,12 @@ class Service(Protocol):
     def fetch(self, requests: DataFrame, retry: Retry) -> DataFrame:
         """One outcome per request. Store it before use: each action on it may fetch again."""
 
+    def land(self, requests: DataFrame, retry: Retry, table: Table, load_id: str) -> DataFrame:
+        """Store the outcomes in ``table`` and return them. A repeated load fetches none again."""
+
+    def for_years(self, years: Collection[int]) -> Service:
+        """The same service, told that it will be asked for these years only."""
+
 
 @dataclass(frozen=True)
 class LoggedService:
@@ -68,8 +76,19 @@ class LoggedService:
 
     def fetch(self, requests: DataFrame, retry: Retry) -> DataFrame:
         """One outcome per request. A request that the log lacks fails after zero attempts."""
-        wanted = requests.select(F.struct(*REQUEST).alias("request"))
-        return _last_tries(wanted.join(first_attempts(self.log, retry), "request", "left"))
+        request = F.struct(*REQUEST).alias("request")
+        # Once Spark knows how few the requests are, no other body is shuffled.
+        wanted = materialize(requests.select(request))
+        asked_for = self.log.select("*", request).join(wanted, "request", "left_semi")
+        return _last_tries(wanted.join(_first_of(asked_for, retry), "request", "left"))
+
+    def land(self, requests: DataFrame, retry: Retry, table: Table, load_id: str) -> DataFrame:
+        """Store the outcomes in ``table`` and return them. A repeated load fetches none again."""
+        return table.append(self.fetch(requests, retry), load_id)
+
+    def for_years(self, years: Collection[int]) -> LoggedService:
+        """A replay that doesn't even scan the attempts of other years."""
+        return LoggedService(self.log.where(F.col("ref_year").isin(*years)))
 
     def fetch_logged(self, retry: Retry) -> DataFrame:
         """One outcome for every request in the log."""
@@ -87,10 +106,13 @@ def first_attempts(log: DataFrame, retry: Retry) -> DataFrame:
     The constant bound lets Spark drop a request's later attempts before the shuffle, so one that
     was retried without end costs no more than any other.
     """
+    return _first_of(log.withColumn("request", F.struct(*REQUEST)), retry)
+
+
+def _first_of(attempts: DataFrame, retry: Retry) -> DataFrame:
     in_order = Window.partitionBy("request").orderBy("fetched_at", "response_id")
     return (
-        log.withColumn("request", F.struct(*REQUEST))
-        .withColumn("try_no", F.row_number().over(in_order))
+        attempts.withColumn("try_no", F.row_number().over(in_order))
         .where(F.col("try_no") <= retry.most_attempts)
         .where(F.col("try_no") <= retry.per_request(lambda r: r.attempts))
     )

@@ -115,6 +115,9 @@ SCHEMAS = {
         + _text("c1", "c2", "c3", "c4", "c5", "c6")
     ),
     "glossary": "entry_no bigint, term string, english string",
+    "service_replies": (
+        "reply_id bigint, url string, replied_at timestamp, http_status int, body_bytes binary"
+    ),
 }
 
 

@@ -10,21 +10,27 @@ import time
 import urllib.error
 import urllib.request
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import count, takewhile
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from celeiro.runtime import materialize
 from celeiro.sources.service import REQUEST, Retry
+from celeiro.warehouse import Table
 
 # Ship this module's functions with the tasks, so that executors need no installed copy of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Transport = Callable[[str, float], tuple[int, bytes]]
+# Gives the status and content for a request's row and the number of the attempt.
+_Ask = Callable[[dict, int], tuple[int, bytes]]
 
 _RESULT_DDL = "attempts int, http_status int, content binary, error string"
 _RESULT_TYPES = (pa.int32(), pa.int32(), pa.binary(), pa.string())
@@ -49,6 +55,7 @@ class WebService:
     connections: int = 8
     timeout_seconds: float = 60.0
     transport: Transport = open_url
+    requests_per_load: int = 10_000
 
     def fetch(self, requests: DataFrame, retry: Retry) -> DataFrame:
         """One outcome per request. A live response has no ``response_id``."""
@@ -62,50 +69,128 @@ class WebService:
             F.col("content").cast("string").alias("body"),
         )
 
+    def land(self, requests: DataFrame, retry: Retry, table: Table, load_id: str) -> DataFrame:
+        """Store the outcomes in ``table`` and return them. A repeated load fetches only the rest.
+
+        They land in parts of about ``requests_per_load``, so that a lost task or a stop repeats
+        little of a long download.
+        """
+
+        def part_id(number: int) -> str:
+            return f"{load_id}.part{number}" if number else load_id
+
+        def landed() -> list[str]:
+            return list(takewhile(table.load_ids().__contains__, map(part_id, count())))
+
+        table.create(self.fetch(requests, retry).schema)
+        earlier = landed()
+        done = table.read(earlier).select(F.struct(*REQUEST).alias("done"))
+        pending = materialize(requests.join(done, F.struct(*REQUEST) == F.col("done"), "left_anti"))
+        n_parts = -(-pending.count() // self.requests_per_load)
+        for part in range(n_parts):
+            own = pending.where(F.pmod(F.xxhash64("url"), F.lit(n_parts)) == part)
+            table.append(self.fetch(own, retry), part_id(len(earlier) + part))
+        return table.read(landed())
+
+    def for_years(self, years: Collection[int]) -> WebService:
+        """The same service: it does no work beyond the requests anyway."""
+        return self
+
     def download(self, requests: DataFrame, retry: Retry, expect_json: bool = False) -> DataFrame:
         """Add ``attempts``, ``http_status`` and either ``content`` or ``error`` to each ``url``."""
-        transport, timeout, kept = self.transport, self.timeout_seconds, requests.columns
+        planned, ask = self._prepare(
+            requests.select(
+                "*",
+                retry.per_request(lambda r: r.attempts).alias("limit"),
+                retry.per_request(lambda r: float(r.pause_seconds)).alias("pause"),
+            ),
+            retry,
+        )
         schema = StructType([*requests.schema, *StructType.fromDDL(_RESULT_DDL)])
-        names = schema.names
+        kept, names = requests.columns, schema.names
 
         def download_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, batch.num_rows, _RESPONSES_PER_BATCH):
                     part = batch.slice(start, _RESPONSES_PER_BATCH)
-                    results = [
-                        _download(transport, timeout, expect_json, **request)
-                        for request in part.select(["url", "limit", "pause"]).to_pylist()
-                    ]
+                    results = _download(ask, expect_json, part.to_pylist())
                     added = map(pa.array, zip(*results), _RESULT_TYPES)
                     yield pa.record_batch([*part.select(kept).columns, *added], names=names)
 
-        planned = requests.select(
-            "*",
-            retry.per_request(lambda r: r.attempts).alias("limit"),
-            retry.per_request(lambda r: float(r.pause_seconds)).alias("pause"),
-        )
         # Sorted addresses land each dataset's responses together, so readers can skip the rest.
         shared_out = planned.repartition(self.connections, "url").sortWithinPartitions("url")
         return shared_out.mapInArrow(download_batches, schema)
 
+    def _prepare(self, planned: DataFrame, retry: Retry) -> tuple[DataFrame, _Ask]:
+        return planned, partial(_ask_transport, self.transport, self.timeout_seconds)
+
+
+@dataclass(frozen=True, kw_only=True)
+class RecordedWeb(WebService):
+    """The same download without a network: the nth try at an address gets its nth recorded reply.
+
+    ``replies`` has ``reply_id``, ``url``, ``replied_at``, ``http_status`` (null for a timeout) and
+    ``body_bytes``. Each request carries its replies to the task that tries it. Trying ends when
+    they run out and takes no pause, and an address that has none times out once.
+    """
 
-def _download(
-    transport: Transport, timeout: float, expect_json: bool, url: str, limit: int, pause: float
-) -> tuple[int, int | None, bytes | None, str | None]:
-    for attempt in range(1, limit + 1):
-        status = None
-        try:
-            status, content = transport(url, timeout)
-            if status == 200:
-                if expect_json:
-                    json.loads(content.decode("utf-8"), parse_constant=_refuse_constant)
-                return attempt, status, content, None
-            problem = f"status {status}"
-        except (OSError, EOFError, ValueError, http.client.HTTPException, zlib.error) as error:
-            problem = f"{type(error).__name__}: {error}"
-        if attempt < limit:
-            time.sleep(pause)
-    return limit, status, None, problem
+    replies: DataFrame
+
+    def _prepare(self, planned: DataFrame, retry: Retry) -> tuple[DataFrame, _Ask]:
+        turn = F.row_number().over(Window.partitionBy("url").orderBy("replied_at", "reply_id"))
+        in_order = F.sort_array(F.collect_list(F.struct("turn", "http_status", "body_bytes")))
+        recorded = (
+            self.replies.join(planned.select("url"), "url", "left_semi")
+            .withColumn("turn", turn)
+            .where(F.col("turn") <= retry.most_attempts)
+            .groupBy("url")
+            .agg(in_order.alias("replies"))
+        )
+        limit = F.least("limit", F.coalesce(F.array_size("replies"), F.lit(1)))
+        hurried = {"limit": limit, "pause": F.lit(0.0)}
+        return planned.join(recorded, "url", "left").withColumns(hurried), _ask_recording
+
+
+def _ask_transport(
+    transport: Transport, timeout: float, request: dict, _: int
+) -> tuple[int, bytes]:
+    return transport(request["url"], timeout)
+
+
+def _ask_recording(request: dict, attempt: int) -> tuple[int, bytes]:
+    reply = request["replies"][attempt - 1] if request["replies"] else {"http_status": None}
+    if reply["http_status"] is None:
+        raise TimeoutError("no reply")
+    return reply["http_status"], reply["body_bytes"] or b""
+
+
+def _download(ask: _Ask, expect_json: bool, requests: list[dict]) -> list[tuple]:
+    """Try all requests in turn, so that those that failed share one pause before their next try."""
+    results, pending = {}, dict(enumerate(requests))
+    for attempt in count(1):
+        for number, request in list(pending.items()):
+            status, content, problem = _try_once(ask, expect_json, request, attempt)
+            results[number] = (attempt, status, content, problem)
+            if problem is None or attempt == request["limit"]:
+                del pending[number]
+        if not pending:
+            return list(results.values())
+        time.sleep(max(request["pause"] for request in pending.values()))
+
+
+def _try_once(
+    ask: _Ask, expect_json: bool, request: dict, attempt: int
+) -> tuple[int | None, bytes | None, str | None]:
+    status = None
+    try:
+        status, content = ask(request, attempt)
+        if status != 200:
+            return status, None, f"status {status}"
+        if expect_json:
+            json.loads(content.decode("utf-8"), parse_constant=_refuse_constant)
+        return status, content, None
+    except (OSError, EOFError, ValueError, http.client.HTTPException, zlib.error) as error:
+        return status, None, f"{type(error).__name__}: {error}"
 
 
 def _refuse_constant(name: str) -> None:

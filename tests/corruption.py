@@ -22,7 +22,7 @@ ODD_INTEGERS = [0, -1, 200, 2021, 2022]
 ODD_JSON = [None, [], {}, "", " 7", "X", "1.5"]
 
 _LEFT_ALONE = {
-    *["row_id", "upload_id", "dim_name", "label_id", "response_id", "dataset"],
+    *["row_id", "upload_id", "dim_name", "label_id", "response_id", "dataset", "reply_id", "url"],
     *["file_id", "source_name", "file_name", "field_sep", "file_encoding"],
     *["sheet_id", "line_no", "sheet_kind"],
 }

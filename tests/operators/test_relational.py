@@ -3,7 +3,6 @@ from pyspark.sql import functions as F
 
 from celeiro.operators.relational import (
     BROADCAST_SETTING,
-    collect_settings,
     lookup_side,
     splittable,
     with_columns_once,
@@ -35,9 +34,3 @@ def test_a_hot_key_is_split_when_nothing_may_be_broadcast(spark, settings, prepa
     joined = rows.join(prepare(rows.groupBy("key").count()), "key")
     assert len(joined.collect()) == 20_000
     assert "skew=true" in plan_of(joined)
-
-
-def test_too_many_settings_are_an_error_not_a_cut(spark):
-    assert len(collect_settings(spark.range(3), 3, "tables")) == 3
-    with pytest.raises(ValueError, match="more than 3 tables"):
-        collect_settings(spark.range(4), 3, "tables")

@@ -6,11 +6,12 @@ from pyspark.errors import PySparkException
 
 from celeiro.plans.cubes import queries
 from celeiro.plans.cubes.cells import planted_area, translate_cells
-from celeiro.plans.cubes.load import cube_table, load_cubes
+from celeiro.plans.cubes.load import build_requests, cube_table, load_cubes, load_extracted_cubes
 from celeiro.plans.cubes.revisions import merge_extract
 from celeiro.plans.cubes.selection import select_territories
 from celeiro.sources.service import LoggedService
-from tests.builders import at, failing, frame, glossary, log, plan_of, register
+from celeiro.sources.tables import read_table
+from tests.builders import at, failing, frame, glossary, log, plan_of, plans_of_writes, register
 from tests.comparison import rows_of
 
 
@@ -49,15 +50,63 @@ def test_bad_requests_are_reported_and_the_rest_loads(warehouse, load):
     ]
 
 
-def test_unknown_fields_become_columns(warehouse, load):
+def test_unknown_fields_keep_their_own_names_however_many_they_are(warehouse, load):
+    unknown = {"D8C": "8", "value": "not V", "n.b.": "9"} | {f"F{n}": str(n) for n in range(1001)}
     load([("a", "1", body("2020"))])
-    load([("a", "1", body("2020", "2021", D8C="8", value="not V", **{"n.b.": "9"}))], "last 1")
+    load([("a", "1", body("2020", "2021", **unknown)), ("B b", "1", body("2019"))], "last 1")
     stored = cube_table(warehouse, "a").read()
-    assert len(stored.columns) == 19 + 3
-    assert rows_of(stored, "cd_year", "value", "D8C", "`n.b.`") == [
-        ("2020", "...", None, None),
-        ("2021", "...", "8", "9"),
+    assert rows_of(stored, "cd_year", "value", "other_fields") == [
+        ("2020", "...", {}),
+        ("2021", "...", unknown),
     ]
+    assert rows_of(cube_table(warehouse, "B b").read(), "cd_year") == [("2019",)]
+
+
+def test_a_catalog_may_have_any_number_of_entries(spark, warehouse):
+    catalog = frame(spark, "cube_catalog", [(f"d{n}", "1", "2", "3", "all") for n in range(1001)])
+    codes = register(spark, "1", "2")
+    assert build_requests(catalog, codes, "all").distinct().count() == 2002
+    loaded = load_cubes(warehouse, LoggedService(log(spark)), catalog, codes, "all", ["d1000"])
+    assert loaded.datasets == ["d1000"] and loaded.requests.count() == 2
+
+
+def test_landed_bodies_are_scanned_once_for_all_datasets(settings, warehouse, tiny_data):
+    settings("spark.sql.maxMetadataStringLength", "1000")
+    with plans_of_writes() as plans:
+        assert len(queries.load_logged_cubes(warehouse, tiny_data).written) > 1
+    assert "".join(plans).count(",body:string>") == 1
+
+
+def test_every_classification_of_an_entry_selects(spark, warehouse):
+    schema = (
+        "dataset string, table_code string, variable_list string, "
+        "classifications array<struct<classification: string, category_list: string>>"
+    )
+    catalog = frame(spark, schema, [("cube_crops", "9", "701", [("4", "all"), ("5", "50,51")])])
+    extracts = cells(
+        spark,
+        {"d5c": "50", "v": "old"},
+        {"d5c": "50", "v": "new", "extracted_at": at(1)},
+        {"d5c": "5", "v": "unlisted"},
+        {"d5c": None, "v": "none"},
+    )
+    loaded = load_extracted_cubes(warehouse, extracts, catalog, register(spark, "1", "1", "2"))
+    url = "https://stats.invalid/t/9/n6/1/v/701/p/all/c4/all/c5/50,51"
+    assert rows_of(cube_table(warehouse, "cube_crops").read(), "url", "value") == [(url, "new")]
+    assert rows_of(loaded.requests, "cd_mun", "status") == [("1", "answered"), ("2", "empty")]
+
+
+def test_merging_one_municipality_writes_only_its_cells(spark, warehouse, tiny_data):
+    def rows_on_disk():
+        return spark.read.option("recursiveFileLookup", True).parquet(warehouse.root).count()
+
+    extract = read_table(spark, tiny_data, "cube_cells")
+    n_cells = merge_extract(warehouse, extract).read().count()
+    (code,) = extract.where("nc = '6'").agg({"d1c": "max"}).first()
+    is_own = f"d1c = '{code}'"
+    current = merge_extract(warehouse, extract.where(is_own)).read()
+    assert current.count() == n_cells
+    assert 0 < rows_on_disk() - n_cells == current.where(is_own).count() < n_cells / 10
 
 
 def test_only_a_complete_download_resets_a_table(warehouse, load):

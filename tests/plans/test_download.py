@@ -10,9 +10,13 @@ from celeiro.plans.livestock.load import LivestockLoader
 from celeiro.plans.livestock.spec import PRODUCT
 from celeiro.plans.service.feeds import LiveFeed
 from celeiro.plans.service.landing import land_everything
-from celeiro.sources.web import WebService
-from tests.builders import livestock_body
+from celeiro.plans.service.queries import live_fetch
+from celeiro.sources.service import LoggedService, Retry
+from celeiro.sources.tables import read_table
+from celeiro.sources.web import RecordedWeb, WebService
+from tests.builders import frame, livestock_body
 from tests.comparison import rows_of
+from tests.interruption import Stopped, stop_before_publishing
 
 PAGES = {
     "/localidades/municipios": '[{"id": 11}, {"id": 12}, {"id": null}]',
@@ -62,3 +66,47 @@ def test_every_response_lands_once(warehouse, feed):
 def test_a_missing_municipality_list_stops_the_download(warehouse):
     with pytest.raises(LookupError):
         LiveFeed(warehouse, serving({})).register()
+
+
+def test_a_long_download_lands_in_parts_and_resumes_after_the_last(spark, warehouse):
+    asked = [("a", str(n), None, f"page {n}") for n in range(30)]
+    requests = frame(spark, "dataset string, cd_mun string, ref_year int, url string", asked)
+
+    def land(answer):
+        service = WebService(2, transport=lambda url, timeout: (200, answer), requests_per_load=10)
+        return service.land(requests, Retry(1), warehouse.table("landing", "pages"), "monday")
+
+    with stop_before_publishing("pages", after_loads=2), pytest.raises(Stopped):
+        land(b'"first run"')
+    landed = land(b'"second run"')
+    assert rows_of(landed, "cd_mun") == rows_of(requests, "cd_mun")
+    assert 0 < landed.where("body LIKE '%second%'").count() < 20
+
+
+def test_the_retry_loop_and_the_replayed_log_agree_on_the_same_attempts(spark, tiny_data):
+    log = read_table(spark, tiny_data, "api_responses")
+    replies = log.selectExpr(
+        "*",
+        "concat_ws('/', dataset, cd_mun, ref_year) AS url",
+        "response_id AS reply_id",
+        "fetched_at AS replied_at",
+        "binary(body_text) AS body_bytes",
+    )
+    requests, retry = replies.select(
+        "dataset", "cd_mun", "ref_year", "url"
+    ).distinct(), Retry(5, 60)
+    downloaded = rows_of(RecordedWeb(replies=replies).fetch(requests, retry).drop("response_id"))
+    assert downloaded == rows_of(LoggedService(log).fetch_logged(retry).drop("response_id"))
+
+
+def test_the_recorded_download_has_one_outcome_per_address(spark, tiny_data):
+    landed = live_fetch(spark, tiny_data)
+    codes = read_table(spark, tiny_data, "municipalities").select("cd_mun").dropna().distinct()
+    assert landed.count() == landed.select("dataset", "cd_mun", "url").distinct().count()
+    assert landed.where("url IS NULL").count() == (7 + 3) * codes.count()
+    assert landed.select("dataset").distinct().count() == 7 + 3 + 3
+    answered = landed.where("status = 'ok'")
+    assert answered.where("url IS NULL").select("dataset").distinct().count() == 7 + 3
+    # Requests succeed on a retry too, but a file is tried only once.
+    tries = rows_of(answered.selectExpr("url IS NOT NULL", "attempts > 1").distinct())
+    assert tries == [(False, False), (False, True), (True, False)]
