@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from celeiro.functions.numbers import to_int
 from celeiro.operators.relational import union_all
 from celeiro.plans.livestock import analysis, load, responses
+from celeiro.plans.livestock.consolidation import consolidate, consolidated_table
 from celeiro.plans.livestock.progress import measure_progress, pending_requests
 from celeiro.plans.livestock.spec import DATASETS, HERD, LIVESTOCK_RETRY, PRODUCT, VALUE, Dataset
 from celeiro.plans.sheets.queries import product_units
@@ -125,6 +126,14 @@ def livestock_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.find_repeats(read_table(spark, data_dir, "stored_livestock"))
 
 
+def livestock_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one series from the cubes and the livestock tables, showing where they disagree."""
+    inputs = (
+        read_table(spark, data_dir, n) for n in ("cube_cells", "stored_livestock", "glossary")
+    )
+    return consolidated_table(Warehouse.scratch(spark)).replace(consolidate(*inputs))
+
+
 def database_publish(
     spark: SparkSession, data_dir: str, database: Database | None = None, table: str = "herd"
 ) -> DataFrame:

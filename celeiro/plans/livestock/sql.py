@@ -1,7 +1,7 @@
 """The results of the livestock queries in DuckDB SQL."""
 
 from celeiro.plans.sheets.sql import PRODUCT_UNITS
-from celeiro.plans.sql import ANSWERS, CODES, MARKER_LIST, TERMS, integer
+from celeiro.plans.sql import ANSWERS, CODES, CURRENT_CELLS, MARKER_LIST, TERMS, integer, number
 
 
 def _results(bodies: str) -> str:
@@ -196,3 +196,27 @@ WITH herds AS (
 )
 FROM herds UNION ALL FROM herds
 """
+
+FIGURES_BY_BOTH_ROUTES = f"""
+WITH {TERMS}, {CURRENT_CELLS},
+routes(route, dataset, d3c) AS (
+    VALUES ('herd', 'cube_animals', '721'), ('product', 'cube_produce', '731'),
+        ('value', 'cube_produce', '732')
+),
+cubes AS (
+    SELECT route AS dataset, d1c AS code, {integer("d2c")} AS year,
+        coalesce(english, d4n) AS type_name, max({number("v")}) AS cube_value
+    FROM current_cells JOIN routes USING (dataset, d3c) LEFT JOIN terms ON term = d4n
+    WHERE nc = '6' GROUP BY ALL
+),
+stored AS (
+    SELECT dataset, cd_mun AS code, {integer("ref_year")} AS year, type_name,
+        max(amount)::DECIMAL(38, 10) AS stored_value
+    FROM stored_livestock WHERE dataset IN ('herd', 'product', 'value') GROUP BY ALL
+)
+SELECT *, coalesce(cube_value, stored_value) AS value,
+    CASE WHEN cube_value = stored_value THEN 'equal' WHEN cube_value <> stored_value THEN 'differs'
+        WHEN stored_value IS NULL THEN 'cube_only' ELSE 'stored_only' END AS status
+FROM (FROM cubes WHERE COLUMNS(*) IS NOT NULL)
+FULL JOIN (FROM stored WHERE COLUMNS(*) IS NOT NULL) USING (dataset, code, year, type_name)
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from celeiro.functions.numbers import to_int
 from celeiro.operators.dimensions import Dimensions
 from celeiro.operators.relational import union_all
-from celeiro.plans.surveys import audit, facts, labels, upload
+from celeiro.plans.surveys import audit, facts, labels, star, upload
 from celeiro.plans.surveys.restatement import restate
 from celeiro.plans.surveys.spec import (
     INDICATOR,
@@ -20,6 +20,7 @@ from celeiro.plans.surveys.spec import (
     Survey,
     survey_dimensions,
 )
+from celeiro.runtime import checkpoint
 from celeiro.sources.delimited import read_deliveries
 from celeiro.sources.tables import read_table
 from celeiro.warehouse import Warehouse
@@ -134,6 +135,24 @@ def fact_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ambiguous_label_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all facts, retire the labels' extra ids, and show how far each season was overstated."""
+    warehouse, dimensions = Warehouse.scratch(spark), read_dimensions(spark, data_dir)
+    star.label_table(warehouse).append(dimensions.labels)
+    raws = {name: read_survey(spark, data_dir, survey) for name, survey in SURVEYS.items()}
+    star.load_all_facts(warehouse, raws, dimensions)
+
+    def totals(when: str) -> DataFrame:
+        by_season = star.total_by_season(warehouse, dimensions)
+        return by_season.toDF("survey", "safra", f"rows_{when}", f"value_{when}")
+
+    before = checkpoint(totals("before"))
+    star.repair_ambiguous_labels(warehouse)
+    return before.join(totals("after"), ["survey", "safra"]).select(
+        "survey", "safra", "rows_before", "rows_after", "value_before", "value_after"
+    )
+
+
 def market_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every market row that gives no fact, and list all the reasons."""
     raw, dimensions = read_survey(spark, data_dir, MARKET), read_dimensions(spark, data_dir)

@@ -261,3 +261,15 @@ SELECT row_id, upload_id, safra, cod_ibge, cultura, area, valor_de_mercado_mi_rs
     count(*) FILTER (NOT kept) OVER (PARTITION BY safra, cod_ibge, cultura) AS superseded_rows
 FROM placed QUALIFY kept
 """
+
+# After the repair, each encoded raw row has exactly one fact.
+SEASONS_BEFORE_AND_AFTER_REPAIR = " UNION ALL ".join(
+    f"""SELECT '{name}' AS survey, season AS safra, sum(n)::BIGINT AS rows_before,
+        count(*) AS rows_after, sum(total) AS value_before, sum(once) AS value_after
+    FROM (
+        SELECT row_id, season, valor_de_mercado_mi_rs AS once, count(*) AS n,
+            sum(valor_de_mercado_mi_rs) AS total
+        FROM ({facts_of(survey, "row_id", integer("safra") + " AS season")}) GROUP BY ALL
+    ) GROUP BY ALL"""
+    for name, survey in SURVEYS.items()
+)

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celeiro.plans.cubes.cells import MUNICIPALITY_LEVEL, planted_area
-from celeiro.plans.surveys.spec import SURVEYS
+from celeiro.plans.surveys.facts import encode
+from celeiro.plans.surveys.queries import read_dimensions, read_survey
+from celeiro.plans.surveys.spec import MARKET, PURCHASE, SURVEYS
 from celeiro.plans.territory import register
 from celeiro.plans.territory.lists import load_lists
+from celeiro.plans.territory.mart import build_mart, mart_table
 from celeiro.sources.tables import read_table
 from celeiro.warehouse import Warehouse
 
@@ -36,3 +39,16 @@ def unregistered_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = read_table(spark, data_dir, "cube_cells")
     codes["cube_cells"] = cells.where(F.col("nc") == MUNICIPALITY_LEVEL).select("d1c")
     return register.find_unregistered(codes, read_table(spark, data_dir, "municipalities"))
+
+
+def municipality_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each municipality's survey totals, crops and livestock side by side, year by year."""
+    dimensions = read_dimensions(spark, data_dir)
+    mart = build_mart(
+        *(encode(read_survey(spark, data_dir, s), s, dimensions) for s in (MARKET, PURCHASE)),
+        dimensions,
+        planted_area(read_table(spark, data_dir, "cube_cells")),
+        read_table(spark, data_dir, "stored_livestock"),
+        read_table(spark, data_dir, "municipalities"),
+    )
+    return mart_table(Warehouse.scratch(spark)).replace(mart)

@@ -1,6 +1,8 @@
 """The results of the municipality queries in DuckDB SQL."""
 
 from celeiro.plans.sql import CODES, PLANTED, integer
+from celeiro.plans.surveys.spec import MARKET, PURCHASE, Survey
+from celeiro.plans.surveys.sql import facts_of
 
 LISTED_IDS = """
 WITH documents AS MATERIALIZED (
@@ -51,3 +53,37 @@ FROM (SELECT table_name, {integer("written")} AS code FROM used WHERE code IS NO
 ANTI JOIN municipalities ON code = {integer("cd_mun")}
 GROUP BY ALL
 """
+
+
+def _yearly_value(survey: Survey) -> str:
+    return f"""(
+        SELECT cod_ibge, year, sum(valor_de_mercado_mi_rs) AS {survey.name}_rs
+        FROM ({facts_of(survey, integer("safra") + " AS year")}) GROUP BY ALL)"""
+
+
+FIGURES_BY_MUNICIPALITY_AND_YEAR = f"""
+WITH {PLANTED},
+areas AS (SELECT cod_ibge, safra AS year, sum(planted_ha) AS planted_ha FROM planted GROUP BY ALL),
+amounts AS (
+    SELECT dataset, {integer("cd_mun")} AS cod_ibge, {integer("ref_year")} AS year, type_name,
+        max(amount) AS amount
+    FROM stored_livestock WHERE type_name IS NOT NULL AND amount IS NOT NULL GROUP BY ALL
+),
+animals AS (
+    SELECT cod_ibge, year, sum(amount::DECIMAL(38, 10)) FILTER (dataset = 'value') AS animal_value,
+        first(type_name ORDER BY amount DESC, type_name) FILTER (dataset = 'herd') AS main_herd,
+        max(amount) FILTER (dataset = 'herd') AS main_herd_head
+    FROM amounts GROUP BY ALL
+),
+places AS (
+    SELECT {integer("cd_mun")} AS cod_ibge, min(nm_mun) AS nm_mun, min(uf) AS uf
+    FROM municipalities GROUP BY ALL
+)
+SELECT cod_ibge, year, nm_mun, uf, market_rs, purchase_rs, planted_ha, animal_value, main_herd,
+    main_herd_head
+FROM {_yearly_value(MARKET)} FULL JOIN {_yearly_value(PURCHASE)} USING (cod_ibge, year)
+FULL JOIN areas USING (cod_ibge, year) FULL JOIN animals USING (cod_ibge, year)
+LEFT JOIN places USING (cod_ibge)
+WHERE cod_ibge IS NOT NULL AND year IS NOT NULL
+    AND coalesce(market_rs, purchase_rs, planted_ha, animal_value, main_herd_head) IS NOT NULL
+"""

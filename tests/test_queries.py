@@ -26,7 +26,7 @@ from celeiro.plans.territory import sql as territory_sql
 from celeiro.sources.tables import SCHEMAS, table_path
 from celeiro.streaming import queries as streaming
 from celeiro.streaming import sql as streaming_sql
-from tests.builders import frame, plan_of
+from tests.builders import frame, plan_of, plans_of_writes
 from tests.comparison import assert_matches_sql
 from tests.corruption import write_corrupted_copy
 
@@ -47,6 +47,7 @@ SQL_OF = {
     surveys.indicator_outliers: surveys_sql.COST_OUTLIERS,
     surveys.unmatched_labels: surveys_sql.UNMATCHED_LABELS,
     surveys.ambiguous_labels: surveys_sql.AMBIGUOUS_LABELS,
+    surveys.ambiguous_label_repair: surveys_sql.SEASONS_BEFORE_AND_AFTER_REPAIR,
     surveys.dimension_extend: surveys_sql.EXTENDED_DIMENSIONS,
     surveys.survey_restatement: surveys_sql.RESTATED_MARKET_ROWS,
     cubes.catalog_requests: cubes_sql.CUBE_REQUESTS,
@@ -80,6 +81,7 @@ SQL_OF = {
     livestock.livestock_unit_prices: livestock_sql.UNIT_PRICES,
     livestock.herd_forecast: livestock_sql.HERD_TRENDS,
     livestock.livestock_repeats: livestock_sql.REPEATED_FIGURES,
+    livestock.livestock_consolidation: livestock_sql.FIGURES_BY_BOTH_ROUTES,
     livestock.database_publish: livestock_sql.HERDS_PUBLISHED_TWICE,
     sheets.sheet_translation: sheets_sql.TRANSLATED_LINES,
     sheets.sheet_forward_fill: sheets_sql.FILLED_LINES,
@@ -88,6 +90,7 @@ SQL_OF = {
     territory.municipality_scan: territory_sql.LISTED_IDS,
     territory.comparable_areas: territory_sql.COMPARABLE_AREAS,
     territory.comparable_planted_area: territory_sql.PLANTED_BY_COMPARABLE_AREA,
+    territory.municipality_mart: territory_sql.FIGURES_BY_MUNICIPALITY_AND_YEAR,
     territory.unregistered_codes: territory_sql.UNREGISTERED_CODES,
     service.fetch_with_retry: service_sql.FETCH_OUTCOMES,
     refresh.warehouse_refresh: refresh_sql.STORED_ROW_COUNTS,
@@ -110,6 +113,7 @@ SQL_OF = {
 }
 WITHOUT_SQL = [
     surveys.label_suggestions,
+    service.live_fetch,
     markets.market_reach_approx,
     markets.cost_quantiles_approx,
     markets.frequent_outlets_approx,
@@ -149,8 +153,10 @@ def result_of(request, spark):
         return started[query, data_dir].result()
 
     pool = ThreadPoolExecutor(3)
-    yield result
-    pool.shutdown(cancel_futures=True)
+    with plans_of_writes() as plans:
+        yield result
+        pool.shutdown(cancel_futures=True)
+    assert not [plan for plan in plans if "Cartesian" in plan or "NestedLoop" in plan]
 
 
 @pytest.mark.parametrize("query", SQL_OF)
