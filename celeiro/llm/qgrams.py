@@ -32,10 +32,10 @@ class Tolerance:
     since any text may hold them by chance.
     """
 
-    probe_chars: int = 80
-    stride: int = 8
-    edit_rate: float = 0.08
-    gram_chars: int = 9
+    probe_chars: int = 50
+    stride: int = 5
+    edit_rate: float = 0.06
+    gram_chars: int = 8
     min_chars: int = 24
 
     def __post_init__(self) -> None:

@@ -78,9 +78,9 @@ def test_leaks_are_located_and_odd_rows_are_defined(spark, block_chars):
         1: intro + items[0] + " The end.",
         2: items[1].upper().replace(" ", " |\n"),
         3: garbled(rng, items[1], 10),
-        4: long + items[2][60:170],
-        5: items[0][:50],
-        6: items[0][50:100],
+        4: long + items[2][60:120],
+        5: items[0][:40],
+        6: items[0][40:80],
         7: None,
         8: "",
         None: f"{items[0]} {items[2]}",
