@@ -6,10 +6,11 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.llm.arrays import flat_bytes, map_texts
+from celeiro.operators.relational import lookup_side
 
 
 def draw(labelled: DataFrame, max_examples: int, seed: int = 0) -> DataFrame:
@@ -21,12 +22,12 @@ def draw(labelled: DataFrame, max_examples: int, seed: int = 0) -> DataFrame:
 def draw_evenly(labelled: DataFrame, max_examples: int) -> DataFrame:
     """Like ``draw``, but the labels take turns, so that a rare label isn't crowded out.
 
-    Spark applies the bound on the turns in every task before it shuffles.
+    A row's turn is its hash modulo the size of its label, so no label is ever sorted or gathered.
     """
-    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id")))
-    rows = labelled.select("doc_id", "label").dropna().distinct().withColumn("turn", turn)
-    rows = rows.where(F.col("turn") <= max_examples)
-    return rows.orderBy("turn", "label").limit(max_examples).drop("turn")
+    rows = labelled.select("doc_id", "label").dropna().distinct()
+    turn = F.pmod(F.xxhash64("doc_id"), F.col("count"))
+    sized = rows.join(lookup_side(rows.groupBy("label").count()), "label")
+    return sized.orderBy(turn, "doc_id", "label").limit(max_examples).select(rows.columns)
 
 
 def texts_of(docs: DataFrame, drawn: DataFrame) -> DataFrame:
