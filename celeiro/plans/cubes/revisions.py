@@ -43,4 +43,4 @@ def _latest_of(rows: DataFrame) -> DataFrame:
         F.max(F.struct("extracted_at", "v")).alias("latest"),
         F.min("first_extracted_at").alias("first_extracted_at"),
     )
-    return merged.select(*CELL, "latest.*", "first_extracted_at")
+    return merged.select(*CELL, "latest.v", "latest.extracted_at", "first_extracted_at")
