@@ -4,8 +4,7 @@
 2. Documents that agree in a band share a bucket. Each is compared with just one other, the bucket's
    most central document, so a bucket of any size costs one pair per member.
 3. A bucket whose other members are then all connected holds nothing new. The members of the others
-   go through an exact prefix filter, which pairs only documents that aren't connected yet and share
-   one of their rarest shingles. Documents that only share boilerplate never meet there.
+   go through the exact ``set_join``, in which documents that only share boilerplate never meet.
 
 No bucket is capped or gathered in one task, and every link is confirmed on the shingles themselves.
 """
@@ -18,12 +17,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.llm import hyperminhash
 from celeiro.llm.arrays import map_texts
 from celeiro.llm.corpus import one_row_per_id, settle
+from celeiro.llm.set_join import connecting_pairs, is_enough
 from celeiro.operators.components import smallest_connected
 from celeiro.operators.relational import lookup_side, with_columns_once, with_group_totals
 
@@ -60,7 +60,8 @@ def group_near_duplicates(
     buckets = _shared_buckets(originals, hyperminhash.band_width(min_percent / 100, miss_rate))
     matcher = _Matcher(_profiles(texts, sketches, buckets), shingle_words, min_percent)
     roots = smallest_connected(matcher.links(buckets.select("center", "doc_id")))
-    more_links = matcher.links(matcher.prefix_pairs(_unresolved(buckets, roots)))
+    open_sets = matcher.hashed_sets(_unresolved(buckets, roots))
+    more_links = matcher.links(connecting_pairs(open_sets, min_percent))
     if not more_links.isEmpty():
         roots = smallest_connected(roots.union(more_links))
 
@@ -68,9 +69,8 @@ def group_near_duplicates(
         "doc_id", "n_shingles", F.coalesce("root", "node").alias("component_id")
     )
     alone = sketches.where(~linkable).select("doc_id", "n_shingles", "doc_id")
-    return grouped.union(alone).withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
-    )
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return grouped.union(alone).withColumn("kept", is_first)
 
 
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
@@ -99,9 +99,8 @@ def _shared_buckets(sketches: DataFrame, width: int) -> DataFrame:
     members = settle(members.where("others > 0"))
     members = with_group_totals(members, ["doc_id"], F.sum("others").alias("company"))
     center = F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("center")
-    return settle(
-        with_group_totals(members, ["bucket"], center).select("bucket", "doc_id", "center")
-    )
+    members = with_group_totals(members, ["bucket"], center)
+    return settle(members.select("bucket", "doc_id", "center"))
 
 
 def _profiles(texts: DataFrame, sketches: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -113,9 +112,8 @@ def _profiles(texts: DataFrame, sketches: DataFrame, buckets: DataFrame) -> Data
 
     members = lookup_side(buckets.select("doc_id").distinct())
     words = map_texts(texts.join(members, "doc_id", "left_semi"), normalize, "words binary")
-    return settle(
-        words.join(sketches.join(members, "doc_id", "left_semi").drop("digest"), "doc_id")
-    )
+    sketches = sketches.join(members, "doc_id", "left_semi").drop("digest")
+    return settle(words.join(sketches, "doc_id"))
 
 
 def _unresolved(buckets: DataFrame, roots: DataFrame) -> DataFrame:
@@ -140,55 +138,17 @@ class _Matcher:
         pairs = pairs.toDF("a", "b").where("a <> b").distinct()
         screen = partial(_screen, self.percent / 100)
         pairs = self._with(pairs, "n_shingles", "sketch").mapInArrow(screen, "a bigint, b bigint")
-        sets = self._with(pairs, "words").select(
-            "a", "b", self._shingles(
-                "a_words"
-            ).alias("left"), self._shingles("b_words").alias("right")
-        )
+        shingles = {"left": self._shingles("a_words"), "right": self._shingles("b_words")}
+        sets = self._with(pairs, "words").withColumns(shingles).select("a", "b", *shingles)
         common = F.size(F.array_intersect("left", "right")).cast("long")
         total = F.size("left").cast("long") + F.size("right")
-        judged = with_columns_once(sets, {"linked": self._is_enough(common, total)})
+        judged = with_columns_once(sets, {"linked": is_enough(common, total, self.percent)})
         return settle(judged.where("linked").select("a", "b"))
 
-    def prefix_pairs(self, members: DataFrame) -> DataFrame:
-        """Pairs from different components that include all linked ones (Xiao et al., 2008).
-
-        With the rarest shingles first, two sets have no more in common than what either has left
-        from their first common shingle on. Documents that are alike in component, size and what
-        they have left are matched as one class, so a large component costs what one document does.
-        """
-        alike = ["shingle", "component", "size", "left"]
-        prefixes = self._prefixes(members).select("doc_id", F.struct(*alike).alias("kind"))
-        kinds = prefixes.select("kind").distinct()
-        longer, shorter = kinds.toDF("x"), kinds.toDF("y")
-        x, y = F.col("x"), F.col("y")
-        matches = longer.join(
-            shorter.where(self._is_enough(y.left, 2 * y.size)),
-            (x.shingle == y.shingle)
-            & (x.component != y.component)
-            & (x.size >= y.size)
-            & self._is_enough(F.least(x.left, y.left), x.size + y.size),
-        )
-        pairs = matches.join(prefixes.toDF("a", "x"), "x").join(prefixes.toDF("b", "y"), "y")
-        return pairs.select(F.least("a", "b"), F.greatest("a", "b"))
-
-    def _prefixes(self, members: DataFrame) -> DataFrame:
-        """The shared shingles that are rare enough in a document to be the first one of a link."""
+    def hashed_sets(self, members: DataFrame) -> DataFrame:
+        """Add to each ``doc_id`` the ``set`` of its shingles' hashes."""
         hashes = F.transform(self._shingles("words"), lambda shingle: F.xxhash64(shingle))
-        sets = self.profiles.join(members, "doc_id").select(
-            "doc_id", "component", hashes.alias("set")
-        )
-        sets = settle(sets.withColumn("size", F.size("set").cast("long")))
-        shingles = sets.select("doc_id", "component", "size", F.explode("set").alias("shingle"))
-        shingles = with_group_totals(shingles, ["shingle"], F.count("*").alias("n_docs"))
-        commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n_docs"), "shingle")
-        left = F.row_number().over(commonest_first).cast("long")
-        shingles = shingles.where("n_docs > 1").withColumn("left", left)
-        return settle(shingles.where(100 * F.col("left") >= self.percent * F.col("size")))
-
-    def _is_enough(self, common: Column, total: Column) -> Column:
-        """Whether so many common shingles link two sets whose sizes add up to ``total``."""
-        return (100 + self.percent) * common >= self.percent * total
+        return self.profiles.join(members, "doc_id").select(*members.columns, hashes.alias("set"))
 
     def _with(self, pairs: DataFrame, *columns: str) -> DataFrame:
         """Add the ``columns`` of both documents, prefixed with ``a_`` and ``b_``."""

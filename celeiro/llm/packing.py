@@ -56,9 +56,8 @@ def plan_batches(
     # The histogram has at most max_length rows.
     boundaries = best_boundaries(dict(sequences.groupBy("n_tokens").count().collect()), n_buckets)
     limits = F.lit(boundaries or [max_length])
-    sequences = sequences.withColumn(
-        "bucket", F.size(F.filter(limits, lambda b: b < F.col("n_tokens")))
-    )
+    too_short = F.filter(limits, lambda limit: limit < F.col("n_tokens"))
+    sequences = sequences.withColumn("bucket", F.size(too_short))
     sequences = sequences.withColumn("padded_length", F.get(limits, "bucket").cast("long"))
     return _with_batches(sequences.drop("total"), token_budget)
 
@@ -98,9 +97,8 @@ def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> Data
                 ids = tokenizer.encode(text)
                 for place in places:
                     own = ids[place["token_start"] : place["token_start"] + place["n_tokens"]]
-                    padded.append(
-                        own + [tokenizer.end_of_text] * (place["padded_length"] - len(own))
-                    )
+                    n_pads = place["padded_length"] - len(own)
+                    padded.append(own + [tokenizer.end_of_text] * n_pads)
             rows = pa.RecordBatch.from_struct_array(batch["places"].flatten())
             rows = rows.select(["batch_id", "slot", "n_tokens"])
             yield rows.append_column("input_ids", pa.array(padded, pa.list_(pa.int32())))
@@ -116,9 +114,8 @@ def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> Data
         cut, "batch_id bigint, slot bigint, n_tokens bigint, input_ids array<int>"
     )
     by_slot = F.sort_array(F.collect_list(F.struct("slot", "n_tokens", "input_ids"))).alias("rows")
-    return sequences.groupBy("batch_id").agg(by_slot).select(
-        "batch_id", "rows.input_ids", "rows.n_tokens"
-    )
+    batches = sequences.groupBy("batch_id").agg(by_slot)
+    return batches.select("batch_id", "rows.input_ids", "rows.n_tokens")
 
 
 def _with_batches(sequences: DataFrame, token_budget: int) -> DataFrame:
@@ -132,9 +129,8 @@ def _with_batches(sequences: DataFrame, token_budget: int) -> DataFrame:
     n_batches = [-(-size // (token_budget // length)) for length, size in sizes]
     first_batch = F.get(F.lit(np.cumsum([0, *n_batches]).tolist()), "bucket")
 
-    ahead = F.sum("count").over(
-        Window.partitionBy("padded_length").orderBy("lane")
-    ) - F.col("count")
+    by_lane = Window.partitionBy("padded_length").orderBy("lane")
+    ahead = F.sum("count").over(by_lane) - F.col("count")
     in_lane = F.row_number().over(Window.partitionBy("padded_length", "lane").orderBy(*order)) - 1
     return (
         rows.join(F.broadcast(lanes.withColumn("ahead", ahead)), ["padded_length", "lane"])

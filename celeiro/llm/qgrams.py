@@ -80,9 +80,8 @@ class Folded:
     def original(self, text_no: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Positions in ``symbols`` as code-point offsets in the texts as they were given."""
         positions = np.clip(positions, self.starts[text_no], self.ends[text_no])
-        return positions + np.searchsorted(
-            self._drops, positions, "right"
-        ) - self._raw_starts[text_no]
+        n_dropped = np.searchsorted(self._drops, positions, "right")
+        return positions + n_dropped - self._raw_starts[text_no]
 
 
 class ProbeIndex:
@@ -193,9 +192,8 @@ class ProbeIndex:
         cells = lanes.repeat(len(probes), axis=1)
         final = np.empty_like(cells)
         for row in range(lengths.max()):
-            above, cells = cells, cells + (
-                window[row : row + width] != pattern[row]
-            ) * np.int32(width)
+            differs = window[row : row + width] != pattern[row]
+            above, cells = cells, cells + differs * np.int32(width)
             np.minimum(cells[:-1], above[1:] + width, out=cells[:-1])
             cells = np.minimum.accumulate(cells - lanes * width) + lanes * width
             np.copyto(final, cells, where=lengths == row + 1)

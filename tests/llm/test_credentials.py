@@ -39,6 +39,7 @@ def confirmed(text):
 
 ALGORITHM = der(0x30, der(6, noise(9)), der(5))
 RSA = der(0x30, der(2, b"\0"), *[der(2, noise(64)) for _ in range(8)])
+OPENSSH_HEADER = b"openssh-key-v1\0" + ssh(b"none", b"none", b"") + b"\0\0\0\1"
 KEYS = {
     "rsa_key": RSA,
     "dsa_key": der(0x30, der(2, b"\0"), *[der(2, noise(40)) for _ in range(5)]),
@@ -46,9 +47,7 @@ KEYS = {
     "pkcs8_key": der(0x30, der(2, b"\0"), ALGORITHM, der(4, RSA)),
     "pkcs12_store": der(0x30, der(2, b"\3"), der(0x30, der(6, noise(9)), der(0xA0, der(4, RSA)))),
     "encrypted_key": der(0x30, ALGORITHM, der(4, noise(173))),
-    "openssh_key": b"openssh-key-v1\0" + ssh(
-        b"none", b"none", b""
-    ) + b"\0\0\0\1" + ssh(noise(51), noise(136)),
+    "openssh_key": OPENSSH_HEADER + ssh(noise(51), noise(136)),
 }
 SPELLINGS = {
     "one line": b64,

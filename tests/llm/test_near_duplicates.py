@@ -79,14 +79,30 @@ def test_the_threshold_itself_links_and_odd_ids_are_defined(spark):
     ]
 
 
-def test_large_groups_cost_a_few_comparisons_per_member(spark, monkeypatch):
-    rng, compared, links = random.Random(7), [], near_duplicates._Matcher.links
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs are put forward for confirmation, in each step."""
+    counts, links = [], near_duplicates._Matcher.links
 
     def counting(matcher, pairs):
-        compared.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return links(matcher, pairs)
 
     monkeypatch.setattr(near_duplicates._Matcher, "links", counting)
+    return counts
+
+
+def test_a_crowd_of_variants_near_the_threshold_is_exact_without_all_its_pairs(spark, compared):
+    rng = random.Random(8)
+    original = words(rng, 100)
+    rows = [(doc_id, " ".join(edited(rng, original, 2 + doc_id % 2))) for doc_id in range(1200)]
+    groups = group_near_duplicates(documents(spark, rows), shingle_words=3, min_percent=85)
+    assert rows_of(groups) == by_brute_force(rows, 3, 85)
+    assert sum(compared) < 40 * len(rows)
+
+
+def test_large_groups_cost_a_few_comparisons_per_member(spark, compared):
+    rng = random.Random(7)
     original, notice = words(rng, 150), prose(rng, 100)
     texts = [" ".join(edited(rng, original, rng.randint(0, 2))) for _ in range(1500)]
     texts += [f"{notice} {prose(rng, 25)}" for _ in range(1500)]

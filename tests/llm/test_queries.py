@@ -35,9 +35,8 @@ def test_listed_urls_against_sql(spark, small_data):
 
 def test_the_digest_of_secrets_is_that_of_their_spans(spark, small_data):
     found = queries.secret_spans(spark, small_data)
-    assert found.where("spans <> ''").count() and found.where(
-        "sha2(spans, 256) <> base_sha256"
-    ).isEmpty()
+    assert not found.where("spans <> ''").isEmpty()
+    assert found.where("sha2(spans, 256) <> base_sha256").isEmpty()
 
 
 @pytest.mark.parametrize(
