@@ -27,13 +27,14 @@ def select_catalogued(cells: DataFrame, catalog: DataFrame) -> DataFrame:
     An entry's classifications select on ``d4c`` to ``d7c``, in order. A ``category_list`` of
     ``all``, like a classification that isn't named, keeps every category, including none.
     """
-    lists = classifications(catalog)["category_list"]
+    lists = F.transform(
+        classifications(catalog)["category_list"],
+        lambda codes: F.when(codes != "all", F.split(codes, ",")),
+    )
     wanted = catalog.select(
         F.col("dataset").alias("wanted_dataset"),
         F.explode(F.split("variable_list", ",")).alias("wanted_variable"),
-        F.transform(
-            lists, lambda codes: F.when(codes != "all", F.split(codes, ","))
-        ).alias("lists"),
+        lists.alias("lists"),
     )
     matches = [
         F.col("dataset") == F.col("wanted_dataset"),

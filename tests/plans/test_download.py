@@ -92,9 +92,8 @@ def test_the_retry_loop_and_the_replayed_log_agree_on_the_same_attempts(spark, t
         "fetched_at AS replied_at",
         "binary(body_text) AS body_bytes",
     )
-    requests, retry = replies.select(
-        "dataset", "cd_mun", "ref_year", "url"
-    ).distinct(), Retry(5, 60)
+    requests = replies.select("dataset", "cd_mun", "ref_year", "url").distinct()
+    retry = Retry(5, 60)
     downloaded = rows_of(RecordedWeb(replies=replies).fetch(requests, retry).drop("response_id"))
     assert downloaded == rows_of(LoggedService(log).fetch_logged(retry).drop("response_id"))
 
