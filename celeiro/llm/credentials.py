@@ -35,15 +35,19 @@ _TOKEN = re.compile(r"(?a)(?<![\w-])(e[wy][\w-]{12,}+)\.[\w-]*+\.([\w-]{43,})")
 _SUSPECT = f"(?i:{_NAMES})|AKIA|[0-9a-f]{{24}}|[A-Za-z0-9+/_-]{{40}}"
 
 _MIN_WRAPPED, _MAX_WRAPPINGS = 20, 3
-_SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
+_SPANS = "array<struct<kind: string, start: bigint, end: bigint, name_chars: bigint>>"
 
 
 class Span(NamedTuple):
-    """A finding, from ``start`` to before ``end`` in code points."""
+    """A finding, from ``start`` to before ``end`` in code points.
+
+    Its first ``name_chars`` characters only announce the secret, as ``password=`` does.
+    """
 
     kind: str
     start: int
     end: int
+    name_chars: int = 0
 
 
 @dataclass(frozen=True)
@@ -95,8 +99,8 @@ _ENCODINGS = (_Encoding("[A-Za-z0-9+/_-]", 6, _from_base64), _Encoding("[0-9A-Fa
 
 def scan(text: str, wrappings: int = 0) -> list[Span]:
     """All findings in a text, by start. At one start, the patterns come first, in their order."""
-    values = [match.span(1) for match in _ASSIGNMENT.finditer(text)]
-    spans = [Span("assign", start, end) for start, end in values if end - start >= _MIN_ASSIGNED]
+    assigned = [match for match in _ASSIGNMENT.finditer(text) if len(match[1]) >= _MIN_ASSIGNED]
+    spans = [Span("assign", *match.span(), match.start(1) - match.start()) for match in assigned]
     spans += [Span("access", *match.span()) for match in _ACCESS_KEY.finditer(text)]
     spans += [Span("hex", *match.span()) for match in _HEX_STRING.finditer(text)]
     for match in _TOKEN.finditer(text):
@@ -108,11 +112,11 @@ def scan(text: str, wrappings: int = 0) -> list[Span]:
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id`` and its ``secrets``: an array of ``kind``, ``start`` and ``end``.
+    """Each row's ``doc_id`` and its ``secrets``: an array with the fields of ``Span``.
 
-    The patterns are ``assign``, the value of 6 or more characters given to a name like password or
-    token; ``access``, a cloud access key id; and ``hex``, 24 or more lower-case hex digits. Spans
-    of different kinds may overlap.
+    The patterns are ``assign``, a name like password or token with a value of 6 or more characters;
+    ``access``, a cloud access key id; and ``hex``, 24 or more lower-case hex digits. Spans of
+    different kinds may overlap.
 
     Null and empty texts have no secrets, and long ones are scanned whole. Repeated rows and rows
     without an id each get a row, and an empty table gives an empty one.
@@ -123,8 +127,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
     """All rows and columns of ``docs``, with ``placeholder`` in place of each secret in the text.
 
-    Secrets that overlap or touch share one placeholder. Other texts, null included, stay as they
-    are.
+    Secrets that overlap or touch share one placeholder. Other texts, null included, are unchanged.
     """
 
     def redact(texts: pa.Array) -> pa.Array:
@@ -138,7 +141,7 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFram
 def _secrets_in(text: Column) -> Column:
     def scan_all(texts: pa.Array) -> pa.Array:
         suspects = pc.if_else(_is_suspect(texts), texts, None).to_pylist()
-        span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
+        span = pa.struct(dict.fromkeys(Span._fields, pa.int64()) | {"kind": pa.string()})
         return pa.array([scan(text) if text else [] for text in suspects], pa.list_(span))
 
     return F.arrow_udf(scan_all, _SPANS)(text)
@@ -155,15 +158,13 @@ def _wrapped_text(data: memoryview, wrappings: int) -> tuple[str | None, int]:
         return None, 0
     spans = scan(text, wrappings + 1) if wrappings < _MAX_WRAPPINGS else []
     # Checksums are often wrapped too, and bare hex has no structure to tell them from secrets.
-    kinds = (
-        f"encoded_{span.kind.removeprefix('encoded_')}" for span in spans if span.kind != "hex"
-    )
-    return next(kinds, None), len(text)
+    kinds = [span.kind.removeprefix("encoded_") for span in spans if span.kind != "hex"]
+    return f"encoded_{kinds[0]}" if kinds else None, len(text)
 
 
 def _blank_out(text: str, placeholder: str) -> str:
     parts, done = [], 0
-    for _, start, end in scan(text):
+    for start, end in sorted((span.start + span.name_chars, span.end) for span in scan(text)):
         if start > done or not parts:
             parts += [text[done:start], placeholder]
         done = max(done, end)

@@ -34,7 +34,7 @@ def token(header, signature):
 
 
 def confirmed(text):
-    return [(kind, text[start:end]) for kind, start, end in scan(text) if kind not in PATTERN_KINDS]
+    return [(s.kind, text[s.start : s.end]) for s in scan(text) if s.kind not in PATTERN_KINDS]
 
 
 ALGORITHM = der(0x30, der(6, noise(9)), der(5))
@@ -107,16 +107,16 @@ def test_wrapped_credentials_are_unwrapped():
 @pytest.mark.parametrize(
     "text, spans",
     [
-        ("🙂 API_Key' : \"abc.de\"", [("assign", 14, 20)]),
+        ("🙂 API_Key' : \"abc.de\"", [("assign", 2, 20)]),
         ("secret=abcde token\t=abcdef paſſword=abcdef", []),
         ("token=token: abcdefgh", []),
-        ("token=" + "a" * 24, [("assign", 6, 30), ("hex", 6, 30)]),
+        ("token=" + "a" * 24, [("assign", 0, 30), ("hex", 6, 30)]),
         ("xAKIA" + "Z" * 16 + " AKIA" + "Z" * 15, [("access", 1, 21)]),
         ("g" + "0" * 23 + "g" + "f" * 25, [("hex", 25, 50)]),
     ],
 )
 def test_patterns(text, spans):
-    assert scan(text) == spans
+    assert [span[:3] for span in scan(text)] == spans
 
 
 def test_odd_rows_are_scanned_and_redacted(spark):
@@ -132,12 +132,12 @@ def test_odd_rows_are_scanned_and_redacted(spark):
         (5, "a secret"),
     ]
     docs = with_clashing_columns(documents(spark, rows))
-    assert [(i, [tuple(span) for span in spans]) for i, spans in rows_of(find_secrets(docs))] == [
+    assert [(i, [span[:3] for span in spans]) for i, spans in rows_of(find_secrets(docs))] == [
         (None, [("rsa_key", 0, len(b64(RSA)))]),
-        *[(1, [("assign", 8, 38), ("hex", 8, 38)])] * 2,
+        *[(1, [("assign", 2, 38), ("hex", 8, 38)])] * 2,
         (2, []),
         (3, []),
-        (4, [("assign", len(long) - 7, len(long))]),
+        (4, [("assign", len(long) - 14, len(long))]),
         (5, []),
     ]
     redacted = redact_secrets(docs, "_")
