@@ -335,6 +335,15 @@ def test_crop_estimate_revisions(run):
     assert revisions == [(2022, "m", "A", 1, 5, None, False), (2022, "m", "A", 4, 3.5, -1.5, True)]
 
 
+def test_crop_reload_keeps_a_stored_type(run):
+    files = table(
+        "file_bytes received_at",
+        (b"rendimento\n2.5", at(0)),
+        (b"rendimento\n3000", at(0).replace(year=2024)),
+    )
+    assert run(crops.crop_reload, "rendimento reloaded", source_files=files) == [("3000.0", True)]
+
+
 def test_crop_estimate_downscale(run):
     shares = run(
         crops.crop_estimate_downscale,
