@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.functions.names import choose, column_names, quoted
-from celeiro.operators.relational import union_all
+from celeiro.operators.relational import union_all, with_columns_once
 from celeiro.plans.crops.inference import TYPES, convert, infer_types
 from celeiro.runtime import concurrently
 from celeiro.sources.delimited import DelimitedFiles, stage_deliveries
@@ -102,5 +102,6 @@ def _with_unique_names(files: DelimitedFiles) -> DelimitedFiles:
         unique = F.concat_ws(".", name, earlier, F.when(is_taken, F.hex(F.xxhash64("header"))))
         return F.when(earlier == 0, name).otherwise(unique)
 
-    blocks = files.blocks.withColumn("header", F.transform("header", numbered))
-    return DelimitedFiles(files.summary, blocks)
+    has_repeats = F.size(F.array_distinct("header")) < F.size("header")
+    header = F.when(has_repeats, F.transform("header", numbered)).otherwise(F.col("header"))
+    return DelimitedFiles(files.summary, with_columns_once(files.blocks, {"header": header}))
