@@ -40,11 +40,12 @@ def connecting_pairs(sets: DataFrame, percent: int) -> DataFrame:
     crowds = _crowds(prefixes.where(F.col("n_sets") > _FEW_SETS), percent)
     if crowds.isEmpty():
         return pairs
-    tiles = _tiles(crowds.join(sets.select("doc_id", "set"), "doc_id"), _layouts(crowds))
-    spanning = tiles.groupBy("crowd", "tile").applyInArrow(
+    members = crowds.join(splittable(_layouts(crowds)), "crowd")
+    tiles = _tiles(members.join(sets.select("doc_id", "set"), "doc_id"))
+    spanning = tiles.groupBy("tile").applyInArrow(
         lambda tile: _spanning_pairs(tile, percent), "a bigint, b bigint"
     )
-    return pairs.union(spanning)
+    return pairs.union(settle(spanning))
 
 
 def is_enough(common: Column | np.ndarray, total: Column | np.ndarray, percent: int):
@@ -98,18 +99,17 @@ def _layouts(crowds: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame, layouts: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame) -> DataFrame:
     """Each member once for every ``tile``, or pair of blocks, that its own block is part of."""
     in_core, draw = F.col("component") == F.col("core"), F.xxhash64("doc_id")
     n_outer, n_blocks = F.col("n_outer"), F.col("n_blocks")
     block = F.when(in_core, n_outer + F.pmod(draw, n_blocks - n_outer))
     partners = F.sequence(F.lit(0), F.when(in_core, n_outer).otherwise(n_blocks) - 1)
     return (
-        members.join(splittable(layouts), "crowd")
-        .withColumn("block", block.otherwise(F.pmod(draw, n_outer)))
+        members.withColumn("block", block.otherwise(F.pmod(draw, n_outer)))
         .withColumn("partner", F.explode(partners))
-        .withColumn("tile", F.sort_array(F.array("block", "partner")))
-        .select("crowd", "tile", "doc_id", "component", "set")
+        .withColumn("tile", F.struct("crowd", F.sort_array(F.array("block", "partner"))))
+        .select("tile", "doc_id", "component", "set")
     )
 
 
