@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from celeiro.llm.corpus import text_or_empty
+from celeiro.llm.corpus import with_bounded_batches, text_or_empty
 
 # Small enough for a block's working arrays to stay in the processor's cache.
 BLOCK_BYTES = 1 << 18
@@ -35,7 +35,8 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns:
         for batch in small_batches(batches):
             yield pa.record_batch([*batch.columns[:-1], *compute(batch["text"])], schema.names)
 
-    return rows.select(*others.columns, text_or_empty().alias("text")).mapInArrow(run, schema)
+    texts = rows.select(*others.columns, text_or_empty().alias("text"))
+    return with_bounded_batches(texts).mapInArrow(run, schema)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celeiro.llm.corpus import with_bounded_batches
 from celeiro.llm.key_formats import is_signed_token, private_key
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -121,7 +122,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     Null and empty texts have no secrets, and long ones are scanned whole. Repeated rows and rows
     without an id each get a row, and an empty table gives an empty one.
     """
-    return docs.select("doc_id", _secrets_in(F.col("text")).alias("secrets"))
+    return with_bounded_batches(docs).select("doc_id", _secrets_in(F.col("text")).alias("secrets"))
 
 
 def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
@@ -135,7 +136,7 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFram
         cleaned = [_blank_out(text, placeholder) for text in texts.filter(is_suspect).to_pylist()]
         return pc.replace_with_mask(texts, is_suspect, pa.array(cleaned, texts.type))
 
-    return docs.withColumn("text", F.arrow_udf(redact, "string")("text"))
+    return with_bounded_batches(docs).withColumn("text", F.arrow_udf(redact, "string")("text"))
 
 
 def _secrets_in(text: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.llm.arrays import Tokens, blocks, map_texts, small_batches, top_bits
-from celeiro.llm.corpus import text_or_empty
+from celeiro.llm.corpus import with_bounded_batches, text_or_empty
 from celeiro.llm.training import Adam, collect_vectors, draw, fit_temperature, sigmoid, texts_of
 
 # The entries of a signature that aren't zero.
@@ -131,7 +131,8 @@ def index_words(
         yield pa.record_batch([used, sums], ["slot", "sums"])
 
     totals = (
-        docs.select(text_or_empty().alias("text"))
+        with_bounded_batches(docs)
+        .select(text_or_empty().alias("text"))
         .mapInArrow(add_up, "slot bigint, sums array<bigint>")
         .groupBy("slot")
         .agg(*[F.expr(f"sum(sums[{dimension}])") for dimension in range(n_dimensions)])
