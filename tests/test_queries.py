@@ -152,7 +152,7 @@ def result_of(request, spark):
                     started[other, data_dir] = pool.submit(other, spark, data_dir)
         return started[query, data_dir].result()
 
-    pool = ThreadPoolExecutor(3)
+    pool = ThreadPoolExecutor(6)
     with plans_of_writes() as plans:
         yield result
         pool.shutdown(cancel_futures=True)
