@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.llm.arrays import blocks, map_texts, top_bits, window_hashes
-from celeiro.llm.training import collect_vectors, draw_evenly, fit_temperature, sigmoid, texts_of
+from celeiro.llm.training import collect_vectors, draw_evenly, fit_temperature, texts_of
 
 UNDETERMINED = "und"
 
