@@ -82,8 +82,9 @@ def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFram
         if passages.isEmpty():
             break
 
+    # A shard of one window has nothing to compare.
+    shards = union_all(sortable).where(F.col("shard_bytes") > length).repartition("shard")
     # Shards of like size take a like number of passes, so they are best sorted together.
-    shards = union_all(sortable).repartition("shard")
     shards = shards.sortWithinPartitions("shard_bytes", "shard", *PLACE)
     found = shards.mapInArrow(partial(_search, length), "doc_id bigint, start bigint, end bigint")
     return found.union(union_all(copies).select(*PLACE, F.col("offset") + F.col("size")))
@@ -138,8 +139,7 @@ def _differs_from_previous(data: np.ndarray, starts: np.ndarray, length: int) ->
 def _remove_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     run_lists = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
     for batch in small_batches(batches):
-        texts = batch["text"].to_pylist()
-        removed = [_maximal_runs(spans or []) for spans in batch["spans"].to_pylist()]
+        texts, removed = batch["text"].to_pylist(), _maximal_runs(batch["spans"])
         columns = {
             "doc_id": batch["doc_id"],
             "n_bytes": [len(text) for text in texts],
@@ -149,13 +149,16 @@ def _remove_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(columns)
 
 
-def _maximal_runs(spans: list[dict[str, int]]) -> list[tuple[int, int]]:
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted((span["start"], span["end"]) for span in spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(merged[-1][1], end))
-        else:
-            merged.append((start, end))
+def _maximal_runs(spans: pa.ListArray) -> list[list[tuple[int, int]]]:
+    """For each row, its spans in order, with those that overlap or touch joined."""
+    rows = np.arange(len(spans)).repeat(spans.value_lengths().fill_null(0))
+    starts, ends = (np.sort(rows << 32 | edge.to_numpy()) for edge in spans.flatten().flatten())
+    # A run ends wherever all the spans that have started so far end before the next one starts.
+    is_edge = np.ones(len(starts) + 1, bool)
+    is_edge[1:-1] = starts[1:] > ends[:-1]
+    merged = [[] for _ in range(len(spans))]
+    for start, end in zip(starts[is_edge[:-1]].tolist(), ends[is_edge[1:]].tolist()):
+        merged[start >> 32].append((start % (1 << 32), end % (1 << 32)))
     return merged
 
 
