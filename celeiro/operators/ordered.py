@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celeiro.operators.relational import lookup_side
@@ -77,6 +77,47 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return counted.select(*rows.columns, F.col("running_total").alias("rank"))
 
 
+def leading_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """Each group's first few rows, with their ``rank``. A task shuffles only its own leaders."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def least_at_or_above(
+    rows: DataFrame, keys: Sequence[str], level: str, value: str, count: int
+) -> DataFrame:
+    """Per group and distinct ``level``: the ``count`` ``least`` values at or above it."""
+
+    def fewest(values: Column) -> Column:
+        return F.slice(F.sort_array(F.array_compact(values)), 1, count)
+
+    steps = leading_rows(rows.select(*keys, level, value), [*keys, level], [value], count)
+    ranged = checkpoint(steps).repartitionByRange(*keys, F.desc(level))
+    chunked = checkpoint(ranged.withColumn("chunk", F.spark_partition_id()))
+    chunk = [*keys, "chunk"]
+    before = Window.partitionBy(*keys).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        leading_rows(chunked, chunk, [value], count)
+        .groupBy(*chunk)
+        .agg(F.collect_list(value).alias("own"))
+        .select(*chunk, fewest(F.flatten(F.collect_list("own").over(before))).alias("carried"))
+    )
+    # A running minimum holds on to one value and passes the other on to the next minimum.
+    with_ties = Window.partitionBy(*chunk).orderBy(F.desc(level))
+    earlier = with_ties.orderBy(F.desc(level), "rank").rowsBetween(Window.unboundedPreceding, -1)
+    sieved, offers = chunked.join(carried, chunk), [F.col(value)]
+    for place in range(1, count):
+        offer, held = offers[-1], F.min(offers[-1]).over(earlier)
+        passed = F.when(offer.isNotNull() & held.isNotNull(), F.greatest(offer, held))
+        sieved = sieved.withColumn(f"passed_{place}", passed)
+        offers.append(F.col(f"passed_{place}"))
+    own = F.array(*[F.min(offer).over(with_ties) for offer in offers])
+    sieved = sieved.withColumn("least", fewest(F.concat("carried", own)))
+    return sieved.where(F.col("rank") == 1).select(*keys, level, "least")
+
+
 def lower_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
     """Each group's exact median of ``value``: the lower middle one if the count is even.
 

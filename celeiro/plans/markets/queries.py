@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from celeiro.plans.cubes.queries import read_planted_area
-from celeiro.plans.markets import coverage, sketches, structure, summaries
+from celeiro.plans.markets import coverage, rivals, sketches, structure, summaries
 from celeiro.plans.surveys.facts import encode
 from celeiro.plans.surveys.queries import read_dimensions, read_survey
 from celeiro.plans.surveys.spec import INDICATOR, MARKET
@@ -42,6 +42,11 @@ def purchase_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.outlet_concentration(_purchases(spark, data_dir))
 
 
+def outlet_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each outlet's three closest competitors per season, by the sales that they contest."""
+    return rivals.closest_rivals(_purchases(spark, data_dir))
+
+
 def market_purchase_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the value that farmers say they used differs from what they say they bought."""
     return structure.compare_surveys(_market(spark, data_dir), _purchases(spark, data_dir))

@@ -96,6 +96,24 @@ SELECT safra, cod_ibge, sum(sold) AS value_rs, count(*) AS outlets,
 FROM sales GROUP BY ALL
 """
 
+CLOSEST_RIVALS = f"""
+WITH sales AS (
+    SELECT safra, cod_ibge, categoria, outlet, sum(rs) AS sold,
+        sum(sum(rs)) OVER (PARTITION BY safra, outlet) AS total
+    FROM {typed(_PURCHASES, "safra, cod_ibge, categoria, outlet, rs")}
+    WHERE rs > 0 GROUP BY safra, cod_ibge, categoria, outlet
+), pairs AS (
+    SELECT safra, a.outlet, a.total, b.outlet AS rival, count(*) AS shared_markets,
+        sum(least(a.sold, b.sold)) AS contested_rs
+    FROM sales a JOIN sales b USING (safra, cod_ibge, categoria)
+    WHERE a.outlet <> b.outlet GROUP BY ALL
+)
+SELECT safra, outlet,
+    row_number() OVER (PARTITION BY safra, outlet ORDER BY contested_rs DESC, rival)::INT AS rank,
+    rival, shared_markets, contested_rs, contested_rs::DOUBLE / total::DOUBLE AS overlap
+FROM pairs QUALIFY rank <= 3
+"""
+
 SURVEY_GAPS = f"""
 SELECT safra, cod_ibge, categoria, m.value_rs AS market_rs, p.value_rs AS purchase_rs,
     coalesce(market_rs, 0) - coalesce(purchase_rs, 0) AS gap_rs,

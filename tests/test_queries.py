@@ -106,6 +106,7 @@ SQL_OF = {
     markets.segment_share_growth: markets_sql.SEGMENT_SHARES,
     markets.top_municipalities: markets_sql.LARGEST_MARKETS,
     markets.purchase_concentration: markets_sql.OUTLET_CONCENTRATION,
+    markets.outlet_rivals: markets_sql.CLOSEST_RIVALS,
     markets.market_purchase_gap: markets_sql.SURVEY_GAPS,
     markets.market_enrichment: markets_sql.SPENDING_PER_HECTARE,
     markets.market_white_space: markets_sql.UNSURVEYED_MARKETS,
