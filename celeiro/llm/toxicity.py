@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,31 +28,50 @@ _STEM_BYTES = (6,)
 _TERM_BITS = 48
 # Added to a text's length, so that one word doesn't decide a very short text alone.
 _LENGTH_PADDING = 50
+# A term counts less by this power of the length of the text around it.
+_DILUTION = 0.25
 # The G statistic that a term needs; chance reaches it about once in a thousand terms.
 _SIGNIFICANT = 10.0
 _STEPS, _WEIGHT_DECAY = 600, 1e-5
 
 
+class Mentions(NamedTuple):
+    """The text, token number and term of each use of a known term, and each text's token count."""
+
+    text_no: np.ndarray
+    token_no: np.ndarray
+    term_no: np.ndarray
+    lengths: np.ndarray
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The sorted hashes of the terms that a model looks at."""
 
     terms: np.ndarray
 
-    def rates(self, texts: pa.Array) -> np.ndarray:
-        """Per text: each term's occurrences in a hundred tokens, then a constant 1."""
-        counts = np.zeros((len(texts), len(self.terms) + 1))
-        lengths = np.full(len(texts), _LENGTH_PADDING)
+    def mentions(self, texts: pa.Array) -> Mentions:
+        """Where the texts use these terms, in whichever case."""
+        found, lengths = [np.zeros((3, 0), np.int64)], np.zeros(len(texts), np.int64)
         known = np.append(self.terms, -1)
         for block in blocks(pc.utf8_lower(texts)):
             tokens = Tokens(*block)
-            text_no, terms = _terms(tokens)
-            columns = np.searchsorted(self.terms, terms)
-            found = known[columns] == terms
-            np.add.at(counts, (text_no[found], columns[found]), 100)
+            places, terms = _terms(tokens)
+            term_no = np.searchsorted(self.terms, terms)
+            is_known = known[term_no] == terms
+            places, term_no = places[is_known], term_no[is_known]
+            text_no = tokens.text_no[places]
             lengths += tokens.per_text
-        counts[:, -1] = lengths
-        return counts / lengths[:, None]
+            offsets = lengths - tokens.per_text.cumsum()
+            found.append(np.stack([text_no, places + offsets[text_no], term_no]))
+        return Mentions(*np.hstack(found), lengths)
+
+    def inputs(self, texts: pa.Array) -> np.ndarray:
+        """Per text: each term's prominence, then a constant 1."""
+        mentions = self.mentions(texts)
+        counts = np.zeros((len(texts), len(self.terms)))
+        np.add.at(counts, (mentions.text_no, mentions.term_no), 1)
+        return np.hstack([_prominence(counts, mentions.lengths[:, None]), np.ones((len(texts), 1))])
 
 
 @dataclass(frozen=True)
@@ -60,9 +81,25 @@ class ToxicityModel:
     vocabulary: Vocabulary
     weights: np.ndarray
 
-    def predict(self, texts: pa.Array) -> list[pa.Array]:
-        """A score between 0 and 1 for each text."""
-        return [pa.array(sigmoid(self.vocabulary.rates(texts) @ self.weights).round(9))]
+    def predict(self, texts: pa.Array, passage_tokens: int) -> list[pa.Array]:
+        """For each text, the highest score of the whole and of its half-overlapping passages."""
+        mentions = self.vocabulary.mentions(texts)
+        place, lengths = mentions.token_no, mentions.lengths
+        evidence = [self._evidence(mentions, np.zeros_like(place), lengths)]
+        for shift in (0, passage_tokens // 2):
+            passage_no = (place + shift) // passage_tokens
+            evidence.append(self._evidence(mentions, passage_no, lengths.clip(max=passage_tokens)))
+        return [pa.array(sigmoid(np.max(evidence, axis=0) + self.weights[-1]).round(9))]
+
+    def _evidence(self, mentions: Mentions, part_no: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Per text, the most that the terms weigh in one of its parts, which have ``lengths``."""
+        shape = (len(lengths), part_no.max(initial=0) + 1, len(self.weights))
+        cells = np.ravel_multi_index((mentions.text_no, part_no, mentions.term_no), shape)
+        cells, counts = np.unique(cells, return_counts=True)
+        text, part, term = np.unravel_index(cells, shape)
+        sums = np.zeros(shape[:2])
+        np.add.at(sums, (text, part), self.weights[term] * _prominence(counts, lengths[text]))
+        return sums.max(axis=1)
 
 
 def toxic_share(labels: DataFrame) -> float:
@@ -94,18 +131,22 @@ def train_toxicity_model(
     examples = texts_of(docs, toxic.union(unlabelled)).groupBy("doc_id", "label")
     examples = settle(examples.agg(F.max(text_or_empty()).alias("text")))
     vocabulary = _telling_terms(examples, n_terms)
-    rates, is_confirmed = collect_vectors(examples, vocabulary.rates, len(vocabulary.terms) + 1)
-    return ToxicityModel(vocabulary, minimize_risk(rates, is_confirmed, prior))
+    inputs, is_confirmed = collect_vectors(examples, vocabulary.inputs, len(vocabulary.terms) + 1)
+    return ToxicityModel(vocabulary, minimize_risk(inputs, is_confirmed, prior))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, passage_tokens: int = 512) -> DataFrame:
     """Each row's ``doc_id`` and ``score``, from 0 for harmless to 1 for toxic.
 
-    The score follows the density of toxic terms in the whole text, however long. Null and empty
-    texts get the lowest score, and equal texts equal ones. Repeated rows and rows without an id
-    each get a row, and an empty table gives an empty one.
+    A text of any length is scored as a whole and in passages of ``passage_tokens``, and the highest
+    score counts, so harmless text around a toxic passage doesn't hide it. Null and empty texts get
+    the lowest score, and equal texts equal ones. Repeated rows and rows without an id each get a
+    row, and an empty table gives an empty one.
     """
-    return map_texts(docs.select("doc_id", "text"), model.predict, "score double")
+    if passage_tokens < 1:
+        raise ValueError("a passage needs at least one token")
+    predict = partial(model.predict, passage_tokens=passage_tokens)
+    return map_texts(docs.select("doc_id", "text"), predict, "score double")
 
 
 def minimize_risk(inputs: np.ndarray, is_confirmed: np.ndarray, prior: float) -> np.ndarray:
@@ -131,22 +172,30 @@ def minimize_risk(inputs: np.ndarray, is_confirmed: np.ndarray, prior: float) ->
     return weights
 
 
+def _prominence(counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How much a term stands out. Different terms add up faster than the repeats of one."""
+    return np.log2(1 + counts) * (100 / (lengths + _LENGTH_PADDING)) ** _DILUTION
+
+
 def _terms(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of each occurrence of a term."""
-    text_no, hashes = [tokens.text_no], [tokens.hashes()]
+    """The token's place in the block, and the hash, of each occurrence of a term."""
+    places, hashes = [np.arange(len(tokens.lengths))], [tokens.hashes()]
     for length in _STEM_BYTES:
-        has_stem = tokens.lengths >= length
-        text_no.append(tokens.text_no[has_stem])
-        hashes.append(tokens.hashes(length)[has_stem])
-    return np.concatenate(text_no), top_bits(np.concatenate(hashes), _TERM_BITS)
+        places.append(np.flatnonzero(tokens.lengths >= length))
+        hashes.append(tokens.hashes(length)[places[-1]])
+    return np.concatenate(places), top_bits(np.concatenate(hashes), _TERM_BITS)
 
 
 def _terms_by_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct terms of each example, with its label."""
     for batch in small_batches(batches):
-        found = [_terms(Tokens(*block)) for block in blocks(pc.utf8_lower(batch["text"]))]
+        found = []
+        for block in blocks(pc.utf8_lower(batch["text"])):
+            tokens = Tokens(*block)
+            places, terms = _terms(tokens)
+            found.append(tokens.text_no[places] << _TERM_BITS | terms)
         if found:
-            pairs = np.sort(np.concatenate([no << _TERM_BITS | terms for no, terms in found]))
+            pairs = np.sort(np.concatenate(found))
             text_no, terms = np.divmod(pairs[runs(pairs)[0]], 1 << _TERM_BITS)
             yield pa.record_batch([terms, batch["label"].take(text_no)], ["term", "label"])
 

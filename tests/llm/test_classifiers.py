@@ -145,6 +145,24 @@ def test_insults_at_the_end_of_an_unseen_long_text_count(spark, toxicity_model):
     assert [score >= 0.3 for _, score in scores] == [True, True, False, False, False]
 
 
+def test_a_short_toxic_passage_counts_wherever_a_long_text_hides_it(spark, toxicity_model):
+    rng = random.Random(12)
+    passage, filler = " ".join(INSULTS * 2), prose(rng, 90_000)
+    cuts = [0, 777, 5000, BLOCK_BYTES - 30, BLOCK_BYTES + 5000, len(filler)]
+    texts = [f"{filler[:cut]} {passage} {filler[cut:]}" for cut in cuts]
+    texts += [f"{prose(rng, before)} {passage} {prose(rng, 2000)}" for before in range(400, 520)]
+    scores = rows_of(toxicity.score_toxicity(documents(spark, enumerate(texts)), toxicity_model))
+    assert len(scores) == len(texts) and min(score for _, score in scores) >= 0.3
+
+
+def test_a_text_within_one_passage_is_scored_on_its_training_inputs(toxicity_model):
+    rng = random.Random(13)
+    texts = pa.array([insulting(rng), "", prose(rng, 80), f"{prose(rng, 300)} {INSULTS[0]}"])
+    expected = training.sigmoid(toxicity_model.vocabulary.inputs(texts) @ toxicity_model.weights)
+    (scores,) = toxicity_model.predict(texts, passage_tokens=512)
+    assert scores.to_pylist() == pytest.approx(expected, abs=1e-8)
+
+
 def test_the_estimated_risk_on_harmless_texts_stays_near_zero_or_above():
     # Each confirmed example has an input of its own, so memorizing them would give -prior.
     is_confirmed = np.arange(230) < 30
