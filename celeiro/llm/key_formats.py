@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from contextlib import suppress
 
 # The fields of each DER key structure, as a pattern over the hexadecimal tags of its elements:
 # 02 integer, 04 octet string, 30 sequence, and a0, a1 and 81 for optional fields.
@@ -17,6 +18,15 @@ _DER_LAYOUTS = {
 }
 _INTEGER, _OBJECT_ID, _SEQUENCE, _CONSTRUCTED = 0x02, 0x06, 0x30, 0x20
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# The first byte of an OpenPGP secret-key packet, in the three old header formats and the new one.
+_OPENPGP_STARTS = (b"\x94", b"\x95", b"\x96", b"\xc5")
+# The packets that belong to the key before them: signatures, subkeys, trust and user attributes.
+_OPENPGP_FOLLOWERS = (2, 7, 12, 13, 14, 17)
+# The public fields of RSA, Elgamal, DSA, ECDH, ECDSA and EdDSA keys, by algorithm number: n is a
+# number after its count of bits, and s a string after its count of bytes.
+_OPENPGP_FIELDS = {1: "nn", 2: "nn", 3: "nn", 16: "nnn", 17: "nnnn", 18: "sns", 19: "sn", 22: "sn"}
+# How the secret fields are stored: in the clear, or under a passphrase in one of three ways.
+_OPENPGP_PROTECTIONS = (0, 253, 254, 255)
 # Bytes in the signatures of the token algorithms that fix their length.
 _SIGNATURE_BYTES = {"HS256": 32, "HS384": 48, "HS512": 64, "ES256": 64, "ES384": 96, "ES512": 132}
 
@@ -31,6 +41,8 @@ def private_key(data: memoryview) -> tuple[str, int] | None:
     try:
         if data[: len(_OPENSSH_MAGIC)] == _OPENSSH_MAGIC:
             return "openssh_key", _openssh_size(data)
+        if bytes(data[:1]) in _OPENPGP_STARTS:
+            return _openpgp_key(data)
         return _der_key(data) if data[:1] == bytes([_SEQUENCE]) else None
     except ValueError:
         return None
@@ -93,14 +105,71 @@ def _openssh_size(data: memoryview) -> int:
 
     def after_strings(rest: memoryview, count: int) -> memoryview:
         for _ in range(count):
-            length, rest = _take(rest, 4)
-            _, rest = _take(rest, int.from_bytes(length))
+            _, rest = _take_counted(rest, 4)
         return rest
 
     n_keys, rest = _take(after_strings(data[len(_OPENSSH_MAGIC) :], 3), 4)
     return len(data) - len(after_strings(rest, max(int.from_bytes(n_keys), 1) + 1))
 
 
+def _openpgp_key(data: memoryview) -> tuple[str, int] | None:
+    """A secret-key packet of RFC 9580, with the user ids, signatures and subkeys that follow it."""
+    (_, body), rest = _packet(data)
+    (protection,), secret = _take(_after_public_fields(body), 1)
+    if protection not in _OPENPGP_PROTECTIONS or not secret:
+        return None
+    # The key ends where the bytes stop being one of its packets.
+    with suppress(ValueError):
+        while True:
+            (tag, _), after = _packet(rest)
+            if tag not in _OPENPGP_FOLLOWERS and bytes(rest[:1]) not in _OPENPGP_STARTS:
+                break
+            rest = after
+    return "openpgp_key", len(data) - len(rest)
+
+
+def _after_public_fields(body: memoryview) -> memoryview:
+    (version, *_, algorithm), rest = _take(body, 6)
+    if version in (5, 6):
+        return _take_counted(rest, 4)[1]
+    if version != 4 or algorithm not in _OPENPGP_FIELDS:
+        raise ValueError("no known kind of OpenPGP key")
+    for field in _OPENPGP_FIELDS[algorithm]:
+        if field == "s":
+            _, rest = _take_counted(rest, 1)
+        else:
+            n_bits, rest = _take(rest, 2)
+            number, rest = _take(rest, (int.from_bytes(n_bits) + 7) // 8)
+            if int.from_bytes(number).bit_length() != int.from_bytes(n_bits):
+                raise ValueError("a number hasn't the bits that it announces")
+    return rest
+
+
+def _packet(data: memoryview) -> tuple[Element, memoryview]:
+    """The first OpenPGP packet, and what follows it."""
+    (header,), rest = _take(data, 1)
+    if header >> 6 == 0b10 and header & 3 < 3:
+        body, rest = _take_counted(rest, 1 << (header & 3))
+        return (header >> 2 & 15, body), rest
+    (length,), rest = _take(rest, 1)
+    if header >> 6 != 0b11 or 224 <= length < 255:
+        raise ValueError("no OpenPGP packet of a stated length")
+    if length == 255:
+        digits, rest = _take(rest, 4)
+        length = int.from_bytes(digits)
+    elif length >= 192:
+        (low,), rest = _take(rest, 1)
+        length = (length - 192) * 256 + low + 192
+    body, rest = _take(rest, length)
+    return (header & 63, body), rest
+
+
+def _take_counted(data: memoryview, n_digits: int) -> tuple[memoryview, memoryview]:
+    """As many bytes as the first ``n_digits`` announce, and what follows them."""
+    digits, rest = _take(data, n_digits)
+    return _take(rest, int.from_bytes(digits))
+
+
 def _take(data: memoryview, count: int) -> tuple[memoryview, memoryview]:
     if count > len(data):
         raise ValueError("a length reaches beyond its container")
