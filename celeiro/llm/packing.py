@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from celeiro.llm.arrays import map_texts, small_batches
 from celeiro.llm.corpus import settle, text_hash, text_or_empty
 from celeiro.llm.tokenizer import Tokenizer
+from celeiro.operators.relational import splittable, with_group_totals
 
 # The sequences of a bucket are numbered in so many lanes side by side.
 _LANES = 1024
@@ -88,6 +89,7 @@ def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> Data
     """Each ``batch_id`` of a ``plan``, and by slot its padded ``input_ids`` and ``n_tokens``.
 
     Each sequence is cut out where its document is tokenized, and a batch is bounded by its budget.
+    The places of a repeated row are dealt out among its copies, so no task gathers them all.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,13 +106,14 @@ def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> Data
             yield rows.append_column("input_ids", pa.array(padded, pa.list_(pa.int32())))
 
     place = F.struct("batch_id", "slot", "token_start", "n_tokens", "padded_length")
-    places = plan.groupBy(F.struct("doc_id", "text_hash").alias("name")).agg(
-        F.collect_list(place).alias("places")
-    )
+    named = plan.withColumn("name", F.struct("doc_id", "text_hash"))
+    named = with_group_totals(named, ["name"], F.expr("count_if(token_start = 0) AS n_copies"))
+    share = F.pmod(F.xxhash64("batch_id", "slot"), F.greatest("n_copies", F.lit(1)))
+    places = named.groupBy("name", share.alias("share")).agg(F.collect_list(place).alias("places"))
     texts = docs.select(
         F.struct("doc_id", text_hash()).alias("name"), text_or_empty().alias("text")
     )
-    sequences = places.join(texts.dropDuplicates(["name"]), "name").mapInArrow(
+    sequences = places.join(splittable(texts.dropDuplicates(["name"])), "name").mapInArrow(
         cut, "batch_id bigint, slot bigint, n_tokens bigint, input_ids array<int>"
     )
     by_slot = F.sort_array(F.collect_list(F.struct("slot", "n_tokens", "input_ids"))).alias("rows")

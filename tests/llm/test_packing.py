@@ -86,6 +86,13 @@ def test_filled_batches_give_back_every_token_of_every_row(spark, rows):
     assert unpacked == Counter(tokens)
 
 
+def test_every_copy_of_a_much_repeated_row_is_filled_in(spark):
+    docs = documents(spark, [(None, "z" * 250)] * 1500)
+    filled = fill_batches(docs, plan_batches(docs, BYTES, **SIZES), BYTES).collect()
+    sequences = Counter(tuple(ids) for batch in filled for ids in batch.input_ids)
+    assert sequences == {tuple(b"z" * 200): 1500, (*b"z" * 50, 256): 1500}
+
+
 def test_a_vocabulary_file_is_read(tmp_path):
     (tmp_path / "tiny").write_text("YQ== 0\nYg== 1\nYWI= 2\n")
     assert Tokenizer.load(str(tmp_path / "tiny")).encode("aab") == [0, 2, 3]
