@@ -145,7 +145,7 @@ def database_publish(
     herds = load.exported_rows(read_table(spark, data_dir, "stored_livestock"), HERD)
     for reset in (False, True, False):
         database.publish(herds, table, reset)
-    return database.read(table, split_by="value")
+    return database.read(table, split_by=["code", "year", "value"])
 
 
 def _service(spark: SparkSession, data_dir: str, *datasets: str) -> LoggedService:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
@@ -53,13 +53,18 @@ class Database:
         java_settings.putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
-    def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """Scan a table. Naming an integer column shares all its rows among the connections."""
-        shares = None
-        if split_by:
-            column = self._dialect.quoteIdentifier(split_by)
-            share = f"ABS(MOD(COALESCE({column}, 0), {self.connections}))"
-            shares = [f"{share} = {number}" for number in range(self.connections)]
+    def read(self, table: str, split_by: str | Sequence[str] = ()) -> DataFrame:
+        """Scan a table. Naming integer or text columns shares all its rows among the connections.
+
+        A row's share follows from its integers and the last two digits of its texts together, so a
+        value that is common in one of the columns is spread by the others.
+        """
+        whole = self.spark.read.jdbc(self.url, table, properties=self._options)
+        if not split_by:
+            return whole
+        names, types = [split_by] if isinstance(split_by, str) else split_by, dict(whole.dtypes)
+        total = " + ".join(self._small_number(name, types[name]) for name in names)
+        shares = [f"MOD({total}, {self.connections}) = {n}" for n in range(self.connections)]
         return self.spark.read.jdbc(self.url, table, predicates=shares, properties=self._options)
 
     def create(self, table: str, like: DataFrame) -> None:
@@ -101,6 +106,15 @@ class Database:
     def _dialect(self) -> JavaObject:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
+    def _small_number(self, name: str, data_type: str) -> str:
+        """Portable SQL that turns a column into a number that is never null or negative."""
+        column = self._dialect.quoteIdentifier(name)
+        if data_type != "string":
+            return f"ABS(MOD(COALESCE({column}, 0), {self.connections}))"
+        tens = " ".join(f"WHEN {column} LIKE '%{digit}_' THEN {digit}0" for digit in range(1, 10))
+        units = " ".join(f"WHEN {column} LIKE '%{digit}' THEN {digit}" for digit in range(1, 10))
+        return f"(CASE {tens} ELSE 0 END + CASE {units} ELSE 0 END)"
+
     def _count(self, table: str) -> int:
         return self.read(f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0]
 

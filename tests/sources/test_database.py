@@ -27,6 +27,16 @@ def test_values_come_back_unchanged_and_append_goes_by_name(database, rows):
     assert database.read("sys.systables").where("tabletype = 'T'").count() == 1
 
 
+def test_nulls_and_zeros_are_spread_over_the_connections_by_the_other_columns(spark, database):
+    rows = [(str(1000 + n), str(2015 + n // 50), 0 if n % 3 else None) for n in range(400)]
+    rows += [(None, None, None), ("x", "", -7)]
+    database.publish(frame(spark, "code string, year string, value bigint", rows), "herd")
+    stored = database.read("herd", split_by=["code", "year", "value"])
+    assert rows_of(stored) == in_order(rows)
+    shares = stored.selectExpr("spark_partition_id() AS share").groupBy("share").count()
+    assert max(size for _, size in shares.collect()) <= 52
+
+
 def test_reset_keeps_the_definition(database, rows):
     database.publish(rows, "herd")
     database.publish(rows.where("value = 0").select("value"), "herd", reset=True)
