@@ -137,11 +137,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic. A quarter of the documents is held out.
 
-    Labels that say "not toxic" serve only to estimate the share of toxic documents.
+    Labels that say "not toxic" serve only to estimate the toxic share of the distinct texts.
     """
     docs, held_out = read_corpus(spark, data_dir), in_fold(4, 2)
     labels = read_corpus(spark, data_dir, "labels").where(~held_out)
-    confirmed, prior = labels.where(F.col("toxic") == 1), toxicity.toxic_share(labels)
+    confirmed = labels.where(F.col("toxic") == 1)
+    prior = toxicity.toxic_share(toxicity.labels_by_text(docs, labels))
     model = toxicity.train_toxicity_model(docs.where(~held_out), confirmed, prior)
     return _with_prediction(toxicity.score_toxicity(docs, model), held_out)
 

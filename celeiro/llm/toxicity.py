@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.llm.arrays import Tokens, blocks, map_texts, runs, small_batches, top_bits
-from celeiro.llm.corpus import settle, text_or_empty
-from celeiro.llm.training import Adam, collect_vectors, draw, sigmoid, texts_of
+from celeiro.llm.corpus import settle, text_hash, text_or_empty
+from celeiro.llm.training import Adam, draw, sigmoid, texts_of
+from celeiro.operators.relational import lookup_side
 
 # Terms are lower-cased tokens and their stems of these lengths, which inflected forms share.
 _STEM_BYTES = (6,)
@@ -44,6 +45,32 @@ class Mentions(NamedTuple):
     lengths: np.ndarray
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix as the number of entries in each row, and their columns and values end to end.
+
+    Every row has an entry. The matrix can be multiplied by a vector on either side.
+    """
+
+    sizes: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    width: int
+
+    # Makes numpy leave ``vector @ matrix`` to this class.
+    __array_ufunc__ = None
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        return len(self.sizes), self.width
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(self.values * vector[self.columns], self.sizes.cumsum() - self.sizes)
+
+    def __rmatmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * vector.repeat(self.sizes), self.width)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The sorted hashes of the terms that a model looks at."""
@@ -66,12 +93,15 @@ class Vocabulary:
             found.append(np.stack([text_no, places + offsets[text_no], term_no]))
         return Mentions(*np.hstack(found), lengths)
 
-    def inputs(self, texts: pa.Array) -> np.ndarray:
-        """Per text: each term's prominence, then a constant 1."""
-        mentions = self.mentions(texts)
-        counts = np.zeros((len(texts), len(self.terms)))
-        np.add.at(counts, (mentions.text_no, mentions.term_no), 1)
-        return np.hstack([_prominence(counts, mentions.lengths[:, None]), np.ones((len(texts), 1))])
+    def inputs(self, texts: pa.Array) -> SparseRows:
+        """Per text: the prominence of each term that it uses, then a constant 1."""
+        mentions, width = self.mentions(texts), len(self.terms) + 1
+        constants = np.arange(len(texts)) * width + len(self.terms)
+        cells = np.append(mentions.text_no * width + mentions.term_no, constants)
+        cells, counts = np.unique(cells, return_counts=True)
+        text, column = np.divmod(cells, width)
+        values = np.where(column < len(self.terms), _prominence(counts, mentions.lengths[text]), 1)
+        return SparseRows(np.bincount(text), column, values, width)
 
 
 @dataclass(frozen=True)
@@ -102,6 +132,13 @@ class ToxicityModel:
         return sums.max(axis=1)
 
 
+def labels_by_text(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``text_hash`` of each distinct labelled text, which is ``toxic`` if any copy is."""
+    judged = lookup_side(labels.select("doc_id", "toxic"))
+    labelled = docs.select("doc_id", text_hash()).join(judged, "doc_id")
+    return labelled.groupBy("text_hash").agg(F.max("toxic").alias("toxic"))
+
+
 def toxic_share(labels: DataFrame) -> float:
     """The class prior, if ``labels`` are a random sample. Smoothed, so that it is never 0 or 1."""
     toxic, judged = labels.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
@@ -115,23 +152,19 @@ def train_toxicity_model(
     *,
     max_confirmed: int = 4000,
     max_unlabelled: int = 12_000,
-    n_terms: int = 1024,
 ) -> ToxicityModel:
     """Learn from the ``doc_id`` of ``confirmed`` toxic documents, and from ``docs`` as they come.
 
-    ``prior`` is the share of toxic texts in ``docs``. At most ``max_confirmed`` and
-    ``max_unlabelled`` documents are drawn, and the model weighs the ``n_terms`` terms that are most
-    clearly more common in the confirmed ones. Rows without an id aren't drawn, and repeated rows
-    count once. Without confirmed documents, the model gives every text the prior.
+    ``prior`` is the toxic share of the distinct texts in ``docs``. At most ``max_confirmed`` and
+    ``max_unlabelled`` distinct texts are drawn, and the model weighs every term that is clearly
+    more common in the confirmed ones. Rows without an id aren't drawn, and the copies of a text
+    count once, whatever their ids. Without confirmed documents, every text gets the prior.
     """
     if not 0 < prior < 1:
         raise ValueError("the prior must lie between 0 and 1")
-    toxic = draw(confirmed.select("doc_id", F.lit(True).alias("label")), max_confirmed)
-    unlabelled = draw(docs.select("doc_id", F.lit(False).alias("label")), max_unlabelled, seed=1)
-    examples = texts_of(docs, toxic.union(unlabelled)).groupBy("doc_id", "label")
-    examples = settle(examples.agg(F.max(text_or_empty()).alias("text")))
-    vocabulary = _telling_terms(examples, n_terms)
-    inputs, is_confirmed = collect_vectors(examples, vocabulary.inputs, len(vocabulary.terms) + 1)
+    examples = _draw_examples(docs, confirmed, max_confirmed, max_unlabelled)
+    vocabulary = _telling_terms(examples)
+    inputs, is_confirmed = _collect_inputs(examples, vocabulary)
     return ToxicityModel(vocabulary, minimize_risk(inputs, is_confirmed, prior))
 
 
@@ -149,7 +182,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, passage_tokens: int =
     return map_texts(docs.select("doc_id", "text"), predict, "score double")
 
 
-def minimize_risk(inputs: np.ndarray, is_confirmed: np.ndarray, prior: float) -> np.ndarray:
+def minimize_risk(
+    inputs: SparseRows | np.ndarray, is_confirmed: np.ndarray, prior: float
+) -> np.ndarray:
     """Linear weights that minimize the non-negative risk under the sigmoid loss.
 
     The last input is the constant. No other weight is negative: no word excuses an insult.
@@ -172,6 +207,35 @@ def minimize_risk(inputs: np.ndarray, is_confirmed: np.ndarray, prior: float) ->
     return weights
 
 
+def _draw_examples(
+    docs: DataFrame, confirmed: DataFrame, max_confirmed: int, max_unlabelled: int
+) -> DataFrame:
+    """Distinct texts with a ``label``. A text's hash is its ``doc_id``, so copies are one."""
+    docs, text_id = docs.where(F.col("doc_id").isNotNull()), F.col("text_hash").alias("doc_id")
+    names = settle(docs.select("doc_id", text_hash()))
+    toxic = names.join(lookup_side(confirmed.select("doc_id")), "doc_id", "left_semi")
+    toxic = draw(toxic.select(text_id, F.lit(True).alias("label")), max_confirmed)
+    unlabelled = draw(names.select(text_id, F.lit(False).alias("label")), max_unlabelled, seed=1)
+    texts = docs.select(text_hash().alias("doc_id"), text_or_empty().alias("text"))
+    return settle(texts_of(texts, toxic.union(unlabelled)).distinct())
+
+
+def _collect_inputs(examples: DataFrame, vocabulary: Vocabulary) -> tuple[SparseRows, np.ndarray]:
+    """Each example's inputs and label, in a fixed order. Texts stay on the executors."""
+
+    def entries(texts: pa.Array) -> list[pa.Array]:
+        rows = vocabulary.inputs(texts)
+        offsets = np.append(0, rows.sizes.cumsum()).astype(np.int32)
+        parts = rows.columns.astype(np.int32), rows.values.astype(np.float32)
+        return [pa.ListArray.from_arrays(offsets, part) for part in parts]
+
+    table = map_texts(examples, entries, "columns array<int>, values array<float>").toArrow()
+    table = table.sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    sizes = pc.list_value_length(table["columns"]).to_numpy()
+    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
+    return SparseRows(sizes, columns, values, len(vocabulary.terms) + 1), table["label"].to_numpy()
+
+
 def _prominence(counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """How much a term stands out. Different terms add up faster than the repeats of one."""
     return np.log2(1 + counts) * (100 / (lengths + _LENGTH_PADDING)) ** _DILUTION
@@ -200,8 +264,8 @@ def _terms_by_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch([terms, batch["label"].take(text_no)], ["term", "label"])
 
 
-def _telling_terms(examples: DataFrame, n_terms: int) -> Vocabulary:
-    """The terms that a G-test finds most over-represented in the confirmed examples."""
+def _telling_terms(examples: DataFrame) -> Vocabulary:
+    """All terms that a G-test finds over-represented in the confirmed examples."""
     counts = [F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("other")]
     n_toxic, n_other = map(F.lit, examples.agg(*counts).first())
     toxic, other = F.col("toxic"), F.col("other")
@@ -212,12 +276,11 @@ def _telling_terms(examples: DataFrame, n_terms: int) -> Vocabulary:
 
     apart = log_likelihood(toxic, n_toxic) + log_likelihood(other, n_other)
     evidence = 2 * (apart - log_likelihood(toxic + other, n_toxic + n_other))
-    best = (
+    telling = (
         examples.mapInArrow(_terms_by_text, "term bigint, label boolean")
         .groupBy("term")
         .agg(*counts)
         .where((toxic * n_other > other * n_toxic) & (evidence >= _SIGNIFICANT))
-        .orderBy(evidence.desc(), "term")
-        .limit(n_terms)
+        .select("term")
     )
-    return Vocabulary(np.sort(best.toArrow()["term"].to_numpy()))
+    return Vocabulary(np.sort(telling.toArrow()["term"].to_numpy()))

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from celeiro.llm import language, quality, toxicity, training
+from celeiro.llm import language, quality, queries, toxicity, training
 from celeiro.llm.arrays import BLOCK_BYTES, Tokens, flat_bytes, top_bits
 from tests.comparison import rows_of
 from tests.llm.corpora import by_id, documents, prose, with_clashing_columns, words
@@ -138,6 +138,35 @@ def test_toxic_texts_among_the_unlabelled_are_found(toxic_corpus, toxicity_model
     assert {doc_id for doc_id, score in scores if score >= 0.3} == set(range(0, 600, 5))
 
 
+def test_every_significant_term_gets_a_weight(spark):
+    # Thirty groups of texts, each with 50 insults of its own that are made up for the test.
+    rng = random.Random(14)
+    groups = [" ".join(f"x{50 * group + i}" for i in range(50)) for group in range(30)]
+    texts = [f"{prose(rng, 30)} {insults}" for insults in groups * 20]
+    docs = documents(spark, enumerate(texts + [prose(rng, 80) for _ in range(2400)]))
+    model = toxicity.train_toxicity_model(docs, docs.where("doc_id < 600"), prior=0.2)
+    known = model.vocabulary.mentions(pa.array(groups)).term_no
+    assert np.count_nonzero(model.weights[known]) == 1500
+
+
+def test_copies_of_a_long_toxic_text_change_no_score(spark, tmp_path):
+    rng = random.Random(15)
+    rows = [(i, prose(rng, 120) if i % 5 else insulting(rng)) for i in range(600)]
+    long = insulting(rng, 3000)
+
+    def scores(n_copies):
+        folder = tmp_path / str(n_copies)
+        docs = documents(spark, rows + [(1000 + 5 * i, long) for i in range(n_copies)])
+        docs.write.parquet(str(folder / "documents.parquet"))
+        labels = docs.selectExpr("doc_id", "1 AS quality", "int(doc_id % 5 = 0) AS toxic")
+        labels.write.parquet(str(folder / "labels.parquet"))
+        return by_id(queries.toxicity_scores(spark, str(folder)).where("held_out AND doc_id < 600"))
+
+    crowded = scores(800)
+    assert {i for i, row in crowded.items() if row.predicted} == {i for i in crowded if i % 5 == 0}
+    assert crowded == scores(4)
+
+
 def test_insults_at_the_end_of_an_unseen_long_text_count(spark, toxicity_model):
     rng = random.Random(11)
     texts = [insulting(rng, 90_000), insulting(rng).upper(), prose(rng, 90_000), "", None]
