@@ -33,7 +33,7 @@ def find_leaks(
     Case, punctuation and spacing are ignored, and ``tolerance`` says how long and how close a copy
     must be. A row has ``doc_id``, ``text_hash``, ``item_id``, the passage's ``start`` and exclusive
     ``end`` in code points, and the fewest ``edits`` of a probe in it. An index covers about
-    ``block_chars`` characters of items and takes some 70 bytes for each.
+    ``block_chars`` characters of items and takes some 100 bytes for each.
 
     Null and empty texts and items match nothing, and long ones are searched whole. Ids are only
     carried along, null or not. Repeated documents and items each give their rows, and if either

@@ -29,11 +29,12 @@ class Tolerance:
     Items are searched as probes of ``probe_chars`` characters that start every ``stride``
     characters; a shorter item is one probe. A copy may differ from its probe by ``edit_rate``
     insertions, deletions and substitutions per character. Items below ``min_chars`` prove nothing,
-    since any text may hold them by chance.
+    since any text may hold them by chance. A ``stride`` above 1 is faster, but is sure to find only
+    copies of ``probe_chars + stride - 1`` characters or more.
     """
 
     probe_chars: int = 50
-    stride: int = 5
+    stride: int = 1
     edit_rate: float = 0.06
     gram_chars: int = 8
     min_chars: int = 24

@@ -58,6 +58,18 @@ def test_the_filter_loses_no_copy_that_full_alignment_finds(seed):
     assert expected and found == expected
 
 
+@pytest.mark.parametrize("n_edits", [3, 4])
+def test_fifty_characters_from_anywhere_in_an_item_may_have_three_edits(n_edits):
+    item = "".join(random.Random(3).choices("abcdefghijklmnopqrstuvwxyz", k=120))
+    # The quotes are deliberately corrupted for the test.
+    quotes = [list(item[start : start + 50]) for start in range(71)]
+    for quote in quotes:
+        quote[10 : 10 * n_edits + 1 : 10] = "0" * n_edits
+    texts = [f"12345{''.join(quote)}67890" for quote in quotes]
+    found = ProbeIndex([item], Tolerance()).search(texts)
+    assert found[:, [0, 4]].tolist() == [[text_no, 3] for text_no in range(71) if n_edits == 3]
+
+
 def test_a_repetitive_item_in_a_repetitive_text_is_one_span():
     assert ProbeIndex(["a" * 120], Tolerance()).search(["a" * 9000]).tolist() == [
         [0, 0, 0, pytest.approx(9000, abs=14), 0]
