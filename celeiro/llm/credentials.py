@@ -32,10 +32,10 @@ _MIN_ASSIGNED = 6
 _ACCESS_KEY = re.compile("AKIA[A-Z0-9]{16,}")
 _HEX_STRING = re.compile("[0-9a-f]{24,}")
 _TOKEN = re.compile(r"(?a)(?<![\w-])(e[wy][\w-]{12,}+)\.[\w-]*+\.([\w-]{43,})")
-# Every finding needs one of these. Arrow rules out all other texts without entering Python.
-_SUSPECT = f"(?i:{_NAMES})|AKIA|[0-9a-f]{{24}}|[A-Za-z0-9+/_-]{{40}}"
 
-_MIN_WRAPPED, _MAX_WRAPPINGS = 20, 3
+# No credential is shorter than the shortest assignment.
+_MIN_WRAPPED = len("token=") + _MIN_ASSIGNED
+_MAX_WRAPPINGS = 3
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, name_chars: bigint>>"
 
 
@@ -59,28 +59,44 @@ class _Encoding:
     bits: int
     decode: Callable[[str], bytes]
 
+    @property
+    def long_run(self) -> str:
+        """The pattern of a run of digits that is long enough to wrap a credential."""
+        return f"{self.digit}{{{-(-8 * _MIN_WRAPPED // self.bits)},}}"
+
     def findings(self, text: str, wrappings: int) -> Iterator[Span]:
         """The secrets in each candidate: long lines of digits, and perhaps a short last one."""
         # A line break is real, flattened to a space or escaped as in JSON, and may be indented.
-        line, line_break = f"{self.digit}{{40,}}+", r"(?:\r?\n|(?:\\r)?\\n| )[ \t]*+"
+        line, line_break = f"{self.long_run}+", r"(?:\r?\n|(?:\\r)?\\n| )[ \t]*+"
         wrapped = rf"(?:\\n|(?<!{self.digit}))((?={line})(?:{line}{line_break})*+{self.digit}*+)"
         for candidate in re.finditer(wrapped, text):
             lines = re.compile(rf"\\[rn]|({self.digit}+)").finditer(text, *candidate.span(1))
             yield from self._confirm(text, [m.span() for m in lines if m[1]], wrappings)
 
     def _confirm(self, text: str, lines: list[tuple[int, int]], wrappings: int) -> Iterator[Span]:
-        """Try to read a secret from the start of every line that isn't part of one already."""
+        """Try to read a secret from the start of every line that isn't part of a key already.
+
+        Unlike a key, a wrapped text has no certain end and may seem to run on into the next line.
+        That line is still read as a key, and as a text if its bytes are aligned differently.
+        """
         digits = "".join(text[start:end] for start, end in lines)
         offsets = list(accumulate((end - start for start, end in lines), initial=0))
         # Four digits make whole bytes, so four decodings serve all the lines.
         decoded = [memoryview(self.decode(digits[shift:])) for shift in range(4)]
-        done = 0
+        key_end, text_ends = 0, {}
         for (start, _), offset in zip(lines, offsets):
             data = decoded[offset % 4][offset // 4 * self.bits // 2 :]
-            if offset < done or not data:
+            if offset < key_end or not data:
+                continue
+            key, alignment = private_key(data), offset * self.bits % 8
+            if not key and offset < text_ends.get(alignment, 0):
                 continue
-            kind, size = private_key(data) or _wrapped_text(data, wrappings)
+            kind, size = key or _wrapped_text(data, wrappings)
             done = offset - (-8 * size // self.bits)
+            if key:
+                key_end = done
+            else:
+                text_ends[alignment] = done
             if kind:
                 last = bisect_left(offsets, done) - 1
                 end = lines[last][0] + done - offsets[last]
@@ -95,7 +111,11 @@ def _from_hex(digits: str) -> bytes:
     return binascii.unhexlify(digits[: len(digits) // 2 * 2])
 
 
-_ENCODINGS = (_Encoding("[A-Za-z0-9+/_-]", 6, _from_base64), _Encoding("[0-9A-Fa-f]", 4, _from_hex))
+_BASE64 = _Encoding("[A-Za-z0-9+/_-]", 6, _from_base64)
+_ENCODINGS = (_BASE64, _Encoding("[0-9A-Fa-f]", 4, _from_hex))
+# Every finding needs a name or a long run of base64 digits, which access keys and hex strings are
+# too. Arrow rules out all other texts without entering Python.
+_SUSPECT = f"(?i:{_NAMES})|{_BASE64.long_run}"
 
 
 def scan(text: str, wrappings: int = 0) -> list[Span]:

@@ -104,6 +104,27 @@ def test_wrapped_credentials_are_unwrapped():
     ]
 
 
+def test_the_shortest_wrapped_credentials_are_found_and_redacted(spark):
+    # The access key id and the values are made up for the test.
+    access = b64(b"AKIA" + b"Z" * 16)
+    written = [("encoded_access", access), ("encoded_access", access.rstrip("="))]
+    written += [("encoded_assign", b64(b"token=" + b"z" * size)) for size in range(6, 24)]
+    written += [("encoded_assign", b"token=madeup".hex().upper())]
+    docs = documents(spark, enumerate(f"see {digits}." for _, digits in written))
+    found = [[span[:3] for span in spans] for _, spans in rows_of(find_secrets(docs))]
+    assert found == [[(kind, 4, 4 + len(digits))] for kind, digits in written]
+    assert set(rows_of(redact_secrets(docs, "_"), "text")) == {("see _.",)}
+
+
+@pytest.mark.parametrize("first", [b"plain ", b"token="])
+def test_a_wrapped_text_does_not_hide_the_secret_on_the_next_line(first):
+    access = b64(b"AKIA" + b"Z" * 16)
+    for size in range(6, 40):
+        before = b64(first + b"z" * size).rstrip("=")
+        assert confirmed(f"{before}\n{b64(RSA)}")[-1] == ("rsa_key", b64(RSA))
+        assert confirmed(f"{before}\n{access}")[-1][1].endswith(access)
+
+
 @pytest.mark.parametrize(
     "text, spans",
     [
