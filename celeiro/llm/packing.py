@@ -2,7 +2,7 @@
 
 Every sequence is padded to the upper boundary of its bucket. Dynamic programming over the histogram
 of all lengths finds the best boundaries. Batches are planned from token counts alone, so no text is
-shuffled until ``fill_batches`` is asked for the token ids.
+shuffled until ``fill_sequences`` or ``fill_batches`` is asked for the token ids.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from celeiro.llm.arrays import map_texts, small_batches
 from celeiro.llm.corpus import settle, text_hash, text_or_empty
@@ -85,37 +86,48 @@ def best_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
     return boundaries[::-1]
 
 
-def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Each ``batch_id`` of a ``plan``, and by slot its padded ``input_ids`` and ``n_tokens``.
+def fill_sequences(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Each row of a ``plan`` with its ``input_ids``, padded with end marks to ``padded_length``.
 
-    Each sequence is cut out where its document is tokenized, and a batch is bounded by its budget.
-    The places of a repeated row are dealt out among its copies, so no task gathers them all.
+    Each sequence is cut out where its document is tokenized. The places of a repeated row are dealt
+    out among its copies, so no task gathers them all. If ``docs`` lacks a text that the plan names,
+    the job fails.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             padded = []
             for text, places in zip(batch["text"].to_pylist(), batch["places"].to_pylist()):
+                if text is None:
+                    raise ValueError(f"no planned text for doc_id {places[0]['doc_id']}")
                 ids = tokenizer.encode(text)
                 for place in places:
                     own = ids[place["token_start"] : place["token_start"] + place["n_tokens"]]
                     n_pads = place["padded_length"] - len(own)
                     padded.append(own + [tokenizer.end_of_text] * n_pads)
             rows = pa.RecordBatch.from_struct_array(batch["places"].flatten())
-            rows = rows.select(["batch_id", "slot", "n_tokens"])
             yield rows.append_column("input_ids", pa.array(padded, pa.list_(pa.int32())))
 
-    place = F.struct("batch_id", "slot", "token_start", "n_tokens", "padded_length")
-    named = plan.withColumn("name", F.struct("doc_id", "text_hash"))
-    named = with_group_totals(named, ["name"], F.expr("count_if(token_start = 0) AS n_copies"))
-    share = F.pmod(F.xxhash64("batch_id", "slot"), F.greatest("n_copies", F.lit(1)))
-    places = named.groupBy("name", share.alias("share")).agg(F.collect_list(place).alias("places"))
+    named = plan.select(F.struct("doc_id", "text_hash").alias("name"), F.struct("*").alias("place"))
+    n_copies = F.count_if(F.col("place.token_start") == 0).alias("n_copies")
+    named = with_group_totals(named, ["name"], n_copies)
+    share = F.pmod(F.xxhash64("place.batch_id", "place.slot"), F.greatest("n_copies", F.lit(1)))
+    shares = named.groupBy("name", share.alias("share"))
+    places = shares.agg(F.collect_list("place").alias("places"))
     texts = docs.select(
         F.struct("doc_id", text_hash()).alias("name"), text_or_empty().alias("text")
     )
-    sequences = places.join(splittable(texts.dropDuplicates(["name"])), "name").mapInArrow(
-        cut, "batch_id bigint, slot bigint, n_tokens bigint, input_ids array<int>"
-    )
+    placed = places.join(splittable(texts.dropDuplicates(["name"])), "name", "left")
+    schema = StructType([*plan.schema, *StructType.fromDDL("input_ids array<int>")])
+    return placed.mapInArrow(cut, schema)
+
+
+def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Each ``batch_id`` of a ``plan``, and by slot its padded ``input_ids`` and ``n_tokens``.
+
+    These are the rows of ``fill_sequences``, gathered. A batch is bounded by its budget.
+    """
+    sequences = fill_sequences(docs, plan.drop("input_ids"), tokenizer)
     by_slot = F.sort_array(F.collect_list(F.struct("slot", "n_tokens", "input_ids"))).alias("rows")
     batches = sequences.groupBy("batch_id").agg(by_slot)
     return batches.select("batch_id", "rows.input_ids", "rows.n_tokens")

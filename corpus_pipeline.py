@@ -15,7 +15,7 @@ from celeiro.llm.credentials import redact_secrets
 from celeiro.llm.decontamination import drop_contaminated
 from celeiro.llm.near_duplicates import drop_near_duplicates
 from celeiro.llm.outliers import drop_outliers
-from celeiro.llm.packing import plan_batches
+from celeiro.llm.packing import fill_sequences, plan_batches
 from celeiro.llm.tokenizer import Tokenizer
 
 
@@ -46,8 +46,12 @@ def scrub_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token of every row its place in a batch. A null or empty text is one end mark."""
-    return plan_batches(docs, Tokenizer.load())
+    """Cut every row into sequences, each with its batch, its slot and its padded ``input_ids``.
+
+    A null or empty text is one end mark.
+    """
+    tokenizer = Tokenizer.load()
+    return fill_sequences(docs, settle(plan_batches(docs, tokenizer)), tokenizer)
 
 
 STAGES = [

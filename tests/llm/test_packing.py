@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from celeiro.llm.packing import best_boundaries, fill_batches, plan_batches
 from celeiro.llm.tokenizer import Tokenizer
@@ -93,6 +94,12 @@ def test_every_copy_of_a_much_repeated_row_is_filled_in(spark):
     assert sequences == {tuple(b"z" * 200): 1500, (*b"z" * 50, 256): 1500}
 
 
+def test_a_text_that_changed_since_planning_is_refused(spark):
+    plan = plan_batches(documents(spark, [(1, "same"), (2, "as planned")]), BYTES, **SIZES)
+    with pytest.raises(PythonException, match="no planned text for doc_id 2"):
+        fill_batches(documents(spark, [(1, "same"), (2, "changed")]), plan, BYTES).collect()
+
+
 def test_a_vocabulary_file_is_read(tmp_path):
     (tmp_path / "tiny").write_text("YQ== 0\nYg== 1\nYWI= 2\n")
     assert Tokenizer.load(str(tmp_path / "tiny")).encode("aab") == [0, 2, 3]

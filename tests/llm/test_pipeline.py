@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from celeiro.llm.corpus import read_corpus, settle
+from celeiro.llm.tokenizer import Tokenizer
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
@@ -42,6 +43,20 @@ def test_each_stage_removes_what_it_is_there_for(spark, tiny_data):
     assert ids(STAGES["packing"](spark, docs, tiny_data).where("token_start = 0")) == ids(docs)
 
 
+def test_packed_sequences_hold_every_token_of_the_redacted_texts(spark, tiny_data):
+    long, tokenizer = prose(random.Random(2), 5000), Tokenizer.load()
+    # The password is made up for the test.
+    rows = [(None, "no id"), (1, "use password=madeup123 here"), (2, long), *[(3, "twice")] * 2]
+    scrubbed = STAGES["secret_scan"](spark, documents(spark, rows), tiny_data)
+    packed = STAGES["packing"](spark, scrubbed, tiny_data).sort("doc_id", "token_start").collect()
+
+    texts = [text.replace("madeup123", "[REDACTED]") for _, text in rows]
+    unpadded = [token for row in packed for token in row.input_ids[: row.n_tokens]]
+    assert unpadded == [token for text in texts for token in tokenizer.encode(text)]
+    assert all(len(row.input_ids) == row.padded_length for row in packed)
+    assert len({(row.batch_id, row.slot) for row in packed}) == len(packed) > len(rows)
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_an_empty_table_and_one_without_texts(spark, tiny_data, name):
     assert STAGES[name](spark, documents(spark, []), tiny_data).collect() == []
