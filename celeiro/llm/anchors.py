@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from celeiro.llm.arrays import BLOCK_BYTES, flat_bytes, ranges, small_batches, window_hashes
 from celeiro.llm.corpus import settle
-from celeiro.operators.relational import splittable
+from celeiro.operators.relational import shuffled, splittable
 
 PLACE = ["doc_id", "offset"]
 
@@ -59,11 +59,12 @@ def shared_passages(passages: DataFrame, sharding: Sharding) -> DataFrame:
     occurrences = F.sum(F.when(F.col("recurs"), 2).otherwise(1))
     shards = pieces.groupBy("anchor").agg(shard.alias("shard"), occurrences.alias("n"))
     cuts = (
-        pieces.join(splittable(shards.where("n > 1").drop("n")), "anchor")
+        shuffled(pieces)
+        .join(splittable(shards.where("n > 1").drop("n")), "anchor")
         .groupBy(*PLACE)
         .agg(F.sort_array(F.collect_list(F.struct("start", "size", "shard"))).alias("cuts"))
     )
-    shared = passages.join(settle(cuts), PLACE).mapInArrow(
+    shared = passages.join(shuffled(settle(cuts)), PLACE).mapInArrow(
         partial(_cut, sharding), "doc_id bigint, offset int, shard bigint, text binary"
     )
     return settle(shared)

@@ -24,7 +24,7 @@ from celeiro.llm.anchors import PLACE, Sharding, shared_passages
 from celeiro.llm.arrays import flat_bytes, ranges, runs, small_batches
 from celeiro.llm.corpus import one_row_per_id, settle, text_or_empty
 from celeiro.llm.suffix_array import suffix_arrays
-from celeiro.operators.relational import union_all, with_group_totals
+from celeiro.operators.relational import shuffled, union_all, with_group_totals
 
 # Bytes of shards whose suffixes a task sorts at once. Each takes about 120 bytes meanwhile.
 _SORT_BYTES = 1 << 20
@@ -53,7 +53,7 @@ def remove_repeats(docs: DataFrame, *, min_length: int = 100, shard_bytes: int =
     texts = texts.select("doc_id", text_or_empty().cast("binary").alias("text"))
     spans = _repeated_spans(texts.where(F.col("doc_id").isNotNull()), min_length, shard_bytes)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return texts.join(settle(spans), "doc_id", "left").mapInArrow(
+    return texts.join(shuffled(settle(spans)), "doc_id", "left").mapInArrow(
         _remove_spans,
         "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, "
         "kept binary",
@@ -72,7 +72,7 @@ def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFram
     for sharding in shardings:
         shared = shared_passages(passages, sharding)
         firsts = shared.groupBy("shard", "text").agg(F.min(F.struct(*PLACE)).alias("first"))
-        firsts = settle(firsts.select("first.*", "shard", "text"))
+        firsts = shuffled(settle(firsts.select("first.*", "shard", "text")))
         copies.append(shared.withColumn("size", F.length("text")).join(firsts, PLACE, "left_anti"))
 
         sized = with_group_totals(firsts, ["shard"], F.sum(F.length("text")).alias("shard_bytes"))

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from celeiro.llm.repeats import remove_repeats
 from celeiro.llm.suffix_array import suffix_arrays
+from tests.builders import plan_of, plans_of_writes
 from tests.comparison import in_order
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
@@ -64,6 +65,15 @@ def test_crowded_shards_and_long_texts_equal_brute_force(spark):
     assert removed(documents(spark, rows)) == by_brute_force(rows, 100)
 
 
+def test_passages_are_not_broadcast_however_well_they_compress(spark):
+    rng = random.Random(6)
+    notice = prose(rng, 60)
+    rows = [(n, prose(rng, 20) + notice) for n in range(20)]
+    with plans_of_writes() as plans:
+        plans.append(plan_of(remove_repeats(documents(spark, rows), shard_bytes=1)))
+    assert "Join" in "".join(plans) and "Broadcast" not in "".join(plans)
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [
         (1, "abcdef"),
