@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.functions.text import fill_template
+from celeiro.operators.relational import shuffled
 from celeiro.plans.livestock.spec import LIVESTOCK_URL, Dataset
 from celeiro.plans.territory.register import registered_codes
 from celeiro.sources.service import REQUEST
@@ -34,7 +35,7 @@ def pending_requests(
     return (
         registered_codes(register)
         .withColumn("ref_year", F.explode(F.lit(wanted).cast("array<int>")))
-        .join(done, pair, "left_anti")
+        .join(shuffled(done), pair, "left_anti")
         .select(
             F.lit(dataset.name).alias("dataset"),
             *pair,
@@ -64,7 +65,7 @@ def measure_progress(
         .union(tried.select(*REQUEST, outcome))
         .groupBy(*REQUEST)
         .agg(F.min("state").alias("state"))
-        .join(codes, "cd_mun", "left_semi")
+        .join(shuffled(codes), "cd_mun", "left_semi")
         .groupBy("dataset", F.col("ref_year").alias("year"))
         .agg(*[F.count_if(F.col("state") == i).alias(state) for i, state in enumerate(STATES)])
     )

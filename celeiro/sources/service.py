@@ -20,10 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celeiro.functions.documents import is_well_formed
+from celeiro.operators.relational import broadcast_limit, shuffled
 from celeiro.runtime import materialize
 from celeiro.warehouse import Table
 
 REQUEST = ["dataset", "cd_mun", "ref_year"]
+# What a request takes in the hash table of a join.
+_BYTES_PER_REQUEST = 200
 
 
 @dataclass(frozen=True)
@@ -77,10 +80,12 @@ class LoggedService:
     def fetch(self, requests: DataFrame, retry: Retry) -> DataFrame:
         """One outcome per request. A request that the log lacks fails after zero attempts."""
         request = F.struct(*REQUEST).alias("request")
-        # Once Spark knows how few the requests are, no other body is shuffled.
-        wanted = materialize(requests.select(request))
-        asked_for = self.log.select("*", request).join(wanted, "request", "left_semi")
-        return _last_tries(wanted.join(_first_of(asked_for, retry), "request", "left"))
+        wanted, attempts = materialize(requests.select(request)), self.log.select("*", request)
+        # Few requests are sent to the log, so that no other body is shuffled. They are counted,
+        # because a grid of millions compresses to a file that Spark would take for a small table.
+        if wanted.count() * _BYTES_PER_REQUEST <= broadcast_limit(wanted.sparkSession):
+            attempts = attempts.join(F.broadcast(wanted), "request", "left_semi")
+        return _last_tries(wanted.join(shuffled(_first_of(attempts, retry)), "request", "left"))
 
     def land(self, requests: DataFrame, retry: Retry, table: Table, load_id: str) -> DataFrame:
         """Store the outcomes in ``table`` and return them. A repeated load fetches none again."""

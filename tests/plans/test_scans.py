@@ -1,12 +1,17 @@
 """How often, and how much, the loads read their bulky inputs."""
 
+import re
+
 import pytest
 
+from celeiro.operators.relational import BROADCAST_SETTING
 from celeiro.plans.crops.queries import crop_load
-from celeiro.plans.livestock.queries import herd_load
+from celeiro.plans.livestock.queries import herd_load, livestock_backfill
+from celeiro.plans.livestock.sql import BACKFILLED_ROWS
 from celeiro.plans.surveys.queries import survey_upload
 from celeiro.streaming.queries import stream_cube_current, stream_herd_load, stream_market_totals
 from tests.builders import plans_of_writes
+from tests.comparison import assert_matches_sql
 
 
 @pytest.fixture(autouse=True)
@@ -29,6 +34,14 @@ def test_only_requested_attempts_are_sorted(spark, tiny_data):
     assert plan.rindex("WindowGroupLimit") < plan.index("LeftSemi") < plan.index("body_text:string")
 
 
+def test_a_grid_beyond_the_broadcast_limit_stays_on_the_executors(spark, settings, tiny_data):
+    settings(BROADCAST_SETTING, "0")
+    with plans_of_writes() as plans:
+        added = livestock_backfill(spark, tiny_data)
+    assert not re.findall(r"BroadcastHashJoin \[(?:request|cd_mun|code)#", "".join(plans))
+    assert_matches_sql(added, BACKFILLED_ROWS, tiny_data)
+
+
 @pytest.mark.parametrize("query", [stream_cube_current, stream_herd_load, stream_market_totals])
 def test_a_micro_batch_reads_nothing_that_earlier_ones_stored(spark, tiny_data, query):
     with plans_of_writes() as plans:
