@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.functions.numbers import to_long
+from celeiro.operators.relational import shuffled
 from celeiro.plans.sheets.exports import CELLS, HEADER_LINE
 from celeiro.runtime import materialize
 from celeiro.sources.csv_files import read_numbered_records
@@ -41,11 +42,11 @@ def load_sheet_files(
         .when(F.col("width") > len(CELLS), "too_wide")
         .otherwise("loaded")
     )
-    verdicts = files.join(headers, "file_name", "left")
+    verdicts = files.join(shuffled(headers), "file_name", "left")
     verdicts = materialize(
         verdicts.select("file_name", sheet_id.alias("sheet_id"), status.alias("status"))
     )
-    lines = records.join(verdicts.where("status = 'loaded'"), "file_name").select(
+    lines = records.join(shuffled(verdicts.where("status = 'loaded'")), "file_name").select(
         "sheet_id",
         F.col("record_no").alias("line_no"),
         F.lit("export").alias("sheet_kind"),
@@ -67,7 +68,7 @@ def titled_lines(sheets: DataFrame) -> DataFrame:
             F.max(F.when(line_no == HEADER_LINE, cells)).alias("names"),
         )
     )
-    lines = sheets.where(line_no > HEADER_LINE).join(materialize(heads), "sheet_id")
+    lines = sheets.where(line_no > HEADER_LINE).join(shuffled(materialize(heads)), "sheet_id")
     return lines.select(
         "sheet_id", line_no.alias("record_no"), "title", "names", cells.alias("cells")
     )

@@ -25,12 +25,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from celeiro.functions.text import codec_name, decode_as
-from celeiro.operators.relational import union_all, with_columns_once
-from celeiro.runtime import materialize
+from celeiro.operators.relational import shuffled, union_all, with_columns_once
+from celeiro.runtime import input_files, materialize
 from celeiro.sources import delimited
 from celeiro.sources.delimited import DEFAULT_ENCODING, DEFAULT_SEPARATOR, DelimitedFiles
 
 _BLOCK = ["file_name", "block"]
+# Spark counts 4 MB for opening a file, which gives a Python step to every few small files.
+_OPENING_BYTES = 64 << 10
+_TASK_BYTES = 32 << 20
 
 
 class NumberedRecords(NamedTuple):
@@ -90,11 +93,11 @@ def read_numbered_records(
     """
     listed, blocks = _read_records(spark, paths, separator, encoding, block_lines)
     sizes = materialize(blocks.drop("records"))
-    files = materialize(_describe_files(sizes))
+    files = shuffled(materialize(_describe_files(sizes)))
     so_far = F.sum("n_records").over(Window.partitionBy("file_name").orderBy("block"))
     offsets = sizes.join(files, "file_name", "left_semi")
     offsets = materialize(offsets.select(*_BLOCK, (so_far - F.col("n_records")).alias("before")))
-    records = blocks.join(offsets, _BLOCK).select(
+    records = blocks.join(shuffled(offsets), _BLOCK).select(
         "file_name", "before", F.posexplode_outer("records").alias("place", "record")
     )
     numbered = records.where("record IS NOT NULL").select(
@@ -136,20 +139,33 @@ def _read_records(
     paths, sep = [paths] if isinstance(paths, str) else list(paths), F.lit(separator)
     if b"\n".decode(codec_name(encoding), "ignore") == "\n":
         source = spark.read.text(paths, lineSep="\n")
-        contents = _join_lines(source, block_lines)
+        names = input_files(source)
+        line = F.concat("value", F.lit("\n")).cast("binary").alias("line")
+        lines = source.select("_metadata.file_path", "_metadata.file_block_start", line)
+        contents = _join_lines(_in_full_tasks(lines, source, len(names)), block_lines)
     else:
         source = spark.read.format("binaryFile").load(paths)
-        contents = source.selectExpr("_metadata.file_path AS path", "'' AS block", "content")
+        names = input_files(source)
+        whole = source.selectExpr("_metadata.file_path AS path", "'' AS block", "content")
+        contents = _in_full_tasks(whole, source, len(names))
     texts = _rejoin_records(_stage_blocks(contents, sep, encoding))
     blocks = with_columns_once(texts, {"records": delimited.split_records(F.col("text"), sep)})
     widths = F.transform("records", lambda record: delimited.count_fields(record, sep))
     measures = {"n_records": F.array_size("records"), "width": F.array_max(widths)}
 
     # An empty file has no lines, so only the listing knows of it.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(source.inputFiles(), pa.string())}))
+    listed = spark.createDataFrame(pa.table({"path": pa.array(names, pa.string())}))
     return listed.select(_file_name(F.col("path"))), blocks.drop("text").withColumns(measures)
 
 
+def _in_full_tasks(rows: DataFrame, source: DataFrame, n_files: int) -> DataFrame:
+    """The ``rows`` of a file ``source``, with hundreds of files to a task if they are small."""
+    size = int(str(source._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    tasks = -(-(size + n_files * _OPENING_BYTES) // _TASK_BYTES)
+    tasks = max(tasks, source.sparkSession.sparkContext.defaultParallelism)
+    return rows.coalesce(tasks) if n_files > tasks else rows
+
+
 def _describe_files(blocks: DataFrame, *more: Column) -> DataFrame:
     """The ``record_count`` and ``width`` of each file that has records, all in sound blocks."""
     files = blocks.groupBy("file_name").agg(
@@ -178,9 +194,7 @@ def _join_lines(lines: DataFrame, block_lines: int) -> DataFrame:
             joined = pc.binary_join(runs, pa.scalar(b"", contents.type))
             yield pa.record_batch({"path": paths.take(starts), "block": names, "content": joined})
 
-    line = F.concat("value", F.lit("\n")).cast("binary").alias("line")
-    located = lines.select("_metadata.file_path", "_metadata.file_block_start", line)
-    return located.mapInArrow(join, "path string, block string, content binary")
+    return lines.mapInArrow(join, "path string, block string, content binary")
 
 
 def _stage_blocks(contents: DataFrame, sep: Column, encoding: str) -> DataFrame:

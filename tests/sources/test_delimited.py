@@ -1,6 +1,8 @@
 """Both file readers against a character-by-character one. All file content here is made up."""
 
+import os
 import random
+from collections import Counter
 
 import pytest
 
@@ -98,6 +100,18 @@ def test_one_large_file_is_read_by_many_tasks(spark, settings, tmp_path):
     assert rows_of(files.select({c: c for c in ["n", "remark"]})) == sorted(remarks)
 
 
+def test_many_small_files_share_their_tasks(spark, settings, tmp_path):
+    settings("spark.sql.files.maxPartitionBytes", "4m")
+    cores = spark.sparkContext.defaultParallelism
+    numbers = [str(n) for n in range(5 * cores)]
+    for number in numbers:
+        (tmp_path / f"{number}.csv").write_text(f"n\n{number}\n")
+    files = read_csv_files(spark, str(tmp_path))
+    staged = Counter(os.path.dirname(name) for name in files.blocks.inputFiles())
+    assert max(staged.values()) <= cores
+    assert rows_of(files.select({"n": "n"})) == [(number,) for number in sorted(numbers)]
+
+
 def test_a_closed_quote_may_span_any_number_of_blocks_and_an_open_one_is_refused(spark, tmp_path):
     (tmp_path / "closed.csv").write_text('a\n"' + "x\n" * 5000 + '"\nb')
     (tmp_path / "open.csv").write_text('a\n"y\n\n\n\n\n"\n"' + "x\n" * 5000)
