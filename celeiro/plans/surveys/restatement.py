@@ -34,7 +34,7 @@ def restate(warehouse: Warehouse, survey: Survey, raw: DataFrame) -> Table:
             (F.col("rows") - F.col("latest.rows")).alias("superseded_rows"),
         )
     )
-    kept = keyed.join(lookup_side(winners), [*_SUBJECT, "upload_id"])
+    kept = keyed.join(lookup_side(winners, sort=False), [*_SUBJECT, "upload_id"])
     restated = warehouse.table("rawdata", f"rawdata_{survey.name}_restated")
     quarantine = warehouse.table("quarantine", f"{survey.name}_unplaced")
     write_all(

@@ -1,12 +1,13 @@
 import re
 import unicodedata
 
+from celeiro.operators.relational import BROADCAST_SETTING
 from celeiro.plans.surveys import audit, queries
 from celeiro.plans.surveys.labels import extend_dimensions, suggest_labels
 from celeiro.plans.surveys.restatement import restate
 from celeiro.plans.surveys.spec import INDICATOR, MARKET, PURCHASE, SEASONS, survey_dimensions
 from celeiro.sources.tables import read_table
-from tests.builders import at, labels, survey_rows
+from tests.builders import at, labels, plans_of_writes, survey_rows
 from tests.comparison import edit_distance, in_order, rows_of
 
 
@@ -59,6 +60,17 @@ def test_an_upload_stored_late_restates_nothing(spark, warehouse):
     assert rows_of(warehouse.table("quarantine", "market_unplaced").read(), "row_id") == [(4,)]
 
 
+def test_restating_many_subjects_sorts_no_survey_row(spark, warehouse, settings):
+    settings(BROADCAST_SETTING, "0")
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    raw = survey_rows(spark, MARKET, {}, {"upload_id": 2}, {"upload_id": 2}, {"cultura": "B"})
+    with plans_of_writes() as plans:
+        kept = restate(warehouse, MARKET, raw).read()
+    (joining,) = [plan for plan in plans if "Join" in plan]
+    assert "Sort" not in joining
+    assert rows_of(kept, "row_id", "superseded_rows") == [(2, 1), (3, 1), (4, 0)]
+
+
 def suggest_by_hand(market, entries):
     def fold(text):
         bare = re.sub("[\u0300-\u036f]", "", unicodedata.normalize("NFD", text))
