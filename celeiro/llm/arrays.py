@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from celeiro.llm.corpus import text_or_empty, with_bounded_batches
+from celeiro.llm.corpus import text_or_empty
+from celeiro.runtime import with_bounded_batches
 
 # Small enough for a block's working arrays to stay in the processor's cache.
 BLOCK_BYTES = 1 << 18

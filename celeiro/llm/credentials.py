@@ -21,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celeiro.llm.corpus import with_bounded_batches
 from celeiro.llm.key_formats import is_signed_token, private_key
+from celeiro.runtime import with_bounded_batches
 
 PATTERN_KINDS = ("assign", "access", "hex")
 

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celeiro.llm.arrays import Tokens, blocks, map_texts, small_batches, top_bits
-from celeiro.llm.corpus import text_or_empty, with_bounded_batches
+from celeiro.llm.corpus import text_or_empty
 from celeiro.llm.training import Adam, collect_vectors, draw, fit_temperature, sigmoid, texts_of
+from celeiro.runtime import with_bounded_batches
 
 # The entries of a signature that aren't zero.
 _SIGNS = (1, -1, 1, -1)

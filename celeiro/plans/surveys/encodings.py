@@ -15,7 +15,7 @@ from celeiro.functions.text import decode_as, drop_byte_order_mark
 from celeiro.operators.relational import with_columns_once
 from celeiro.plans.surveys.spec import SURVEYS, header_name
 from celeiro.plans.surveys.upload import upload_deliveries
-from celeiro.runtime import materialize
+from celeiro.runtime import materialize, with_bounded_batches
 from celeiro.sources import delimited
 from celeiro.warehouse import Table, Warehouse, new_load_id
 
@@ -65,7 +65,7 @@ def recode(deliveries: DataFrame, candidates: Sequence[str] = CANDIDATES) -> Dat
         F.struct(F.lit(c).alias("encoding"), decode_as(content, c).alias("text"))
         for c in candidates
     ]
-    files = deliveries.where(source.isin(*SURVEYS))
+    files = with_bounded_batches(deliveries).where(source.isin(*SURVEYS))
     files = with_columns_once(files, {"reading": F.get(F.filter(F.array(*readings), fits), 0)})
     recoded = {
         "file_bytes": F.col("reading.text").cast("binary"),

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from celeiro.functions.text import codec_name, decode_as
 from celeiro.operators.relational import shuffled, union_all, with_columns_once
-from celeiro.runtime import input_files, materialize
+from celeiro.runtime import input_files, materialize, with_bounded_batches
 from celeiro.sources import delimited
 from celeiro.sources.delimited import DEFAULT_ENCODING, DEFAULT_SEPARATOR, DelimitedFiles
 
@@ -201,6 +201,7 @@ def _stage_blocks(contents: DataFrame, sep: Column, encoding: str) -> DataFrame:
     """The decoded blocks, with what each does to an open or a closed quote."""
     text = F.col("text")
     continued = F.concat(F.lit('"'), text)
+    contents = with_bounded_batches(contents)
     return materialize(
         contents.withColumn("text", decode_as(F.col("content"), encoding)).select(
             _file_name(F.col("path")),

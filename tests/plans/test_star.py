@@ -1,7 +1,9 @@
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from celeiro.plans.surveys import star
-from celeiro.plans.surveys.encodings import upload_in_any_encoding
+from celeiro.plans.surveys.encodings import recode, upload_in_any_encoding
 from celeiro.plans.surveys.facts import encode, fact_table
 from celeiro.plans.surveys.queries import read_dimensions, read_survey
 from celeiro.plans.surveys.spec import DIMENSION_NAMES, MARKET, survey_dimensions
@@ -59,3 +61,16 @@ def test_encodings_are_found_from_the_header(spark, warehouse):
     upload_in_any_encoding(warehouse, files, ["mac-roman"])
     stored = rows_of(raw_table(warehouse, "market").read(), "file_id", "cultura")
     assert stored == [(file_id, "FEIJÃO") for file_id in (1, 2, 3, 4, 6)]
+
+
+def test_files_reach_python_a_few_megabytes_at_a_time(spark):
+    def batch_size(contents: pa.Array) -> pa.Array:
+        return pa.array([contents.nbytes] * len(contents))
+
+    session = spark.newSession()
+    one = deliveries(session, "market", survey_csv(MARKET, "Ã" * 200_000))
+    files = one.withColumn("file_id", F.explode(F.sequence(F.lit(1), F.lit(60)))).coalesce(1)
+    measured = files.withColumn("batch", F.arrow_udf(batch_size, "bigint")("file_bytes"))
+    found = rows_of(recode(measured), "encoding", "batch")
+    assert [encoding for encoding, _ in found] == ["latin1"] * 60
+    assert max(size for _, size in found) < 5 << 20
