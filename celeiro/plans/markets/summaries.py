@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celeiro.functions.numbers import ratio
 from celeiro.operators.dimensions import Dimensions
+from celeiro.operators.relational import any_of
 
 ROLLUP_LEVELS = ["safra", "categoria", "cultura", "regiao"]
 WEIGHTED_MEASURES = ["adocao", "aplicacoes", "custo_rs", "dose_ha"]
@@ -20,22 +21,26 @@ _SUMS = {
 def roll_up_market(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Totals by label at every ``level``, from all of ``ROLLUP_LEVELS`` down to the grand total.
 
-    The facts are first reduced to one row per municipality and finest group. Only those rows are
-    decoded and copied to the five levels, and they still give exact counts of municipalities.
+    The facts are first reduced to one row per municipality and finest group. Those rows are
+    decoded, and each municipality is marked once in every group that it occurs in. Marks add up
+    like the measures, so only the totals of the finest groups are copied to the five levels.
     """
     finest = facts.groupBy(*ROLLUP_LEVELS, "cod_ibge").agg(
         F.count("*").alias("fact_rows"), *[F.sum(measure).alias(n) for n, measure in _SUMS.items()]
     )
+    marks = _first_of_municipality()
+    totals = [F.sum(name).alias(name) for name in ("fact_rows", *marks, *_SUMS)]
+    groups = (
+        dimensions.decode(finest, ROLLUP_LEVELS)
+        .withColumns(marks)
+        .groupBy(*ROLLUP_LEVELS)
+        .agg(*totals)
+    )
     level = len(ROLLUP_LEVELS) - F.bit_count(F.grouping_id())
     return (
-        dimensions.decode(finest, ROLLUP_LEVELS)
-        .rollup(*ROLLUP_LEVELS)
-        .agg(
-            level.alias("level"),
-            F.sum("fact_rows").alias("fact_rows"),
-            F.count_distinct("cod_ibge").alias("municipalities"),
-            *[F.sum(name).alias(name) for name in _SUMS],
-        )
+        groups.rollup(*ROLLUP_LEVELS)
+        .agg(level.alias("level"), *totals)
+        .withColumn("municipalities", F.get(F.array(*marks), "level"))
         .select("level", *ROLLUP_LEVELS, "fact_rows", "municipalities", *_SUMS)
     )
 
@@ -55,3 +60,16 @@ def weigh_indicators(facts: DataFrame) -> DataFrame:
         .groupBy("safra", "cultura", "regiao", "categoria")
         .agg(F.count("*").alias("fact_rows"), F.sum(area).alias("area"), *means)
     )
+
+
+def _first_of_municipality() -> dict[str, Column]:
+    """For each level from 0 up, 1 in a municipality's first row of each group, and else 0."""
+    # A municipality has one row per combination of labels, which bounds the window.
+    in_order = Window.partitionBy("cod_ibge").orderBy(*ROLLUP_LEVELS)
+    changes = [
+        ~F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in ("cod_ibge", *ROLLUP_LEVELS)
+    ]
+    return {
+        f"first_at_{level}": (F.isnotnull("cod_ibge") & any_of(changes[: level + 1])).cast("int")
+        for level in range(len(changes))
+    }
